@@ -10,7 +10,6 @@ from tickgate.analytics.bars import timed_bars
 from tickgate.analytics.rollups import ALL
 from tickgate.functions.prices import is_finite
 from tickgate.functions.times import seconds_between
-from tickgate.operators.rows import lookup
 
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -59,7 +58,8 @@ def ingest_latency(bars: DataFrame, triggers: DataFrame) -> DataFrame:
     triggered_at = F.col("triggered_at")
     shares = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
     return (
-        lookup(timed_bars(bars), triggers, "batch_id", "inner")
+        timed_bars(bars)
+        .join(triggers, "batch_id")
         .groupBy("symbol", "bar_time")
         .agg(F.min(triggered_at).alias("triggered_at"))
         .withColumn("delay", seconds_between(F.col("bar_time"), triggered_at))

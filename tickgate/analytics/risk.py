@@ -7,8 +7,7 @@ from tickgate.analytics.bars import BAR_SERIES, bar_returns, with_returns
 from tickgate.functions.prices import change
 from tickgate.operators.clipping import clipped_limits
 from tickgate.operators.median import exact_median
-from tickgate.operators.rows import lookup
-from tickgate.workspace import checkpointed
+from tickgate.workspace import materialized
 
 
 def risk_summary(bars: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ def return_limits(bars: DataFrame, deviations: float = 4.0) -> DataFrame:
 
 def market_betas(bars: DataFrame, min_returns: int = 30) -> DataFrame:
     """The slope and fit of each symbol's returns on the market's, the median of all symbols'."""
-    returns = checkpointed(bar_returns(bars).drop("week"))
+    returns = materialized(bar_returns(bars).drop("week"))
     market = exact_median(returns, ["bar_time"], "bar_return").select("bar_time", "median")
 
     def varies(name: str) -> Column:
@@ -58,7 +57,7 @@ def market_betas(bars: DataFrame, min_returns: int = 30) -> DataFrame:
     slope = F.when(varies("bar_return"), F.regr_slope("bar_return", "median")).otherwise(0.0)
     fit = F.when(varies("bar_return"), F.least(F.regr_r2("bar_return", "median"), F.lit(1.0)))
     return (
-        lookup(returns, market, "bar_time", "inner")
+        returns.join(materialized(market), "bar_time")
         .groupBy("symbol")
         .agg(
             F.count("*").alias("observations"),

@@ -7,8 +7,7 @@ from tickgate.analytics.bars import bar_day
 from tickgate.functions.prices import bar_range
 from tickgate.functions.times import clock_text, round_down, second_of_day
 from tickgate.operators.median import exact_median
-from tickgate.operators.rows import lookup
-from tickgate.workspace import checkpointed
+from tickgate.workspace import materialized
 
 UNKNOWN = "Unknown"
 ALL = "ALL"
@@ -54,8 +53,9 @@ def trading_day_profile(bars: DataFrame, listings: DataFrame) -> DataFrame:
     """Per exchange and half hour of the day: its share of the bars and their exact median range."""
     slot = round_down(second_of_day(F.col("bar_time")), HALF_HOUR_SECONDS)
     ranges = bars.select("symbol", slot.alias("slot"), bar_range().alias("range"))
-    placed = lookup(ranges, listings.select("symbol", "venue"), "symbol").fillna({"venue": UNKNOWN})
-    medians = exact_median(checkpointed(placed.drop("symbol")), ["venue", "slot"], "range")
+    placed = ranges.join(listings, "symbol", "left").fillna({"venue": UNKNOWN})
+    keys = ["venue", "slot"]
+    medians = exact_median(materialized(placed.select(*keys, "range")), keys, "range")
     return medians.select(
         "venue",
         F.substring(clock_text(F.col("slot")), 1, 5).alias("half_hour"),

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tickgate.catalog.registry import FAILED, SUCCESS
 from tickgate.functions.times import DAY_SECONDS, HOUR_SECONDS, round_down
-from tickgate.operators.rows import lookup
 from tickgate.operators.series import Series
 
 NOT_RUN = "NotRun"
@@ -45,7 +44,7 @@ def daily_quality(cases: DataFrame, results: DataFrame) -> DataFrame:
     per_case = _distinct(results).groupBy("case_fqn", day_no.alias("day_no")).agg(*_counts())
     offender = F.when(F.col("failures") > 0, F.struct(-F.col("failures"), "check_name"))
     per_table = (
-        lookup(per_case, cases.select("case_fqn", "table_fqn", "check_name"), "case_fqn", "inner")
+        per_case.join(cases, "case_fqn")
         .groupBy("table_fqn", "day_no")
         .agg(
             F.sum("results").alias("results"),

@@ -1,0 +1,265 @@
+"""The command line: one subcommand per job, with its sources and targets as arguments."""
+
+import argparse
+import inspect
+import logging
+import os
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickgate import schemas
+from tickgate.catalog.registry import Catalog
+from tickgate.ingest.fetching import fetch
+from tickgate.ingest.producer import WITHHELD, produce, republish
+from tickgate.pipeline import Pipeline
+from tickgate.plans.index import PLANS
+from tickgate.quality.backlog import QUARANTINED_BAR, Backlog, recover
+from tickgate.quality.gate import VERDICT, QualityGate
+from tickgate.quality.suites import DEFAULT_SYMBOLS
+from tickgate.session import build_session
+from tickgate.sources.database import Database
+from tickgate.sources.datasets import read_rows
+from tickgate.sources.quote_service import HttpQuoteService
+from tickgate.sources.tables import Table
+from tickgate.sources.topics import Topic, open_topic
+from tickgate.store.folder import FolderStore, Store
+from tickgate.store.relational import REJECTED_BAR, RelationalStore
+from tickgate.streaming import arrivals, boards, monitors, outputs
+from tickgate.streaming.gated_load import CHECK_RESULT, GatedLoad
+from tickgate.streaming.jobs import Follower, StreamJob
+from tickgate.streaming.producers import poll
+
+Arguments = argparse.Namespace
+
+FOLLOWERS: dict[str, type[Follower]] = {
+    "dead-letters": arrivals.DeadLetters,
+    "unique-bars": arrivals.UniqueBars,
+    "spike-alerts": arrivals.SpikeAlerts,
+    "quote-board": boards.QuoteBoard,
+    "hourly-candles": boards.HourlyCandles,
+    "peak-load": monitors.PeakLoad,
+    "feed-sessions": monitors.FeedSessions,
+    "lateness": monitors.Lateness,
+}
+
+
+def run_fetch(spark: SparkSession, args: Arguments) -> None:
+    """Request every symbol from the quote service once, and land the answers."""
+    landing = _landing(spark, args)
+    landed = fetch(_symbols(spark, args), _service(args), landing, args.run_id, args.waves)
+    answers, errors = landed.agg(F.count("*"), F.count("error")).first()
+    print(f"Landed {answers} answers, {errors} of them errors")
+
+
+def run_produce(spark: SparkSession, args: Arguments) -> None:
+    """Send the bars of landed quote responses to a topic."""
+    responses = read_rows(spark, args.input, schemas.QUOTE_RESPONSE)
+    sent = produce(responses, _topic(spark, args), _withheld(spark, args), args.load)
+    print(f"Sent {sent} messages")
+
+
+def run_poll(spark: SparkSession, args: Arguments) -> None:
+    """Fetch every symbol on a schedule, and send its bars to a topic."""
+    targets = _landing(spark, args), _topic(spark, args), _withheld(spark, args)
+    _stream(poll(_symbols(spark, args), _service(args), *targets), args, "poll")
+
+
+def run_republish(spark: SparkSession, args: Arguments) -> None:
+    """Send stored bars to a topic again."""
+    sent = republish(read_rows(spark, args.input, schemas.BAR), _topic(spark, args), args.load)
+    print(f"Sent {sent} messages")
+
+
+def run_load(spark: SparkSession, args: Arguments) -> None:
+    """Stream a topic through the quality gate into the store; quarantine what is blocked."""
+    gate = QualityGate(_symbols(spark, args))
+    steps = [
+        outputs.publish_results(Catalog(spark, f"{args.path}/catalog"), gate),
+        outputs.quarantine_blocked(_quarantine(spark, args), gate),
+        *outputs.fill_store(_store(spark, args)),
+    ]
+    history = Table(spark, f"{args.path}/check_results", CHECK_RESULT)
+    _stream(GatedLoad(gate, history, steps).job(_topic(spark, args).stream()), args, "load")
+
+
+def run_follow(spark: SparkSession, args: Arguments) -> None:
+    """Keep one live table current from a topic, without the gate."""
+    follower = FOLLOWERS[args.table](spark, f"{args.path}/{args.table}")
+    _stream(follower.job(_topic(spark, args).stream()), args, args.table)
+
+
+def run_pipeline(spark: SparkSession, args: Arguments) -> None:
+    """Take landed quote responses all the way to the store and the catalogue."""
+    gate = QualityGate(_symbols(spark, args))
+    pipeline = Pipeline(spark, args.path, gate, _topic(spark, args), _store(spark, args))
+    sent = pipeline.run(read_rows(spark, args.input, schemas.QUOTE_RESPONSE), args.load)
+    print(f"Sent {sent} messages")
+
+
+def run_backfill(spark: SparkSession, args: Arguments) -> None:
+    """Load the staged batches that pass the gate, and quarantine the others."""
+    staged = read_rows(spark, args.input, schemas.BATCHED_BAR)
+    ledger = Table(spark, f"{args.path}/verdicts", VERDICT)
+    backlog = Backlog(staged, QualityGate(_symbols(spark, args)), ledger)
+    backlog.judge()
+    backlog.load_passing(_store(spark, args))
+    backlog.quarantine_blocked(_quarantine(spark, args))
+
+
+def run_recover(spark: SparkSession, args: Arguments) -> None:
+    """Load the quarantined bars that pass with the given symbols."""
+    recover(_quarantine(spark, args), QualityGate(_symbols(spark, args)), _store(spark, args))
+
+
+def run_publish(spark: SparkSession, args: Arguments) -> None:
+    """Publish check outcomes to the catalogue."""
+    outcomes = read_rows(spark, args.input, schemas.CHECK_OUTCOME)
+    publication = Catalog(spark, f"{args.path}/catalog").publish(outcomes)
+    print(", ".join(f"{rows.count()} {name}" for name, rows in publication._asdict().items()))
+
+
+def run_export(spark: SparkSession, args: Arguments) -> None:
+    """Append stored bars to a database, and replace its averages."""
+    if not args.jdbc_url:
+        raise SystemExit("export needs --jdbc-url")
+    _relational_store(spark, args).load(read_rows(spark, args.input, schemas.BAR), args.load)
+
+
+def run_plan(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made plan over a data folder."""
+    result = PLANS[args.name](spark, args.input)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    """NAME=VALUE, or NAME=env:VARIABLE to keep a secret off the command line."""
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError("expected NAME=VALUE or NAME=env:VARIABLE")
+    if not value.startswith("env:"):
+        return name, value
+    if (variable := value.removeprefix("env:")) not in os.environ:
+        raise argparse.ArgumentTypeError(f"the environment has no {variable}")
+    return name, os.environ[variable]
+
+
+_SETTINGS = {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+
+ARGUMENT_GROUPS: dict[str, dict[str, dict]] = {
+    "input": {"--input": {"required": True, "help": "the Parquet file or folder to read"}},
+    "path": {"--path": {"required": True, "help": "the folder of the tables and checkpoints"}},
+    "load": {"--load": {"help": "a name for this write, under which it is safe to repeat"}},
+    "symbols": {
+        "--symbols": {"default": ",".join(DEFAULT_SYMBOLS), "help": "allowed symbols, with commas"},
+        "--symbols-table": {"help": "a Parquet table of allowed symbols, in place of --symbols"},
+    },
+    "service": {
+        "--url": {"required": True, "help": "the quote service's address"},
+        "--header": {**_SETTINGS, "help": "a request header; VALUE may be env:VARIABLE"},
+    },
+    "topic": {
+        "--topic": {"help": "kafka://host:port/name or a folder; PATH/topic by default"},
+        "--topic-option": {**_SETTINGS, "help": "an option of Spark's Kafka connector"},
+    },
+    "store": {
+        "--jdbc-url": {"help": "keep the bars and averages in this database instead of PATH"},
+        "--jdbc-option": {**_SETTINGS, "help": "a JDBC property; VALUE may be env:VARIABLE"},
+    },
+    "schedule": {
+        "--every": {"help": "run without end at an interval such as '1 minute', instead of once"}
+    },
+    "run": {
+        "--run-id": {"required": True, "type": int, "help": "repeat an id to complete its run"},
+        "--waves": {"default": 4, "type": int, "help": "in how many steps answers are landed"},
+    },
+    "follower": {"table": {"choices": list(FOLLOWERS)}},
+    "plan": {
+        "name": {"choices": list(PLANS), "metavar": "NAME", "help": ", ".join(PLANS)},
+        "--output": {"help": "write the result to this new folder instead of showing it"},
+    },
+}
+
+COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[str]]] = {
+    "fetch": (run_fetch, ["path", "symbols", "service", "run"]),
+    "produce": (run_produce, ["input", "path", "topic", "load"]),
+    "poll": (run_poll, ["path", "symbols", "service", "topic", "schedule"]),
+    "republish": (run_republish, ["input", "path", "topic", "load"]),
+    "load": (run_load, ["path", "topic", "symbols", "store", "schedule"]),
+    "follow": (run_follow, ["follower", "path", "topic", "schedule"]),
+    "pipeline": (run_pipeline, ["input", "path", "topic", "symbols", "store", "load"]),
+    "backfill": (run_backfill, ["input", "path", "symbols", "store"]),
+    "recover": (run_recover, ["path", "symbols", "store"]),
+    "publish": (run_publish, ["input", "path"]),
+    "export": (run_export, ["input", "path", "store", "load"]),
+    "plan": (run_plan, ["plan", "input"]),
+}
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all subcommands."""
+    parser = argparse.ArgumentParser(prog="tickgate", description=__doc__)
+    subparsers = parser.add_subparsers(dest="command", required=True)
+    for name, (run, groups) in COMMANDS.items():
+        summary = inspect.getdoc(run)
+        command = subparsers.add_parser(name, help=summary, description=summary)
+        command.set_defaults(run=run)
+        for group in groups:
+            for flag, details in ARGUMENT_GROUPS[group].items():
+                command.add_argument(flag, **details)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tickgate").setLevel(logging.INFO)
+    args.run(SparkSession.getActiveSession() or build_session(f"tickgate {args.command}"), args)
+
+
+def _stream(job: StreamJob, args: Arguments, name: str) -> None:
+    checkpoint = f"{args.path}/checkpoints/{name}"
+    if args.every:
+        job.start(checkpoint, args.every).awaitTermination()
+    else:
+        job.drain(checkpoint)
+
+
+def _symbols(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.symbols_table:
+        return read_rows(spark, args.symbols_table, schemas.SYMBOL)
+    return spark.tvf.explode(F.split(F.lit(args.symbols), ",")).toDF("symbol")
+
+
+def _service(args: Arguments) -> HttpQuoteService:
+    return HttpQuoteService(args.url, dict(args.header))
+
+
+def _topic(spark: SparkSession, args: Arguments) -> Topic:
+    return open_topic(spark, args.topic or f"{args.path}/topic", dict(args.topic_option))
+
+
+def _store(spark: SparkSession, args: Arguments) -> Store:
+    return _relational_store(spark, args) if args.jdbc_url else FolderStore(spark, args.path)
+
+
+def _relational_store(spark: SparkSession, args: Arguments) -> RelationalStore:
+    database = Database(spark, args.jdbc_url, dict(args.jdbc_option))
+    return RelationalStore(database, Table(spark, f"{args.path}/rejected", REJECTED_BAR))
+
+
+def _landing(spark: SparkSession, args: Arguments) -> Table:
+    return Table(spark, f"{args.path}/quote_responses", schemas.QUOTE_RESPONSE)
+
+
+def _withheld(spark: SparkSession, args: Arguments) -> Table:
+    return Table(spark, f"{args.path}/withheld", WITHHELD)
+
+
+def _quarantine(spark: SparkSession, args: Arguments) -> Table:
+    return Table(spark, f"{args.path}/quarantine", QUARANTINED_BAR)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tickgate.analytics.estimates import QUANTILE_ACCURACY
 from tickgate.functions.prices import has_sound_prices
-from tickgate.operators.rows import lookup
 from tickgate.schemas import PRICES
+from tickgate.workspace import materialized
 
 THRESHOLD = 8.0
 MIN_HISTORY = 20
@@ -42,7 +42,7 @@ def learn_baselines(bars: DataFrame, min_history: int = MIN_HISTORY) -> DataFram
         spread = F.greatest((points[2] - points[0]) / _MIDDLE_90, F.lit(MIN_SPREADS[name]))
         baselines.append(F.struct(points[1].alias("centre"), spread.alias("spread")).alias(name))
     learned = bars.groupBy("symbol").agg(F.count("*").alias("history"), *baselines)
-    return learned.where(F.col("history") >= min_history)
+    return materialized(learned.where(F.col("history") >= min_history))
 
 
 def score_bars(bars: DataFrame, baselines: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -50,7 +50,7 @@ def score_bars(bars: DataFrame, baselines: DataFrame, threshold: float = THRESHO
 
     The score is the most spreads by which any measure misses its centre, and the reason names
     that measure. There is no score for 'bad_prices', which are always an anomaly, nor for a
-    symbol with 'no_history', which never is.
+    symbol with 'no_history', which never is. ``bars`` may be a stream.
     """
     deviations = [
         F.struct(
@@ -63,7 +63,7 @@ def score_bars(bars: DataFrame, baselines: DataFrame, threshold: float = THRESHO
     worst = F.when(is_sound & F.col("history").isNotNull(), F.greatest(*deviations))
     unscored = F.when(is_sound, "no_history").otherwise("bad_prices")
     return (
-        lookup(bars, baselines, "symbol")
+        bars.join(baselines, "symbol", "left")
         .withColumn("worst", worst)
         .select(
             *bars.columns,

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickgate.analytics.bars import BAR_SERIES, bar_day, with_bar_before
@@ -60,8 +60,14 @@ def training_examples(bars: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     """
 
     def recent(window: WindowSpec) -> dict[str, Column]:
+        def total(name: str, bars_back: int) -> Column:
+            earlier = window.rowsBetween(Window.unboundedPreceding, -bars_back)
+            return F.coalesce(F.sum(name).over(earlier), F.lit(0.0))
+
         def mean(name: str, span: int) -> Column:
-            return F.avg(name).over(window.rowsBetween(-span, -1))
+            # A difference of running sums costs the same for any span; a sliding frame doesn't.
+            count = F.least(F.row_number().over(window) - 1, F.lit(span))
+            return F.try_divide(total(name, 1) - total(name, span + 1), count).cast("float")
 
         ranges = {f"range_{span}": mean("log_range", span) for span in RANGE_SPANS}
         return ranges | {f"move_{span}": mean("log_move", span) for span in MOVE_SPANS}
@@ -133,8 +139,8 @@ def spike_risks(examples: DataFrame, min_move: float = SPIKE_MOVE) -> DataFrame:
 
 
 def _training_set(examples: DataFrame, label: Column) -> DataFrame:
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    return assembler.transform(examples.where("NOT is_test")).select("features", label.alias("label"))
+    features = array_to_vector(F.array(*FEATURES)).alias("features")
+    return examples.where("NOT is_test").select(features, label.alias("label"))
 
 
 def _log_size(share: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickgate.analytics.bars import bar_day
 from tickgate.functions.prices import bar_range
-from tickgate.workspace import checkpointed
+from tickgate.workspace import materialized
 
 TRAITS = ("log_price", "avg_range", "bars_per_day")
 
@@ -23,7 +23,7 @@ def symbol_traits(bars: DataFrame) -> DataFrame:
 
 def cluster_symbols(traits: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
     """Add ``cluster_no`` by k-means on the traits that vary, each scaled to variance 1."""
-    traits = checkpointed(traits)
+    traits = materialized(traits)
     scales = traits.agg(
         *[F.when(F.min(t) < F.max(t), F.array(F.avg(t), F.stddev_pop(t))) for t in TRAITS]
     ).first()

@@ -14,11 +14,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickgate.operators.rows import lookup
+from tickgate.operators.rows import split_by_size
 from tickgate.operators.series import Series
-from tickgate.workspace import checkpointed
+from tickgate.workspace import materialized
 
-VALUES_PER_TASK = 2_000_000
+VALUES_PER_TASK = 500_000
 
 _LIMITS = "total bigint, kept bigint, passes int, lower_limit double, upper_limit double"
 _LIMIT_TYPES = pa.struct(
@@ -50,26 +50,25 @@ def clipped_limits(
     if deviations <= 1:
         raise ValueError("Clipping at one deviation or less could remove every value")
     keys = list(series.keys)
-    chunks = checkpointed(
+    chunks = materialized(
         rows.dropna(subset=value)
         .groupBy(*keys, series.chunk)
         .agg(F.collect_list(F.col(value).cast("double")).alias("_values"))
     )
-    totals = chunks.groupBy(*keys).agg(F.sum(F.size("_values")).alias("total"))
-    large = checkpointed(totals.where(F.col("total") > values_per_task))
+    small, large = split_by_size(chunks, keys, F.sum(F.size("_values")), values_per_task)
 
     def clip(groups: pa.Array) -> pa.Array:
         return _clip_groups(groups, deviations)
 
     limits = (
-        chunks.join(large, keys, "left_anti")
-        .groupBy(*keys)
+        small.groupBy(*keys)
         .agg(F.flatten(F.collect_list("_values")).alias("_values"))
         .select(*keys, F.arrow_udf(clip, _LIMITS)("_values").alias("_limits"))
         .select(*keys, "_limits.*")
     )
-    for settled in _clip_by_aggregates(chunks, large, keys, deviations):
-        limits = limits.unionByName(settled.select(*limits.columns))
+    if large is not None:
+        for settled in _clip_by_aggregates(large, keys, deviations):
+            limits = limits.unionByName(settled.select(*limits.columns))
     return limits
 
 
@@ -90,18 +89,20 @@ def _clip_groups(groups: pa.Array, deviations: float) -> pa.Array:
 
 
 def _clip_by_aggregates(
-    chunks: DataFrame, groups: DataFrame, keys: list[str], deviations: float
+    chunks: DataFrame, keys: list[str], deviations: float
 ) -> Iterator[DataFrame]:
     """Yield the groups that each pass settles. What is kept is always an interval of values."""
-    pending = groups.withColumns(
-        {"passes": F.lit(0), "_low": F.lit(-math.inf), "_high": F.lit(math.inf)}
+    pending = materialized(
+        chunks.groupBy(*keys)
+        .agg(F.sum(F.size("_values")).alias("total"))
+        .withColumns({"passes": F.lit(0), "_low": F.lit(-math.inf), "_high": F.lit(math.inf)})
     )
     mean = F.greatest(F.min("_value"), F.least(F.max("_value"), F.avg("_value")))
     margin = deviations * F.stddev_pop("_value")
     settled = (F.col("_low") >= F.col("lower_limit")) & (F.col("_high") <= F.col("upper_limit"))
     while not pending.isEmpty():
-        measured = checkpointed(
-            lookup(chunks, pending, keys, "inner")
+        measured = materialized(
+            chunks.join(pending, keys)
             .withColumn("_value", F.explode("_values"))
             .where(F.col("_value").between(F.col("_low"), F.col("_high")))
             .groupBy(*keys, "total", "passes")

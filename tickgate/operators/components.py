@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickgate.operators.rows import lookup
-from tickgate.workspace import checkpointed
+from tickgate.workspace import materialized
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Each linked ``node`` with the ``root`` of its component, which is its least node."""
-    edges = checkpointed(
+    edges = materialized(
         links.where(F.col(left) != F.col(right)).select(
             F.greatest(left, right).alias("node"), F.least(left, right).alias("root")
         )
     )
     while not _is_forest_of_stars(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
+        edges = materialized(_small_star(_large_star(edges)))
     return edges.unionByName(edges.select(F.col("root").alias("node"), "root")).distinct()
 
 

@@ -74,8 +74,9 @@ def _tile_sums(tile: pa.Table) -> pa.Table:
         seconds.append(later[overlaps])
         sums.append(_centred_sums(values[present], others[overlaps]))
     firsts, seconds = np.concatenate(firsts), np.concatenate(seconds)
-    names = [tile["group_id"].take(firsts), tile["member"].take(firsts), tile["member"].take(seconds)]
-    return pa.table([*names, *np.hstack(sums)], names=[*_CELL, *_SUMS])
+    members = [tile["member"].take(firsts), tile["member"].take(seconds)]
+    columns = [tile["group_id"].take(firsts), *members, *np.hstack(sums)]
+    return pa.table(columns, names=[*_CELL, *_SUMS])
 
 
 def _centred_sums(values: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -119,4 +120,5 @@ def _combine(sums: DataFrame) -> DataFrame:
         )
     )
     ratio = F.col("correlation")
-    return pooled.withColumn("correlation", F.when(F.abs(ratio) > 1, F.sign(ratio)).otherwise(ratio))
+    clamped = F.when(F.abs(ratio) > 1, F.sign(ratio)).otherwise(ratio)
+    return pooled.withColumn("correlation", clamped)

@@ -10,8 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickgate.operators.rows import lookup
-from tickgate.workspace import checkpointed
+from tickgate.workspace import materialized
 
 SORT_LIMIT = 100_000
 HISTOGRAM_BINS = 4_096
@@ -23,10 +22,10 @@ def exact_median(
     """Per non-null ``keys``, the number of ``values`` and their ``median``.
 
     ``value`` must be finite. For an even count the median is the mean of the middle two.
-    ``rows`` is read several times, so it should be a table or checkpointed.
+    ``rows`` is read several times, so it should be a table or materialized.
     """
     values = rows.select(*keys, F.col(value).cast("double").alias("_value"))
-    brackets = checkpointed(
+    brackets = materialized(
         values.groupBy(*keys).agg(
             F.count("*").alias("values"),
             F.min("_value").alias("_low"),
@@ -40,7 +39,7 @@ def exact_median(
     histogram_bin = F.width_bucket("_value", "_low", "_high", F.lit(HISTOGRAM_BINS))
     while not brackets.where(crowded).isEmpty():
         narrowed = _narrow(values, brackets.where(crowded), keys, histogram_bin)
-        brackets = checkpointed(brackets.where(~crowded).unionByName(narrowed))
+        brackets = materialized(brackets.where(~crowded).unionByName(narrowed))
     middles = brackets.where(~undecided).unionByName(
         _narrow(values, brackets.where(undecided), keys, F.col("_value"))
     )
@@ -56,7 +55,7 @@ def _narrow(
     the bracket's ends, with no candidates left.
     """
     bins = (
-        lookup(values, brackets, keys, "inner")
+        values.join(brackets, list(keys))
         .where(F.col("_value").between(F.col("_low"), F.col("_high")))
         .groupBy(*keys, "values", "_below", bin_of.alias("_bin"))
         .agg(F.count("*").alias("_n"), F.min("_value").alias("_min"), F.max("_value").alias("_max"))

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickgate.workspace import materialized
+
 
 def greatest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extras: Column
@@ -35,6 +37,20 @@ def lookup(
     return rows.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def split_by_size(
+    rows: DataFrame, keys: Sequence[str], size: Column, limit: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups whose aggregate ``size`` is within ``limit``, and any others.
+
+    The first kind can then be processed a group at a time. Keys must not be null.
+    """
+    sizes = rows.groupBy(*keys).agg(size.alias("_size"))
+    large = materialized(sizes.where(F.col("_size") > limit).select(*keys))
+    if large.isEmpty():
+        return rows, None
+    return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys), "left_semi")
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row.
 
@@ -44,6 +60,11 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS row) LIMIT 0")
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan with few, heavy splits. Wide scans aren't shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -54,67 +54,71 @@ class Series:
         """Add ``previous``, a struct of the named columns in the row before; null in the first."""
         return self.look_back(rows, 1, lambda w: {"previous": F.lag(F.struct(*names)).over(w)})
 
-    def runs(self, rows: DataFrame, value: str, numbered: bool = False) -> DataFrame:
-        """One row per maximal stretch of neighbours with the same ``value``, null included.
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Add ``row_no``, counted from 1, and ``following``, the next row's order columns.
 
-        Besides the keys and the value it has ``run_first`` and ``run_last`` (positions in the
-        single order column), ``run_rows``, ``next_first`` (where the following run starts, if
-        any) and, if ``numbered``, ``run_no``, which counts a series' runs from 1.
+        ``rows`` is read twice, so it should be a table or materialized.
         """
-        pieces = self._pieces(rows, value)
-        at_edge = (F.col("_piece") == 1) | F.col("next_first").isNull()
-        inner, edges = pieces.where(~at_edge), self._link(pieces.where(at_edge), value)
-        joined = edges.groupBy(*self.keys, "run_no", value).agg(
-            F.min("run_first").alias("run_first"),
-            F.max("run_last").alias("run_last"),
-            F.sum("run_rows").alias("run_rows"),
-            F.max_by("next_first", "run_first").alias("next_first"),
-        )
-        if numbered:
-            offsets = edges.where("_piece > 2").select(
-                *self.keys, self.chunk, (F.col("run_no") - F.col("_piece")).alias("_offset")
+        chunk_key, position = [*self.keys, self.chunk], F.struct(*self.order)
+        in_order = Window.partitionBy(*self.keys).orderBy(self.chunk)
+        chunks = (
+            rows.groupBy(*chunk_key)
+            .agg(F.count("*").alias("_rows"), F.min(position).alias("_first"))
+            .select(
+                *chunk_key,
+                (F.sum("_rows").over(in_order) - F.col("_rows")).alias("_before"),
+                F.lead("_first").over(in_order).alias("_next"),
             )
-            inner = inner.join(offsets, [*self.keys, self.chunk]).withColumn(
-                "run_no", F.col("_offset") + F.col("_piece")
-            )
-        else:
-            joined = joined.drop("run_no")
-        return joined.unionByName(inner.select(*joined.columns))
-
-    def _pieces(self, rows: DataFrame, value: str) -> DataFrame:
-        """The runs of each chunk on its own, numbered from 1 in ``_piece``."""
-        (position,) = self.order
-        chunk = self.within_chunk()
-        marked = rows.withColumns(
-            {"_starts": _differs_from_previous(value, chunk), "_next": F.lead(position).over(chunk)}
         )
-        so_far = chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return (
-            marked.withColumn("_piece", F.count_if("_starts").over(so_far))
-            .groupBy(*self.keys, self.chunk, "_piece", value)
-            .agg(
-                F.min(position).alias("run_first"),
-                F.max(position).alias("run_last"),
-                F.count("*").alias("run_rows"),
-                F.max_by("_next", position).alias("next_first"),
-            )
+        chunk = self.within_chunk()
+        return rows.join(chunks, chunk_key).select(
+            *rows.columns,
+            (F.col("_before") + F.row_number().over(chunk)).alias("row_no"),
+            F.coalesce(F.lead(position).over(chunk), "_next").alias("following"),
         )
 
-    def _link(self, edges: DataFrame, value: str) -> DataFrame:
-        """Give the first and last piece of each chunk the number of the run it belongs to."""
-        series = Window.partitionBy(*self.keys).orderBy("run_first")
-        runs_begun = F.when(F.col("_piece") > 1, F.col("_piece") - 1).otherwise(
-            _differs_from_previous(value, series).cast("bigint")
-        )
-        stepped = edges.withColumns(
+    def runs(self, rows: DataFrame, value: str) -> DataFrame:
+        """One row per maximal stretch of neighbours with the same ``value``, null included.
+
+        Besides the keys and the value it has ``run_first`` and ``run_last`` (positions in the
+        single order column), ``run_rows`` and ``next_first``, where any following run starts.
+        """
+        (position,) = self.order
+        singles = rows.withColumns(
             {
-                "_begun": runs_begun,
-                "next_first": F.coalesce("next_first", F.lead("run_first").over(series)),
+                "run_first": F.col(position),
+                "run_last": F.col(position),
+                "run_rows": F.lit(1),
+                "next_first": F.lit(None),
             }
         )
-        so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return stepped.withColumn("run_no", F.sum("_begun").over(so_far))
-
-
-def _differs_from_previous(value: str, window: WindowSpec) -> Column:
-    return (F.row_number().over(window) == 1) | ~F.col(value).eqNullSafe(F.lag(value).over(window))
+        pieces = _join_neighbours(singles, [*self.keys, self.chunk], value)
+        # A chunk's first and last piece may go on beyond it. They never go on into each other.
+        at_edge = (F.col("_run") == 1) | F.col("next_first").isNull()
+        joined = _join_neighbours(pieces.where(at_edge), self.keys, value, F.col("_run") > 1)
+        return joined.unionByName(pieces.where(~at_edge).drop(self.chunk)).drop("_run")
+
+
+def _join_neighbours(
+    runs: DataFrame, keys: Sequence[str], value: str, stands_apart: Column | bool = False
+) -> DataFrame:
+    """Merge neighbouring runs of equal value, and number the merged ones in ``_run``."""
+    in_order = Window.partitionBy(*keys).orderBy("run_first")
+    differs = ~F.col(value).eqNullSafe(F.lag(value).over(in_order))
+    marked = runs.withColumns(
+        {
+            "_starts": (F.row_number().over(in_order) == 1) | differs | stands_apart,
+            "next_first": F.coalesce("next_first", F.lead("run_first").over(in_order)),
+        }
+    )
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        marked.withColumn("_run", F.count_if("_starts").over(so_far))
+        .groupBy(*keys, "_run", value)
+        .agg(
+            F.min("run_first").alias("run_first"),
+            F.max("run_last").alias("run_last"),
+            F.sum("run_rows").alias("run_rows"),
+            F.max_by("next_first", "run_first").alias("next_first"),
+        )
+    )

@@ -29,7 +29,7 @@ def exponential_averages(
     """Add a column per entry of ``weights``, each strictly between 0 and 1.
 
     An average starts at its series' first ``value`` and then moves towards each next one by its
-    weight's share of the distance.
+    weight's share of the distance. Keys and values must not be null.
     """
     if not all(0 < weight < 1 for weight in weights.values()):
         raise ValueError("Weights lie strictly between 0 and 1")
@@ -38,6 +38,9 @@ def exponential_averages(
     # Beyond this distance, a row's weight is exactly zero in 64-bit arithmetic.
     horizon = math.ceil(_UNDERFLOW_DIGITS / min(digits_per_row)) + block_rows
 
+    # The join would add these filters to one side only, and its sides would share no shuffle.
+    for name in (*series.keys, series.chunk):
+        rows = rows.where(F.col(name).isNotNull())
     blocks = _average_blocks(rows, series, value, weights, block_rows)
     inherited = F.col("_inherited")[F.col("_block")]
 

@@ -29,7 +29,7 @@ class Pipeline:
         self.withheld = Table(spark, f"{path}/withheld", WITHHELD)
         self.history = Table(spark, f"{path}/check_results", CHECK_RESULT)
         self.catalog = Catalog(spark, f"{path}/catalog")
-        self.checkpoint = f"{path}/checkpoint"
+        self.checkpoint = f"{path}/checkpoints/load"
 
     def run(self, responses: DataFrame, load: str | None = None) -> int:
         """Send the responses' bars, then load all that is new in the topic, a batch per run.

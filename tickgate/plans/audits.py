@@ -9,7 +9,7 @@ from tickgate.quality.suites import strict_rules
 
 
 def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A ledger of every trigger: received, parsed, and whether it was skipped, blocked or loaded."""
+    """What every trigger received and parsed, and whether it was skipped, blocked or loaded."""
     run = Run(spark, data_dir)
     messages, triggers = run.read("topic_messages"), run.read("micro_batches")
     return topic_audits.batch_ledger(messages, triggers, run.gate())

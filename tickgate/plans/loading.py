@@ -105,18 +105,19 @@ def stream_upsert_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_load_live_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the gated load running while messages come in, and return a row per micro-batch.
 
-    The messages are sent without their recorded batches, so a batch is whatever a trigger finds.
+    A batch is whatever a trigger finds, rather than what was recorded as one.
     """
     run = Run(spark, data_dir)
     topic, store = FolderTopic(spark, run.path("topic")), FolderStore(spark, run.folder)
     history = run.table("check_results", CHECK_RESULT)
     load = GatedLoad(run.gate(), history, outputs.fill_store(store))
-    with load.job(topic.stream()).running(run.path("checkpoint")) as query:
+    with load.job(topic.stream(), batch_by_trigger=True).running(run.path("checkpoint")) as query:
         for burst in run.deliveries("topic_messages", LIVE_BURSTS):
-            topic.deliver(burst.drop("batch_id"))
+            topic.deliver(burst)
             query.processAllAvailable()
     failed = F.when(~F.col("passed"), F.col("check_name"))
-    judged = history.read().groupBy("batch_id").agg(
+    results = history.read()
+    judged = results.groupBy("batch_id").agg(
         F.max("total_rows").alias("bars"),
         F.bool_and("passed").alias("passed"),
         F.array_join(F.sort_array(F.collect_set(failed)), ",").alias("failed_checks"),

@@ -71,4 +71,5 @@ class Run:
     def stream(self, name: str, job_for: Callable[[DataFrame], StreamJob]) -> None:
         """Replay an input table as a stream through a job, which restarts for each slice."""
         inbox = Inbox(self.spark, self.path(name), DATASETS[name])
-        job_for(inbox.stream()).replay(self.deliveries(name), inbox, self.path("checkpoint"))
+        deliveries = map(spread, self.deliveries(name))
+        job_for(inbox.stream()).replay(deliveries, inbox, self.path("checkpoint"))

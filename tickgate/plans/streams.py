@@ -3,70 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickgate.plans.run import Run
-from tickgate.streaming import arrivals
+from tickgate.streaming.arrivals import DeadLetters, SpikeAlerts, UniqueBars
 from tickgate.streaming.boards import HourlyCandles, QuoteBoard
+from tickgate.streaming.jobs import Follower
 from tickgate.streaming.monitors import FeedSessions, Lateness, PeakLoad
 
 
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the messages that the gated load would silently drop, and return the reason for each."""
-    run = Run(spark, data_dir)
-    table = run.table("dead_letters", arrivals.DEAD_LETTER)
-    run.stream("topic_messages", lambda messages: arrivals.keep_dead_letters(messages, table))
-    return table.read().drop("sent_at", "value")
+    return _follow_topic(Run(spark, data_dir), DeadLetters).drop("sent_at", "value")
 
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the messages that were sent more than once, and return the bars that stay."""
-    run = Run(spark, data_dir)
-    table = run.table("unique_bars", arrivals.UNIQUE_BAR)
-    run.stream("topic_messages", lambda messages: arrivals.deduplicate(messages, table))
-    return table.read()
+    return _follow_topic(Run(spark, data_dir), UniqueBars)
 
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert once on each move of two percent from one bar to the next, and return the alerts."""
-    run = Run(spark, data_dir)
-    table = run.table("alerts", arrivals.LIVE_SPIKE)
-    run.stream("topic_messages", lambda messages: arrivals.alert_on_spikes(messages, table))
-    return table.read()
+    return _follow_topic(Run(spark, data_dir), SpikeAlerts)
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a board of each symbol's newest bar, and return it as it ends up."""
-    run = Run(spark, data_dir)
-    board = QuoteBoard(spark, run.path("board"))
-    run.stream("topic_messages", board.job)
-    return board.table.read()
+    return _follow_topic(Run(spark, data_dir), QuoteBoard)
 
 
 def stream_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build hourly candles that take in late bars and corrections, and return the final ones."""
-    run = Run(spark, data_dir)
-    candles = HourlyCandles(spark, run.folder)
-    run.stream("topic_messages", candles.job)
-    return candles.table.read()
+    return _follow_topic(Run(spark, data_dir), HourlyCandles)
 
 
 def stream_late_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each symbol's bars that arrive behind newer ones, and return the totals."""
-    run = Run(spark, data_dir)
-    lateness = Lateness(spark, run.path("lateness"))
-    run.stream("topic_messages", lateness.job)
-    return lateness.table.read().drop("frontier")
+    return _follow_topic(Run(spark, data_dir), Lateness).drop("frontier")
 
 
 def stream_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count messages over sliding quarter hours, to show peaks such as the market's open."""
-    run = Run(spark, data_dir)
-    load = PeakLoad(spark, run.path("periods"))
-    run.stream("topic_messages", load.job)
-    return load.table.read()
+    return _follow_topic(Run(spark, data_dir), PeakLoad)
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the stretches in which each symbol's feed was alive, so that its silences show."""
-    run = Run(spark, data_dir)
-    sessions = FeedSessions(spark, run.path("sessions"))
-    run.stream("topic_messages", sessions.job)
-    return sessions.table.read()
+    return _follow_topic(Run(spark, data_dir), FeedSessions)
+
+
+def _follow_topic(run: Run, kind: type[Follower]) -> DataFrame:
+    follower = kind(run.spark, run.path("table"))
+    run.stream("topic_messages", follower.job)
+    return follower.table.read()

@@ -17,7 +17,7 @@ from tickgate.functions.times import (
 )
 from tickgate.operators.rows import lookup, with_computed
 from tickgate.schemas import PRICES
-from tickgate.workspace import checkpointed
+from tickgate.workspace import materialized
 
 
 def unallowed_symbols(staged: DataFrame, allowed: DataFrame, listings: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def unallowed_symbols(staged: DataFrame, allowed: DataFrame, listings: DataFrame
     an allowed symbol; ``listed`` means a known company that could be allowed.
     """
     per_batch = staged.dropna(subset="symbol").groupBy("batch_id", "symbol").count()
-    strangers = checkpointed(lookup(per_batch, allowed.select("symbol"), "symbol", "left_anti"))
+    strangers = materialized(lookup(per_batch, allowed.select("symbol"), "symbol", "left_anti"))
     totals = strangers.groupBy("symbol").agg(
         F.sum("count").alias("bars"), F.count("*").alias("batches")
     )
@@ -77,7 +77,7 @@ def freshness(
     stocks: DataFrame, tracked: DataFrame, stale_after_seconds: int = HOUR_SECONDS
 ) -> DataFrame:
     """How far each tracked symbol's latest bar lies behind the latest in the whole store."""
-    latest = checkpointed(
+    latest = materialized(
         stocks.groupBy("symbol").agg(
             F.max(parse_time(F.col("date"))).alias("last_bar_time"),
             F.max("loaded_at").alias("last_loaded_at"),

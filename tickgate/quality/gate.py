@@ -5,14 +5,15 @@ backlog of millions.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickgate.analytics.averages import average_columns
-from tickgate.operators.rows import lookup
 from tickgate.quality import suites
 from tickgate.quality.rules import AllowList, Rule, prepared
+from tickgate.workspace import materialized
 
 BARS_TABLE = "stocks"
 ANALYTICS_TABLE = "stock_analytics"
@@ -47,12 +48,7 @@ class QualityGate:
 
     def report(self, bars: DataFrame) -> DataFrame:
         """One report row per batch with bars, ``table_name`` and check."""
-        totals = {BARS_TABLE: F.col("bars"), ANALYTICS_TABLE: F.col("symbols")}
-        results = [
-            rule.result(totals[table], F.col("failed")[n]).withField("table_name", F.lit(table))
-            for n, (table, rule) in enumerate(self.checks)
-        ]
-        return self._count_failures(bars).select("batch_id", F.inline(F.array(*results)))
+        return self._count_failures(bars).select("batch_id", F.inline(self._results))
 
     def verdicts(self, bars: DataFrame) -> DataFrame:
         """One row per batch with bars: their number, whether it passed and what it failed."""
@@ -66,7 +62,16 @@ class QualityGate:
 
     def admitted(self, bars: DataFrame) -> DataFrame:
         """The bars of the batches that pass."""
-        return bars_of(bars, self.verdicts(bars).where("passed"))
+        return bars_of(bars, materialized(self.verdicts(bars).where("passed").select("batch_id")))
+
+    @cached_property
+    def _results(self) -> Column:
+        totals = {BARS_TABLE: F.col("bars"), ANALYTICS_TABLE: F.col("symbols")}
+        results = [
+            rule.result(totals[table], F.col("failed")[n]).withField("table_name", F.lit(table))
+            for n, (table, rule) in enumerate(self.checks)
+        ]
+        return F.array(*results)
 
     def _count_failures(self, bars: DataFrame) -> DataFrame:
         """Per batch, its ``bars``, its ``symbols`` and the array of each check's ``failed`` rows.
@@ -100,12 +105,6 @@ class QualityGate:
 
 
 def bars_of(bars: DataFrame, batches: DataFrame) -> DataFrame:
-    """The bars with a symbol whose ``batch_id`` is among ``batches``."""
+    """The bars with a symbol whose ``batch_id`` is in the table ``batches``."""
     keyed = bars.where(F.col("symbol").isNotNull())
-    return lookup(keyed, batches.select("batch_id"), "batch_id", "left_semi").select(*bars.columns)
-
-
-def passing_batches(report: DataFrame) -> DataFrame:
-    """The ``batch_id`` of each batch in a gate's report that passed every check."""
-    verdicts = report.groupBy("batch_id").agg(F.bool_and("passed").alias("passed"))
-    return verdicts.where("passed").select("batch_id")
+    return keyed.join(batches, "batch_id", "left_semi").select(*bars.columns)

@@ -12,7 +12,7 @@ from tickgate.schemas import PRICES, TEXT_FIELDS
 
 OFFSETS_PER_CHUNK = 10_000
 
-_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"'
+_JSON_STRING = r'(?s)"([^"\\]*(?:\\.[^"\\]*)*+"?)'
 _STRING_MARK = "s"
 
 
@@ -66,7 +66,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     Read as text, "1.5" and 1.5 look alike. So a letter is put at the start of every string before
     the parse, and each value's first character then tells its type.
     """
-    marked = F.regexp_replace(F.col("value").cast("string"), _JSON_STRING, f'"{_STRING_MARK}$1"')
+    marked = F.regexp_replace(F.col("value").cast("string"), _JSON_STRING, f'"{_STRING_MARK}$1')
     fields = F.transform(
         F.map_entries(json_members(marked)),
         lambda member: F.struct(

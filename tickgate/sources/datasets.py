@@ -1,8 +1,10 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``."""
+"""The input tables of a data folder, each stored as ``<name>.parquet`` or ``<name>``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickgate import schemas
+from tickgate.sources.files import Folder
+from tickgate.sources.tables import Table
 
 DATASETS = {
     "allowed_symbols": schemas.SYMBOL,
@@ -19,6 +21,15 @@ DATASETS = {
 }
 
 
+def read_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet file, a plain folder of them, or a table that one of the jobs maintains."""
+    table = Table(spark, path, schema)
+    return table.read() if table.exists() else spark.read.schema(schema).parquet(path)
+
+
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table, a Parquet file or folder, with its declared schema."""
-    return spark.read.schema(DATASETS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read one input table with its declared schema."""
+    folder = Folder(spark, data_dir)
+    if folder.holds(f"{name}.parquet"):
+        return spark.read.schema(DATASETS[name]).parquet(folder / f"{name}.parquet")
+    return read_rows(spark, folder / name, DATASETS[name])

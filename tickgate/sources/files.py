@@ -17,6 +17,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def holds(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._system.exists(self._to_path(self / name))
+
     def find(self, pattern: str) -> list[str]:
         """The sorted names that match a glob pattern."""
         return list(self.find_backwards(pattern))[::-1]
@@ -35,5 +39,5 @@ class Folder:
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that isn't taken."""
         source, target = self._to_path(self / name), self._to_path(self / new_name)
-        if self._system.exists(target) or not self._system.rename(source, target):
+        if self.holds(new_name) or not self._system.rename(source, target):
             raise OSError(f"Cannot rename {name} to {new_name} in {self.path}")

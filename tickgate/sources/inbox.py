@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickgate.operators.rows import no_rows
 from tickgate.sources.files import Folder
 from tickgate.sources.tables import load_name
 
@@ -40,6 +41,8 @@ class Inbox:
     def read(self) -> DataFrame:
         """Everything that has arrived so far."""
         paths = [self.folder / name for name in self.folder.find("delivery.*")]
+        if not paths:
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def stream(self) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickgate.operators.rows import greatest_per_key, lookup
+from tickgate.operators.rows import greatest_per_key, lookup, no_rows
 from tickgate.sources.files import Folder
 
 
@@ -65,7 +65,7 @@ class Table:
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.partition_by = tuple(partition_by)
-        self._ddl = schema
+        self._schema_with_load = f"{schema}, load string"
 
     def append(self, rows: DataFrame, load: str | None = None) -> str:
         """Add ``rows`` unless this load is in already. Returns the load's name."""
@@ -75,6 +75,10 @@ class Table:
         """Make ``rows`` the whole table unless this load is in already. Returns its name."""
         return self._write(rows, "replace", load_name(load))
 
+    def exists(self) -> bool:
+        """Whether any load was ever completed."""
+        return any(self.folder.find_backwards("load=*/_SUCCESS"))
+
     def has(self, load: str) -> bool:
         """Whether the load was ever completed."""
         return bool(self._completed(load))
@@ -150,9 +154,9 @@ class Table:
         return current[::-1]
 
     def _scan(self, loads: Sequence[_Load]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self._ddl}, load string")
-        if loads:
-            reader = reader.option("basePath", self.folder.path)
+        if not loads:
+            return no_rows(self.spark, self._schema_with_load)
+        reader = self.spark.read.schema(self._schema_with_load).option("basePath", self.folder.path)
         rows = reader.parquet(*[self.folder / load.folder for load in loads])
         return rows.select(*self.schema.names, "load")
 

@@ -75,7 +75,7 @@ class KafkaTopic:
             header = F.struct(F.lit(BATCH_HEADER).alias("key"), label.alias("value"))
             columns.append(F.array(header).alias("headers"))
         with cached(messages.select(*columns)) as records:
-            records.write.format("kafka").options(topic=self.name, **self.options).save()
+            records.write.save(format="kafka", topic=self.name, **self.options)
             return records.count()
 
     def read(self) -> DataFrame:

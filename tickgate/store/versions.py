@@ -1,15 +1,19 @@
 """The store keeps every version of a bar. Reduce them to the current one, or lay them out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickgate import schemas
 from tickgate.analytics.bars import LOAD_ORDER, bar_day, timed_bars
 from tickgate.functions.prices import is_finite
-from tickgate.functions.times import epoch_seconds, parse_time, round_down
-from tickgate.operators.rows import greatest_per_key
+from tickgate.functions.times import epoch_minutes, parse_time
+from tickgate.operators.rows import greatest_per_key, split_by_size
 from tickgate.operators.series import Series
+from tickgate.schemas import BAR_KEY
 from tickgate.sources.tables import Table
+from tickgate.workspace import materialized
+
+COPIES_PER_TASK = 10_000
 
 COMPACTED_BAR = (
     f"symbol string, bar_time timestamp_ntz, id string, {schemas.PRICE_COLUMNS}, "
@@ -36,20 +40,47 @@ class CompactedStore:
         self.bars.replace(current.select("*", bar_day()))
 
 
-def version_history(stocks: DataFrame) -> DataFrame:
-    """Each bar's successive finite closes, with the period in which each was the known one."""
-    loads = (
-        stocks.where(is_finite(F.col("close")))
-        .groupBy("symbol", "date", "loaded_at")
-        .agg(F.max("close").alias("close"))
-        .withColumn("minute", round_down(epoch_seconds(F.col("loaded_at")), 60))
-    )
-    series = Series(["symbol", "date"], ["loaded_at"], "minute")
-    return series.runs(loads, "close", numbered=True).select(
-        "symbol",
-        "date",
-        F.col("run_no").cast("int").alias("version_no"),
+def version_history(stocks: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
+    """Each bar's successive finite closes, with the period in which each was the known one.
+
+    Nearly all bars have a handful of copies and need just one window. A bar that is counted to
+    have more than ``copies_per_task`` is split by the minute of loading.
+    """
+    loads = stocks.where(is_finite(F.col("close"))).select(*BAR_KEY, "loaded_at", "close")
+    usual, flooded = split_by_size(loads, BAR_KEY, F.count("*"), copies_per_task)
+    versions = _versions_by_bar(usual)
+    if flooded is not None:
+        versions = versions.unionByName(_versions_by_minute(flooded))
+    return versions.select(
+        *BAR_KEY,
+        F.col("row_no").cast("int").alias("version_no"),
         "close",
-        F.col("run_first").alias("valid_from"),
-        F.col("next_first").alias("valid_to"),
+        F.col("loaded_at").alias("valid_from"),
+        F.col("following.loaded_at").alias("valid_to"),
+    )
+
+
+def _versions_by_bar(loads: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(*BAR_KEY).orderBy("loaded_at", F.desc("close"))
+
+    def where_new(rows: DataFrame, name: str) -> DataFrame:
+        is_new = ~F.col(name).eqNullSafe(F.lag(name).over(in_order))
+        return rows.withColumn("is_new", is_new).where("is_new").drop("is_new")
+
+    return where_new(where_new(loads, "loaded_at"), "close").withColumns(
+        {
+            "row_no": F.row_number().over(in_order),
+            "following": F.lead(F.struct("loaded_at")).over(in_order),
+        }
+    )
+
+
+def _versions_by_minute(loads: DataFrame) -> DataFrame:
+    series = Series(BAR_KEY, ["loaded_at"], "minute")
+    closes = (
+        loads.groupBy(*BAR_KEY, "loaded_at")
+        .agg(F.max("close").alias("close"))
+        .withColumn("minute", epoch_minutes(F.col("loaded_at")))
     )
+    starts = series.with_previous(closes, "close").where("close IS DISTINCT FROM previous.close")
+    return series.numbered(materialized(starts.drop("previous"))).drop("minute")

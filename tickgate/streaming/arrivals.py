@@ -4,7 +4,7 @@ Copies and neighbours may arrive any time apart, so there is no watermark and st
 good, on disk.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickgate import schemas
@@ -23,53 +23,71 @@ LIVE_SPIKE = (
 )
 
 
-def keep_dead_letters(messages: DataFrame, table: Table) -> StreamJob:
-    """Append the messages that the gated load drops, with their bytes and the reason."""
+class DeadLetters:
+    """The messages that the gated load drops, with their bytes and the reason."""
 
-    def handle(dropped: DataFrame, trigger: Trigger) -> None:
-        table.append(dropped, trigger.load)
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = Table(spark, path, DEAD_LETTER)
 
-    return StreamJob(dead_letters(messages), handle)
+    def job(self, messages: DataFrame) -> StreamJob:
+        """The job over a stream of messages."""
+        return StreamJob(dead_letters(messages), self._handle)
 
+    def _handle(self, dropped: DataFrame, trigger: Trigger) -> None:
+        self.table.append(dropped, trigger.load)
 
-def deduplicate(messages: DataFrame, table: Table) -> StreamJob:
-    """Append the first bar to arrive under each id. Bars without an id are all different."""
-    address = F.when(F.col("id").isNull(), F.struct("partition_id", "message_offset"))
-    firsts = (
-        _arriving_bars(messages)
-        .groupBy("id", address.alias("address"))
-        .agg(_first_arrival(*BAR_KEY, *PRICES).alias("first"))
-    )
-    unique = firsts.where("first.is_new").select("id", "first.*")
-    return save_aggregate(unique, table, settings=STATE_ON_DISK)
 
+class UniqueBars:
+    """The first bar to arrive under each id. Bars without an id are all different."""
 
-def alert_on_spikes(messages: DataFrame, table: Table, min_move: float = 0.02) -> StreamJob:
-    """Append an alert when the first versions of two neighbouring bars differ by ``min_move``.
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = Table(spark, path, UNIQUE_BAR)
 
-    Each bar is filed twice: under its own time, and as the predecessor of the next. The alert is
-    raised by whichever of the two bars completes the pair.
-    """
-    steps = F.col("steps_ahead")
-    pairs = (
-        sound_bars(_arriving_bars(messages))
-        .withColumn("steps_ahead", F.explode(F.lit([0, 1])))
-        .withColumn("bar_time", F.col("bar_time") + (steps * BAR_SECONDS).cast("interval second"))
-        .groupBy("symbol", "bar_time")
-        .agg(
-            _first_arrival("close", among=steps == 0).alias("own"),
-            _first_arrival("close", among=steps == 1).alias("previous"),
+    def job(self, messages: DataFrame) -> StreamJob:
+        """The job over a stream of messages."""
+        address = F.when(F.col("id").isNull(), F.struct("partition_id", "message_offset"))
+        firsts = (
+            _arriving_bars(messages)
+            .groupBy("id", address.alias("address"))
+            .agg(_first_arrival(*BAR_KEY, *PRICES).alias("first"))
+        )
+        unique = firsts.where("first.is_new").select("id", "first.*")
+        return save_aggregate(unique, self.table, settings=STATE_ON_DISK)
+
+
+class SpikeAlerts:
+    """An alert wherever the first versions of two neighbouring bars differ by ``min_move``."""
+
+    def __init__(self, spark: SparkSession, path: str, min_move: float = 0.02):
+        self.table = Table(spark, path, LIVE_SPIKE)
+        self.min_move = min_move
+
+    def job(self, messages: DataFrame) -> StreamJob:
+        """The job over a stream of messages.
+
+        Each bar is filed twice: under its own time, and as the predecessor of the next. The alert
+        is raised by whichever of the two bars completes the pair.
+        """
+        steps = F.col("steps_ahead")
+        filed_at = F.col("bar_time") + (steps * BAR_SECONDS).cast("interval second")
+        pairs = (
+            sound_bars(_arriving_bars(messages))
+            .withColumn("steps_ahead", F.explode(F.lit([0, 1])))
+            .groupBy("symbol", filed_at.alias("bar_time"))
+            .agg(
+                _first_arrival("close", among=steps == 0).alias("own"),
+                _first_arrival("close", among=steps == 1).alias("previous"),
+            )
+        )
+        moves = pairs.where("own.is_new OR previous.is_new").select(
+            "symbol",
+            "bar_time",
+            F.col("previous.close").alias("previous_close"),
+            F.col("own.close").alias("close"),
+            change(F.col("previous.close"), F.col("own.close")).alias("bar_return"),
         )
-    )
-    moves = pairs.where("own.is_new OR previous.is_new").select(
-        "symbol",
-        "bar_time",
-        F.col("previous.close").alias("previous_close"),
-        F.col("own.close").alias("close"),
-        change(F.col("previous.close"), F.col("own.close")).alias("bar_return"),
-    )
-    spikes = moves.where(F.abs("bar_return") >= min_move)
-    return save_aggregate(spikes, table, settings=STATE_ON_DISK)
+        spikes = moves.where(F.abs("bar_return") >= self.min_move)
+        return save_aggregate(spikes, self.table, settings=STATE_ON_DISK)
 
 
 def _arriving_bars(messages: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickgate.catalog.registry import is_named
-from tickgate.functions.times import epoch_seconds, round_down
+from tickgate.functions.times import epoch_minutes
 from tickgate.operators.series import Series
 from tickgate.sources.tables import KeyedTable, Table
 from tickgate.streaming.jobs import StreamJob, Trigger
@@ -12,11 +12,13 @@ from tickgate.streaming.jobs import StreamJob, Trigger
 CHECK_KEY = ("table_fqn", "check_name")
 
 _OUTCOME = "outcome_id bigint, table_fqn string, check_name string, checked_at timestamp_ntz"
+CHECK_ALERT = f"{_OUTCOME}, alert string"
+JUDGED_OUTCOME = f"{_OUTCOME}, failed boolean"
 
 
 def with_alerts(outcomes: DataFrame) -> DataFrame:
     """Add ``alert`` to distinct outcomes: 'opened' or 'resolved' where ``failed`` changes."""
-    minutes = outcomes.withColumn("minute", round_down(epoch_seconds(F.col("checked_at")), 60))
+    minutes = outcomes.withColumn("minute", epoch_minutes(F.col("checked_at")))
     series = Series(CHECK_KEY, ["checked_at", "outcome_id"], "minute")
     failed, was_failing = F.col("failed"), F.coalesce("previous.failed", F.lit(False))
     alert = F.when(failed & ~was_failing, "opened").when(was_failing & ~failed, "resolved")
@@ -32,8 +34,8 @@ class CheckAlerts:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, f"{path}/alerts", f"{_OUTCOME}, alert string", ["outcome_id"])
-        self.outcomes = Table(spark, f"{path}/outcomes", f"{_OUTCOME}, failed boolean")
+        self.table = KeyedTable(spark, f"{path}/alerts", CHECK_ALERT, ["outcome_id"])
+        self.outcomes = Table(spark, f"{path}/outcomes", JUDGED_OUTCOME)
 
     def job(self, outcomes: DataFrame) -> StreamJob:
         """The job over a stream of check outcomes in any order."""

@@ -10,7 +10,7 @@ from tickgate.quality.gate import QualityGate
 from tickgate.sources.tables import Table
 from tickgate.sources.topics import FolderTopic
 from tickgate.store.folder import Store
-from tickgate.streaming.gated_load import GatedLoad, Judged
+from tickgate.streaming.gated_load import GatedLoad, Judged, Output
 from tickgate.streaming.outputs import append_bars, replace_snapshot
 
 log = logging.getLogger(__name__)
@@ -20,18 +20,6 @@ class PlannedStop(Exception):
     """Ends a micro-batch on purpose."""
 
 
-class StopOnce:
-    """An output that fails the first micro-batch in which a batch has passed."""
-
-    def __init__(self) -> None:
-        self.stopped = False
-
-    def __call__(self, judged: Judged) -> None:
-        if judged.any_passed and not self.stopped:
-            self.stopped = True
-            raise PlannedStop(f"Restart drill: stopping in load {judged.load}")
-
-
 def load_with_stop(
     deliveries: Iterable[DataFrame],
     topic: FolderTopic,
@@ -42,20 +30,31 @@ def load_with_stop(
 ) -> bool:
     """Load the deliveries with one stop on the way, and return whether there was occasion for it.
 
-    The stop falls after an append, before the snapshot is replaced and the progress is saved.
-    Messages keep arriving while the job is down. The restart replays the interrupted micro-batch
-    and goes on, and a last restart finds nothing left to do.
+    Once some progress is saved, the job is stopped right after its next append: the snapshot is
+    not yet replaced, the micro-batch not committed, and the remaining input waits in the topic.
+    One restart replays that micro-batch and goes on. Another finds nothing left to do.
     """
-    stop = StopOnce()
-    load = GatedLoad(gate, history, [append_bars(store), stop, replace_snapshot(store)])
-    job = load.job(topic.stream())
-    for rows in deliveries:
-        topic.deliver(rows)
-        try:
-            job.drain(checkpoint)
-        except StreamingQueryException as failure:
-            if PlannedStop.__name__ not in str(failure):
-                raise
-            log.warning("Stopped between an append and saving its progress")
-    job.drain(checkpoint)
-    return stop.stopped
+    undelivered = iter(deliveries)
+
+    def drain(*interruptions: Output) -> None:
+        outputs = [append_bars(store), *interruptions, replace_snapshot(store)]
+        GatedLoad(gate, history, outputs).job(topic.stream()).drain(checkpoint)
+
+    def stop(judged: Judged) -> None:
+        if judged.any_passed:
+            for rows in undelivered:
+                topic.deliver(rows)
+            raise PlannedStop(f"Restart drill: stopping in load {judged.load}")
+
+    try:
+        for number, rows in enumerate(undelivered):
+            topic.deliver(rows)
+            drain(*([stop] if number else []))
+    except StreamingQueryException as failure:
+        if PlannedStop.__name__ not in str(failure):
+            raise
+        log.warning("Stopped between an append and saving its progress; restarting")
+        drain()
+        drain()
+        return True
+    return False

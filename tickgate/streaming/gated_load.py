@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickgate.catalog.registry import status
 from tickgate.functions.times import epoch_millis, utc_now
 from tickgate.ingest.messages import decode_bars
-from tickgate.quality.gate import QualityGate, bars_of, passing_batches
+from tickgate.quality.gate import QualityGate
 from tickgate.schemas import BAR_FIELDS
 from tickgate.sources.tables import Table
 from tickgate.streaming.jobs import StreamJob, Trigger
@@ -42,12 +42,12 @@ class Judged:
     @property
     def admitted(self) -> DataFrame:
         """The bars of the batches that passed."""
-        return bars_of(self.bars, passing_batches(self.results)) if self.any_blocked else self.bars
+        return self.bars.join(self.results.where("NOT passed"), "batch_id", "left_anti")
 
     @property
     def blocked(self) -> DataFrame:
         """The bars of the batches that failed a check."""
-        return bars_of(self.bars, self.results.where("NOT passed"))
+        return self.bars.join(self.results.where("NOT passed"), "batch_id", "left_semi")
 
 
 Output = Callable[[Judged], None]
@@ -81,19 +81,26 @@ class GatedLoad:
         self.triggers = triggers
         self.open_batch = open_batch
 
-    def job(self, messages: DataFrame) -> StreamJob:
-        """The job over a stream of messages, which it reads and decodes once."""
+    def job(self, messages: DataFrame, batch_by_trigger: bool = False) -> StreamJob:
+        """The job over a stream of messages, which it reads and decodes once.
+
+        With ``batch_by_trigger``, each micro-batch is one batch, whatever its messages' labels.
+        """
+        if batch_by_trigger:
+            messages = messages.withColumn("batch_id", F.lit(None).cast("bigint"))
+        if self.open_batch and self.open_batch.exists() and self.history.has(self._closing_load()):
+            self.finish()
         return StreamJob(decode_bars(messages).select(*BAR_FIELDS, "batch_id"), self._handle)
 
     def finish(self) -> None:
-        """Judge the batch that is still open, once no more of it can arrive."""
+        """Judge the open batch, once no more of it can arrive. If cut short, the next job does."""
         if self.open_batch and not self.open_batch.read().isEmpty():
-            load = f"{self.open_batch.loads()[-1]}-end"
+            load = self._closing_load()
             self.judge(self.open_batch.read(), load)
             self.open_batch.replace(self.open_batch.read().limit(0), load)
 
     def judge(self, bars: DataFrame, load: str) -> None:
-        """Check whole batches of bars, record and log the results, and run the outputs."""
+        """Check whole batches of bars with symbols, record and log it, and run the outputs."""
         self.history.append(self._timed(self.gate.report(bars)), load)
         results = self.history.read_load(load)
         batch_passed = F.bool_and("passed").over(Window.partitionBy("batch_id"))
@@ -129,6 +136,9 @@ class GatedLoad:
         self.open_batch.replace(known.where(F.col("batch_id") == newest), load)
         return known.where(F.col("batch_id") < newest)
 
+    def _closing_load(self) -> str:
+        return f"{self.open_batch.loads()[-1]}-end"
+
     def _timed(self, report: DataFrame) -> DataFrame:
         if self.triggers is None:
             report = report.withColumn("triggered_at", utc_now())

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -85,6 +86,16 @@ class StreamJob:
         return query
 
 
+class Follower(Protocol):
+    """A table in a folder of its own that a streaming job keeps current."""
+
+    table: Table
+
+    def __init__(self, spark: SparkSession, path: str): ...
+
+    def job(self, rows: DataFrame) -> StreamJob: ...
+
+
 def save_aggregate(
     aggregate: DataFrame,
     table: Table,

@@ -6,6 +6,7 @@ None has a watermark, since a message counts however late it is.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickgate import schemas
 from tickgate.analytics.bars import timed_bars
 from tickgate.functions.times import HOUR_SECONDS, epoch_seconds
 from tickgate.ingest.messages import decode, decode_bars
@@ -30,17 +31,20 @@ _MERGE_SESSIONS_EARLY = {
 class PeakLoad:
     """Messages, bytes and unreadable messages per sliding period of sending time."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, minutes: int = 15, step_minutes: int = 5):
         self.table = KeyedTable(spark, path, PERIOD_LOAD, ["period_start"])
+        self.period = F.window("sent_at", f"{minutes} minutes", f"{step_minutes} minutes")
 
-    def job(
-        self, messages: DataFrame, length: str = "15 minutes", step: str = "5 minutes"
-    ) -> StreamJob:
+    def job(self, messages: DataFrame) -> StreamJob:
         """The job over a stream of messages."""
-        periods = decode(messages).groupBy(F.window("sent_at", length, step)).agg(
-            F.count("*").alias("messages"),
-            F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).alias("value_bytes"),
-            F.count_if(F.col("symbol").isNull()).alias("dropped"),
+        periods = (
+            decode(messages, schemas.SYMBOL)
+            .groupBy(self.period)
+            .agg(
+                F.count("*").alias("messages"),
+                F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).alias("value_bytes"),
+                F.count_if(F.col("symbol").isNull()).alias("dropped"),
+            )
         )
         return save_aggregate(periods.withColumn("period_start", F.col("window.start")), self.table)
 
@@ -48,16 +52,20 @@ class PeakLoad:
 class FeedSessions:
     """The stretches in which each symbol's messages kept coming. A late one can unite two."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_silence_minutes: int = 90):
         self.table = Table(spark, path, SESSION)
+        self.session = F.session_window("sent_at", f"{max_silence_minutes} minutes")
 
-    def job(self, messages: DataFrame, max_silence_minutes: int = 90) -> StreamJob:
+    def job(self, messages: DataFrame) -> StreamJob:
         """The job over a stream of messages."""
-        session = F.session_window("sent_at", f"{max_silence_minutes} minutes")
-        sessions = decode_bars(messages).groupBy("symbol", session).agg(
-            F.min("sent_at").alias("first_sent_at"),
-            F.max("sent_at").alias("last_sent_at"),
-            F.count("*").alias("messages"),
+        sessions = (
+            decode_bars(messages)
+            .groupBy("symbol", self.session)
+            .agg(
+                F.min("sent_at").alias("first_sent_at"),
+                F.max("sent_at").alias("last_sent_at"),
+                F.count("*").alias("messages"),
+            )
         )
         return save_aggregate(sessions, self.table, "complete", _MERGE_SESSIONS_EARLY)
 

@@ -84,8 +84,12 @@ def publish_results(catalog: Catalog, gate: QualityGate, namespace: str = NAMESP
     catalog.register_suites(declared)
     catalog.register_cases(declared)
 
+    # Batches that are judged together share a time, so their results would look like repeats.
+    message = F.format_string("Batch %d: %s", "batch_id", "message")
+    columns = {"table_fqn": table_fqn, "message": message, "outcome_id": F.lit(None)}
+
     def output(judged: Judged) -> None:
-        results = judged.results.withColumns({"table_fqn": table_fqn, "outcome_id": F.lit(None)})
+        results = judged.results.withColumns(columns)
         catalog.results.append(results.select("*", case_fqn()), judged.load)
 
     return output
@@ -111,7 +115,7 @@ class RunningAverages:
 
     def start_from(self, stored: DataFrame) -> None:
         """Sum up the bars that were stored before the stream. Later starts don't read them."""
-        if not self.table.loads():
+        if not self.table.exists():
             self.table.replace(with_averages(price_totals(stored)))
 
     def __call__(self, judged: Judged) -> None:

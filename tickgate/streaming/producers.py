@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickgate.functions.times import epoch_seconds, parse_time, round_down
+from tickgate.functions.times import epoch_minutes, parse_time
 from tickgate.ingest.fetching import fetch
 from tickgate.ingest.messages import delivery_id, encoded_bar
 from tickgate.ingest.producer import produce
@@ -15,7 +15,7 @@ from tickgate.sources.quote_service import QuoteService
 from tickgate.sources.tables import Table, Target
 from tickgate.sources.topics import Topic
 from tickgate.streaming.jobs import StreamJob, Trigger
-from tickgate.workspace import cached
+from tickgate.workspace import materialized
 
 FETCH_ORDER = ("fetched_at", "response_id")
 SENT_BAR = (
@@ -61,8 +61,7 @@ class ChangeProducer:
 
     def _handle(self, bars: DataFrame, trigger: Trigger) -> None:
         if not self.table.has(trigger.load):
-            with cached(bars):
-                self.table.append(self._changes(bars), trigger.load)
+            self.table.append(self._changes(materialized(bars)), trigger.load)
         sent = self.table.read_load(trigger.load).withColumn("id", delivery_id())
         self.topic.send(sent.select(encoded_bar()), trigger.load)
 
@@ -70,7 +69,7 @@ class ChangeProducer:
         """Compare each bar with the one before it, which for the first is the last one sent."""
         last_sent = greatest_per_key(self.table.read_groups(bars, BAR_KEY), BAR_KEY, FETCH_ORDER)
         versions = bars.unionByName(last_sent, allowMissingColumns=True).withColumn(
-            "minute", round_down(epoch_seconds(F.col("fetched_at")), 60)
+            "minute", epoch_minutes(F.col("fetched_at"))
         )
         linked = Series(BAR_KEY, FETCH_ORDER, "minute").with_previous(versions, *PRICES)
         previous = F.col("previous")

@@ -37,16 +37,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and cut their lineage with a reliable checkpoint."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def materialized(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+    """Cut the lineage of ``rows`` by writing them to the shared folder and reading them back.
 
-    For many rows this beats a checkpoint: each later pass reads only the columns it needs.
+    Later passes read only the columns they need. Spark also knows the true size of the files, and
+    decides by it whether a join may broadcast them.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
