@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_data import odd_tables, write_tables
 from tickgate.session import build_session
 
-pytest.register_assert_rewrite("tests.helpers")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -26,10 +25,10 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session")
-def sample(data_root):
-    return str(data_root / "sf0.01")
+def folders(spark, tmp_path_factory):
+    """Data folders by kind: the sample tables, made-up odd rows, and tables without rows."""
+    return {
+        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), odd_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }

@@ -6,7 +6,10 @@ from datetime import datetime, timedelta
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickgate import schemas
 from tickgate.sources.datasets import DATASETS
@@ -24,9 +27,9 @@ def duck(data_dir):
     return connection
 
 
-def rows_of(frame: DataFrame, *columns):
+def rows_of(result: DataFrame, *columns):
     """A DataFrame's rows as sorted tuples."""
-    return in_order(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
+    return in_order(tuple(row) for row in result.select(*columns or "*").collect())
 
 
 def in_order(rows):
@@ -58,14 +61,21 @@ def assert_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir):
-    """The DataFrame has the columns, types and rows of the statement's result in DuckDB."""
-    actual, expected = frame.toArrow(), duck(data_dir).sql(sql).to_arrow_table()
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir):
+    """The table has the columns, types and rows of the statement's result in DuckDB."""
+    expected = duck(data_dir).sql(sql).to_arrow_table()
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_rows(*([row.values() for row in table.to_pylist()] for table in (actual, expected)))
 
 
+def frame(spark, rows, schema):
+    """A DataFrame of dicts or tuples. Through Arrow, Spark needs no Python worker to read it."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    records = [row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns), schema).coalesce(2)
+
+
 def narrowed(price):
     """A price as a 32-bit float holds it."""
     with np.errstate(over="ignore"):
@@ -80,19 +90,20 @@ def at(minutes, seconds=0):
 def bar(symbol="AAA", minute=0, price=10.0, **changes):
     """A made-up valid bar around ``price``, with any fields changed."""
     prices = {"open": price, "high": price * 2, "low": price / 2, "close": price}
-    return {"id": f"{symbol}-{minute}", "symbol": symbol, "date": str(at(minute))} | prices | changes
+    texts = {"id": f"{symbol}-{minute}", "symbol": symbol, "date": str(at(minute))}
+    return texts | prices | changes
 
 
 def staged(spark, *batches):
     """Staged bars, with each list of bars as the next batch from 1 on."""
     rows = [item | {"batch_id": n} for n, batch in enumerate(batches, 1) for item in batch]
-    return spark.createDataFrame(rows, schemas.BATCHED_BAR).coalesce(2)
+    return frame(spark, rows, schemas.BATCHED_BAR)
 
 
 def stored(spark, bars):
     """Rows of the store, loaded at the same time unless a bar says otherwise."""
     rows = [{"loaded_at": at(600)} | item for item in bars]
-    return spark.createDataFrame(rows, schemas.STORED_BAR).coalesce(2)
+    return frame(spark, rows, schemas.STORED_BAR)
 
 
 def message(offset, value, batch_id=None, **changes):
