@@ -162,6 +162,8 @@ def _responses(rng):
     broken += [body("AAA", {dates[0]: entry()})[:-3], '{"Meta Data": {"only": "AAA"}}']
     broken += [body("AAA", {dates[0]: None, dates[1]: 5, dates[2]: entry(), dates[3]: {}})]
     broken += [body("AAA", {"one": entry("1"), "two": entry("2")}).replace("two", "one")]
+    broken += [body("AAA", {dates[0]: entry()}) + tail for tail in (" and more", "}", "{}", "\n")]
+    broken += ['{"Meta Data": 5}', '{"Meta Data": [], "ignored": {}}', '"text"', "null"]
     sound = [
         body(
             rng.choice(ALLOWED[:3] + ALLOWED[5:] + ["aaa"]),
@@ -226,6 +228,7 @@ def _catalog(rng):
         for table in tables[:2]
         for check in checks[:3]
     ]
+    cases.append(cases[2] | {"case_fqn": "renamed.case"})
     midnights = [day * 86_400_000 for day in (-1, 0, 1, 6, 7, 20_150)]
     results = [
         {

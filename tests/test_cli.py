@@ -40,6 +40,12 @@ def test_produce_load_recover_and_report(spark, tmp_path, run, store, landed, ca
     assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "symbol") == [("MSFT",), ("NEW",)]
 
 
+def test_a_single_load_also_judges_the_batch_that_it_held_back(run, store, landed):
+    run("produce", "--input", landed)
+    run("load", "--symbols", "MSFT,NEW", "--batches", "ordered")
+    assert rows_of(store.stocks.read(), "symbol") == [("MSFT",), ("NEW",)]
+
+
 def test_a_named_pipeline_run_can_be_repeated(run, store, landed):
     for _ in range(2):
         run("pipeline", "--input", landed, "--load", "monday")

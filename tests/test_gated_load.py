@@ -103,6 +103,14 @@ def test_a_replay_changes_no_output_even_if_the_allow_list_has_changed(spark, tm
     assert rows_of(statuses, "results", "failures") == [(3, 0)] * 9 + [(3, 1)]
 
 
+def test_a_micro_batch_is_read_once_for_all_checks_and_outputs(consumer):
+    consumer.topic.deliver(consumer.messages((1, bar()), (1, bar()), (2, bar("ZZZ"))))
+    with consumer.load.job(consumer.topic.stream()).running(consumer.checkpoint) as query:
+        pass
+    assert consumer.stocks() == [(1, "AAA")] * 2
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+
+
 def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, tmp_path, consumer):
     consumer.take((None, bar()))
     consumer.topic, consumer.checkpoint = FolderTopic(spark, tmp_path / "other"), tmp_path / "new"

@@ -43,14 +43,13 @@ def daily_quality(cases: DataFrame, results: DataFrame) -> DataFrame:
     day_no = (round_down(F.col("timestamp_ms"), _DAY_MILLIS) / _DAY_MILLIS).cast("int")
     per_case = _distinct(results).groupBy("case_fqn", day_no.alias("day_no")).agg(*_counts())
     offender = F.when(F.col("failures") > 0, F.struct(-F.col("failures"), "check_name"))
+    sums = [F.sum(name).alias(name) for name in ("results", "failures")]
     per_table = (
         per_case.join(cases, "case_fqn")
+        .groupBy("table_fqn", "day_no", "check_name")
+        .agg(*sums)
         .groupBy("table_fqn", "day_no")
-        .agg(
-            F.sum("results").alias("results"),
-            F.sum("failures").alias("failures"),
-            F.min(offender)["check_name"].alias("worst_check"),
-        )
+        .agg(*sums, F.min(offender)["check_name"].alias("worst_check"))
     )
     passes = F.col("results") - F.col("failures")
     trend = Window.partitionBy("table_fqn").orderBy("day_no").rangeBetween(1 - TREND_DAYS, 0)

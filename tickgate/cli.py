@@ -15,8 +15,7 @@ from tickgate.ingest.fetching import fetch
 from tickgate.ingest.producer import WITHHELD, produce, republish
 from tickgate.pipeline import Pipeline
 from tickgate.plans.index import PLANS
-from tickgate.quality.backlog import QUARANTINED_BAR, Backlog, recover
-from tickgate.quality.gate import VERDICT, QualityGate
+from tickgate.quality.gate import QualityGate
 from tickgate.quality.suites import DEFAULT_SYMBOLS
 from tickgate.session import build_session
 from tickgate.sources.database import Database
@@ -24,10 +23,8 @@ from tickgate.sources.datasets import read_rows
 from tickgate.sources.quote_service import HttpQuoteService
 from tickgate.sources.tables import Table
 from tickgate.sources.topics import Topic, open_topic
-from tickgate.store.folder import FolderStore, Store
 from tickgate.store.relational import REJECTED_BAR, RelationalStore
-from tickgate.streaming import arrivals, boards, monitors, outputs
-from tickgate.streaming.gated_load import CHECK_RESULT, GatedLoad
+from tickgate.streaming import arrivals, boards, monitors
 from tickgate.streaming.jobs import Follower, StreamJob
 from tickgate.streaming.producers import poll
 
@@ -63,7 +60,8 @@ def run_produce(spark: SparkSession, args: Arguments) -> None:
 def run_poll(spark: SparkSession, args: Arguments) -> None:
     """Fetch every symbol on a schedule, and send its bars to a topic."""
     targets = _landing(spark, args), _topic(spark, args), _withheld(spark, args)
-    _stream(poll(_symbols(spark, args), _service(args), *targets), args, "poll")
+    job = poll(_symbols(spark, args), _service(args), *targets)
+    _stream(job, f"{args.path}/checkpoints/poll", args.every)
 
 
 def run_republish(spark: SparkSession, args: Arguments) -> None:
@@ -74,43 +72,35 @@ def run_republish(spark: SparkSession, args: Arguments) -> None:
 
 def run_load(spark: SparkSession, args: Arguments) -> None:
     """Stream a topic through the quality gate into the store; quarantine what is blocked."""
-    gate = QualityGate(_symbols(spark, args))
-    steps = [
-        outputs.publish_results(Catalog(spark, f"{args.path}/catalog"), gate),
-        outputs.quarantine_blocked(_quarantine(spark, args), gate),
-        *outputs.fill_store(_store(spark, args)),
-    ]
-    history = Table(spark, f"{args.path}/check_results", CHECK_RESULT)
-    _stream(GatedLoad(gate, history, steps).job(_topic(spark, args).stream()), args, "load")
+    pipeline = _pipeline(spark, args, _topic(spark, args))
+    consumer = pipeline.consumer(hold_open_batch=args.batches == "ordered")
+    job = consumer.job(pipeline.topic.stream(), batch_by_trigger=args.batches == "trigger")
+    _stream(job, pipeline.checkpoint, args.every)
+    consumer.finish()
 
 
 def run_follow(spark: SparkSession, args: Arguments) -> None:
     """Keep one live table current from a topic, without the gate."""
     follower = FOLLOWERS[args.table](spark, f"{args.path}/{args.table}")
-    _stream(follower.job(_topic(spark, args).stream()), args, args.table)
+    job = follower.job(_topic(spark, args).stream())
+    _stream(job, f"{args.path}/checkpoints/{args.table}", args.every)
 
 
 def run_pipeline(spark: SparkSession, args: Arguments) -> None:
     """Take landed quote responses all the way to the store and the catalogue."""
-    gate = QualityGate(_symbols(spark, args))
-    pipeline = Pipeline(spark, args.path, gate, _topic(spark, args), _store(spark, args))
-    sent = pipeline.run(read_rows(spark, args.input, schemas.QUOTE_RESPONSE), args.load)
+    responses = read_rows(spark, args.input, schemas.QUOTE_RESPONSE)
+    sent = _pipeline(spark, args, _topic(spark, args)).run(responses, args.load)
     print(f"Sent {sent} messages")
 
 
 def run_backfill(spark: SparkSession, args: Arguments) -> None:
     """Load the staged batches that pass the gate, and quarantine the others."""
-    staged = read_rows(spark, args.input, schemas.BATCHED_BAR)
-    ledger = Table(spark, f"{args.path}/verdicts", VERDICT)
-    backlog = Backlog(staged, QualityGate(_symbols(spark, args)), ledger)
-    backlog.judge()
-    backlog.load_passing(_store(spark, args))
-    backlog.quarantine_blocked(_quarantine(spark, args))
+    _pipeline(spark, args).backfill(read_rows(spark, args.input, schemas.BATCHED_BAR))
 
 
 def run_recover(spark: SparkSession, args: Arguments) -> None:
     """Load the quarantined bars that pass with the given symbols."""
-    recover(_quarantine(spark, args), QualityGate(_symbols(spark, args)), _store(spark, args))
+    _pipeline(spark, args).recover()
 
 
 def run_publish(spark: SparkSession, args: Arguments) -> None:
@@ -173,6 +163,13 @@ ARGUMENT_GROUPS: dict[str, dict[str, dict]] = {
     "schedule": {
         "--every": {"help": "run without end at an interval such as '1 minute', instead of once"}
     },
+    "batches": {
+        "--batches": {
+            "choices": ["whole", "ordered", "trigger"],
+            "default": "whole",
+            "help": "labelled batches arrive whole, arrive in order, or yield to the triggers",
+        }
+    },
     "run": {
         "--run-id": {"required": True, "type": int, "help": "repeat an id to complete its run"},
         "--waves": {"default": 4, "type": int, "help": "in how many steps answers are landed"},
@@ -189,7 +186,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[st
     "produce": (run_produce, ["input", "path", "topic", "load"]),
     "poll": (run_poll, ["path", "symbols", "service", "topic", "schedule"]),
     "republish": (run_republish, ["input", "path", "topic", "load"]),
-    "load": (run_load, ["path", "topic", "symbols", "store", "schedule"]),
+    "load": (run_load, ["path", "topic", "symbols", "store", "batches", "schedule"]),
     "follow": (run_follow, ["follower", "path", "topic", "schedule"]),
     "pipeline": (run_pipeline, ["input", "path", "topic", "symbols", "store", "load"]),
     "backfill": (run_backfill, ["input", "path", "symbols", "store"]),
@@ -222,14 +219,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(SparkSession.getActiveSession() or build_session(f"tickgate {args.command}"), args)
 
 
-def _stream(job: StreamJob, args: Arguments, name: str) -> None:
-    checkpoint = f"{args.path}/checkpoints/{name}"
-    if args.every:
-        job.start(checkpoint, args.every).awaitTermination()
+def _stream(job: StreamJob, checkpoint: str, every: str | None) -> None:
+    if every:
+        job.start(checkpoint, every).awaitTermination()
     else:
         job.drain(checkpoint)
 
 
+def _pipeline(spark: SparkSession, args: Arguments, topic: Topic | None = None) -> Pipeline:
+    store = _relational_store(spark, args) if args.jdbc_url else None
+    return Pipeline(spark, args.path, QualityGate(_symbols(spark, args)), topic, store)
+
+
 def _symbols(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.symbols_table:
         return read_rows(spark, args.symbols_table, schemas.SYMBOL)
@@ -244,10 +245,6 @@ def _topic(spark: SparkSession, args: Arguments) -> Topic:
     return open_topic(spark, args.topic or f"{args.path}/topic", dict(args.topic_option))
 
 
-def _store(spark: SparkSession, args: Arguments) -> Store:
-    return _relational_store(spark, args) if args.jdbc_url else FolderStore(spark, args.path)
-
-
 def _relational_store(spark: SparkSession, args: Arguments) -> RelationalStore:
     database = Database(spark, args.jdbc_url, dict(args.jdbc_option))
     return RelationalStore(database, Table(spark, f"{args.path}/rejected", REJECTED_BAR))
@@ -259,7 +256,3 @@ def _landing(spark: SparkSession, args: Arguments) -> Table:
 
 def _withheld(spark: SparkSession, args: Arguments) -> Table:
     return Table(spark, f"{args.path}/withheld", WITHHELD)
-
-
-def _quarantine(spark: SparkSession, args: Arguments) -> Table:
-    return Table(spark, f"{args.path}/quarantine", QUARANTINED_BAR)

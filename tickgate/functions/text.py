@@ -36,11 +36,17 @@ def parse_json(text: Column, schema: str) -> Column:
     return F.from_json(text, schema, _STANDARD_JSON)
 
 
-def json_members(text: Column) -> Column:
-    """The members of a JSON object as a map of texts; null for anything but an object."""
-    return parse_json(text, "map<string, string>")
+def parse_object(text: Column, fields: str) -> Column:
+    """A struct of ``fields`` if ``text`` is one JSON object and nothing more; otherwise null.
+
+    On its own, ``from_json`` ignores what follows the object, and gives the same for broken JSON
+    as for an object without the fields. Parsing the text as a member of another tells them apart.
+    """
+    wrapped = F.concat(F.lit('{"object":'), text, F.lit(',"complete":true}'))
+    parsed = parse_json(wrapped, f"object struct<{fields}>, complete boolean")
+    return F.get(F.filter(F.array(parsed), lambda outer: outer["complete"]), 0)["object"]
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether ``text`` is a well-formed JSON object."""
-    return json_members(text).isNotNull()
+    """Whether ``text`` is one well-formed JSON object."""
+    return parse_object(text, "ignored string").isNotNull()

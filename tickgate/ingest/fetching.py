@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickgate.functions.text import is_json_object
 from tickgate.functions.times import utc_now
 from tickgate.ingest.quotes import answer_error
 from tickgate.sources.quote_service import QuoteService
@@ -51,4 +52,4 @@ def fetch(
             "payload",
         )
         landing.append(responses, f"run{run_id}-{uuid.uuid4().hex}")
-    return landed().withColumn("error", answer_error())
+    return landed().withColumn("error", answer_error(is_json_object(F.col("payload"))))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickgate.functions.prices import parse_price
-from tickgate.functions.text import is_json_object, parse_json
+from tickgate.functions.text import parse_json, parse_object
 from tickgate.operators.rows import with_computed
 from tickgate.schemas import PRICES
 
@@ -26,10 +26,8 @@ _BODY = f"`{HEADER_MEMBER}` map<string, string>, `{SERIES_MEMBER}` map<string, s
 _ENTRY = ", ".join(f"`{member}` string" for member in PRICE_MEMBERS.values())
 
 
-def answer_error(is_object: Column | None = None) -> Column:
-    """Why an answer (``http_status``, ``payload``) holds no JSON object; null if it does."""
-    if is_object is None:
-        is_object = is_json_object(F.col("payload"))
+def answer_error(is_object: Column) -> Column:
+    """What is wrong with an answer, by its ``http_status`` and whether its body is an object."""
     return (
         F.when(F.col("http_status").isNull(), "no_connection")
         .when(F.col("http_status") >= 400, "http_error")
@@ -92,11 +90,10 @@ def audit_responses(responses: DataFrame) -> DataFrame:
 
 def _open_responses(responses: DataFrame) -> DataFrame:
     """Add each response's ``symbol``, its ``outcome`` and, if that is 'ok', its ``entries``."""
-    parsed = with_computed(responses, "body", parse_json(F.col("payload"), _BODY))
+    parsed = with_computed(responses, "body", parse_object(F.col("payload"), _BODY))
     header, series = F.col("body")[HEADER_MEMBER], F.col("body")[SERIES_MEMBER]
-    # A body with a header is an object, so only the few without one are parsed again.
     outcome = (
-        answer_error(header.isNotNull() | is_json_object(F.col("payload")))
+        answer_error(F.col("body").isNotNull())
         .when(F.col("symbol").isNull(), "no_symbol")
         .when(series.isNull(), "no_series")
         .when(F.size(series) == 0, "empty_series")

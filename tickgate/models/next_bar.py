@@ -23,16 +23,26 @@ from tickgate.workspace import materialized
 TEST_DAYS = 3
 SPIKE_MOVE = 0.01
 
-# How many earlier bars each averaged feature covers.
-RANGE_SPANS = (1, 4, 12, 36)
-MOVE_SPANS = (4, 36)
-# Waves of this many cycles a day trace the opening and closing peaks.
-CLOCK_CYCLES = (1, 3)
-
+# The running means of a symbol's earlier bars: what each averages, and over how many bars.
+MEANS = {
+    "range_1": ("log_range", 1),
+    "range_4": ("log_range", 4),
+    "range_12": ("log_range", 12),
+    "range_36": ("log_range", 36),
+    "move_4": ("log_move", 4),
+    "move_36": ("log_move", 36),
+}
+
+# Overlapping means are nearly collinear, which slows training down; their differences aren't.
+# The waves trace the opening and closing peaks.
 FEATURES = (
-    *[f"range_{span}" for span in RANGE_SPANS],
-    *[f"move_{span}" for span in MOVE_SPANS],
-    *[f"{wave}_{cycles}" for cycles in CLOCK_CYCLES for wave in ("sin", "cos")],
+    "range_36",
+    "range_12 - range_36",
+    "range_4 - range_12",
+    "range_1 - range_4",
+    "move_36 - range_36",
+    "move_4 - range_4",
+    *[f"{wave}({per_day} * clock_angle)" for per_day in (3, 7) for wave in ("sin", "cos")],
 )
 
 # Added before taking a logarithm, so that a flat bar counts as a very calm one.
@@ -49,12 +59,12 @@ class LinearModel:
 
     def score(self) -> Column:
         """The weighted sum of the ``FEATURES``."""
-        terms = [F.col(name) * float(weight) for name, weight in zip(FEATURES, self.weights)]
+        terms = [F.expr(term) * float(weight) for term, weight in zip(FEATURES, self.weights)]
         return sum(terms, F.lit(self.intercept))
 
 
 def training_examples(bars: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
-    """The clean bars that have one five minutes before, with ``FEATURES`` and ``is_test``.
+    """The clean bars that have one five minutes before, with their ``MEANS`` and ``is_test``.
 
     No feature uses a price from the bar's own time or later.
     """
@@ -69,8 +79,7 @@ def training_examples(bars: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
             count = F.least(F.row_number().over(window) - 1, F.lit(span))
             return F.try_divide(total(name, 1) - total(name, span + 1), count).cast("float")
 
-        ranges = {f"range_{span}": mean("log_range", span) for span in RANGE_SPANS}
-        return ranges | {f"move_{span}": mean("log_move", span) for span in MOVE_SPANS}
+        return {name: mean(*definition) for name, definition in MEANS.items()}
 
     measured = bars.select(
         "symbol",
@@ -81,16 +90,16 @@ def training_examples(bars: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
         _log_size(change(F.col("open"), F.col("close"))).alias("log_move"),
     )
     paired = with_bar_before(measured, "close", "range")
-    history = materialized(BAR_SERIES.look_back(paired, max(RANGE_SPANS + MOVE_SPANS), recent))
+    reach = max(span for _, span in MEANS.values())
+    history = materialized(
+        BAR_SERIES.look_back(paired, reach, recent).drop("week", "log_range", "log_move")
+    )
     last_days = history.select(bar_day()).distinct().orderBy(F.desc("bar_day")).take(test_days)
-
-    angle = second_of_day(F.col("bar_time")) * (math.tau / DAY_SECONDS)
     return history.where(F.col("previous_close").isNotNull()).withColumns(
         {
             "bar_return": change(F.col("previous_close"), F.col("close")),
             "is_test": bar_day().isin([row.bar_day for row in last_days]),
-            **{f"sin_{cycles}": F.sin(cycles * angle) for cycles in CLOCK_CYCLES},
-            **{f"cos_{cycles}": F.cos(cycles * angle) for cycles in CLOCK_CYCLES},
+            "clock_angle": second_of_day(F.col("bar_time")) * (math.tau / DAY_SECONDS),
         }
     )
 
@@ -101,9 +110,9 @@ def forecast_ranges(examples: DataFrame) -> DataFrame:
     Fitting the logarithm aims at the median range, which minimises the absolute error and isn't
     pulled about by bad prints. With nothing to learn from, the recent typical range stands in.
     """
-    training = _training_set(examples, F.col("log_range"))
+    training = _training_set(examples, _log_size(F.col("range")))
     rows, varies = training.agg(F.count("*"), F.min("label") < F.max("label")).first()
-    score = F.col(f"range_{RANGE_SPANS[-1]}")
+    score = F.col("range_36")
     if rows > len(FEATURES) and varies:
         fitted = LinearRegression(solver="normal", regParam=_RIDGE).fit(training)
         score = LinearModel(fitted.intercept, fitted.coefficients).score()
@@ -139,7 +148,7 @@ def spike_risks(examples: DataFrame, min_move: float = SPIKE_MOVE) -> DataFrame:
 
 
 def _training_set(examples: DataFrame, label: Column) -> DataFrame:
-    features = array_to_vector(F.array(*FEATURES)).alias("features")
+    features = array_to_vector(F.array(*map(F.expr, FEATURES))).alias("features")
     return examples.where("NOT is_test").select(features, label.alias("label"))
 
 

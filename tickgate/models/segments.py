@@ -21,8 +21,11 @@ def symbol_traits(bars: DataFrame) -> DataFrame:
     )
 
 
-def cluster_symbols(traits: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
-    """Add ``cluster_no`` by k-means on the traits that vary, each scaled to variance 1."""
+def cluster_symbols(traits: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
+    """Add ``cluster_no`` by k-means on the traits that vary, each scaled to variance 1.
+
+    K-means can settle in a poor split, so the best of several ``starts`` is taken.
+    """
     traits = materialized(traits)
     scales = traits.agg(
         *[F.when(F.min(t) < F.max(t), F.array(F.avg(t), F.stddev_pop(t))) for t in TRAITS]
@@ -31,5 +34,7 @@ def cluster_symbols(traits: DataFrame, clusters: int = 4, seed: int = 1) -> Data
     if not scaled:
         return traits.withColumn("cluster_no", F.lit(0))
     points = traits.withColumn("features", array_to_vector(F.array(*scaled)))
-    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_no")
-    return k_means.fit(points).transform(points).drop("features")
+    k_means = KMeans(k=clusters, maxIter=100, tol=1e-3, predictionCol="cluster_no")
+    fits = [k_means.setSeed(seed).fit(points) for seed in range(starts)]
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return best.transform(points).drop("features")

@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickgate import schemas
 from tickgate.catalog.registry import Catalog
 from tickgate.ingest.producer import WITHHELD, produce
-from tickgate.quality.gate import QualityGate
+from tickgate.quality.backlog import QUARANTINED_BAR, Backlog, recover
+from tickgate.quality.gate import VERDICT, QualityGate
 from tickgate.sources.tables import Table
 from tickgate.sources.topics import FolderTopic, Topic
 from tickgate.store.folder import FolderStore, Store
 from tickgate.streaming.gated_load import CHECK_RESULT, GatedLoad
-from tickgate.streaming.outputs import fill_store, publish_results
+from tickgate.streaming.outputs import fill_store, publish_results, quarantine_blocked
 
 
 class Pipeline:
@@ -26,9 +28,12 @@ class Pipeline:
         self.gate = gate
         self.topic = topic or FolderTopic(spark, f"{path}/topic")
         self.store = store or FolderStore(spark, path)
+        self.catalog = Catalog(spark, f"{path}/catalog")
         self.withheld = Table(spark, f"{path}/withheld", WITHHELD)
         self.history = Table(spark, f"{path}/check_results", CHECK_RESULT)
-        self.catalog = Catalog(spark, f"{path}/catalog")
+        self.quarantine = Table(spark, f"{path}/quarantine", QUARANTINED_BAR)
+        self.open_batch = Table(spark, f"{path}/open_batch", schemas.BATCHED_BAR)
+        self.verdicts = Table(spark, f"{path}/verdicts", VERDICT)
         self.checkpoint = f"{path}/checkpoints/load"
 
     def run(self, responses: DataFrame, load: str | None = None) -> int:
@@ -37,6 +42,26 @@ class Pipeline:
         Returns the number of messages. Name the ``load`` to make the run safe to repeat.
         """
         sent = produce(responses, self.topic, self.withheld, load, batch_by_run=True)
-        outputs = [publish_results(self.catalog, self.gate), *fill_store(self.store)]
-        GatedLoad(self.gate, self.history, outputs).job(self.topic.stream()).drain(self.checkpoint)
+        self.consumer().job(self.topic.stream()).drain(self.checkpoint)
         return sent
+
+    def consumer(self, hold_open_batch: bool = False) -> GatedLoad:
+        """The gated load into the catalogue, the quarantine and the store."""
+        outputs = [
+            publish_results(self.catalog, self.gate),
+            quarantine_blocked(self.quarantine, self.gate),
+            *fill_store(self.store),
+        ]
+        open_batch = self.open_batch if hold_open_batch else None
+        return GatedLoad(self.gate, self.history, outputs, open_batch=open_batch)
+
+    def backfill(self, staged: DataFrame) -> None:
+        """Load the staged batches that pass, and quarantine the others."""
+        backlog = Backlog(staged, self.gate, self.verdicts)
+        backlog.judge()
+        backlog.load_passing(self.store)
+        backlog.quarantine_blocked(self.quarantine)
+
+    def recover(self) -> None:
+        """Load the quarantined bars that the gate now accepts."""
+        recover(self.quarantine, self.gate, self.store)

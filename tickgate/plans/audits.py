@@ -11,8 +11,7 @@ from tickgate.quality.suites import strict_rules
 def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every trigger received and parsed, and whether it was skipped, blocked or loaded."""
     run = Run(spark, data_dir)
-    messages, triggers = run.read("topic_messages"), run.read("micro_batches")
-    return topic_audits.batch_ledger(messages, triggers, run.gate())
+    return topic_audits.batch_ledger(run.messages(), run.read("micro_batches"), run.gate())
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +21,7 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that producers send, and which of them the bar schema expects."""
-    return topic_audits.schema_drift(Run(spark, data_dir).read("topic_messages"))
+    return topic_audits.schema_drift(Run(spark, data_dir).messages())
 
 
 def strict_stocks_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from tickgate.plans.shared_sql import (
     AVERAGE_LIST,
     BAR_LIST,
     BROKEN_AVERAGES,
+    FAILED_CHECKS,
     TEN_CHECKS,
     broken_rules,
     failure_counts,
@@ -11,10 +12,6 @@ from tickgate.plans.shared_sql import (
     mean_in_cents,
 )
 
-_FAILED_CHECKS = ", ".join(
-    f"CASE WHEN {condition} THEN '{name}' END" for name, condition in broken_rules().items()
-)
-
 BAR_REPORT = f"""
 SELECT batch_id, check_name, total_rows, failed_rows, failed_rows = 0 AS passed,
        CASE WHEN passed THEN 'OK' ELSE failed_rows || CASE check_name
@@ -58,7 +55,7 @@ SELECT {BAR_LIST}, batch_id FROM admitted UNION ALL SELECT {BAR_LIST}, NULL FROM
 
 QUARANTINED_BARS = f"""
 WITH {gated("staged_bars")}
-SELECT batch_id, {BAR_LIST}, concat_ws(',', {_FAILED_CHECKS}) AS failed_checks FROM refused
+SELECT batch_id, {BAR_LIST}, {FAILED_CHECKS} AS failed_checks FROM refused
 """
 
 RECOVERED_BARS = f"""

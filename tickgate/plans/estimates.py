@@ -20,10 +20,9 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate daily percentiles of the delay from a bar's time to its first trigger."""
     run = Run(spark, data_dir)
-    bars = decode_bars(run.read("topic_messages"))
-    return estimates.ingest_latency(bars, run.read("micro_batches"))
+    return estimates.ingest_latency(decode_bars(run.messages()), run.read("micro_batches"))
 
 
 def approx_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that flood the topic each day, with approximate message counts."""
-    return estimates.heavy_symbols(decode_bars(Run(spark, data_dir).read("topic_messages")))
+    return estimates.heavy_symbols(decode_bars(Run(spark, data_dir).messages()))

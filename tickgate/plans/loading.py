@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tickgate.analytics.averages import average_prices, counted_averages
 from tickgate.catalog.registry import Catalog
 from tickgate.ingest.messages import decode_bars
+from tickgate.operators.rows import spread
 from tickgate.pipeline import Pipeline
 from tickgate.plans.run import Run
+from tickgate.quality.backlog import QUARANTINED_BAR
 from tickgate.schemas import AVERAGES, BAR_FIELDS
 from tickgate.sources.topics import FolderTopic
 from tickgate.store.folder import FolderStore
@@ -22,7 +24,7 @@ LIVE_BURSTS = 8
 def gated_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's average prices over those batches of the topic that pass all ten checks."""
     run = Run(spark, data_dir)
-    return counted_averages(run.gate().admitted(decode_bars(run.read("topic_messages"))))
+    return counted_averages(run.gate().admitted(decode_bars(run.messages())))
 
 
 def quotes_to_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,7 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir)
     store = FolderStore(spark, run.folder)
     load_with_stop(
-        run.deliveries("topic_messages"),
+        map(spread, run.deliveries("topic_messages")),
         FolderTopic(spark, run.path("topic")),
         run.gate(),
         run.table("check_results", CHECK_RESULT),
@@ -82,7 +84,7 @@ def stream_publish_check_results(spark: SparkSession, data_dir: str) -> DataFram
         *outputs.fill_store(FolderStore(spark, run.folder)),
     ]
     run.stream("topic_messages", GatedLoad(gate, history, steps, run.read("micro_batches")).job)
-    return history.read().drop("passed", "message")
+    return history.read().drop("message", "batch_passed")
 
 
 def stream_running_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +104,14 @@ def stream_upsert_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.table.read()
 
 
+def stream_quarantine_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the stream's blocked batches, each bar with the checks that it fails itself."""
+    run = Run(spark, data_dir)
+    quarantine = run.table("quarantine", QUARANTINED_BAR)
+    _stream_to(run, outputs.quarantine_blocked(quarantine, run.gate()))
+    return quarantine.read().select("batch_id", *BAR_FIELDS, "failed_checks")
+
+
 def stream_load_live_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the gated load running while messages come in, and return a row per micro-batch.
 
@@ -115,11 +125,11 @@ def stream_load_live_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
         for burst in run.deliveries("topic_messages", LIVE_BURSTS):
             topic.deliver(burst)
             query.processAllAvailable()
-    failed = F.when(~F.col("passed"), F.col("check_name"))
+    failed = F.when(F.col("failed_rows") > 0, F.col("check_name"))
     results = history.read()
     judged = results.groupBy("batch_id").agg(
         F.max("total_rows").alias("bars"),
-        F.bool_and("passed").alias("passed"),
+        F.bool_and("batch_passed").alias("passed"),
         F.array_join(F.sort_array(F.collect_set(failed)), ",").alias("failed_checks"),
     )
     loaded = store.stocks.read().groupBy("batch_id").agg(F.count("*").alias("loaded_rows"))

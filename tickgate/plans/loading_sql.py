@@ -3,6 +3,7 @@
 from tickgate.plans.shared_sql import (
     AVERAGE_LIST,
     BAR_LIST,
+    FAILED_CHECKS,
     FLATTENED,
     GATED_MESSAGES,
     TEN_CHECKS,
@@ -28,6 +29,11 @@ FROM admitted GROUP BY symbol
 
 LOADED_BARS = f"WITH {GATED_MESSAGES} SELECT {BAR_LIST}, batch_id FROM admitted"
 
+BLOCKED_BARS = f"""
+WITH {GATED_MESSAGES}
+SELECT batch_id, {BAR_LIST}, {FAILED_CHECKS} AS failed_checks FROM refused
+"""
+
 FINAL_SNAPSHOT = f"""
 WITH {GATED_MESSAGES}
 SELECT symbol, {AVERAGE_LIST} FROM admitted

@@ -26,6 +26,6 @@ def symbol_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every bar in the topic against what is normal for its symbol in the store."""
     run = Run(spark, data_dir)
-    bars = decode_bars(run.read("topic_messages"))
+    bars = decode_bars(run.messages())
     arriving = bars.select("partition_id", "message_offset", *BAR_KEY, *PRICES)
     return anomalies.score_bars(arriving, anomalies.learn_baselines(run.clean_bars()))

@@ -64,7 +64,7 @@ def republish_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's bar fields, and whether it is ``kept`` for the checks."""
-    decoded = messages.decode(Run(spark, data_dir).read("topic_messages"))
+    decoded = messages.decode(Run(spark, data_dir).messages())
     kept = F.col("symbol").isNotNull().alias("kept")
     return decoded.select("partition_id", "message_offset", *BAR_FIELDS, kept)
 

@@ -56,6 +56,10 @@ class Run:
         """The quote responses, spread over the cores, since each row takes long to parse."""
         return spread(self.read("quote_responses"))
 
+    def messages(self) -> DataFrame:
+        """The topic's messages, likewise spread for decoding."""
+        return spread(self.read("topic_messages"))
+
     def clean_bars(self) -> DataFrame:
         """The clean bars of the store."""
         return clean_bars(self.read("stocks"))

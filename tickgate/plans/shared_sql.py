@@ -38,6 +38,9 @@ def broken_rules(allowed: str = "allowed_symbols") -> dict[str, str]:
     }
 
 
+FAILED_CHECKS = "concat_ws(',', {})".format(
+    ", ".join(f"CASE WHEN {broken} THEN '{name}' END" for name, broken in broken_rules().items())
+)
 BROKEN_AVERAGES = {
     "symbol_not_null": "symbol IS NULL",
     "avg_close_positive": "avg_close <= 0",

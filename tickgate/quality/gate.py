@@ -47,18 +47,15 @@ class QualityGate:
         ]
 
     def report(self, bars: DataFrame) -> DataFrame:
-        """One report row per batch with bars, ``table_name`` and check."""
-        return self._count_failures(bars).select("batch_id", F.inline(self._results))
+        """One row per batch with bars, ``table_name`` and check, with ``batch_passed``."""
+        batches = self._count_failures(bars).withColumnRenamed("passed", "batch_passed")
+        return batches.select("batch_id", "batch_passed", F.inline(self._results))
 
     def verdicts(self, bars: DataFrame) -> DataFrame:
         """One row per batch with bars: their number, whether it passed and what it failed."""
         failed = [F.when(F.col("failed")[n] > 0, r.name) for n, (_, r) in enumerate(self.checks)]
-        return self._count_failures(bars).select(
-            "batch_id",
-            "bars",
-            (F.array_max("failed") == 0).alias("passed"),
-            F.concat_ws(",", *failed).alias("failed_checks"),
-        )
+        failed_checks = F.concat_ws(",", *failed).alias("failed_checks")
+        return self._count_failures(bars).select("batch_id", "bars", "passed", failed_checks)
 
     def admitted(self, bars: DataFrame) -> DataFrame:
         """The bars of the batches that pass."""
@@ -74,7 +71,7 @@ class QualityGate:
         return F.array(*results)
 
     def _count_failures(self, bars: DataFrame) -> DataFrame:
-        """Per batch, its ``bars``, its ``symbols`` and the array of each check's ``failed`` rows.
+        """Per batch: ``bars``, ``symbols``, each check's ``failed`` rows, and if it ``passed``.
 
         Bars are summed up per batch and symbol first. That yields the averages, spreads a large
         batch over tasks, and leaves few rows to look up in the allow-list.
@@ -101,6 +98,7 @@ class QualityGate:
                 F.count("*").alias("symbols"),
                 F.array(*failures).alias("failed"),
             )
+            .withColumn("passed", F.array_max("failed") == 0)
         )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickgate.functions.text import json_members
+from tickgate.functions.text import parse_json
 from tickgate.functions.times import round_down
 from tickgate.ingest.messages import decode_bars
 from tickgate.operators.series import Series
@@ -68,7 +68,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     """
     marked = F.regexp_replace(F.col("value").cast("string"), _JSON_STRING, f'"{_STRING_MARK}$1')
     fields = F.transform(
-        F.map_entries(json_members(marked)),
+        F.map_entries(parse_json(marked, "map<string, string>")),
         lambda member: F.struct(
             F.substr(member["key"], F.lit(2)).alias("field_name"),
             _json_type(F.substring(member["value"], 1, 1)).alias("json_type"),

@@ -99,15 +99,13 @@ class Table:
         """The rows of the loads whose names start with ``prefix``."""
         return self._scan(self._completed(f"{load_name(prefix)}*")).drop("load")
 
-    def read_groups(
-        self, touched: DataFrame, keys: Sequence[str], before: str | None = None
-    ) -> DataFrame:
+    def read_groups(self, touched: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows that share their ``keys`` with some row of ``touched``.
 
         This is what an incremental job has to look at again. Only the partitions that ``touched``
         falls into are read, so a group must lie within one partition.
         """
-        rows = self.read(before)
+        rows = self.read()
         for name in self.partition_by:
             partitions = [row[name] for row in touched.select(name).distinct().collect()]
             rows = rows.where(F.col(name).isin(partitions))

@@ -5,52 +5,70 @@ from pyspark.sql import functions as F
 
 from tickgate.catalog.registry import is_named
 from tickgate.functions.times import epoch_minutes
+from tickgate.operators.rows import greatest_per_key, lookup
 from tickgate.operators.series import Series
 from tickgate.sources.tables import KeyedTable, Table
 from tickgate.streaming.jobs import StreamJob, Trigger
+from tickgate.workspace import materialized
 
 CHECK_KEY = ("table_fqn", "check_name")
+CHECK_ORDER = ("checked_at", "outcome_id")
 
 _OUTCOME = "outcome_id bigint, table_fqn string, check_name string, checked_at timestamp_ntz"
 CHECK_ALERT = f"{_OUTCOME}, alert string"
-JUDGED_OUTCOME = f"{_OUTCOME}, failed boolean"
+JUDGED_OUTCOME = f"{_OUTCOME}, failed boolean, check_day date"
 
 
 def with_alerts(outcomes: DataFrame) -> DataFrame:
     """Add ``alert`` to distinct outcomes: 'opened' or 'resolved' where ``failed`` changes."""
     minutes = outcomes.withColumn("minute", epoch_minutes(F.col("checked_at")))
-    series = Series(CHECK_KEY, ["checked_at", "outcome_id"], "minute")
+    linked = Series(CHECK_KEY, CHECK_ORDER, "minute").with_previous(minutes, "failed")
     failed, was_failing = F.col("failed"), F.coalesce("previous.failed", F.lit(False))
     alert = F.when(failed & ~was_failing, "opened").when(was_failing & ~failed, "resolved")
-    return series.with_previous(minutes, "failed").withColumn("alert", alert)
+    return linked.withColumn("alert", alert)
 
 
 class CheckAlerts:
     """The alerts of all checks, and the outcomes that they follow from.
 
-    A late outcome can add, move or cancel an alert in the past. So each micro-batch works out
-    the alerts of the checks that it touches again, and upserts the differences. A withdrawn alert
-    stays in the table with a null ``alert``, for consumers that have already acted on it.
+    A late outcome can add, move or cancel an alert in the past. So a micro-batch works out each
+    check's alerts again from its earliest new outcome on, and upserts the differences. The check's
+    state at that point is told by its last alert before. A withdrawn alert stays in the table with
+    a null ``alert``, for consumers that have already acted on it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, f"{path}/alerts", CHECK_ALERT, ["outcome_id"])
-        self.outcomes = Table(spark, f"{path}/outcomes", JUDGED_OUTCOME)
+        self.outcomes = Table(spark, f"{path}/outcomes", JUDGED_OUTCOME, partition_by=["check_day"])
 
     def job(self, outcomes: DataFrame) -> StreamJob:
         """The job over a stream of check outcomes in any order."""
-        failed = ~F.col("passed").eqNullSafe(True)
-        named = outcomes.where(is_named()).withColumn("failed", failed)
-        return StreamJob(named.select(*self.outcomes.schema.names), self._handle)
+        judged = outcomes.where(is_named()).withColumns(
+            {"failed": F.expr("passed IS NOT TRUE"), "check_day": F.col("checked_at").cast("date")}
+        )
+        return StreamJob(judged.select(*self.outcomes.schema.names), self._handle)
 
     def standing(self) -> DataFrame:
         """The alerts that haven't been withdrawn."""
         return self.table.read().where(F.col("alert").isNotNull())
 
     def _handle(self, outcomes: DataFrame, trigger: Trigger) -> None:
-        self.outcomes.append(outcomes, trigger.load)
-        arrived = self.outcomes.read_load(trigger.load)
-        revised = with_alerts(self.outcomes.read_groups(arrived, CHECK_KEY).distinct())
-        held = self.table.read_groups(arrived, CHECK_KEY).selectExpr("outcome_id", "alert AS held")
-        changes = revised.join(held, "outcome_id", "left").where("alert IS DISTINCT FROM held")
-        self.table.upsert(changes, trigger.load)
+        arrived = self.outcomes.read_load(self.outcomes.append(outcomes, trigger.load))
+        if first_day := arrived.agg(F.min("check_day")).first()[0]:
+            recent = self.outcomes.read().where(F.col("check_day") >= first_day)
+            self.table.upsert(self._changes(arrived, recent), trigger.load)
+
+    def _changes(self, arrived: DataFrame, recent: DataFrame) -> DataFrame:
+        since = arrived.groupBy(*CHECK_KEY).agg(F.min("checked_at").alias("since"))
+        in_doubt = F.col("checked_at") >= F.col("since")
+        columns = [*CHECK_KEY, *CHECK_ORDER, "since", "failed"]
+        held = materialized(lookup(self.standing(), since, CHECK_KEY, "inner"))
+        settled = held.where(~in_doubt).withColumn("failed", F.col("alert") == "opened")
+        states = greatest_per_key(settled.select(*columns), CHECK_KEY, CHECK_ORDER)
+        outcomes = lookup(recent, since, CHECK_KEY, "inner").where(in_doubt).select(*columns)
+        return (
+            with_alerts(outcomes.distinct().unionByName(states))
+            .where(in_doubt)
+            .join(held.selectExpr("outcome_id", "alert AS held"), "outcome_id", "left")
+            .where("alert IS DISTINCT FROM held")
+        )

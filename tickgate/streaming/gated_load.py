@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickgate.catalog.registry import status
@@ -19,8 +19,8 @@ from tickgate.workspace import cached
 log = logging.getLogger(__name__)
 
 CHECK_RESULT = (
-    "batch_id bigint, table_name string, check_name string, total_rows bigint, "
-    "failed_rows bigint, passed boolean, status string, message string, timestamp_ms bigint"
+    "batch_id bigint, table_name string, check_name string, total_rows bigint, failed_rows bigint, "
+    "status string, message string, timestamp_ms bigint, batch_passed boolean"
 )
 
 
@@ -42,12 +42,12 @@ class Judged:
     @property
     def admitted(self) -> DataFrame:
         """The bars of the batches that passed."""
-        return self.bars.join(self.results.where("NOT passed"), "batch_id", "left_anti")
+        return self.bars.join(self.results.where("failed_rows > 0"), "batch_id", "left_anti")
 
     @property
     def blocked(self) -> DataFrame:
         """The bars of the batches that failed a check."""
-        return self.bars.join(self.results.where("NOT passed"), "batch_id", "left_semi")
+        return self.bars.join(self.results.where("failed_rows > 0"), "batch_id", "left_semi")
 
 
 Output = Callable[[Judged], None]
@@ -103,14 +103,12 @@ class GatedLoad:
         """Check whole batches of bars with symbols, record and log it, and run the outputs."""
         self.history.append(self._timed(self.gate.report(bars)), load)
         results = self.history.read_load(load)
-        batch_passed = F.bool_and("passed").over(Window.partitionBy("batch_id"))
         per_check = (
-            results.withColumn("passing_id", F.when(batch_passed, F.col("batch_id")))
-            .groupBy("table_name", "check_name")
+            results.groupBy("table_name", "check_name")
             .agg(
                 F.sum("total_rows").alias("total"),
                 F.sum("failed_rows").alias("failed"),
-                F.max("passing_id").alias("newest_passing"),
+                F.max(F.when(F.col("batch_passed"), F.col("batch_id"))).alias("newest_passing"),
             )
             .collect()
         )
