@@ -53,6 +53,8 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     key = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")).alias("key")
     rows = session.range(20_000, numPartitions=8).select(key, F.rand(1))
-    assert "skew=true" in executed(lookup(rows, rows.groupBy("key").count(), "key"))
+    joined = lookup(rows, rows.groupBy("key").count(), "key")
+    assert "skew=true" in executed(joined.groupBy("key").max())

@@ -12,12 +12,16 @@ from tickgate.schemas import PRICES
 # A cast alone would also take Java's own notations, such as 12f and 0x1p3.
 _NUMBER = r"(?i)\A\s*[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf(?:inity)?)\s*\z"
 _NOT_A_NUMBER = r"(?i)\A\s*[+-]?nan\s*\z"
+# What JSON's unquoted NaN and infinities look like once Spark has read them as text.
+_BARE_WORDS = ('"NaN"', '"Infinity"', '"-Infinity"')
 
 
 def parse_price(text: Column) -> Column:
     """A 64-bit number from decimal text with optional sign, exponent and padding, or null."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double")).when(
-        text.rlike(_NOT_A_NUMBER), F.lit(math.nan)
+    return (
+        F.when(text.rlike(_NUMBER), text.try_cast("double"))
+        .when(text.rlike(_NOT_A_NUMBER), F.lit(math.nan))
+        .when(text.isin(*_BARE_WORDS), F.btrim(text, F.lit('"')).try_cast("double"))
     )
 
 

@@ -21,9 +21,8 @@ PRICE_MEMBERS = {"open": "1. open", "high": "2. high", "low": "3. low", "close":
 
 ORIGIN = ("response_id", "run_id", "fetched_at")
 
-# Entries stay text at first: parsed as structs, one malformed entry would void its whole series.
-_BODY = f"`{HEADER_MEMBER}` map<string, string>, `{SERIES_MEMBER}` map<string, string>"
-_ENTRY = ", ".join(f"`{member}` string" for member in PRICE_MEMBERS.values())
+_METRICS = ", ".join(f"`{member}` string" for member in PRICE_MEMBERS.values())
+_BODY = f"`{HEADER_MEMBER}` map<string, string>, `{SERIES_MEMBER}` map<string, struct<{_METRICS}>>"
 
 
 def answer_error(is_object: Column) -> Column:
@@ -41,11 +40,10 @@ def unpack_responses(responses: DataFrame) -> DataFrame:
     ``error`` is null for a bar that can be sent, 'bad_price' for one with a missing or unreadable
     price, and the response's outcome where there is no bar.
     """
-    entries = _open_responses(responses).select(
-        *ORIGIN, "symbol", "outcome", F.inline_outer("entries")
-    )
-    priced = with_computed(entries, "metrics", parse_json(F.col("value"), _ENTRY)).select(
-        *ORIGIN, "symbol", "outcome", "key", F.inline(F.array(_prices(F.col("metrics"))))
+    priced = (
+        _open_responses(responses)
+        .select("*", F.inline_outer("entries"))
+        .select("*", F.inline(F.array(_prices(F.col("value")))))
     )
     error = F.when(F.col("outcome") != "ok", F.col("outcome")).when(
         _any_null([F.col(price) for price in PRICES]), "bad_price"
@@ -71,19 +69,18 @@ def sendable_bars(responses: DataFrame) -> DataFrame:
 def audit_responses(responses: DataFrame) -> DataFrame:
     """Each response's outcome and its numbers of bars and bad bars, without a shuffle."""
 
-    def is_bad(metrics: Column) -> Column:
-        return _any_null([parse_price(metrics[member]) for member in PRICE_MEMBERS.values()])
+    def is_bad(entry: Column) -> Column:
+        return _any_null([parse_price(entry["value"][m]) for m in PRICE_MEMBERS.values()])
 
     def count(items: Column) -> Column:
         return F.coalesce(F.array_size(items), F.lit(0)).cast("bigint")
 
-    metrics = F.transform("entries", lambda entry: parse_json(entry["value"], _ENTRY))
     differs = F.col("symbol") != F.col("requested_symbol")
     return _open_responses(responses).select(
         "response_id",
         "outcome",
         count(F.col("entries")).alias("bars"),
-        count(F.filter(metrics, is_bad)).alias("bad_bars"),
+        count(F.filter("entries", is_bad)).alias("bad_bars"),
         F.when(F.col("outcome") == "ok", differs).alias("symbol_differs"),
     )
 
@@ -91,21 +88,28 @@ def audit_responses(responses: DataFrame) -> DataFrame:
 def _open_responses(responses: DataFrame) -> DataFrame:
     """Add each response's ``symbol``, its ``outcome`` and, if that is 'ok', its ``entries``."""
     parsed = with_computed(responses, "body", parse_object(F.col("payload"), _BODY))
-    header, series = F.col("body")[HEADER_MEMBER], F.col("body")[SERIES_MEMBER]
+    body, series = F.col("body"), F.col("series")
     outcome = (
-        answer_error(F.col("body").isNotNull())
+        answer_error(body.isNotNull())
         .when(F.col("symbol").isNull(), "no_symbol")
         .when(series.isNull(), "no_series")
         .when(F.size(series) == 0, "empty_series")
         .otherwise("ok")
     )
     return (
-        parsed.withColumn("symbol", _second_value(header))
+        with_computed(parsed, "series", F.coalesce(body[SERIES_MEMBER], _series_entry_by_entry()))
+        .withColumn("symbol", _second_value(body[HEADER_MEMBER]))
         .withColumn("outcome", outcome)
         .withColumn("entries", F.when(F.col("outcome") == "ok", _last_entry_per_key(series)))
     )
 
 
+def _series_entry_by_entry() -> Column:
+    """The slow way to read a series, for when an entry that isn't an object has voided it."""
+    texts = parse_json(F.col("payload"), f"`{SERIES_MEMBER}` map<string, string>")[SERIES_MEMBER]
+    return F.transform_values(texts, lambda _, text: parse_json(text, _METRICS))
+
+
 def _second_value(members: Column) -> Column:
     """The service has renamed its header's members before, but the symbol stays second."""
     name = F.get(F.array_distinct(F.map_keys(members)), 1)

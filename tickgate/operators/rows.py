@@ -31,10 +31,12 @@ def lookup(
     """Join many ``rows``, possibly with a hot key, to a ``table`` with one row per key.
 
     Spark broadcasts ``table`` if its measured size allows. Otherwise adaptive execution splits
-    the hot key's partition, which it does only when both sides come straight from a shuffle.
-    Rebalancing ensures that for a table that was just aggregated by the same key.
+    the hot key's partition, but only if no step before or after the join shares its shuffle.
+    Packing the keys into a struct sees to that.
     """
-    return rows.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    packed = table.dropna(subset=keys).withColumn("_key", F.struct(*keys)).drop(*keys)
+    return rows.withColumn("_key", F.struct(*keys)).join(packed, "_key", how).drop("_key")
 
 
 def split_by_size(
@@ -48,7 +50,7 @@ def split_by_size(
     large = materialized(sizes.where(F.col("_size") > limit).select(*keys))
     if large.isEmpty():
         return rows, None
-    return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys), "left_semi")
+    return lookup(rows, large, keys, "left_anti"), lookup(rows, large, keys, "left_semi")
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
