@@ -53,15 +53,22 @@ def test_spike_probabilities_rank_well_and_are_calibrated(spark, folders, data):
         assert 0.5 <= test.spike_probability.mean() / test.is_spike.mean() <= 2
 
 
-@pytest.mark.parametrize("predict", [next_bar.forecast_ranges, next_bar.spike_risks])
-def test_predictions_ignore_prices_from_their_own_time_on(spark, folders, predict):
+@pytest.mark.parametrize(
+    ("fit", "predict"),
+    [
+        (next_bar.fit_range_model, next_bar.forecast_ranges),
+        (next_bar.fit_spike_model, next_bar.spike_risks),
+    ],
+)
+def test_predictions_ignore_prices_from_their_own_time_on(spark, folders, fit, predict):
     cut = F.expr("TIMESTAMP_NTZ '2025-03-09 02:00:00'")
     bars = clean_bars(read_dataset(spark, folders["odd"], "stocks"))
     factor = F.when(F.col("bar_time") >= cut, 3).otherwise(1)
     shaken = bars.withColumns({p: (F.col(p) * factor).cast("float") for p in ("high", "close")})
 
     def predictions(source):
-        scored = predict(next_bar.training_examples(source)).where(F.col("bar_time") <= cut)
+        examples = next_bar.training_examples(source)
+        scored = predict(examples, fit(examples)).where(F.col("bar_time") <= cut)
         return [row[-1] for row in rows_of(scored, "symbol", "bar_time", scored.columns[-1])]
 
     assert predictions(shaken) == pytest.approx(predictions(bars), rel=1e-5)

@@ -102,6 +102,7 @@ class TestBacklog:
             [bar(id="bystander"), bar("NEW", id="new"), bar(id="broken", open=None)],
             [bar("NEW", id="penny", price=0.001), bar("NEW", id="dear", low=-1.0)],
             [bar(id="later")],
+            [bar(None, id="nameless")],
         )
 
     def work_off(self, bars, allowed=ALLOWED):
@@ -119,7 +120,7 @@ class TestBacklog:
         self.work_off(self.bars, allowed=[])
         assert self.ids(self.store.stocks) == "good good later"
         assert self.ids(self.quarantine) == "broken bystander dear new penny"
-        assert self.ledger.read().count() == 4
+        assert self.ledger.read().count() == 5
 
     def test_recovery_survives_a_stop_between_its_two_tables(self, monkeypatch):
         self.work_off(self.bars)

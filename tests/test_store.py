@@ -110,5 +110,6 @@ def test_publishing_reports_skipped_outcomes_and_a_rerun_adds_nothing(spark, tmp
     ]
     outcomes, catalog = frame(spark, rows * 2, schemas.CHECK_OUTCOME), Catalog(spark, tmp_path)
     assert [part.count() for part in catalog.publish(outcomes)] == [1, 1, 2, 1]
-    assert [part.count() for part in catalog.publish(outcomes)] == [0, 0, 0, 1]
+    assert [part.count() for part in catalog.publish(outcomes)] == [0, 0, 0, 0]
+    assert rows_of(catalog.skipped.read()) == [rows[2]]
     assert rows_of(catalog.results.read(), "outcome_id") == [(1,), (2,)]

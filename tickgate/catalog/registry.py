@@ -68,17 +68,10 @@ def absent_cases(outcomes: DataFrame, cases: DataFrame) -> DataFrame:
     )
 
 
-def absent_results(outcomes: DataFrame, results: DataFrame) -> DataFrame:
-    """A history row for each ``outcome_id`` that ``results`` lacks."""
-    published = results.select("outcome_id").dropna()
-    rows = outcomes.where(is_named()).select(
-        case_fqn(),
-        epoch_millis(F.col("checked_at")).alias("timestamp_ms"),
-        status(),
-        "message",
-        "outcome_id",
-    )
-    return rows.dropDuplicates(["outcome_id"]).join(published, "outcome_id", "left_anti")
+def as_results(outcomes: DataFrame) -> DataFrame:
+    """The named outcomes as rows of the result history."""
+    millis = epoch_millis(F.col("checked_at")).alias("timestamp_ms")
+    return outcomes.where(is_named()).select(case_fqn(), millis, status(), "message", "outcome_id")
 
 
 def _earliest_absent(outcomes: DataFrame, registry: DataFrame, key: str, *kept: str) -> DataFrame:
@@ -88,7 +81,7 @@ def _earliest_absent(outcomes: DataFrame, registry: DataFrame, key: str, *kept:
 
 
 class Publication(NamedTuple):
-    """The rows that publishing added to each table, and the outcomes that it skipped."""
+    """The rows that publishing added to each of the catalogue's tables."""
 
     suites: DataFrame
     cases: DataFrame
@@ -97,31 +90,43 @@ class Publication(NamedTuple):
 
 
 class Catalog:
-    """The tables of suites, cases and results in one folder."""
+    """The tables of suites, cases, results and skipped outcomes in one folder."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.suites = Table(spark, f"{path}/suites", schemas.SUITE)
         self.cases = Table(spark, f"{path}/cases", schemas.CASE)
         self.results = Table(spark, f"{path}/results", PUBLISHED_RESULT)
+        self.skipped = Table(spark, f"{path}/skipped", schemas.CHECK_OUTCOME)
 
     def register_suites(self, outcomes: DataFrame) -> DataFrame:
         """Insert the suites that the outcomes name and the catalogue lacks, and return them."""
-        load = self.suites.append(absent_suites(outcomes, self.suites.read()))
-        return self.suites.read_load(load)
+        return _insert(self.suites, absent_suites(outcomes, self.suites.read()))
 
     def register_cases(self, outcomes: DataFrame) -> DataFrame:
         """Insert the checks that the outcomes name and the catalogue lacks, and return them."""
-        load = self.cases.append(absent_cases(outcomes, self.cases.read()))
-        return self.cases.read_load(load)
+        return _insert(self.cases, absent_cases(outcomes, self.cases.read()))
 
     def publish(self, outcomes: DataFrame) -> Publication:
         """Register, then append one result per outcome. Doing so again adds nothing.
 
-        An outcome that lacks one of its three names is skipped without stopping the others.
+        An outcome that lacks one of its three names is set aside without stopping the others.
         """
-        suites, cases = self.register_suites(outcomes), self.register_cases(outcomes)
-        load = self.results.append(absent_results(outcomes, self.results.read()))
-        skipped = outcomes.where(~is_named()).dropDuplicates(["outcome_id"])
-        if count := skipped.count():
+        publication = Publication(
+            self.register_suites(outcomes),
+            self.register_cases(outcomes),
+            _insert_unseen(self.results, as_results(outcomes)),
+            _insert_unseen(self.skipped, outcomes.where(~is_named())),
+        )
+        if count := publication.skipped.count():
             log.warning("Skipped %d outcomes without a table, suite or check name", count)
-        return Publication(suites, cases, self.results.read_load(load), skipped)
+        return publication
+
+
+def _insert(table: Table, rows: DataFrame) -> DataFrame:
+    return table.read_load(table.append(rows))
+
+
+def _insert_unseen(table: Table, rows: DataFrame) -> DataFrame:
+    """Insert one row for each ``outcome_id`` that the table lacks."""
+    seen = table.read().select("outcome_id")
+    return _insert(table, rows.dropDuplicates(["outcome_id"]).join(seen, "outcome_id", "left_anti"))

@@ -111,7 +111,7 @@ def _series_entry_by_entry() -> Column:
 
 
 def _second_value(members: Column) -> Column:
-    """The service has renamed its header's members before, but the symbol stays second."""
+    """The names of a header's members vary, but the symbol is always the second."""
     name = F.get(F.array_distinct(F.map_keys(members)), 1)
     named = F.filter(F.map_entries(members), lambda member: member["key"] == name)
     return F.try_element_at(named, F.lit(-1))["value"]

@@ -59,11 +59,13 @@ class LinearModel:
 
     def score(self) -> Column:
         """The weighted sum of the ``FEATURES``."""
-        terms = [F.expr(term) * float(weight) for term, weight in zip(FEATURES, self.weights)]
+        terms = [F.expr(term) * weight for term, weight in zip(FEATURES, self.weights)]
         return sum(terms, F.lit(self.intercept))
 
 
-def training_examples(bars: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
+def training_examples(
+    bars: DataFrame, test_days: int = TEST_DAYS, spike_move: float = SPIKE_MOVE
+) -> DataFrame:
     """The clean bars that have one five minutes before, with their ``MEANS`` and ``is_test``.
 
     No feature uses a price from the bar's own time or later.
@@ -97,53 +99,57 @@ def training_examples(bars: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     last_days = history.select(bar_day()).distinct().orderBy(F.desc("bar_day")).take(test_days)
     return history.where(F.col("previous_close").isNotNull()).withColumns(
         {
-            "bar_return": change(F.col("previous_close"), F.col("close")),
+            "is_spike": F.abs(change(F.col("previous_close"), F.col("close"))) >= spike_move,
             "is_test": bar_day().isin([row.bar_day for row in last_days]),
             "clock_angle": second_of_day(F.col("bar_time")) * (math.tau / DAY_SECONDS),
         }
     )
 
 
-def forecast_ranges(examples: DataFrame) -> DataFrame:
-    """Train on the earlier days and give every example a ``predicted_range``.
+def fit_range_model(examples: DataFrame) -> LinearModel:
+    """Learn the logarithm of the range from the days that aren't held out.
 
-    Fitting the logarithm aims at the median range, which minimises the absolute error and isn't
-    pulled about by bad prints. With nothing to learn from, the recent typical range stands in.
+    That aims at the median range, which minimises the absolute error and isn't pulled about by
+    bad prints. With nothing to learn from, the first feature stands in: the recent typical range.
     """
     training = _training_set(examples, _log_size(F.col("range")))
     rows, varies = training.agg(F.count("*"), F.min("label") < F.max("label")).first()
-    score = F.col("range_36")
-    if rows > len(FEATURES) and varies:
-        fitted = LinearRegression(solver="normal", regParam=_RIDGE).fit(training)
-        score = LinearModel(fitted.intercept, fitted.coefficients).score()
+    if rows <= len(FEATURES) or not varies:
+        return LinearModel(0.0, [1.0])
+    fitted = LinearRegression(solver="normal", regParam=_RIDGE).fit(training)
+    return LinearModel(fitted.intercept, fitted.coefficients.toArray().tolist())
+
+
+def fit_spike_model(examples: DataFrame) -> LinearModel:
+    """Learn the log-odds of a spike from the days that aren't held out.
+
+    Unless those have both spikes and calm bars, the model is just their smoothed rate.
+    """
+    training = _training_set(examples, F.col("is_spike").cast("double"))
+    spikes, calm = training.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    if not spikes or not calm:
+        return LinearModel(math.log((spikes + 0.5) / (calm + 0.5)))
+    fitted = LogisticRegression(regParam=_RIDGE, maxIter=40, tol=1e-4).fit(training)
+    return LinearModel(fitted.intercept, fitted.coefficients.toArray().tolist())
+
+
+def forecast_ranges(examples: DataFrame, model: LinearModel) -> DataFrame:
+    """Every example's ``predicted_range``, beside its actual and its previous one."""
     return examples.select(
         "symbol",
         "bar_time",
         "is_test",
         F.col("range").alias("actual_range"),
         "previous_range",
-        F.greatest(_finite_exp(score) - _FLOOR, F.lit(0.0)).alias("predicted_range"),
+        F.greatest(_finite_exp(model.score()) - _FLOOR, F.lit(0.0)).alias("predicted_range"),
     )
 
 
-def spike_risks(examples: DataFrame, min_move: float = SPIKE_MOVE) -> DataFrame:
-    """Train on the earlier days and give every example its probability of moving ``min_move``.
-
-    Unless those days have both spikes and calm bars, every example gets their smoothed rate.
-    """
-    is_spike = F.abs("bar_return") >= min_move
-    training = _training_set(examples, is_spike.cast("double"))
-    spikes, calm = training.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    model = LinearModel(math.log((spikes + 0.5) / (calm + 0.5)))
-    if spikes and calm:
-        fitted = LogisticRegression(regParam=_RIDGE, maxIter=40, tol=1e-4).fit(training)
-        model = LinearModel(fitted.intercept, fitted.coefficients)
+def spike_risks(examples: DataFrame, model: LinearModel) -> DataFrame:
+    """Every example's ``spike_probability``, beside whether it was one."""
+    probability = 1 / (1 + _finite_exp(-model.score()))
     return examples.select(
-        "symbol",
-        "bar_time",
-        "is_test",
-        is_spike.alias("is_spike"),
-        (1 / (1 + _finite_exp(-model.score()))).alias("spike_probability"),
+        "symbol", "bar_time", "is_test", "is_spike", probability.alias("spike_probability")
     )
 
 

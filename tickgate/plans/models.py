@@ -10,12 +10,14 @@ from tickgate.schemas import BAR_KEY, PRICES
 
 def range_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast how widely each bar swings, from a model that never saw the last three days."""
-    return next_bar.forecast_ranges(next_bar.training_examples(Run(spark, data_dir).clean_bars()))
+    examples = next_bar.training_examples(Run(spark, data_dir).clean_bars())
+    return next_bar.forecast_ranges(examples, next_bar.fit_range_model(examples))
 
 
 def spike_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's risk of moving one percent, from a model that never saw the last three days."""
-    return next_bar.spike_risks(next_bar.training_examples(Run(spark, data_dir).clean_bars()))
+    examples = next_bar.training_examples(Run(spark, data_dir).clean_bars())
+    return next_bar.spike_risks(examples, next_bar.fit_spike_model(examples))
 
 
 def symbol_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,9 +35,11 @@ class Backlog:
         self.ledger = ledger
 
     def judge(self) -> None:
-        """Run all checks on the batches that have no verdict yet, and record theirs."""
-        unjudged = self.staged.join(self.ledger.read(), "batch_id", "left_anti")
-        self.ledger.append(self.gate.verdicts(unjudged))
+        """Record a verdict for each batch that has none yet. One without any symbol passes."""
+        unjudged = lookup(self.staged, self.ledger.read(), "batch_id", "left_anti")
+        batches = unjudged.select("batch_id").distinct()
+        verdicts = batches.join(self.gate.verdicts(unjudged), "batch_id", "left")
+        self.ledger.append(verdicts.fillna({"bars": 0, "passed": True, "failed_checks": ""}))
 
     def load_passing(self, store: Store) -> None:
         """Append the bars of the batches that passed."""

@@ -89,16 +89,15 @@ class Lateness:
         return StreamJob(bars, self._handle)
 
     def _handle(self, bars: DataFrame, trigger: Trigger) -> None:
-        with cached(trigger.label(bars).groupBy("symbol", "batch_id", "second").count()) as times:
-            known = self.table.read_groups(times, ["symbol"])
-            totals = self._measure(times, known).unionByName(known).groupBy("symbol").agg(
-                *[F.sum(name).alias(name) for name in ("bars", "late_bars", "very_late_bars")],
-                *[F.max(name).alias(name) for name in ("max_late_seconds", "frontier")],
-            )
-            self.table.upsert(totals, trigger.load)
-
-    def _measure(self, times: DataFrame, known: DataFrame) -> DataFrame:
-        """A row of the table's shape for each batch's copies of each bar."""
+        sums = [F.sum(name).alias(name) for name in ("bars", "late_bars", "very_late_bars")]
+        maxima = [F.max(name).alias(name) for name in ("max_late_seconds", "frontier")]
+        with cached(trigger.label(bars)) as bars:
+            known = self.table.read_groups(bars, ["symbol"])
+            parts = self._measure(bars, known).unionByName(known)
+            self.table.upsert(parts.groupBy("symbol").agg(*sums, *maxima), trigger.load)
+
+    def _measure(self, bars: DataFrame, known: DataFrame) -> DataFrame:
+        """A row of the table's shape for each symbol and batch."""
         in_order = Window.partitionBy("symbol").orderBy("batch_id")
         mark = F.greatest(
             "frontier.mark",
@@ -106,17 +105,19 @@ class Lateness:
             F.max("newest").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
         )
         marks = (
-            times.groupBy("symbol", "batch_id")
+            bars.groupBy("symbol", "batch_id")
             .agg(F.max("second").alias("newest"))
             .join(known.select("symbol", "frontier"), "symbol", "left")
             .select("symbol", "batch_id", mark.alias("mark"), "newest")
         )
-        late_by, copies = F.greatest(F.col("mark") - F.col("second"), F.lit(0)), F.col("count")
-        return lookup(times, marks, ["symbol", "batch_id"], "inner").select(
-            "symbol",
-            copies.alias("bars"),
-            F.when(late_by > 0, copies).otherwise(0).alias("late_bars"),
-            F.when(late_by > self.very_late_seconds, copies).otherwise(0).alias("very_late_bars"),
-            late_by.alias("max_late_seconds"),
-            F.struct("batch_id", "mark", "newest").alias("frontier"),
+        late_by = F.greatest(F.col("mark") - F.col("second"), F.lit(0))
+        return (
+            lookup(bars, marks, ["symbol", "batch_id"], "inner")
+            .groupBy("symbol", F.struct("batch_id", "mark", "newest").alias("frontier"))
+            .agg(
+                F.count("*").alias("bars"),
+                F.count_if(late_by > 0).alias("late_bars"),
+                F.count_if(late_by > self.very_late_seconds).alias("very_late_bars"),
+                F.max(late_by).alias("max_late_seconds"),
+            )
         )
