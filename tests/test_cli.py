@@ -5,10 +5,16 @@ import pytest
 from tests.helpers import at, bar, body, entry, frame, response, rows_of, staged
 from tickgate import schemas
 from tickgate.cli import build_parser, main
+from tickgate.cli.options import Options
+from tickgate.pipeline import Pipeline
+from tickgate.quality.gate import QualityGate
 from tickgate.sources.database import Database, DatabaseTable
+from tickgate.sources.web import WebService
+from tickgate.store.daily import DailyAverages
 from tickgate.store.folder import FolderStore
 from tickgate.store.relational import WIDTHS
 from tickgate.streaming.boards import QuoteBoard
+from tickgate.streaming.check_alerts import CheckAlerts
 
 
 @pytest.fixture
@@ -71,6 +77,76 @@ def test_publish_reports_what_it_added(spark, tmp_path, run, capsys):
     assert capsys.readouterr().out == "1 suites, 1 cases, 1 results, 1 skipped\n"
 
 
+def test_a_producer_with_a_memory_does_not_send_the_same_bars_again(run, landed, capsys):
+    for _ in range(2):
+        run("produce", "--input", landed, "--changes-only")
+    assert capsys.readouterr().out == "Sent 2 messages\nSent 0 messages\n"
+
+
+def test_the_load_keeps_further_averages_and_uses_the_given_namespace(spark, tmp_path, run, landed):
+    settings = ["--symbols", "MSFT,NEW", "--namespace", "desk"]
+    run("pipeline", "--input", landed, *settings)
+    run("produce", "--input", landed)
+    run("load", *settings, "--also", "running-averages", "--also", "latest-averages")
+    pipeline = Pipeline(spark, tmp_path / "home", QualityGate([]))
+    running, latest = pipeline.running_averages(), pipeline.latest_averages()
+    assert rows_of(running.table.read(), "symbol", "bars") == [("MSFT", 2), ("NEW", 2)]
+    assert rows_of(latest.table.read(), "symbol", "avg_low") == [("MSFT", 10.0), ("NEW", 10.0)]
+    tables = rows_of(pipeline.catalog.suites.read(), "table_fqn")
+    assert tables == [("desk.stock_analytics",), ("desk.stocks",)]
+
+
+@pytest.mark.parametrize("in_database", [False, True])
+def test_refill_closes_holes_once_with_sound_bars_only(spark, tmp_path, run, capsys, in_database):
+    target = ["--symbols", "AAA"]
+    if in_database:
+        target += ["--jdbc-url", Database.embedded(spark, tmp_path / "database").url]
+    staged(spark, [bar(minute=0), bar(minute=20)]).write.parquet(str(tmp_path / "staged"))
+    answers = [
+        response(1, body("AAA", {str(at(minute)): entry() for minute in (0, 5, 7, 10, 25)})),
+        response(2, body("AAA", {str(at(15)): entry(low="-1")})),
+    ]
+    frame(spark, answers, schemas.QUOTE_RESPONSE).write.parquet(str(tmp_path / "landed"))
+    run("backfill", "--input", tmp_path / "staged", *target)
+    for _ in range(2):
+        run("refill", "--input", tmp_path / "landed", *target)
+    assert capsys.readouterr().out == "Filled in 2 bars\nFilled in 0 bars\n"
+
+
+def test_a_maintained_table_goes_on_from_its_last_run(spark, tmp_path, run, store, capsys):
+    for symbol in ("AAA", "BBB"):
+        store.append_bars(staged(spark, [bar(symbol)]))
+        run("maintain", "daily-averages", "--input", tmp_path / "home")
+    assert capsys.readouterr().out.splitlines()[-1] == "daily-averages has 2 rows"
+    assert DailyAverages(spark, tmp_path / "home/daily-averages").versions.read().count() == 2
+
+
+def test_alerts_follow_a_growing_folder_of_outcomes(spark, tmp_path, run):
+    for number, passed in enumerate([False, True]):
+        outcome = frame(spark, [(number, "t", "s", "c", passed, "", at(0))], schemas.CHECK_OUTCOME)
+        outcome.write.parquet(str(tmp_path / "outcomes"), mode="append")
+        run("alert", "--input", tmp_path / "outcomes")
+    alerts = CheckAlerts(spark, tmp_path / "home/check-alerts").standing()
+    assert rows_of(alerts, "outcome_id", "alert") == [(0, "opened"), (1, "resolved")]
+
+
+def test_a_catalogue_sync_fails_while_requests_are_refused(run, landed, capsys, monkeypatch):
+    def sync(status):
+        # A made-up service that is ready, and answers every record with one status.
+        service = WebService("", transport=lambda *request: (status if request[3] else 200, ""))
+        monkeypatch.setattr(Options, "service", lambda *_: service)
+        run("sync-catalog", "--url", "https://catalogue.invalid")
+
+    run("pipeline", "--input", landed)
+    with pytest.raises(SystemExit, match="refusals"):
+        sync(403)
+    sync(201)
+    assert capsys.readouterr().out.splitlines()[1:] == [
+        "Sent 12 requests, 0 of them accepted",
+        "Sent 32 requests, 32 of them accepted",
+    ]
+
+
 def test_secrets_can_come_from_the_environment(monkeypatch):
     # The address and the key are made up.
     monkeypatch.setenv("QUOTE_KEY", "made-up")

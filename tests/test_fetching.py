@@ -14,9 +14,10 @@ from tickgate.ingest.messages import decode
 from tickgate.ingest.producer import WITHHELD
 from tickgate.plans.producer import poll_quotes_continuously
 from tickgate.plans.shared_sql import FLATTENED
-from tickgate.sources.quote_service import HttpQuoteService, RecordedQuoteService, http_get
+from tickgate.sources.quote_service import HttpQuoteService, RecordedQuoteService
 from tickgate.sources.tables import Table
 from tickgate.sources.topics import FolderTopic
+from tickgate.sources.web import http_request
 from tickgate.streaming.producers import poll
 
 URL = "https://quotes.invalid/query"
@@ -34,7 +35,8 @@ def symbols(spark, names):
 def test_each_symbol_gets_its_own_answer_or_error(spark, landing):
     throttled = []
 
-    def transport(url, headers, timeout):
+    def transport(url, headers, timeout, body):
+        assert body is None
         parameters = dict(parse_qsl(urlparse(url).query))
         symbol = parameters.pop("symbol")
         if parameters != REQUEST_PARAMETERS or headers != {"x-key": "made-up"} or symbol == "GONE":
@@ -82,7 +84,7 @@ def test_an_error_status_is_an_answer_rather_than_a_failure(monkeypatch):
         raise urllib.error.HTTPError(request.full_url, 403, "No", {}, io.BytesIO(b"denied\xff"))
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
-    assert http_get(URL, {"x-key": "made-up"}, 1.0) == (403, "denied�")
+    assert http_request(URL, {"x-key": "made-up"}, 1.0) == (403, "denied�")
 
 
 def test_every_poll_is_a_new_run_whose_bars_reach_the_topic(spark, tmp_path, landing):

@@ -1,7 +1,9 @@
 """Column expressions."""
 
+import string
 import uuid
 from datetime import UTC, datetime, timedelta
+from urllib.parse import quote
 
 from pyspark.sql import functions as F
 
@@ -58,6 +60,11 @@ def test_display_names(spark):
     assert_maps(spark, text.display_name, expected)
 
 
+def test_url_escaping_agrees_with_the_standard_library(spark):
+    texts = [string.printable, "é 😀", "%7E+*~", ""]
+    assert_maps(spark, text.url_escaped, {each: quote(each, safe="") for each in texts})
+
+
 def test_content_ids_are_uuids_that_tell_all_pairs_apart(spark):
     pairs = [("AB", "C"), ("A", "BC"), ("ab", "C"), ("AB ", "C"), ("", "ABC"), ("1:A", "")]
     pairs += [("", "1:A"), ("", "")]

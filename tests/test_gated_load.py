@@ -9,6 +9,7 @@ from tests.helpers import bar, duck, frame, message, rows_of, stored
 from tickgate import schemas
 from tickgate.catalog.history import latest_status
 from tickgate.catalog.registry import Catalog
+from tickgate.pipeline import Pipeline
 from tickgate.plans.loading import stream_load_live_triggers
 from tickgate.plans.shared_sql import DECODED
 from tickgate.quality.backlog import QUARANTINED_BAR
@@ -103,6 +104,17 @@ def test_a_replay_changes_no_output_even_if_the_allow_list_has_changed(spark, tm
     assert rows_of(statuses, "results", "failures") == [(3, 0)] * 9 + [(3, 1)]
 
 
+def test_running_averages_that_start_after_a_stop_count_its_load_once(spark, tmp_path, consumer):
+    pipeline = Pipeline(spark, tmp_path, consumer.gate)
+    consumer.load = pipeline.consumer(fail)
+    with pytest.raises(StreamingQueryException):
+        consumer.take((1, bar(price=10.0)))
+    running = pipeline.running_averages()
+    consumer.load = pipeline.consumer(running)
+    consumer.take((2, bar(price=20.0)))
+    assert rows_of(running.table.read(), "bars", "avg_close") == [(2, 15.0)]
+
+
 def test_a_micro_batch_is_read_once_for_all_checks_and_outputs(consumer):
     consumer.topic.deliver(consumer.messages((1, bar()), (1, bar()), (2, bar("ZZZ"))))
     with consumer.load.job(consumer.topic.stream()).running(consumer.checkpoint) as query:

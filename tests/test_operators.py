@@ -52,6 +52,19 @@ def test_look_back_equals_one_window_per_key(spark, reach):
     assert_rows(SERIES.look_back(rows, reach, recent), expected)
 
 
+def test_ranges_split_a_series_whose_rows_share_one_instant(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "12")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(6_000).selectExpr("if(id % 2 = 0, 0, id % 100) AS key", "7 AS time", "id")
+    series = Series(["key"], ["time", "id"], "chunk")
+    chunked = series.cut_into_ranges(rows)
+    assert chunked.groupBy("key", "chunk").count().agg(F.max("count")).first()[0] < 1_000
+    previous = F.lag(F.struct("id")).over(Window.partitionBy("key").orderBy("id"))
+    linked = series.with_previous(chunked, "id").drop("chunk")
+    assert_rows(linked, rows.withColumn("previous", previous))
+
+
 def test_numbering_runs_on_across_chunks(spark):
     numbered = SERIES.numbered(series_frame(spark, {"a": range(60), "b": [0]}))
     expected = [("a", n, n + 1, n + 1 if n < 59 else None) for n in range(60)] + [("b", 0, 1, None)]

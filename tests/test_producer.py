@@ -7,14 +7,28 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.helpers import INF, NAN, assert_rows, body, duck, entry, frame, response, rows_of
+from tests.helpers import (
+    INF,
+    NAN,
+    assert_matches_sql,
+    assert_rows,
+    body,
+    duck,
+    entry,
+    frame,
+    response,
+    rows_of,
+)
 from tickgate import schemas
+from tickgate.ingest.changes import SentBars
 from tickgate.ingest.messages import MESSAGE_FIELDS, dead_letters, decode, encoded_bar
 from tickgate.ingest.producer import WITHHELD, produce
-from tickgate.ingest.quotes import audit_responses, flatten_responses
+from tickgate.ingest.quotes import audit_responses, flatten_responses, sendable_bars
 from tickgate.plans import producer
+from tickgate.plans.producer_sql import NEW_AND_REVISED_BARS
+from tickgate.plans.run import Run
 from tickgate.plans.shared_sql import BAR_LIST, FLATTENED, PRICE_LIST
-from tickgate.schemas import BAR_FIELDS
+from tickgate.schemas import BAR_FIELDS, PRICES
 from tickgate.sources.tables import Table
 from tickgate.sources.topics import FolderTopic
 
@@ -56,6 +70,14 @@ def test_the_producer_withholds_what_it_cannot_read_and_sends_a_load_once(spark,
     assert rows_of(withheld.read(), "response_id", "error") == list(enumerate(errors))
 
 
+def test_changes_are_the_same_when_flooding_symbols_are_cut_up(spark, tmp_path, folders):
+    memory = SentBars(spark, tmp_path, bars_per_task=12)
+    for arrived in Run(spark, folders["odd"]).deliveries("quote_responses"):
+        memory.record_changes(sendable_bars(arrived))
+    sent = memory.table.read().select("response_id", "date", "symbol", *PRICES, "reason")
+    assert_matches_sql(sent.toArrow(), NEW_AND_REVISED_BARS, folders["odd"])
+
+
 def test_messages_of_a_folder_topic_have_distinct_addresses(spark, tmp_path):
     topic = FolderTopic(spark, tmp_path)
     for _ in range(2):

@@ -37,7 +37,7 @@ def test_compaction_accounts_for_every_row(spark, tmp_path, folders):
     assert compacted.bars.read().agg(F.sum("copies")).first()[0] + undated == stocks.count()
 
 
-def test_versions_are_the_same_when_bars_are_split_by_minute(spark, folders):
+def test_versions_are_the_same_when_bars_are_cut_into_ranges(spark, folders):
     versions = version_history(read_dataset(spark, folders["odd"], "stocks"), copies_per_task=2)
     assert_matches_sql(versions.toArrow(), CLOSE_VERSIONS, folders["odd"])
 

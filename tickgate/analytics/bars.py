@@ -40,8 +40,11 @@ def sound_bars(bars: DataFrame) -> DataFrame:
 
 def current_versions(sound: DataFrame) -> DataFrame:
     """The most recently loaded row per ``symbol`` and ``bar_time``."""
-    versions = sound.select("symbol", "bar_time", *PRICES, "loaded_at")
-    return greatest_per_key(versions, ["symbol", "bar_time"], LOAD_ORDER).drop("loaded_at")
+    # Spark sorts faster when the first key tells most rows apart, as a hash of the others does.
+    digest = F.hash("symbol", "bar_time").alias("digest")
+    versions = sound.select(digest, "symbol", "bar_time", *PRICES, "loaded_at")
+    current = greatest_per_key(versions, ["digest", "symbol", "bar_time"], LOAD_ORDER)
+    return current.drop("digest", "loaded_at")
 
 
 def clean_bars(stocks: DataFrame) -> DataFrame:

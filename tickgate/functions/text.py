@@ -1,4 +1,4 @@
-"""Identifiers, display names and JSON text."""
+"""Identifiers, display names, addresses and JSON text."""
 
 import string
 
@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false"}
+# Each group's fixed start, with the version or variant digit, and its number of free digits.
+_UUID_GROUPS = (("", 8), ("-", 4), ("-8", 3), ("-8", 3), ("-", 12))
 
 
 def content_uuid(*parts: Column) -> Column:
@@ -16,7 +18,11 @@ def content_uuid(*parts: Column) -> Column:
     texts = [part.cast("string") for part in parts]
     framed = [F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts]
     digest = F.sha2(F.concat(*framed), 256)
-    return F.regexp_replace(digest, r"^(.{8})(.{4})(.{3})(.{3})(.{12}).*", "$1-$2-8$3-8$4-$5")
+    pieces, start = [], 1
+    for prefix, digits in _UUID_GROUPS:
+        pieces += [F.lit(prefix), F.substring(digest, start, digits)]
+        start += digits
+    return F.concat(*pieces)
 
 
 def display_name(name: Column) -> Column:
@@ -31,6 +37,24 @@ def tidy_symbol(symbol: Column) -> Column:
     return F.translate(F.trim(symbol), string.ascii_lowercase, string.ascii_uppercase)
 
 
+def url_escaped(text: Column) -> Column:
+    """Text with all but letters, digits and ``-._~`` percent-encoded, for any part of a URL."""
+    escaped = F.url_encode(text)
+    # Spark encodes for HTML forms, which treat three characters differently.
+    for in_form, in_url in (("+", "%20"), ("*", "%2A"), ("%7E", "~")):
+        escaped = F.replace(escaped, F.lit(in_form), F.lit(in_url))
+    return escaped
+
+
+def query_string(parameters: Column) -> Column:
+    """A map of texts as the query of a URL."""
+
+    def pair(entry: Column) -> Column:
+        return F.concat(url_escaped(entry["key"]), F.lit("="), url_escaped(entry["value"]))
+
+    return F.array_join(F.transform(F.map_entries(parameters), pair), "&")
+
+
 def parse_json(text: Column, schema: str) -> Column:
     """Parse without failing: a mistyped field is null, and so are all fields of broken JSON."""
     return F.from_json(text, schema, _STANDARD_JSON)

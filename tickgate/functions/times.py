@@ -22,11 +22,6 @@ def epoch_seconds(time: Column) -> Column:
     return (time - F.expr(_EPOCH)).cast("bigint")
 
 
-def epoch_minutes(time: Column) -> Column:
-    """Whole minutes since 1970."""
-    return F.floor(epoch_seconds(time) / 60)
-
-
 def epoch_millis(time: Column) -> Column:
     """Milliseconds since 1970, rounded down."""
     return F.floor((time - F.expr(_EPOCH)).cast("decimal(20, 6)") * 1000).cast("bigint")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickgate import schemas
+from tickgate.functions.prices import is_finite
 from tickgate.functions.text import content_uuid, is_json_object, parse_json
 from tickgate.schemas import PRICES
 
@@ -36,7 +37,9 @@ def bar_id() -> Column:
 def encoded_bar() -> Column:
     """A bar as one line of JSON in UTF-8, with NaN and infinities as bare words."""
     text = F.to_json(F.struct(*MESSAGE_FIELDS), _ENCODING)
-    return F.regexp_replace(text, _QUOTED_NON_NUMBER, "$1$2").cast("binary").alias("value")
+    unquoted = F.regexp_replace(text, _QUOTED_NON_NUMBER, "$1$2")
+    all_numbers = is_finite(sum(F.col(price) for price in PRICES))
+    return F.when(all_numbers, text).otherwise(unquoted).cast("binary").alias("value")
 
 
 def decode(messages: DataFrame, schema: str = schemas.BAR) -> DataFrame:

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickgate.ingest.changes import SentBars
 from tickgate.ingest.messages import delivery_id, encoded_bar
 from tickgate.ingest.quotes import unpack_responses
 from tickgate.sources.tables import Target
@@ -22,18 +23,31 @@ def produce(
     withheld: Target,
     load: str | None = None,
     batch_by_run: bool = False,
+    memory: SentBars | None = None,
 ) -> int:
     """Send every readable bar of ``responses`` and return the number of messages.
 
     Unusable responses and bars with a bad price go to ``withheld``. Sending them with nulls
-    instead would not do, as a null high or low passes the consumer's checks. With
-    ``batch_by_run``, the consumer judges each producer run as one batch.
+    instead would not do, as a null high or low passes the consumer's checks. With a ``memory``,
+    bars that were last sent with the same prices are left out.
     """
     with cached(unpack_responses(responses)) as unpacked:
         withheld.append(unpacked.where(F.col("error").isNotNull()), load)
-        bars = unpacked.where(F.col("error").isNull()).withColumn("id", delivery_id())
-        labels = [F.col("run_id").alias("batch_id")] if batch_by_run else []
-        sent = topic.send(bars.select(encoded_bar(), *labels), load)
+        bars = unpacked.where(F.col("error").isNull()).drop("error")
+        if memory:
+            bars = memory.record_changes(bars, load)
+        return send_bars(bars, topic, load, batch_by_run)
+
+
+def send_bars(
+    bars: DataFrame, topic: Topic, load: str | None = None, batch_by_run: bool = False
+) -> int:
+    """Give fetched bars their ids, send them, and return the number of messages.
+
+    With ``batch_by_run``, the consumer judges each producer run as one batch.
+    """
+    labels = [F.col("run_id").alias("batch_id")] if batch_by_run else []
+    sent = topic.send(bars.withColumn("id", delivery_id()).select(encoded_bar(), *labels), load)
     log.info("Sent %d messages", sent)
     return sent
 

@@ -1,8 +1,8 @@
 """Ordered computations per key that never bring a key's whole series into one task.
 
-The caller cuts each series into consecutive chunks of bounded size, such as the weeks of a
-symbol's bars. Windows run inside the chunks, and only the few rows at their edges meet again
-per key.
+Each series is cut into consecutive chunks of bounded size: by the calendar where that bounds them,
+as a week does a symbol's clean bars, and otherwise by measured ranges. Windows run inside the
+chunks, and only the few rows at their edges meet again per key.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickgate.workspace import materialized
+
 
 @dataclass(frozen=True)
 class Series:
@@ -23,6 +25,15 @@ class Series:
     order: Sequence[str]
     chunk: str
 
+    def cut_into_ranges(self, rows: DataFrame) -> DataFrame:
+        """Add the chunk column where no period bounds the rows, as when they can share an instant.
+
+        A chunk is a series' part of one range partition, so it fits a task by construction. The
+        result is materialized, because Spark would draw other ranges for each use.
+        """
+        ranges = rows.repartitionByRange(*self.keys, *self.order)
+        return materialized(ranges.withColumn(self.chunk, F.spark_partition_id()))
+
     def within_chunk(self) -> WindowSpec:
         """The rows of one chunk, in order."""
         return Window.partitionBy(*self.keys, self.chunk).orderBy(*self.order)

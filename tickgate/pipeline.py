@@ -7,11 +7,12 @@ from tickgate.catalog.registry import Catalog
 from tickgate.ingest.producer import WITHHELD, produce
 from tickgate.quality.backlog import QUARANTINED_BAR, Backlog, recover
 from tickgate.quality.gate import VERDICT, QualityGate
+from tickgate.quality.refill import gap_fillers
 from tickgate.sources.tables import Table
 from tickgate.sources.topics import FolderTopic, Topic
 from tickgate.store.folder import FolderStore, Store
-from tickgate.streaming.gated_load import CHECK_RESULT, GatedLoad
-from tickgate.streaming.outputs import fill_store, publish_results, quarantine_blocked
+from tickgate.streaming import outputs
+from tickgate.streaming.gated_load import CHECK_RESULT, GatedLoad, Output
 
 
 class Pipeline:
@@ -24,8 +25,12 @@ class Pipeline:
         gate: QualityGate,
         topic: Topic | None = None,
         store: Store | None = None,
+        namespace: str = outputs.NAMESPACE,
     ):
+        self.spark = spark
+        self.path = path
         self.gate = gate
+        self.namespace = namespace
         self.topic = topic or FolderTopic(spark, f"{path}/topic")
         self.store = store or FolderStore(spark, path)
         self.catalog = Catalog(spark, f"{path}/catalog")
@@ -45,15 +50,28 @@ class Pipeline:
         self.consumer().job(self.topic.stream()).drain(self.checkpoint)
         return sent
 
-    def consumer(self, hold_open_batch: bool = False) -> GatedLoad:
-        """The gated load into the catalogue, the quarantine and the store."""
-        outputs = [
-            publish_results(self.catalog, self.gate),
-            quarantine_blocked(self.quarantine, self.gate),
-            *fill_store(self.store),
+    def consumer(self, *extras: Output, hold_open_batch: bool = False) -> GatedLoad:
+        """The gated load into the catalogue, the quarantine, the store and any ``extras``."""
+        steps = [
+            outputs.publish_results(self.catalog, self.gate, self.namespace),
+            outputs.quarantine_blocked(self.quarantine, self.gate),
+            *outputs.fill_store(self.store),
+            *extras,
         ]
         open_batch = self.open_batch if hold_open_batch else None
-        return GatedLoad(self.gate, self.history, outputs, open_batch=open_batch)
+        return GatedLoad(self.gate, self.history, steps, open_batch=open_batch)
+
+    def running_averages(self) -> outputs.RunningAverages:
+        """An extra output: all-time averages, which start from what the store holds."""
+        running = outputs.RunningAverages(self.spark, f"{self.path}/running_averages")
+        # If the consumer stopped right after an append, that load will come again.
+        counted = next(filter(self.store.stocks.has, self.history.loads()[-1:]), None)
+        running.start_from(self.store.stocks.read(), counted)
+        return running
+
+    def latest_averages(self) -> outputs.LatestAverages:
+        """An extra output: each symbol's averages from the newest batch that had it."""
+        return outputs.LatestAverages(self.spark, f"{self.path}/latest_averages")
 
     def backfill(self, staged: DataFrame) -> None:
         """Load the staged batches that pass, and quarantine the others."""
@@ -65,3 +83,10 @@ class Pipeline:
     def recover(self) -> None:
         """Load the quarantined bars that the gate now accepts."""
         recover(self.quarantine, self.gate, self.store)
+
+    def refill(self, responses: DataFrame) -> int:
+        """Load the responses' bars that close holes in the store, and return their number."""
+        stored = self.store.stocks.read().selectExpr("symbol", "CAST(date AS string)")
+        fillers = gap_fillers(responses, stored, self.gate)
+        self.store.append_bars(fillers)
+        return fillers.count()

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickgate.catalog import history
-from tickgate.catalog.registry import Catalog
+from tickgate.catalog import export, history
+from tickgate.catalog.registry import Catalog, absent_cases, absent_suites, as_results
 from tickgate.plans.run import Run
 from tickgate.sources.tables import Table
 from tickgate.streaming.check_alerts import CheckAlerts
@@ -40,6 +40,17 @@ def register_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return _old_and_new(catalog.cases, catalog.register_cases(run.read("check_outcomes")))
 
 
+def catalog_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The REST requests that would bring a catalogue service up to date with the outcomes."""
+    run = Run(spark, data_dir)
+    outcomes = run.read("check_outcomes")
+    return (
+        export.suite_requests(absent_suites(outcomes, run.read("catalog_suites")))
+        .unionByName(export.case_requests(absent_cases(outcomes, run.read("catalog_cases"))))
+        .unionByName(export.result_requests(as_results(outcomes).distinct()))
+    )
+
+
 def latest_check_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered check with its latest status and its numbers of results and failures."""
     run = Run(spark, data_dir)

@@ -44,6 +44,24 @@ FROM named ANTI JOIN catalog_cases USING (case_fqn)
 QUALIFY row_number() OVER (PARTITION BY case_fqn ORDER BY checked_at, outcome_id) = 1
 """
 
+SERVICE_REQUESTS = f"""
+SELECT 'suite' AS kind, suite_name AS subject, '/v1/dataQuality/testSuites' AS path,
+       json_object('name', suite_name, 'displayName', display_name, 'description', description,
+                   'basicEntityReference', table_fqn)::VARCHAR AS body
+FROM ({SUITE_REGISTRY}) WHERE is_new
+UNION ALL
+SELECT 'case', case_fqn, '/v1/dataQuality/testCases',
+       json_object('name', check_name, 'displayName', display_name, 'description', description,
+                   'entityLink', entity_link, 'testDefinition', test_definition,
+                   'parameterValues', parameter_values)::VARCHAR
+FROM ({CASE_REGISTRY}) WHERE is_new
+UNION ALL
+SELECT 'result', case_fqn, '/v1/dataQuality/testCases/testCaseResults/' || url_encode(case_fqn),
+       json_object('timestamp', timestamp_ms, 'testCaseStatus', status, 'result', message,
+                   'testResultValue', json_array())::VARCHAR
+FROM ({PUBLISHED_HISTORY}) WHERE outcome_id IS NOT NULL
+"""
+
 LATEST_STATUSES = f"""
 WITH {_JUDGED}
 SELECT case_fqn, table_fqn, check_name, count(status) AS results,

@@ -8,8 +8,9 @@ from tickgate.plans.run import Run
 from tickgate.quality import suites
 from tickgate.quality.backlog import QUARANTINED_BAR, Backlog, recover
 from tickgate.quality.gate import VERDICT, QualityGate
+from tickgate.quality.refill import gap_fillers
 from tickgate.quality.rules import Rule, run_suite
-from tickgate.schemas import BAR_FIELDS
+from tickgate.schemas import BAR_FIELDS, BAR_KEY, PRICES
 from tickgate.sources.tables import Table
 from tickgate.store.folder import FolderStore
 
@@ -76,6 +77,13 @@ def recover_blocked_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.stocks.read().select("batch_id", *BAR_FIELDS)
 
 
+def fill_missing_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed bars that would close holes in the store's series, and that pass the gate."""
+    run = Run(spark, data_dir)
+    fillers = gap_fillers(run.responses(), run.read("stocks"), run.gate())
+    return fillers.selectExpr("batch_id AS response_id", *BAR_KEY, *PRICES)
+
+
 def _check_batches(run: Run, *rules: Rule) -> DataFrame:
     return run_suite(run.read("staged_bars"), rules, by=["batch_id"])
 

@@ -3,8 +3,11 @@
 from tickgate.plans.shared_sql import (
     AVERAGE_LIST,
     BAR_LIST,
+    BAR_TIME,
     BROKEN_AVERAGES,
+    DATED,
     FAILED_CHECKS,
+    FLATTENED,
     TEN_CHECKS,
     broken_rules,
     failure_counts,
@@ -70,3 +73,24 @@ worthless AS (
 )
 SELECT batch_id, {BAR_LIST} FROM blameless ANTI JOIN worthless USING (batch_id, symbol)
 """
+
+GAP_FILLERS = f"""
+WITH {FLATTENED}, {DATED},
+days AS (
+    SELECT symbol, bar_time::DATE AS day, min(bar_time) AS opening, max(bar_time) AS closing
+    FROM dated WHERE epoch(bar_time) % 300 = 0 GROUP BY ALL
+),
+offered AS (
+    SELECT *, {BAR_TIME} AS bar_time, bar_time::DATE AS day
+    FROM sendable ANTI JOIN stocks USING (symbol, date)
+),
+fillers AS (
+    SELECT response_id AS batch_id, symbol, date, open::FLOAT AS open, high::FLOAT AS high,
+           low::FLOAT AS low, close::FLOAT AS close
+    FROM offered JOIN days USING (symbol, day)
+    WHERE bar_time BETWEEN opening AND closing AND epoch(bar_time) % 300 = 0
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, date ORDER BY fetched_at DESC, response_id DESC) = 1
+), {gated("fillers")}
+SELECT batch_id AS response_id, symbol, date, open, high, low, close FROM admitted
+"""

@@ -29,16 +29,17 @@ _ARRIVAL = {
 
 
 class Run:
-    """One run of a plan over a data folder."""
+    """One run of a plan over a data folder. It writes to ``home``, or else to a new folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, home: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.home = home
 
     @cached_property
     def folder(self) -> str:
         """Where this run's outputs go."""
-        return new_folder(self.spark, "run")
+        return self.home or new_folder(self.spark, "run")
 
     def path(self, name: str) -> str:
         """The place for one output."""

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickgate.functions.prices import is_finite
-from tickgate.ingest.quotes import sendable_bars
+from tickgate.ingest.quotes import FETCH_ORDER, sendable_bars
 from tickgate.operators.rows import greatest_per_key
 from tickgate.schemas import BAR_FIELDS, BAR_KEY, PRICES
 
@@ -74,10 +74,10 @@ def duplicate_loads(stocks: DataFrame) -> DataFrame:
 def reconcile(responses: DataFrame, stocks: DataFrame) -> DataFrame:
     """Per symbol, the dates whose latest fetched and stored close agree, differ or stand alone."""
     fetched = sendable_bars(responses).select(
-        *BAR_KEY, "fetched_at", "response_id", F.col("close").cast("float").alias("fetched")
+        *BAR_KEY, *FETCH_ORDER, F.col("close").cast("float").alias("fetched")
     )
     stored = stocks.select(*BAR_KEY, "loaded_at", F.col("close").alias("stored"))
-    both = greatest_per_key(fetched, BAR_KEY, ["fetched_at", "response_id"]).join(
+    both = greatest_per_key(fetched, BAR_KEY, FETCH_ORDER).join(
         greatest_per_key(stored, BAR_KEY, ["loaded_at", "stored"]), list(BAR_KEY), "full"
     )
     return both.groupBy("symbol").agg(

@@ -4,86 +4,29 @@ A service maps a DataFrame of requests (``symbol``, ``parameters``) to one answe
 (``symbol``, ``http_status``, ``payload``). A null status means that no connection was made.
 """
 
-import http.client
-import sys
-import time
-import urllib.error
-import urllib.parse
-import urllib.request
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickgate.functions.text import query_string
 from tickgate.operators.rows import greatest_per_key
+from tickgate.sources.web import WebService
 
 QuoteService = Callable[[DataFrame], DataFrame]
-Transport = Callable[[str, Mapping[str, str], float], tuple[int, str]]
 
-ANSWER = "symbol string, http_status int, payload string"
 NOT_FOUND = 404
-TOO_MANY_REQUESTS = 429
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-
-def http_get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int, str]:
-    """The status and body of a GET request. Raises only if no answer arrives."""
-    request = urllib.request.Request(url)
-    for name, value in headers.items():
-        # Credentials must not follow a redirect to another host.
-        request.add_unredirected_header(name, value)
-    try:
-        response = urllib.request.urlopen(request, timeout=timeout)
-    except urllib.error.HTTPError as refusal:
-        response = refusal
-    with response:
-        return response.status, response.read().decode("utf-8", errors="replace")
-
-
-@dataclass(frozen=True)
-class HttpQuoteService:
-    """Sends the requests from ``connections`` tasks, which is what bounds the service's load.
-
-    Throttling, server errors and lost connections are tried again after growing pauses.
-    """
-
-    url: str
-    credentials: Mapping[str, str] = field(default_factory=dict, repr=False)
-    transport: Transport = http_get
-    connections: int = 4
-    timeout_seconds: float = 30.0
-    attempts: int = 3
-    pause_seconds: float = 1.0
+class HttpQuoteService(WebService):
+    """Asks the live service, with each request's ``parameters`` as the query string."""
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        shared_out = requests.repartition(self.connections, "symbol")
-        return shared_out.mapInPandas(self._answer_all, ANSWER)
-
-    def _answer_all(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for symbol, parameters in zip(batch["symbol"], batch["parameters"]):
-                status, payload = self._answer(dict(parameters))
-                statuses = pd.array([status], dtype="Int32")
-                yield pd.DataFrame({"symbol": symbol, "http_status": statuses, "payload": payload})
-
-    def _answer(self, parameters: Mapping[str, str]) -> tuple[int | None, str | None]:
-        url = f"{self.url}{'&' if '?' in self.url else '?'}{urllib.parse.urlencode(parameters)}"
-        status, payload = None, None
-        for attempt in range(self.attempts):
-            if attempt:
-                time.sleep(self.pause_seconds * 2 ** (attempt - 1))
-            try:
-                status, payload = self.transport(url, self.credentials, self.timeout_seconds)
-            except (OSError, http.client.HTTPException):
-                continue
-            if status != TOO_MANY_REQUESTS and status < 500:
-                break
-        return status, payload
+        path = F.concat(F.lit("&" if "?" in self.url else "?"), query_string(F.col("parameters")))
+        no_body = F.lit(None).cast("string").alias("body")
+        answers = self.exchange(requests.select("symbol", path.alias("path"), no_body))
+        return answers.drop("path", "body")
 
 
 @dataclass(frozen=True)

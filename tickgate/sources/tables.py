@@ -8,7 +8,7 @@ time.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,7 +77,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any load was ever completed."""
-        return any(self.folder.find_backwards("load=*/_SUCCESS"))
+        return any(self._newest_first())
 
     def has(self, load: str) -> bool:
         """Whether the load was ever completed."""
@@ -140,11 +140,17 @@ class Table:
     def _completed(self, names: str = "*") -> list[_Load]:
         return [_Load.parse(marker) for marker in self.folder.find(f"load=*.{names}/_SUCCESS")]
 
+    def _newest_first(self) -> Iterator[_Load]:
+        """The completed loads. Markers are looked up one by one, so a long past costs little."""
+        for load in map(_Load.parse, self.folder.find_backwards("load=*")):
+            if self.folder.holds(f"{load.folder}/_SUCCESS"):
+                yield load
+
     def _current(self, before: str | None = None) -> list[_Load]:
         """The latest replacement and the appends that followed it."""
         end = self._completed(before) if before else []
         current: list[_Load] = []
-        for load in map(_Load.parse, self.folder.find_backwards("load=*/_SUCCESS")):
+        for load in self._newest_first():
             if not end or load < end[0]:
                 current.append(load)
                 if load.kind == "replace":

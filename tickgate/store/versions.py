@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickgate import schemas
 from tickgate.analytics.bars import LOAD_ORDER, bar_day, timed_bars
 from tickgate.functions.prices import is_finite
-from tickgate.functions.times import epoch_minutes, parse_time
+from tickgate.functions.times import parse_time
 from tickgate.operators.rows import greatest_per_key, split_by_size
 from tickgate.operators.series import Series
 from tickgate.schemas import BAR_KEY
@@ -44,13 +44,13 @@ def version_history(stocks: DataFrame, copies_per_task: int = COPIES_PER_TASK) -
     """Each bar's successive finite closes, with the period in which each was the known one.
 
     Nearly all bars have a handful of copies and need just one window. A bar that is counted to
-    have more than ``copies_per_task`` is split by the minute of loading.
+    have more than ``copies_per_task`` is cut into ranges of its loads.
     """
     loads = stocks.where(is_finite(F.col("close"))).select(*BAR_KEY, "loaded_at", "close")
     usual, flooded = split_by_size(loads, BAR_KEY, F.count("*"), copies_per_task)
     versions = _versions_by_bar(usual)
     if flooded is not None:
-        versions = versions.unionByName(_versions_by_minute(flooded))
+        versions = versions.unionByName(_versions_by_range(flooded))
     return versions.select(
         *BAR_KEY,
         F.col("row_no").cast("int").alias("version_no"),
@@ -75,12 +75,9 @@ def _versions_by_bar(loads: DataFrame) -> DataFrame:
     )
 
 
-def _versions_by_minute(loads: DataFrame) -> DataFrame:
-    series = Series(BAR_KEY, ["loaded_at"], "minute")
-    closes = (
-        loads.groupBy(*BAR_KEY, "loaded_at")
-        .agg(F.max("close").alias("close"))
-        .withColumn("minute", epoch_minutes(F.col("loaded_at")))
-    )
-    starts = series.with_previous(closes, "close").where("close IS DISTINCT FROM previous.close")
-    return series.numbered(materialized(starts.drop("previous"))).drop("minute")
+def _versions_by_range(loads: DataFrame) -> DataFrame:
+    series = Series(BAR_KEY, ["loaded_at"], "chunk")
+    closes = loads.groupBy(*BAR_KEY, "loaded_at").agg(F.max("close").alias("close"))
+    linked = series.with_previous(series.cut_into_ranges(closes), "close")
+    starts = linked.where("close IS DISTINCT FROM previous.close").drop("previous")
+    return series.numbered(materialized(starts)).drop("chunk")

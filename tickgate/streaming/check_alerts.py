@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickgate.catalog.registry import is_named
-from tickgate.functions.times import epoch_minutes
 from tickgate.operators.rows import greatest_per_key, lookup
 from tickgate.operators.series import Series
 from tickgate.sources.tables import KeyedTable, Table
@@ -21,8 +20,8 @@ JUDGED_OUTCOME = f"{_OUTCOME}, failed boolean, check_day date"
 
 def with_alerts(outcomes: DataFrame) -> DataFrame:
     """Add ``alert`` to distinct outcomes: 'opened' or 'resolved' where ``failed`` changes."""
-    minutes = outcomes.withColumn("minute", epoch_minutes(F.col("checked_at")))
-    linked = Series(CHECK_KEY, CHECK_ORDER, "minute").with_previous(minutes, "failed")
+    series = Series(CHECK_KEY, CHECK_ORDER, "chunk")
+    linked = series.with_previous(series.cut_into_ranges(outcomes), "failed")
     failed, was_failing = F.col("failed"), F.coalesce("previous.failed", F.lit(False))
     alert = F.when(failed & ~was_failing, "opened").when(was_failing & ~failed, "resolved")
     return linked.withColumn("alert", alert)

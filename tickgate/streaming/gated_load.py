@@ -42,6 +42,8 @@ class Judged:
     @property
     def admitted(self) -> DataFrame:
         """The bars of the batches that passed."""
+        if not self.any_blocked:
+            return self.bars
         return self.bars.join(self.results.where("failed_rows > 0"), "batch_id", "left_anti")
 
     @property

@@ -113,10 +113,13 @@ class RunningAverages:
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, RUNNING_AVERAGES, ["symbol"])
 
-    def start_from(self, stored: DataFrame) -> None:
-        """Sum up the bars that were stored before the stream. Later starts don't read them."""
+    def start_from(self, stored: DataFrame, last_load: str | None = None) -> None:
+        """Sum up the bars that were stored before the stream. Later starts don't read them.
+
+        Name the ``last_load`` among them if the stream might replay it.
+        """
         if not self.table.exists():
-            self.table.replace(with_averages(price_totals(stored)))
+            self.table.replace(with_averages(price_totals(stored)), last_load)
 
     def __call__(self, judged: Judged) -> None:
         if judged.any_passed:

@@ -1,41 +1,36 @@
-"""The producer as a running job: polling the quote service, and sending only what changed."""
+"""The producer as a running job: polling the quote service, or following landed responses."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickgate.functions.times import epoch_minutes, parse_time
+from tickgate.ingest.changes import SentBars
 from tickgate.ingest.fetching import fetch
-from tickgate.ingest.messages import delivery_id, encoded_bar
-from tickgate.ingest.producer import produce
+from tickgate.ingest.producer import produce, send_bars
 from tickgate.ingest.quotes import sendable_bars
-from tickgate.operators.rows import greatest_per_key
-from tickgate.operators.series import Series
-from tickgate.schemas import BAR_KEY, PRICES
 from tickgate.sources.quote_service import QuoteService
 from tickgate.sources.tables import Table, Target
 from tickgate.sources.topics import Topic
 from tickgate.streaming.jobs import StreamJob, Trigger
-from tickgate.workspace import materialized
-
-FETCH_ORDER = ("fetched_at", "response_id")
-SENT_BAR = (
-    "response_id bigint, date string, symbol string, open double, high double, low double, "
-    "close double, reason string, fetched_at timestamp_ntz, bar_day string"
-)
 
 
 def poll(
-    symbols: DataFrame, service: QuoteService, landing: Table, topic: Topic, withheld: Target
+    symbols: DataFrame,
+    service: QuoteService,
+    landing: Table,
+    topic: Topic,
+    withheld: Target,
+    memory: SentBars | None = None,
 ) -> StreamJob:
     """A job whose every trigger fetches all symbols, lands the answers and sends their bars.
 
     The trigger's time in epoch milliseconds is the ``run_id``. A replayed trigger has the same,
-    so it requests only the symbols that are still missing.
+    so it requests only the symbols that are still missing. With a ``memory``, only new and
+    revised bars are sent.
     """
 
     def handle(tick: DataFrame, trigger: Trigger) -> None:
         responses = fetch(symbols, service, landing, tick.first()["run_id"])
-        produce(responses, topic, withheld, trigger.load)
+        produce(responses, topic, withheld, trigger.load, memory=memory)
 
     reader = symbols.sparkSession.readStream
     clock = reader.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
@@ -43,35 +38,19 @@ def poll(
 
 
 class ChangeProducer:
-    """Sends a bar when it is 'new' and again whenever its prices are 'revised', but no more.
+    """Sends a bar when it is new and again whenever its prices are revised, but no more.
 
-    Consecutive responses overlap almost entirely, so this spares the topic most messages.
-    ``table`` lists all that was sent, by the bars' day, and serves as the job's memory.
+    ``table`` lists all that was sent.
     """
 
     def __init__(self, spark: SparkSession, path: str, topic: Topic):
-        self.table = Table(spark, path, SENT_BAR, partition_by=["bar_day"])
+        self.memory = SentBars(spark, path)
+        self.table = self.memory.table
         self.topic = topic
 
     def job(self, responses: DataFrame) -> StreamJob:
         """The job over a stream of responses in the order of their fetching."""
-        day = parse_time(F.col("date")).cast("date").cast("string")
-        bars = sendable_bars(responses).withColumn("bar_day", F.coalesce(day, F.lit("undated")))
-        return StreamJob(bars.drop("run_id"), self._handle)
+        return StreamJob(sendable_bars(responses), self._handle)
 
     def _handle(self, bars: DataFrame, trigger: Trigger) -> None:
-        if not self.table.has(trigger.load):
-            self.table.append(self._changes(materialized(bars)), trigger.load)
-        sent = self.table.read_load(trigger.load).withColumn("id", delivery_id())
-        self.topic.send(sent.select(encoded_bar()), trigger.load)
-
-    def _changes(self, bars: DataFrame) -> DataFrame:
-        """Compare each bar with the one before it, which for the first is the last one sent."""
-        last_sent = greatest_per_key(self.table.read_groups(bars, BAR_KEY), BAR_KEY, FETCH_ORDER)
-        versions = bars.unionByName(last_sent, allowMissingColumns=True).withColumn(
-            "minute", epoch_minutes(F.col("fetched_at"))
-        )
-        linked = Series(BAR_KEY, FETCH_ORDER, "minute").with_previous(versions, *PRICES)
-        previous = F.col("previous")
-        changed = linked.where(F.col("reason").isNull() & ~previous.eqNullSafe(F.struct(*PRICES)))
-        return changed.withColumn("reason", F.when(previous.isNull(), "new").otherwise("revised"))
+        send_bars(self.memory.record_changes(bars, trigger.load), self.topic, trigger.load)
