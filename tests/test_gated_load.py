@@ -149,7 +149,7 @@ def test_a_batch_that_is_cut_in_two_is_judged_whole(spark, tmp_path, consumer):
 def test_the_drill_stops_after_saved_progress_and_loses_nothing(consumer):
     deliveries = [consumer.messages((n, bar(price=n)), (n, bar(price=n))) for n in (1, 2, 3, 4)]
     parts = consumer.topic, consumer.gate, consumer.history, consumer.store, consumer.checkpoint
-    assert load_with_stop(deliveries, *parts)
+    assert load_with_stop(map(consumer.topic.deliver, deliveries), *parts)
     assert consumer.stocks() == [(n, "AAA") for n in (1, 1, 2, 2, 3, 3, 4, 4)]
     assert consumer.snapshot() == [("AAA", 4.0)]
     assert [load[-2:] for load in consumer.store.analytics.loads()] == ["-0", "-1", "-2"]

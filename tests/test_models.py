@@ -6,12 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import NAN, assert_matches_sql, bar, rows_of, stored
+from tests.helpers import NAN, assert_matches_sql, assert_rows, bar, duck, rows_of, stored
 from tickgate.analytics.bars import clean_bars
 from tickgate.models import anomalies, next_bar
 from tickgate.models.segments import TRAITS, cluster_symbols, symbol_traits
-from tickgate.plans import models
-from tickgate.plans.shared_sql import BAR_RANGE, CLEAN, DECODED, RETURNS
+from tickgate.plans import loading, models
+from tickgate.plans.shared_sql import BAR_RANGE, CLEAN, DECODED, GATED_MESSAGES, RETURNS
 from tickgate.sources.datasets import read_dataset
 
 on_every_folder = pytest.mark.parametrize("data", ["sample", "odd", "empty"])
@@ -132,3 +132,14 @@ def test_every_arriving_bar_is_scored_and_few_are_flagged(spark, folders, data):
     if data == "sample":
         flagged = scored.where("is_anomaly AND anomaly_score IS NOT NULL").count()
         assert 0 < flagged < 0.01 * len(addresses)
+
+
+@on_every_folder
+def test_the_live_load_flags_the_anomalies_of_its_passing_batches(spark, folders, data):
+    admitted = f"WITH {GATED_MESSAGES} SELECT partition_id, message_offset FROM admitted"
+    loaded = set(duck(folders[data]).sql(admitted).fetchall())
+    flagged = models.bar_anomaly_scores(spark, folders[data]).where("is_anomaly").collect()
+    expected = [(r.symbol, r.date, r.close, r.reason) for r in flagged if r[:2] in loaded]
+    alerts = loading.stream_anomaly_alerts(spark, folders[data])
+    assert_rows(alerts.select("symbol", "date", "close", "reason"), expected)
+    assert expected or data == "empty"

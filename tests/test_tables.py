@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,13 @@ from tests.helpers import frame, rows_of
 from tickgate.sources.datasets import read_rows
 from tickgate.sources.inbox import Inbox, in_arrival_order
 from tickgate.sources.tables import KeyedTable, Table
-from tickgate.workspace import CHECKPOINT_SETTING, shared_folder
+from tickgate.workspace import (
+    CHECKPOINT_SETTING,
+    materialized,
+    shared_folder,
+    short_lived,
+    side_by_side,
+)
 
 SCHEMA = "key string, n int"
 
@@ -99,6 +106,39 @@ def test_slices_cover_all_rows_in_order_and_keep_ties_together(spark, parts):
     assert sum(len(set(part)) for part in slices) == len(set(positions))
 
 
+@pytest.mark.parametrize("parts", [1, 3, 50])
+def test_a_played_table_arrives_slice_by_slice(spark, tmp_path, parts):
+    recorded = frame(spark, [("a", n // 2) for n in range(30)], SCHEMA)
+    inbox = Inbox(spark, tmp_path, SCHEMA)
+    seen = [sorted(rows_of(inbox.read())) for _ in inbox.play(recorded, F.col("n"), parts)]
+    assert len(seen) == min(parts, 15) and seen[-1] == sorted(rows_of(recorded))
+    assert all(len(rows) % 2 == 0 and rows == seen[-1][: len(rows)] for rows in seen)
+
+
+def test_jobs_side_by_side_all_end_before_a_failure_is_raised(spark, tmp_path, rows):
+    def fail():
+        raise InterruptedError
+
+    table, context = Table(spark, tmp_path, SCHEMA), spark.sparkContext
+    with pytest.raises(InterruptedError):
+        side_by_side(spark, fail, lambda: table.append(rows(a=1)))
+    assert rows_of(table.read()) == [("a", 1)]
+    context.setLocalProperty("owner", "desk")
+    assert side_by_side(spark, lambda: 1, lambda: context.getLocalProperty("owner")) == [1, "desk"]
+
+
+def test_a_block_removes_only_the_intermediate_results_that_it_made(spark, rows):
+    def exists(file):
+        return Path(urlparse(file).path).exists()
+
+    earlier = materialized(rows(a=1))
+    with short_lived(spark):
+        files = materialized(earlier).inputFiles()
+        assert files and all(map(exists, files))
+    assert not any(map(exists, files))
+    assert rows_of(materialized(earlier)) == [("a", 1)]
+
+
 def test_a_cluster_uses_its_named_folder_and_never_a_local_one():
     context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     session = SimpleNamespace(sparkContext=context, conf={})

@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickgate.catalog.registry import FAILED, SUCCESS
-from tickgate.functions.times import DAY_SECONDS, HOUR_SECONDS, round_down
+from tickgate.functions.times import DAY_SECONDS, round_down
 from tickgate.operators.series import Series
 
 NOT_RUN = "NotRun"
 TREND_DAYS = 7
 
 _DAY_MILLIS = DAY_SECONDS * 1000
-_HOUR_MILLIS = HOUR_SECONDS * 1000
+# A check has at most one run per millisecond, so this also bounds the rows of a chunk.
+_CHUNK_MILLIS = 300_000
 
 
 def latest_status(cases: DataFrame, results: DataFrame) -> DataFrame:
@@ -72,9 +73,9 @@ def incidents(results: DataFrame) -> DataFrame:
     runs = (
         results.groupBy("case_fqn", "timestamp_ms")
         .agg(F.bool_or(_failed()).alias("failed"))
-        .withColumn("hour", round_down(F.col("timestamp_ms"), _HOUR_MILLIS))
+        .withColumn("chunk", round_down(F.col("timestamp_ms"), _CHUNK_MILLIS))
     )
-    streaks = Series(["case_fqn"], ["timestamp_ms"], "hour").runs(runs, "failed")
+    streaks = Series(["case_fqn"], ["timestamp_ms"], "chunk").runs(runs, "failed")
     return streaks.where("failed").select(
         "case_fqn",
         F.col("run_first").alias("started_ms"),

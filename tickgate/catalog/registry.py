@@ -10,6 +10,7 @@ from tickgate import schemas
 from tickgate.functions.text import display_name
 from tickgate.functions.times import epoch_millis
 from tickgate.sources.tables import Table
+from tickgate.workspace import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -93,6 +94,7 @@ class Catalog:
     """The tables of suites, cases, results and skipped outcomes in one folder."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.suites = Table(spark, f"{path}/suites", schemas.SUITE)
         self.cases = Table(spark, f"{path}/cases", schemas.CASE)
         self.results = Table(spark, f"{path}/results", PUBLISHED_RESULT)
@@ -106,17 +108,26 @@ class Catalog:
         """Insert the checks that the outcomes name and the catalogue lacks, and return them."""
         return _insert(self.cases, absent_cases(outcomes, self.cases.read()))
 
+    def register(self, outcomes: DataFrame) -> list[DataFrame]:
+        """Insert both the absent suites and the absent checks, and return them."""
+        return side_by_side(
+            self.spark,
+            lambda: self.register_suites(outcomes),
+            lambda: self.register_cases(outcomes),
+        )
+
     def publish(self, outcomes: DataFrame) -> Publication:
         """Register, then append one result per outcome. Doing so again adds nothing.
 
         An outcome that lacks one of its three names is set aside without stopping the others.
         """
-        publication = Publication(
-            self.register_suites(outcomes),
-            self.register_cases(outcomes),
-            _insert_unseen(self.results, as_results(outcomes)),
-            _insert_unseen(self.skipped, outcomes.where(~is_named())),
+        registered = self.register(outcomes)
+        recorded = side_by_side(
+            self.spark,
+            lambda: _insert_unseen(self.results, as_results(outcomes)),
+            lambda: _insert_unseen(self.skipped, outcomes.where(~is_named())),
         )
+        publication = Publication(*registered, *recorded)
         if count := publication.skipped.count():
             log.warning("Skipped %d outcomes without a table, suite or check name", count)
         return publication

@@ -47,6 +47,7 @@ DERIVED_TABLES = {
 EXTRA_OUTPUTS = {
     "running-averages": Pipeline.running_averages,
     "latest-averages": Pipeline.latest_averages,
+    "anomaly-alerts": Pipeline.anomaly_alerts,
 }
 
 

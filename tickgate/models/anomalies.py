@@ -35,7 +35,7 @@ def measures() -> dict[str, Column]:
 
 
 def learn_baselines(bars: DataFrame, min_history: int = MIN_HISTORY) -> DataFrame:
-    """Per symbol with enough clean bars, a (``centre``, ``spread``) struct for each measure."""
+    """Per symbol with enough sound bars, a (``centre``, ``spread``) struct for each measure."""
     baselines = []
     for name, measure in measures().items():
         points = F.percentile_approx(measure, [0.05, 0.5, 0.95], QUANTILE_ACCURACY)

@@ -1,5 +1,7 @@
 """Segment symbols by how they trade, so that similar ones can share dashboards and settings."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickgate.analytics.bars import bar_day
 from tickgate.functions.prices import bar_range
-from tickgate.workspace import materialized
+from tickgate.workspace import materialized, side_by_side
 
 TRAITS = ("log_price", "avg_range", "bars_per_day")
 
@@ -34,7 +36,8 @@ def cluster_symbols(traits: DataFrame, clusters: int = 4, starts: int = 3) -> Da
     if not scaled:
         return traits.withColumn("cluster_no", F.lit(0))
     points = traits.withColumn("features", array_to_vector(F.array(*scaled)))
-    k_means = KMeans(k=clusters, maxIter=100, tol=1e-3, predictionCol="cluster_no")
-    fits = [k_means.setSeed(seed).fit(points) for seed in range(starts)]
+    settings = {"k": clusters, "maxIter": 100, "tol": 1e-3, "predictionCol": "cluster_no"}
+    attempts = [partial(KMeans(seed=seed, **settings).fit, points) for seed in range(starts)]
+    fits = side_by_side(traits.sparkSession, *attempts)
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return best.transform(points).drop("features")

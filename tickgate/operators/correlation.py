@@ -2,7 +2,7 @@
 
 Joining a group to itself would make a row per pair *and time*. Instead, its matrix is cut into
 tiles of about ``block_members`` squared, and a task computes one tile for one stretch of time
-with array arithmetic. Only a few sums per cell leave the task, and a group of any size spreads
+with matrix products. Only a few sums per cell leave the task, and a group of any size spreads
 over as many tasks as it has tiles.
 """
 
@@ -20,6 +20,8 @@ BLOCK_MEMBERS = 128
 
 _CELL = ("group_id", "member_a", "member_b")
 _SUMS = ("n", "mean_a", "mean_b", "squares_a", "squares_b", "products")
+# A difference that is smaller than this share of its terms isn't trusted.
+_LEAST_REMAINDER = 1e-3
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -63,30 +65,45 @@ def _tile_sums(tile: pa.Table) -> pa.Table:
 
     blocks = tile["block"].to_numpy()
     on_diagonal = tile["top"][0] == tile["side"][0]
-    firsts, seconds, sums = [], [], []
-    for first, values in enumerate(matrix):
-        present = ~np.isnan(values)
-        later = np.arange(first + 1, len(tile))
-        later = later[on_diagonal | (blocks[later] != blocks[first])]
-        others = matrix[later][:, present]
-        overlaps = ~np.isnan(others).all(axis=1)
-        firsts.append(np.full(overlaps.sum(), first))
-        seconds.append(later[overlaps])
-        sums.append(_centred_sums(values[present], others[overlaps]))
-    firsts, seconds = np.concatenate(firsts), np.concatenate(seconds)
+    present = np.isfinite(matrix).astype(float)
+    in_tile = on_diagonal | (blocks[:, None] != blocks)
+    firsts, seconds = np.nonzero(np.triu(present @ present.T, 1) * in_tile)
     members = [tile["member"].take(firsts), tile["member"].take(seconds)]
-    columns = [tile["group_id"].take(firsts), *members, *np.hstack(sums)]
+    columns = [tile["group_id"].take(firsts), *members, *_cell_sums(matrix, firsts, seconds)]
     return pa.table(columns, names=[*_CELL, *_SUMS])
 
 
-def _centred_sums(values: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The ``_SUMS`` of one series against several, in which NaN marks a missing time.
+def _cell_sums(matrix: np.ndarray, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """The ``_SUMS`` of the given pairs of rows, in which NaN marks a missing time.
+
+    A few matrix products yield them all. Where a side hardly varies over the shared times, their
+    differences have lost too many digits, and the cell is summed up again on its own.
+    """
+    present = np.isfinite(matrix).astype(float)
+    origins = np.nanmedian(matrix, axis=1)
+    offsets = np.nan_to_num(matrix - origins[:, None])
+    own, other = np.stack([firsts, seconds]), np.stack([seconds, firsts])
+    n = (present @ present.T)[firsts, seconds]
+    shifts = (offsets @ present.T)[own, other] / n
+    uncentred = (np.square(offsets) @ present.T)[own, other]
+    squares = uncentred - n * shifts**2
+    products = (offsets @ offsets.T)[firsts, seconds] - n * shifts.prod(axis=0)
+    sums = np.vstack([n, origins[own] + shifts, squares, products])
+    doubtful = np.flatnonzero((squares < _LEAST_REMAINDER * uncentred).any(axis=0))
+    for start in range(0, len(doubtful), len(matrix)):
+        cells = doubtful[start : start + len(matrix)]
+        sums[:, cells] = _careful_sums(matrix[firsts[cells]], matrix[seconds[cells]])
+    return sums
+
+
+def _careful_sums(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The ``_SUMS`` of each row of ``values`` against the same row of ``others``.
 
     Both sides are measured from their first shared value, so a constant one yields exact zeros.
     """
-    shared = ~np.isnan(others)
-    n, start = shared.sum(axis=1), shared.argmax(axis=1)
-    origin_a, origin_b = values[start], others[np.arange(len(others)), start]
+    shared = np.isfinite(values) & np.isfinite(others)
+    n, start = shared.sum(axis=1), (np.arange(len(shared)), shared.argmax(axis=1))
+    origin_a, origin_b = values[start], others[start]
     a = np.where(shared, values - origin_a[:, None], 0.0)
     b = np.where(shared, others - origin_b[:, None], 0.0)
     shift_a, shift_b = a.sum(axis=1) / n, b.sum(axis=1) / n

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickgate import schemas
 from tickgate.catalog.registry import Catalog
+from tickgate.functions.prices import has_sound_prices
 from tickgate.ingest.producer import WITHHELD, produce
+from tickgate.models.anomalies import learn_baselines
 from tickgate.quality.backlog import QUARANTINED_BAR, Backlog, recover
 from tickgate.quality.gate import VERDICT, QualityGate
 from tickgate.quality.refill import gap_fillers
@@ -52,12 +54,12 @@ class Pipeline:
 
     def consumer(self, *extras: Output, hold_open_batch: bool = False) -> GatedLoad:
         """The gated load into the catalogue, the quarantine, the store and any ``extras``."""
-        steps = [
+        appends = outputs.together(
             outputs.publish_results(self.catalog, self.gate, self.namespace),
             outputs.quarantine_blocked(self.quarantine, self.gate),
-            *outputs.fill_store(self.store),
-            *extras,
-        ]
+            outputs.append_bars(self.store),
+        )
+        steps = [appends, outputs.replace_snapshot(self.store), *extras]
         open_batch = self.open_batch if hold_open_batch else None
         return GatedLoad(self.gate, self.history, steps, open_batch=open_batch)
 
@@ -73,6 +75,12 @@ class Pipeline:
         """An extra output: each symbol's averages from the newest batch that had it."""
         return outputs.LatestAverages(self.spark, f"{self.path}/latest_averages")
 
+    def anomaly_alerts(self) -> Output:
+        """An extra output: abnormal bars, judged by what the store holds now."""
+        baselines = learn_baselines(self.store.stocks.read().where(has_sound_prices()))
+        alerts = Table(self.spark, f"{self.path}/anomaly_alerts", outputs.ANOMALY)
+        return outputs.flag_anomalies(alerts, baselines)
+
     def backfill(self, staged: DataFrame) -> None:
         """Load the staged batches that pass, and quarantine the others."""
         backlog = Backlog(staged, self.gate, self.verdicts)

@@ -8,6 +8,7 @@ from tickgate.catalog.registry import Catalog, absent_cases, absent_suites, as_r
 from tickgate.plans.run import Run
 from tickgate.sources.tables import Table
 from tickgate.streaming.check_alerts import CheckAlerts
+from tickgate.workspace import side_by_side
 
 _EXISTING = "existing"
 
@@ -17,9 +18,12 @@ def publish_quality_results(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir)
     catalog = Catalog(spark, run.folder)
     results = run.read("catalog_results").withColumn("outcome_id", F.lit(None))
-    catalog.suites.append(run.read("catalog_suites"), _EXISTING)
-    catalog.cases.append(run.read("catalog_cases"), _EXISTING)
-    catalog.results.append(results, _EXISTING)
+    side_by_side(
+        spark,
+        lambda: catalog.suites.append(run.read("catalog_suites"), _EXISTING),
+        lambda: catalog.cases.append(run.read("catalog_cases"), _EXISTING),
+        lambda: catalog.results.append(results, _EXISTING),
+    )
     catalog.publish(run.read("check_outcomes"))
     return catalog.results.read()
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickgate.analytics.averages import average_prices, counted_averages
 from tickgate.catalog.registry import Catalog
 from tickgate.ingest.messages import decode_bars
-from tickgate.operators.rows import spread
+from tickgate.models.anomalies import learn_baselines
 from tickgate.pipeline import Pipeline
 from tickgate.plans.run import Run
 from tickgate.quality.backlog import QUARANTINED_BAR
@@ -54,10 +54,10 @@ def stream_refresh_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the topic with a stop in the middle of a write, and count what each batch left."""
     run = Run(spark, data_dir)
-    store = FolderStore(spark, run.folder)
+    topic, store = FolderTopic(spark, run.path("topic")), FolderStore(spark, run.folder)
     load_with_stop(
-        map(spread, run.deliveries("topic_messages")),
-        FolderTopic(spark, run.path("topic")),
+        run.play("topic_messages", topic),
+        topic,
         run.gate(),
         run.table("check_results", CHECK_RESULT),
         store,
@@ -112,6 +112,14 @@ def stream_quarantine_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().select("batch_id", *BAR_FIELDS, "failed_checks")
 
 
+def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the bars that the gate lets in although the store shows them to be abnormal."""
+    run = Run(spark, data_dir)
+    alerts = run.table("anomaly_alerts", outputs.ANOMALY)
+    _stream_to(run, outputs.flag_anomalies(alerts, learn_baselines(run.clean_bars())))
+    return alerts.read()
+
+
 def stream_load_live_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the gated load running while messages come in, and return a row per micro-batch.
 
@@ -122,8 +130,7 @@ def stream_load_live_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     history = run.table("check_results", CHECK_RESULT)
     load = GatedLoad(run.gate(), history, outputs.fill_store(store))
     with load.job(topic.stream(), batch_by_trigger=True).running(run.path("checkpoint")) as query:
-        for burst in run.deliveries("topic_messages", LIVE_BURSTS):
-            topic.deliver(burst)
+        for _ in run.play("topic_messages", topic, LIVE_BURSTS):
             query.processAllAvailable()
     failed = F.when(F.col("failed_rows") > 0, F.col("check_name"))
     results = history.read()

@@ -39,7 +39,7 @@ class Run:
     @cached_property
     def folder(self) -> str:
         """Where this run's outputs go."""
-        return self.home or new_folder(self.spark, "run")
+        return self.home or new_folder(self.spark, "run").path
 
     def path(self, name: str) -> str:
         """The place for one output."""
@@ -69,12 +69,17 @@ class Run:
         """The standard gate with the folder's allow-list."""
         return QualityGate(self.read("allowed_symbols"))
 
-    def deliveries(self, name: str, parts: int = DELIVERIES) -> Iterator[DataFrame]:
+    def deliveries(self, name: str) -> Iterator[DataFrame]:
         """A whole input table, in consecutive slices."""
-        return in_arrival_order(self.read(name), _ARRIVAL[name](), parts)
+        return in_arrival_order(self.read(name), _ARRIVAL[name](), DELIVERIES)
+
+    def play(self, name: str, inbox: Inbox, parts: int = DELIVERIES) -> Iterator[str]:
+        """Let a whole input table arrive in ``inbox``, a slice with each step of the iteration."""
+        return inbox.play(self.read(name), _ARRIVAL[name](), parts)
 
     def stream(self, name: str, job_for: Callable[[DataFrame], StreamJob]) -> None:
         """Replay an input table as a stream through a job, which restarts for each slice."""
         inbox = Inbox(self.spark, self.path(name), DATASETS[name])
-        deliveries = map(spread, self.deliveries(name))
-        job_for(inbox.stream()).replay(deliveries, inbox, self.path("checkpoint"))
+        job = job_for(inbox.stream())
+        for _ in self.play(name, inbox):
+            job.drain(self.path("checkpoint"))

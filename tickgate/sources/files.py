@@ -1,5 +1,6 @@
 """The few folder operations that tables need, on any file system that Spark can reach."""
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -41,3 +42,14 @@ class Folder:
         source, target = self._to_path(self / name), self._to_path(self / new_name)
         if self.holds(new_name) or not self._system.rename(source, target):
             raise OSError(f"Cannot rename {name} to {new_name} in {self.path}")
+
+
+class ScratchFolder(Folder):
+    """A folder with a new, random name within ``parent``: the only kind that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        """Delete the folder with whatever this run wrote to it."""
+        self._system.delete(self._to_path(self.path), True)

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickgate.operators.rows import no_rows
+from tickgate.operators.rows import no_rows, spread
 from tickgate.sources.files import Folder
 from tickgate.sources.tables import load_name
 
@@ -34,10 +34,22 @@ class Inbox:
         if delivery is None:
             unfinished = f"_unfinished.{uuid.uuid4().hex}"
             rows.write.parquet(self.folder / unfinished)
-            delivery = f"delivery.{self.deliveries():010d}.{load}"
-            self.folder.rename(unfinished, delivery)
+            delivery = self._reveal(unfinished, load)
         return self.spark.read.schema(self.schema).parquet(self.folder / delivery)
 
+    def play(self, rows: DataFrame, position: Column, parts: int) -> Iterator[str]:
+        """Deliver the slices of :func:`in_arrival_order`, one with each step of the iteration.
+
+        All are written in a single pass beforehand, where readers don't look.
+        """
+        passed = [(position > cut).cast("int") for cut in _cuts(rows, position, parts)]
+        waiting = f"_waiting.{uuid.uuid4().hex}"
+        sliced = spread(rows).withColumn("slice", sum(passed, F.lit(0)))
+        sliced.write.parquet(self.folder / waiting, partitionBy="slice")
+        for number in range(len(passed) + 1):
+            if self.folder.holds(name := f"{waiting}/slice={number}"):
+                yield self._reveal(name, load_name(None))
+
     def read(self) -> DataFrame:
         """Everything that has arrived so far."""
         paths = [self.folder / name for name in self.folder.find("delivery.*")]
@@ -50,16 +62,25 @@ class Inbox:
         self.folder.create()
         return self.spark.readStream.schema(self.schema).parquet(self.folder / "delivery.*")
 
+    def _reveal(self, written: str, load: str) -> str:
+        delivery = f"delivery.{self.deliveries():010d}.{load}"
+        self.folder.rename(written, delivery)
+        return delivery
+
 
 def in_arrival_order(rows: DataFrame, position: Column, parts: int) -> Iterator[DataFrame]:
     """Cut recorded rows into at most ``parts`` similar slices by a non-null numeric position.
 
     Every row is in exactly one slice, together with all others of the same position.
     """
-    shares = [part / parts for part in range(1, parts)]
-    cuts = rows.agg(F.percentile_approx(position, shares)).first()[0] if shares else None
     remaining = rows
-    for cut in sorted(set(cuts or [])):
+    for cut in _cuts(rows, position, parts):
         yield remaining.where(position <= cut)
         remaining = rows.where(position > cut)
     yield remaining
+
+
+def _cuts(rows: DataFrame, position: Column, parts: int) -> list[int]:
+    shares = [part / parts for part in range(1, parts)]
+    cuts = rows.agg(F.percentile_approx(position, shares)).first()[0] if shares else None
+    return sorted(set(cuts or []))

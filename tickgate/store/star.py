@@ -11,6 +11,7 @@ from tickgate.analytics.bars import bar_day
 from tickgate.functions.times import clock_text, second_of_day
 from tickgate.schemas import PRICES
 from tickgate.sources.tables import Table
+from tickgate.workspace import side_by_side
 
 PRICE_FACT = f"symbol string, time_id bigint, {schemas.PRICE_COLUMNS}, date_id bigint"
 DATE_DIMENSION = "date_id bigint, bar_day date, iso_year int, iso_week int, iso_weekday int"
@@ -40,11 +41,14 @@ class StarSchema:
         time_id = second_of_day(F.col("bar_time"))
         self.prices.replace(bars.withColumns({"date_id": date_id, "time_id": time_id}))
         facts = self.prices.read()
-        self.averages.replace(average_prices(facts))
+        side_by_side(
+            facts.sparkSession,
+            lambda: self.averages.replace(average_prices(facts)),
+            lambda: self.dimensions["date_id"].replace(_dates(facts)),
+            lambda: self.dimensions["time_id"].replace(_times(facts)),
+        )
         traded = self.averages.read().select("symbol")
         self.dimensions["symbol"].replace(listings.join(traded, "symbol", "full"))
-        self.dimensions["date_id"].replace(_dates(facts))
-        self.dimensions["time_id"].replace(_times(facts))
         self.verify()
 
     def verify(self) -> None:

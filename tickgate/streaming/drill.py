@@ -1,14 +1,13 @@
 """A restart drill: stop the gated load at its most awkward moment, and let it recover."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterator
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
 
 from tickgate.quality.gate import QualityGate
 from tickgate.sources.tables import Table
-from tickgate.sources.topics import FolderTopic
+from tickgate.sources.topics import Topic
 from tickgate.store.folder import Store
 from tickgate.streaming.gated_load import GatedLoad, Judged, Output
 from tickgate.streaming.outputs import append_bars, replace_snapshot
@@ -21,20 +20,20 @@ class PlannedStop(Exception):
 
 
 def load_with_stop(
-    deliveries: Iterable[DataFrame],
-    topic: FolderTopic,
+    arrivals: Iterator[object],
+    topic: Topic,
     gate: QualityGate,
     history: Table,
     store: Store,
     checkpoint: str,
 ) -> bool:
-    """Load the deliveries with one stop on the way, and return whether there was occasion for it.
+    """Load a topic with one stop on the way, and return whether there was occasion for it.
 
-    Once some progress is saved, the job is stopped right after its next append: the snapshot is
-    not yet replaced, the micro-batch not committed, and the remaining input waits in the topic.
-    One restart replays that micro-batch and goes on. Another finds nothing left to do.
+    Each step of ``arrivals`` brings more messages into the topic. Once some progress is saved, the
+    job is stopped right after its next append: the snapshot is not yet replaced, the micro-batch
+    not committed, and the remaining input waits in the topic. One restart replays that micro-batch
+    and goes on. Another finds nothing left to do.
     """
-    undelivered = iter(deliveries)
 
     def drain(*interruptions: Output) -> None:
         outputs = [append_bars(store), *interruptions, replace_snapshot(store)]
@@ -42,13 +41,11 @@ def load_with_stop(
 
     def stop(judged: Judged) -> None:
         if judged.any_passed:
-            for rows in undelivered:
-                topic.deliver(rows)
-            raise PlannedStop(f"Restart drill: stopping in load {judged.load}")
+            waiting = len(list(arrivals))
+            raise PlannedStop(f"Restart drill: stopping in {judged.load}, {waiting} more to come")
 
     try:
-        for number, rows in enumerate(undelivered):
-            topic.deliver(rows)
+        for number, _ in enumerate(arrivals):
             drain(*([stop] if number else []))
     except StreamingQueryException as failure:
         if PlannedStop.__name__ not in str(failure):

@@ -1,6 +1,6 @@
-"""Start a stream, run it until its input is used up, or feed it a recorded table."""
+"""Run a stream without end or until its input is used up, and save what it yields."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickgate.sources.inbox import Inbox
 from tickgate.sources.tables import KeyedTable, Table
-from tickgate.workspace import runs_in_one_process
+from tickgate.workspace import runs_in_one_process, short_lived
 
 # For state that grows with the bars rather than the symbols, and so can't stay on the heap.
 STATE_ON_DISK = {
@@ -67,17 +66,12 @@ class StreamJob:
         """Take in all that has arrived since the checkpoint, then stop."""
         self._start(checkpoint, availableNow=True).awaitTermination()
 
-    def replay(self, deliveries: Iterable[DataFrame], inbox: Inbox, checkpoint: str) -> None:
-        """Put each delivery into the inbox that the job reads, and let the job catch up."""
-        for rows in deliveries:
-            inbox.deliver(rows)
-            self.drain(checkpoint)
-
     def _start(self, checkpoint: str, **trigger: str | bool) -> StreamingQuery:
         query_id: Future[str] = Future()
 
         def handle(rows: DataFrame, number: int) -> None:
-            self.handle(rows, Trigger(number, f"{query_id.result()}-{number}"))
+            with short_lived(rows.sparkSession):
+                self.handle(rows, Trigger(number, f"{query_id.result()}-{number}"))
 
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(handle)
         with _defaults(self.rows.sparkSession, self.settings):

@@ -1,5 +1,7 @@
 """What the gated load can do with a judged micro-batch. Every output ignores a replay."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,15 +15,18 @@ from tickgate.analytics.averages import (
 )
 from tickgate.catalog.registry import Catalog, case_fqn
 from tickgate.functions.times import utc_now
+from tickgate.models.anomalies import score_bars
 from tickgate.operators.rows import greatest_per_key
 from tickgate.quality.backlog import for_quarantine
 from tickgate.quality.gate import QualityGate
 from tickgate.sources.tables import KeyedTable, Target
 from tickgate.store.folder import Store
 from tickgate.streaming.gated_load import Judged, Output
+from tickgate.workspace import side_by_side
 
 NAMESPACE = "tickgate.prices.main"
 
+ANOMALY = f"{schemas.BATCHED_BAR}, anomaly_score double, reason string"
 BATCH_AVERAGES = f"symbol string, batch_id bigint, {schemas.AVERAGE_COLUMNS}"
 RUNNING_AVERAGES = f"{PRICE_TOTALS}, {schemas.AVERAGE_COLUMNS}"
 
@@ -52,6 +57,15 @@ def fill_store(store: Store) -> list[Output]:
     return [append_bars(store), replace_snapshot(store)]
 
 
+def together(*steps: Output) -> Output:
+    """Run outputs that don't depend on each other at once, which shortens every micro-batch."""
+
+    def output(judged: Judged) -> None:
+        side_by_side(judged.bars.sparkSession, *[partial(step, judged) for step in steps])
+
+    return output
+
+
 def quarantine_blocked(quarantine: Target, gate: QualityGate) -> Output:
     """Keep the bars of blocked batches, which would otherwise be gone with their offsets."""
 
@@ -62,6 +76,16 @@ def quarantine_blocked(quarantine: Target, gate: QualityGate) -> Output:
     return output
 
 
+def flag_anomalies(alerts: Target, baselines: DataFrame) -> Output:
+    """Record the loaded bars that pass every check and yet are abnormal for their symbol."""
+
+    def output(judged: Judged) -> None:
+        if judged.any_passed:
+            alerts.append(score_bars(judged.admitted, baselines).where("is_anomaly"), judged.load)
+
+    return output
+
+
 def publish_results(catalog: Catalog, gate: QualityGate, namespace: str = NAMESPACE) -> Output:
     """Register the gate's suites and cases now, and then append every batch's real results.
 
@@ -78,11 +102,10 @@ def publish_results(catalog: Catalog, gate: QualityGate, namespace: str = NAMESP
         )
         for number, (table, rule) in enumerate(gate.checks)
     ]
-    declared = catalog.cases.spark.tvf.inline(F.array(*checks)).withColumns(
+    declared = catalog.spark.tvf.inline(F.array(*checks)).withColumns(
         {"table_fqn": table_fqn, "checked_at": utc_now()}
     )
-    catalog.register_suites(declared)
-    catalog.register_cases(declared)
+    catalog.register(declared)
 
     # Batches that are judged together share a time, so their results would look like repeats.
     message = F.format_string("Batch %d: %s", "batch_id", "message")

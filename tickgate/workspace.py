@@ -1,15 +1,21 @@
-"""Intermediate results, kept where they outlive the loss of any executor."""
+"""Sharing work: intermediate results that outlive any executor, and jobs that run at once."""
 
 import re
 import tempfile
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tickgate.sources.files import ScratchFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[ScratchFolder]] = ContextVar("short_lived")
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session's tasks are threads of a single JVM rather than a cluster."""
@@ -32,9 +38,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for the tables and checkpoints of one run."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+def new_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
+    """An unused place in the shared folder, for the tables and checkpoints of one run."""
+    return ScratchFolder(spark, shared_folder(spark), purpose)
 
 
 def materialized(rows: DataFrame) -> DataFrame:
@@ -44,9 +50,26 @@ def materialized(rows: DataFrame) -> DataFrame:
     decides by it whether a join may broadcast them.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = new_folder(spark, "rows")
+    rows.write.parquet(folder.path, mode="errorifexists")
+    _short_lived.get([]).append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block, the new folders that :func:`materialized` made within it.
+
+    A stream would otherwise leave some behind with every micro-batch.
+    """
+    made: list[ScratchFolder] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 @contextmanager
@@ -57,3 +80,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side[Result](spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run independent jobs at once, so that small ones don't leave the cluster idle in turn.
+
+    They stay in the caller's job group, and all have ended before any failure is raised.
+    """
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in started]
