@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tests import helpers
 from tests.helpers import INF, NAN, body, entry
 from tickgate.schemas import PRICES
 from tickgate.sources.datasets import DATASETS
@@ -31,6 +32,16 @@ JUNK_DATES = [
     "2025-01-06T10:00:00",
     "0000-01-01 00:00:00",
 ]
+# Valid times at the calendar's ends, on a day that the Gregorian reform skipped, and around 1970.
+FAR_DATES = [
+    "0001-01-01 00:00:00",
+    "1582-10-10 10:00:00",
+    "1582-10-10 10:15:00",
+    "1969-12-31 23:55:00",
+    "1970-01-01 00:00:00",
+    "9999-12-31 23:59:59",
+]
+BEFORE_1970 = datetime(1969, 12, 31, 23, 59, 59, 999_500)
 # Series that run over a new year, over the edge of a week, and through an hour that daylight
 # saving skips.
 SESSION_STARTS = [datetime(2024, 12, 31, 22), datetime(2025, 1, 8, 22), datetime(2025, 3, 9, 1)]
@@ -50,7 +61,7 @@ def odd_tables(seed=0):
     """The rows of all input tables."""
     rng = random.Random(seed)
     bars = _bars(rng)
-    return {
+    tables = {
         "allowed_symbols": [{"symbol": s} for s in [*ALLOWED, "AAA", " BBB", "NEVER"]],
         "listings": _listings(rng),
         "stocks": _stocks(rng, bars),
@@ -63,6 +74,26 @@ def odd_tables(seed=0):
         "quote_responses": _responses(rng),
         **_catalog(rng),
     }
+    for name, rows in _far_rows(tables["check_outcomes"][0]).items():
+        tables[name] += rows
+    return tables
+
+
+def _far_rows(outcome):
+    bars = [helpers.bar(id=date, date=date, price=5.0 + n) for n, date in enumerate(FAR_DATES)]
+    names = {"table_fqn": "desk", "suite_name": "known", "check_name": "a", "passed": False}
+    return {
+        "stocks": [bar | {"loaded_at": BEFORE_1970} for bar in bars],
+        "topic_messages": [
+            helpers.message(n, bar, -(2**60), partition_id=9, message_offset=2**61 + n)
+            for n, bar in enumerate(bars)
+        ],
+        "micro_batches": [{"batch_id": -(2**60), "triggered_at": BEFORE_1970}],
+        "check_outcomes": [
+            outcome | names | {"outcome_id": -n, "checked_at": time}
+            for n, time in enumerate([BEFORE_1970, datetime(1582, 10, 10)], 1)
+        ],
+    }
 
 
 def _bars(rng):

@@ -4,7 +4,7 @@ import pytest
 
 from tests.helpers import at, bar, body, entry, frame, response, rows_of, staged
 from tickgate import schemas
-from tickgate.cli import build_parser, main
+from tickgate.cli import COMMANDS, build_parser, main
 from tickgate.cli.options import Options
 from tickgate.pipeline import Pipeline
 from tickgate.quality.gate import QualityGate
@@ -147,6 +147,13 @@ def test_a_catalogue_sync_fails_while_requests_are_refused(run, landed, capsys,
     ]
 
 
+@pytest.mark.parametrize("command", COMMANDS)
+def test_every_command_explains_itself(command, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main([command, "--help"])
+    assert ("A candle per symbol and day" in capsys.readouterr().out) == (command == "plan")
+
+
 def test_secrets_can_come_from_the_environment(monkeypatch):
     # The address and the key are made up.
     monkeypatch.setenv("QUOTE_KEY", "made-up")

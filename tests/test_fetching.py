@@ -1,11 +1,14 @@
 """Requesting quotes. The address, key and answers are made up, and no connection is opened."""
 
 import io
+import subprocess
+import sys
 import urllib.error
 import urllib.request
 from urllib.parse import parse_qsl, urlparse
 
 import pytest
+from pyspark import cloudpickle
 
 from tests.helpers import assert_rows, body, duck, entry, frame, response, rows_of
 from tickgate import schemas
@@ -17,7 +20,7 @@ from tickgate.plans.shared_sql import FLATTENED
 from tickgate.sources.quote_service import HttpQuoteService, RecordedQuoteService
 from tickgate.sources.tables import Table
 from tickgate.sources.topics import FolderTopic
-from tickgate.sources.web import http_request
+from tickgate.sources.web import WebService, http_request
 from tickgate.streaming.producers import poll
 
 URL = "https://quotes.invalid/query"
@@ -55,12 +58,21 @@ def test_each_symbol_gets_its_own_answer_or_error(spark, landing):
         ("GONE", 404, "http_error"),
         ("HTML", 200, "bad_json"),
     ]
-    service = HttpQuoteService(URL, {"x-key": "made-up"}, transport, pause_seconds=0)
+    service = HttpQuoteService(WebService(URL, {"x-key": "made-up"}, transport, pause_seconds=0))
     landed = fetch(symbols(spark, [row[0] for row in expected] * 2), service, landing, run_id=1)
     assert_rows(landed.select("requested_symbol", "http_status", "error"), expected)
     assert "made-up" not in repr(service)
 
 
+def test_tasks_can_send_requests_without_the_package_installed(tmp_path):
+    service = WebService(URL, transport=lambda url, *_: (200, url))
+    script = "import pickle, sys; sys.modules['tickgate'] = None; "
+    script += "print(*pickle.load(sys.stdin.buffer).ask('?a'))"
+    shipped = cloudpickle.dumps(service)
+    answer = subprocess.check_output([sys.executable, "-c", script], input=shipped, cwd=tmp_path)
+    assert answer.decode().strip() == f"200 {URL}?a"
+
+
 def test_a_restarted_run_requests_only_what_it_has_not_landed(spark, landing):
     tracked, waves = symbols(spark, "ABCDEFGHIJ"), []
     recorded = RecordedQuoteService(frame(spark, [], schemas.QUOTE_RESPONSE))

@@ -122,6 +122,14 @@ class TestBacklog:
         assert self.ids(self.quarantine) == "broken bystander dear new penny"
         assert self.ledger.read().count() == 5
 
+    def test_compacting_the_ledger_brings_no_batch_back(self):
+        self.work_off(self.bars)
+        for table in (self.ledger, self.quarantine, self.store.stocks):
+            table.compact()
+        self.work_off(self.bars)
+        assert self.ids(self.store.stocks) == "good good later"
+        assert self.ids(self.quarantine) == "broken bystander dear new penny"
+
     def test_recovery_survives_a_stop_between_its_two_tables(self, monkeypatch):
         self.work_off(self.bars)
         append = self.store.append_bars

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tickgate.cli import commands
 from tickgate.cli.options import OPTION_GROUPS, Options
+from tickgate.plans.index import describe_plans
 from tickgate.session import build_session
 
 # Each subcommand's job, and the groups of options that it takes.
@@ -43,6 +44,9 @@ def build_parser() -> argparse.ArgumentParser:
         for group in groups.split():
             for flag, details in OPTION_GROUPS[group].items():
                 command.add_argument(flag, **details)
+    plan = subparsers.choices["plan"]
+    plan.formatter_class = argparse.RawDescriptionHelpFormatter
+    plan.epilog = f"plans:\n{describe_plans()}"
     return parser
 
 

@@ -9,14 +9,13 @@ from tickgate.ingest.fetching import fetch
 from tickgate.ingest.producer import produce, republish
 from tickgate.plans.index import PLANS
 from tickgate.sources.quote_service import HttpQuoteService
-from tickgate.sources.web import WebService
 from tickgate.streaming.check_alerts import CheckAlerts
 from tickgate.streaming.producers import poll
 
 
 def run_fetch(options: Options) -> None:
     """Request every symbol from the quote service once, and land the answers."""
-    service = options.service(HttpQuoteService)
+    service = HttpQuoteService(options.service())
     landed = fetch(options.tracked(), service, options.landing(), options.run_id, options.waves)
     answers, errors = landed.agg(F.count("*"), F.count("error")).first()
     print(f"Landed {answers} answers, {errors} of them errors")
@@ -32,7 +31,7 @@ def run_produce(options: Options) -> None:
 def run_poll(options: Options) -> None:
     """Fetch every symbol on a schedule, and send its bars to a topic."""
     targets = options.landing(), options.open_topic(), options.withheld(), options.memory()
-    job = poll(options.tracked(), options.service(HttpQuoteService), *targets)
+    job = poll(options.tracked(), HttpQuoteService(options.service()), *targets)
     options.run_stream(job, f"{options.path}/checkpoints/poll")
 
 
@@ -91,7 +90,7 @@ def run_publish(options: Options) -> None:
 def run_sync_catalog(options: Options) -> None:
     """Send the suites, cases and results that a catalogue service doesn't have yet."""
     catalog, path = options.catalog(), f"{options.path}/catalog/receipts"
-    export = CatalogExport(options.spark, path, options.service(WebService))
+    export = CatalogExport(options.spark, path, options.service())
     receipts = export.run(catalog.suites.read(), catalog.cases.read(), catalog.results.read())
     sent, accepted = receipts.agg(F.count("*"), F.count_if("accepted")).first()
     print(f"Sent {sent} requests, {accepted} of them accepted")

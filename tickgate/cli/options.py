@@ -121,7 +121,7 @@ OPTION_GROUPS: dict[str, dict[str, dict]] = {
     "follower": {"table": {"choices": list(FOLLOWERS)}},
     "derived": {"table": {"choices": list(DERIVED_TABLES)}},
     "plan": {
-        "name": {"choices": list(PLANS), "metavar": "NAME", "help": ", ".join(PLANS)},
+        "name": {"choices": list(PLANS), "metavar": "NAME", "help": "one of the plans below"},
         "--output": {"help": "write the result to this new folder instead of showing it"},
     },
 }
@@ -142,9 +142,9 @@ class Options(argparse.Namespace):
             return read_rows(self.spark, self.symbols_table, schemas.SYMBOL)
         return self.spark.tvf.explode(F.split(F.lit(self.symbols), ",")).toDF("symbol")
 
-    def service[Service: WebService](self, kind: type[Service]) -> Service:
+    def service(self) -> WebService:
         """The service at ``--url``."""
-        return kind(self.url, dict(self.header), connections=self.connections)
+        return WebService(self.url, dict(self.header), connections=self.connections)
 
     def open_topic(self) -> Topic:
         """The topic to send to or read from."""

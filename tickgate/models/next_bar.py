@@ -96,11 +96,12 @@ def training_examples(
     history = materialized(
         BAR_SERIES.look_back(paired, reach, recent).drop("week", "log_range", "log_move")
     )
-    last_days = history.select(bar_day()).distinct().orderBy(F.desc("bar_day")).take(test_days)
+    day_no = F.unix_date(bar_day()).alias("day_no")
+    last_days = history.select(day_no).distinct().orderBy(F.desc("day_no")).take(test_days)
     return history.where(F.col("previous_close").isNotNull()).withColumns(
         {
             "is_spike": F.abs(change(F.col("previous_close"), F.col("close"))) >= spike_move,
-            "is_test": bar_day().isin([row.bar_day for row in last_days]),
+            "is_test": day_no.isin([row.day_no for row in last_days]),
             "clock_angle": second_of_day(F.col("bar_time")) * (math.tau / DAY_SECONDS),
         }
     )

@@ -1,5 +1,7 @@
 """The results of the catalogue's plans, stated in DuckDB's SQL."""
 
+from tickgate.plans.shared_sql import epoch_millis
+
 _NAMED = """
 named AS (
     SELECT DISTINCT *, table_fqn || '.' || check_name AS case_fqn FROM check_outcomes
@@ -17,7 +19,7 @@ def _display_name(name: str) -> str:
 
 PUBLISHED_HISTORY = f"""
 WITH {_NAMED}
-SELECT case_fqn, epoch_us(checked_at) // 1000 AS timestamp_ms,
+SELECT case_fqn, {epoch_millis("checked_at")} AS timestamp_ms,
        CASE WHEN passed THEN 'Success' ELSE 'Failed' END AS status, message, outcome_id
 FROM named
 UNION ALL BY NAME SELECT * FROM catalog_results

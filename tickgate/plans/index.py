@@ -37,3 +37,9 @@ PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, plan in inspect.getmembers(module, inspect.isfunction)
     if plan.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def describe_plans() -> str:
+    """Every plan's name with its purpose, as text."""
+    summaries = {name: inspect.getdoc(plan).splitlines()[0] for name, plan in PLANS.items()}
+    return "\n".join(f"  {name}\n      {summary}" for name, summary in summaries.items())

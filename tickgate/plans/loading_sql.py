@@ -7,6 +7,7 @@ from tickgate.plans.shared_sql import (
     FLATTENED,
     GATED_MESSAGES,
     TEN_CHECKS,
+    epoch_millis,
     gated,
 )
 
@@ -51,7 +52,7 @@ CHECK_HISTORY = f"""
 WITH {GATED_MESSAGES}, {TEN_CHECKS}
 SELECT batch_id, table_name, check_name, total_rows, failed_rows,
        CASE WHEN failed_rows = 0 THEN 'Success' ELSE 'Failed' END AS status,
-       epoch_us(triggered_at) // 1000 AS timestamp_ms
+       {epoch_millis("triggered_at")} AS timestamp_ms
 FROM checks LEFT JOIN micro_batches USING (batch_id)
 """
 

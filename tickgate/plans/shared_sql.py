@@ -23,6 +23,11 @@ def mean_in_cents(price: str) -> str:
 AVERAGE_LIST = ", ".join(f"{mean_in_cents(price)} AS avg_{price}" for price in PRICES)
 
 
+def epoch_millis(time: str) -> str:
+    """Milliseconds since 1970, rounded down also before then."""
+    return f"floor(epoch_us({time}) / 1000)::BIGINT"
+
+
 def json_object(text: str) -> str:
     """``text`` if it is a JSON object, else null."""
     return f"CASE WHEN try(json_type({text})) = 'OBJECT' THEN {text} END"

@@ -19,14 +19,17 @@ QuoteService = Callable[[DataFrame], DataFrame]
 NOT_FOUND = 404
 
 
-class HttpQuoteService(WebService):
+@dataclass(frozen=True)
+class HttpQuoteService:
     """Asks the live service, with each request's ``parameters`` as the query string."""
 
+    web: WebService
+
     def __call__(self, requests: DataFrame) -> DataFrame:
-        path = F.concat(F.lit("&" if "?" in self.url else "?"), query_string(F.col("parameters")))
+        separator = F.lit("&" if "?" in self.web.url else "?")
+        path = F.concat(separator, query_string(F.col("parameters"))).alias("path")
         no_body = F.lit(None).cast("string").alias("body")
-        answers = self.exchange(requests.select("symbol", path.alias("path"), no_body))
-        return answers.drop("path", "body")
+        return self.web.exchange(requests.select("symbol", path, no_body)).drop("path", "body")
 
 
 @dataclass(frozen=True)

@@ -84,8 +84,8 @@ class Table:
         return bool(self._completed(load))
 
     def loads(self) -> list[str]:
-        """The names of all completed loads, oldest first."""
-        return [load.name for load in self._completed()]
+        """The names of all completed loads, oldest first. A compaction brings nothing new."""
+        return [load.name for load in self._completed() if load.kind != "compact"]
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table's rows; with ``before``, as they stood until that load, if it has happened."""
@@ -107,13 +107,15 @@ class Table:
         """
         rows = self.read()
         for name in self.partition_by:
-            partitions = [row[name] for row in touched.select(name).distinct().collect()]
-            rows = rows.where(F.col(name).isin(partitions))
+            # As text, since a day of the distant past doesn't survive the trip through Python.
+            partition = F.col(name).cast("string")
+            wanted = [text for (text,) in touched.select(partition).distinct().collect()]
+            rows = rows.where(partition.isin(wanted))
         return lookup(rows, touched.select(*keys).distinct(), keys, "left_semi")
 
     def compact(self) -> None:
-        """Rewrite the table as one load, so that reads open fewer files."""
-        self.replace(self.read())
+        """Rewrite the table into one folder, so that reads open fewer files."""
+        self._write(self.read(), "compact", load_name(None))
 
     def superseded(self) -> list[str]:
         """Folders that no read needs any more, for a retention policy to deal with.
@@ -147,13 +149,13 @@ class Table:
                 yield load
 
     def _current(self, before: str | None = None) -> list[_Load]:
-        """The latest replacement and the appends that followed it."""
+        """The latest replacement or compaction, and the appends that followed it."""
         end = self._completed(before) if before else []
         current: list[_Load] = []
         for load in self._newest_first():
             if not end or load < end[0]:
                 current.append(load)
-                if load.kind == "replace":
+                if load.kind != "append":
                     break
         return current[::-1]
 

@@ -53,8 +53,8 @@ class CheckAlerts:
 
     def _handle(self, outcomes: DataFrame, trigger: Trigger) -> None:
         arrived = self.outcomes.read_load(self.outcomes.append(outcomes, trigger.load))
-        if first_day := arrived.agg(F.min("check_day")).first()[0]:
-            recent = self.outcomes.read().where(F.col("check_day") >= first_day)
+        if first_day := arrived.agg(F.min("check_day").cast("string")).first()[0]:
+            recent = self.outcomes.read().where(F.col("check_day") >= F.lit(first_day).cast("date"))
             self.table.upsert(self._changes(arrived, recent), trigger.load)
 
     def _changes(self, arrived: DataFrame, recent: DataFrame) -> DataFrame:

@@ -59,7 +59,8 @@ class GatedLoad:
     """Runs the gate over a stream of messages and hands what it judged to ``outputs`` in turn.
 
     Messages that share a ``batch_id`` are a batch, and a micro-batch may hold many. Messages
-    without one are a batch per micro-batch.
+    without one are a batch per micro-batch, under its number. A topic should therefore carry only
+    one of the two kinds.
 
     Results go to ``history`` first, and the outputs follow what is recorded there. A replayed
     micro-batch thus keeps its verdicts even if the allow-list has changed since. Results carry

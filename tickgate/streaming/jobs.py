@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickgate.sources.tables import KeyedTable, Table
 from tickgate.workspace import runs_in_one_process, short_lived
 
-# For state that grows with the bars rather than the symbols, and so can't stay on the heap.
+# For state that grows for every symbol as time goes by, and so can't stay on the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -12,7 +12,7 @@ from tickgate.functions.times import HOUR_SECONDS, epoch_seconds
 from tickgate.ingest.messages import decode, decode_bars
 from tickgate.operators.rows import lookup
 from tickgate.sources.tables import KeyedTable, Table
-from tickgate.streaming.jobs import StreamJob, Trigger, save_aggregate
+from tickgate.streaming.jobs import STATE_ON_DISK, StreamJob, Trigger, save_aggregate
 from tickgate.workspace import cached
 
 PERIOD_LOAD = "period_start timestamp_ntz, messages bigint, value_bytes bigint, dropped bigint"
@@ -67,7 +67,8 @@ class FeedSessions:
                 F.count("*").alias("messages"),
             )
         )
-        return save_aggregate(sessions, self.table, "complete", _MERGE_SESSIONS_EARLY)
+        settings = STATE_ON_DISK | _MERGE_SESSIONS_EARLY
+        return save_aggregate(sessions, self.table, "complete", settings)
 
 
 class Lateness:
