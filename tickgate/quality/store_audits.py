@@ -11,6 +11,9 @@ from tickgate.ingest.quotes import FETCH_ORDER, sendable_bars
 from tickgate.operators.rows import greatest_per_key
 from tickgate.schemas import BAR_FIELDS, BAR_KEY, PRICES
 
+# Stands for null where prices are compared. It is too small for any 32-bit price to equal it.
+_NO_PRICE = 1e-300
+
 
 def column_profile(bars: DataFrame) -> DataFrame:
     """Nulls, exact distinct values, lengths and finite ranges of each bar column, in one scan."""
@@ -48,18 +51,17 @@ def column_profile(bars: DataFrame) -> DataFrame:
 
 def duplicate_loads(stocks: DataFrame) -> DataFrame:
     """Per symbol, how many rows are replays (same id), refetches (new id) or in conflict."""
-    extremes = [f(price).alias(f"{f.__name__}_{price}") for price in PRICES for f in (F.min, F.max)]
-    null_flags = [F.bool_or(F.col(price).isNull()).alias(f"null_{price}") for price in PRICES]
-    per_id = stocks.groupBy(*BAR_KEY, "id").agg(F.count("*").alias("rows"), *extremes, *null_flags)
-
-    def differs(price: str) -> Column:
-        least, greatest = F.min(f"min_{price}"), F.max(f"max_{price}")
-        return least.isNotNull() & ((least != greatest) | F.bool_or(f"null_{price}"))
-
+    comparable = {p: F.coalesce(F.col(p).cast("double"), F.lit(_NO_PRICE)) for p in PRICES}
+    per_id = stocks.groupBy(*BAR_KEY, "id").agg(
+        F.count("*").alias("rows"),
+        *[F.min(value).alias(f"min_{price}") for price, value in comparable.items()],
+        *[F.max(value).alias(f"max_{price}") for price, value in comparable.items()],
+    )
+    differences = [F.min(f"min_{price}") != F.max(f"max_{price}") for price in PRICES]
     per_bar = per_id.groupBy(*BAR_KEY).agg(
         F.sum("rows").alias("copies"),
         F.sum(F.when(F.col("id").isNotNull(), F.col("rows") - 1).otherwise(0)).alias("replays"),
-        reduce(operator.or_, map(differs, PRICES)).alias("conflicting"),
+        reduce(operator.or_, differences).alias("conflicting"),
     )
     return per_bar.groupBy("symbol").agg(
         F.sum("copies").alias("total_rows"),
