@@ -1,11 +1,13 @@
 """Sharing work: intermediate results that outlive any executor, and jobs that run at once."""
 
+import os
 import re
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,17 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the library from a checkout, as this process did.
+
+    Workers on other machines need it installed, or shipped with ``--py-files``.
+    """
+    environment = spark.sparkContext.environment
+    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if (root := str(Path(__file__).resolve().parents[1])) not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([*known, root])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 
