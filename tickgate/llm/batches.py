@@ -38,6 +38,18 @@ def map_batches(
     return rows.mapInArrow(work, schema)
 
 
+def map_groups(
+    rows: DataFrame, key: str, work: Callable[[pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
+    """``applyInArrow`` for functions that call into this library. Groups must be bounded."""
+
+    def apply(group: pa.Table) -> pa.Table:
+        return work(group)
+
+    share_library(rows.sparkSession)
+    return rows.groupBy(key).applyInArrow(apply, schema)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches to about ``SLICE_BYTES`` of a column. A longer value comes whole and alone."""
     for batch in batches:

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickgate.llm.arrays import binary_rows, offsets_of, rows_of
-from tickgate.llm.batches import carried, map_batches, slices, text_bytes
+from tickgate.llm.batches import carried, map_batches, map_groups, slices, text_bytes
 from tickgate.llm.bin_search import best_fit, improve
 from tickgate.llm.tokenizing import load_tokenizer
-from tickgate.workspace import materialized, share_library
+from tickgate.workspace import materialized
 
 SEQUENCE_TOKENS = 2048
 POOL_PIECES = 1 << 15
@@ -73,7 +73,7 @@ def pack_pieces(
     rows = materialized(pieces.where("length > 0").select("doc_id", "piece", "length", columns))
     pools = max(1, math.ceil(rows.count() / pool_pieces))
 
-    def pack(pool: tuple[pa.Scalar], members: pa.Table) -> pa.Table:
+    def pack(members: pa.Table) -> pa.Table:
         members = members.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
         bins = improve(best_fit(members["length"].to_numpy().tolist(), capacity), capacity)
         lengths = np.concatenate(bins)
@@ -83,14 +83,13 @@ def pack_pieces(
         return pa.table(
             {
                 "carried": members["carried"],
-                "sequence_id": sequences[slots] * pools + pool[0].as_py(),
+                "sequence_id": sequences[slots] * pools + members["pool"][0].as_py(),
                 "offset": (before - before[first_slots[sequences]])[slots],
             }
         )
 
-    share_library(pieces.sparkSession)
     pooled = rows.withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(pools)))
-    packed = pooled.groupBy("pool").applyInArrow(pack, StructType([rows.schema["carried"], *places]))
+    packed = map_groups(pooled, "pool", pack, StructType([rows.schema["carried"], *places]))
     return packed.select("carried.*", *places.names)
 
 
