@@ -1,26 +1,96 @@
 """The corpus operators wired to the tables of a data folder, with production parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickgate.llm import bpe, packing, token_files
+from tickgate.llm import backoff, bpe, packing, quality, repeats, token_files, urls
+from tickgate.llm.embedding_duplicates import find_embedding_duplicates
+from tickgate.llm.near_duplicates import find_near_duplicates
+from tickgate.llm.segmenting import count_words
+from tickgate.llm.subwords import SubwordModel
 from tickgate.llm.tokenizing import tokenizer_file
 from tickgate.operators.rows import spread
-from tickgate.workspace import new_folder
+from tickgate.workspace import materialized, new_folder
 
 BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 0
 WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 2
 
+URL_RULES = (
+    urls.Rule(urls.ALLOW, "com"),
+    urls.Rule(urls.BLOCK, "example.com", "/en/"),
+    urls.Rule(urls.ALLOW, "www.example.com", "/en/"),
+    urls.Rule(urls.BLOCK, "net", "/es/"),
+    urls.Rule(urls.BLOCK, "net", "/fr/"),
+)
+
+# Words of gambling, drug and adult sites. URLs that have one are the examples of what to block.
+SPAM_WORDS = ("betting", "casino", "jackpot", "pills", "poker", "porn", "viagra", "xxx")
+
+_MARKUP = r"(?is)<(script|style)\b.*?(</\1\s*>|\z)|<[^<>]*>"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of a data folder's tables: documents, labels, embeddings or pages."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def packed_pieces(documents: DataFrame) -> DataFrame:
-    """The place of each piece of the documents in a training sequence, with its ids' checksum."""
-    pieces = packing.cut_into_pieces(spread(documents), tokenizer_file(BYTE_TOKENIZER), BYTE_END_ID)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def score_predictability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by the trigram counts of all the others."""
+    return backoff.score_documents(read_table(spark, data_dir, "documents"))
+
+
+def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, and mark those whose labels the model has not seen."""
+    documents = read_table(spark, data_dir, "documents")
+    model = quality_model(documents, read_table(spark, data_dir, "labels"))
+    return quality.score_quality(documents, model).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL. Names are split into the words that pages use."""
+    pages = read_table(spark, data_dir, "pages")
+    examples = pages.select("url", "html", urls.mentions(SPAM_WORDS).alias("blocked"))
+    spam_address = F.when(F.col("blocked"), F.concat(*urls.host_and_path()))
+    wording = F.concat_ws(" ", F.regexp_replace("html", _MARKUP, " "), spam_address)
+    word_counts = materialized(count_words(spread(examples), wording))
+    classifier = urls.UrlClassifier.train(examples, word_counts)
+    return urls.judge_urls(pages, URL_RULES, classifier)
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share at least 80 percent of their pairs of words."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"), width=2)
+
+
+def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of one label whose cosine is at least 0.93."""
+    return find_embedding_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut out every 50 bytes that an earlier document has too, and digest what is left."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream every document through the BPE encoder and decoder, and digest what each gives."""
+    tokenizer = tokenizer_file(BYTE_TOKENIZER)
+    encoded = bpe.encode_documents(spread(read_table(spark, data_dir, "documents")), tokenizer)
+    keep = ["doc_id", "n_tokens", "ids_sha256"]
+    digested = encoded.withColumn("ids_sha256", F.sha2("ids", 256))
+    decoded = bpe.decode_documents(digested, tokenizer, keep)
+    return decoded.select(*keep, F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,11 +107,16 @@ def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream every document through the BPE encoder and decoder, and digest what each gives."""
-    tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    encoded = bpe.encode_documents(spread(read_table(spark, data_dir, "documents")), tokenizer)
-    keep = ["doc_id", "n_tokens", "ids_sha256"]
-    digested = encoded.withColumn("ids_sha256", F.sha2("ids", 256))
-    decoded = bpe.decode_documents(digested, tokenizer, keep)
-    return decoded.select(*keep, F.sha2("text", 256).alias("decoded_sha256"))
+def quality_model(documents: DataFrame, labels: DataFrame) -> SubwordModel:
+    """The quality classifier, trained without the quarter of the labels that is held out."""
+    return quality.train_classifier(documents, labels.where(~_is_held_out()))
+
+
+def packed_pieces(documents: DataFrame) -> DataFrame:
+    """The place of each piece of the documents in a training sequence, with its ids' checksum."""
+    pieces = packing.cut_into_pieces(spread(documents), tokenizer_file(BYTE_TOKENIZER), BYTE_END_ID)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
