@@ -109,18 +109,30 @@ def test_anomalies_that_pass_the_checks_stand_out_despite_a_dirty_history(spark)
         return bar("AAA", minute, price, **prices) | changes
 
     history = [usual(5 * n, price=1_000.0 if n % 50 == 0 else 100.0) for n in range(200)]
+    history.append(usual(0, symbol="YOUNG"))
     arriving = [
         usual(0, price=103.0, id="ordinary"),
         usual(0, price=1_000.0, id="level"),
         usual(0, high=130.0, id="range"),
         usual(0, open=101.0, close=101.0, id="overshoot"),
         usual(0, open=NAN, id="bad_prices"),
-        usual(0, symbol="NEW", id="no_history"),
+        usual(0, price=5.0, symbol="NEW", id="ordinary"),
+        usual(0, high=130.0, symbol="NEW", id="range"),
+        usual(0, price=1_000.0, symbol="YOUNG", id="level"),
     ]
     baselines = anomalies.learn_baselines(clean_bars(stored(spark, history)))
     scored = anomalies.score_bars(stored(spark, arriving), baselines).collect()
     assert all(row.reason == row.id for row in scored if row.id != "ordinary")
-    assert {row.id for row in scored if not row.is_anomaly} == {"ordinary", "no_history"}
+    assert all(row.is_anomaly == (row.id != "ordinary") for row in scored)
+    nothing = anomalies.learn_baselines(clean_bars(stored(spark, [])))
+    unscored = anomalies.score_bars(stored(spark, arriving[:1]), nothing)
+    assert unscored.first()[-3:] == (None, "no_history", False)
+
+
+def test_the_range_model_trains_on_however_few_rows_that_vary(spark):
+    bars = [bar(minute=5 * n, high=11.0 + n) for n in range(5)]
+    examples = next_bar.training_examples(clean_bars(stored(spark, bars)), test_days=0)
+    assert len(next_bar.fit_range_model(examples).weights) == len(next_bar.FEATURES)
 
 
 @on_every_folder

@@ -148,6 +148,14 @@ def test_clipping_gives_the_same_limits_in_a_task_and_by_aggregates(spark, value
     assert_rows(clipped_limits(rows, SERIES, "value", 4.0, values_per_task), expected)
 
 
+@pytest.mark.parametrize("values_per_task", [1, 1000])
+def test_a_value_at_exactly_the_limit_stays_in_a_group_of_any_size(spark, values_per_task):
+    rng = random.Random(7)
+    groups = {f"g{n}": [0.0] * 16 + [rng.uniform(-0.1, 0.1)] for n in range(200)}
+    limits = clipped_limits(series_frame(spark, groups), SERIES, "value", 4.0, values_per_task)
+    assert_rows(limits.select("kept", "passes"), [(17, 0)] * 200)
+
+
 @pytest.mark.parametrize("block_members", [2, 128])
 def test_correlations_use_shared_times_only(spark, block_members):
     rng = random.Random(6)

@@ -5,16 +5,21 @@ alike. Here each bar is measured in a few ways, and each measure is compared wit
 spread in the store. Both come from quantiles, so the store's own bad prints don't distort them.
 """
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickgate.analytics.estimates import QUANTILE_ACCURACY
 from tickgate.functions.prices import has_sound_prices
+from tickgate.operators.rows import lookup
 from tickgate.schemas import PRICES
 from tickgate.workspace import materialized
 
 THRESHOLD = 8.0
-MIN_HISTORY = 20
+
+# The whole market's behaviour counts in a symbol's baseline as so many of its own bars would.
+MARKET_WEIGHT = 10
 
 # The least spread assumed per measure. Prices drift, so a level needs more room than its past.
 MIN_SPREADS = {"level": 0.1, "range": 0.001, "move": 0.001, "overshoot": 0.0001}
@@ -34,41 +39,60 @@ def measures() -> dict[str, Column]:
     }
 
 
-def learn_baselines(bars: DataFrame, min_history: int = MIN_HISTORY) -> DataFrame:
-    """Per symbol with enough sound bars, a (``centre``, ``spread``) struct for each measure."""
+class Baselines(NamedTuple):
+    """A (``centre``, ``spread``) for each measure: of each symbol, and of the whole market."""
+
+    symbols: DataFrame
+    market: Row | None
+
+
+def learn_baselines(bars: DataFrame) -> Baselines:
+    """What is normal among sound bars, and how much ``history`` each symbol has."""
     baselines = []
     for name, measure in measures().items():
         points = F.percentile_approx(measure, [0.05, 0.5, 0.95], QUANTILE_ACCURACY)
         spread = F.greatest((points[2] - points[0]) / _MIDDLE_90, F.lit(MIN_SPREADS[name]))
         baselines.append(F.struct(points[1].alias("centre"), spread.alias("spread")).alias(name))
-    learned = bars.groupBy("symbol").agg(F.count("*").alias("history"), *baselines)
-    return materialized(learned.where(F.col("history") >= min_history))
+    is_market = (F.grouping("symbol") == 1).alias("is_market")
+    history = F.count("*").alias("history")
+    learned = materialized(bars.rollup("symbol").agg(is_market, history, *baselines))
+    return Baselines(learned.where("NOT is_market"), learned.where("is_market").first())
 
 
-def score_bars(bars: DataFrame, baselines: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def score_bars(bars: DataFrame, baselines: Baselines, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``anomaly_score``, the ``reason`` behind it, and ``is_anomaly``.
 
     The score is the most spreads by which any measure misses its centre, and the reason names
-    that measure. There is no score for 'bad_prices', which are always an anomaly, nor for a
-    symbol with 'no_history', which never is. ``bars`` may be a stream.
+    that measure. A symbol's baseline moves from the market's to its own as its history grows; only
+    its level is all its own. There is no score for 'bad_prices', which are always an anomaly, nor
+    while the whole store has 'no_history'. ``bars`` may be a stream.
     """
+    history = F.zeroifnull("history")
+
+    def expected(name: str, part: str) -> Column:
+        own = F.col(name)[part]
+        if name == "level" or baselines.market is None:
+            return own
+        pooled = history * F.zeroifnull(own) + MARKET_WEIGHT * baselines.market[name][part]
+        return pooled / (history + MARKET_WEIGHT)
+
     deviations = [
         F.struct(
-            (F.abs(measure - F.col(name)["centre"]) / F.col(name)["spread"]).alias("score"),
+            (F.abs(measure - expected(name, "centre")) / expected(name, "spread")).alias("score"),
             F.lit(name).alias("reason"),
         )
         for name, measure in measures().items()
     ]
     is_sound = F.coalesce(has_sound_prices(), F.lit(False))
-    worst = F.when(is_sound & F.col("history").isNotNull(), F.greatest(*deviations))
-    unscored = F.when(is_sound, "no_history").otherwise("bad_prices")
+    score = F.col("worst.score")
+    reason = F.when(~is_sound, "bad_prices").when(score.isNull(), "no_history")
     return (
-        bars.join(baselines, "symbol", "left")
-        .withColumn("worst", worst)
+        lookup(bars, baselines.symbols, "symbol")
+        .withColumn("worst", F.when(is_sound, F.greatest(*deviations)))
         .select(
             *bars.columns,
-            F.col("worst.score").alias("anomaly_score"),
-            F.coalesce("worst.reason", unscored).alias("reason"),
-            F.coalesce(F.col("worst.score") > threshold, ~is_sound).alias("is_anomaly"),
+            score.alias("anomaly_score"),
+            reason.otherwise(F.col("worst.reason")).alias("reason"),
+            F.coalesce(score > threshold, ~is_sound).alias("is_anomaly"),
         )
     )

@@ -111,11 +111,10 @@ def fit_range_model(examples: DataFrame) -> LinearModel:
     """Learn the logarithm of the range from the days that aren't held out.
 
     That aims at the median range, which minimises the absolute error and isn't pulled about by
-    bad prints. With nothing to learn from, the first feature stands in: the recent typical range.
+    bad prints. Unless the ranges vary, the first feature stands in: the recent typical range.
     """
     training = _training_set(examples, _log_size(F.col("range")))
-    rows, varies = training.agg(F.count("*"), F.min("label") < F.max("label")).first()
-    if rows <= len(FEATURES) or not varies:
+    if not training.agg(F.min("label") < F.max("label")).first()[0]:
         return LinearModel(0.0, [1.0])
     fitted = LinearRegression(solver="normal", regParam=_RIDGE).fit(training)
     return LinearModel(fitted.intercept, fitted.coefficients.toArray().tolist())

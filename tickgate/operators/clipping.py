@@ -1,7 +1,8 @@
 """Sigma clipping: remove each group's outliers, again and again, until none are left.
 
 A group that is counted to fit into one task is clipped there, however many passes it needs. The
-rest are clipped by repeated aggregates over the cluster.
+rest are clipped by repeated aggregates over the cluster. The two add up in different orders, so
+both allow for rounding by one rule, and a value exactly on a limit stays in a group of any size.
 """
 
 import math
@@ -20,6 +21,9 @@ from tickgate.workspace import materialized
 
 VALUES_PER_TASK = 500_000
 
+# Far more than the relative error of a long sum, and far less than the step between 32-bit prices.
+_ROUNDING = 1e-11
+
 _LIMITS = "total bigint, kept bigint, passes int, lower_limit double, upper_limit double"
 _LIMIT_TYPES = pa.struct(
     {
@@ -72,6 +76,12 @@ def clipped_limits(
     return limits
 
 
+def _limits[Number](mean: Number, deviation: Number, deviations: float) -> tuple[Number, Number]:
+    """The least and the greatest value that stay, as numbers or as columns."""
+    margin = deviations * deviation * (1 + _ROUNDING) + (mean * mean) ** 0.5 * _ROUNDING / 1000
+    return mean - margin, mean + margin
+
+
 def _clip_groups(groups: pa.Array, deviations: float) -> pa.Array:
     results = []
     for group in groups:
@@ -79,12 +89,12 @@ def _clip_groups(groups: pa.Array, deviations: float) -> pa.Array:
         while True:
             # The mean of equal values must be that value, whatever the rounding of their sum.
             mean = np.clip(values.mean(), values[0], values[-1])
-            margin = deviations * math.sqrt(np.square(values - mean).mean())
-            inside = (values >= mean - margin) & (values <= mean + margin)
+            lower, upper = _limits(mean, math.sqrt(np.square(values - mean).mean()), deviations)
+            inside = (values >= lower) & (values <= upper)
             if inside.all():
                 break
             values, passes = values[inside], passes + 1
-        results.append((len(group), len(values), passes, mean - margin, mean + margin))
+        results.append((len(group), len(values), passes, lower, upper))
     return pa.array(results, _LIMIT_TYPES)
 
 
@@ -98,7 +108,7 @@ def _clip_by_aggregates(
         .withColumns({"passes": F.lit(0), "_low": F.lit(-math.inf), "_high": F.lit(math.inf)})
     )
     mean = F.greatest(F.min("_value"), F.least(F.max("_value"), F.avg("_value")))
-    margin = deviations * F.stddev_pop("_value")
+    lower, upper = _limits(mean, F.stddev_pop("_value"), deviations)
     settled = (F.col("_low") >= F.col("lower_limit")) & (F.col("_high") <= F.col("upper_limit"))
     while not pending.isEmpty():
         measured = materialized(
@@ -110,8 +120,8 @@ def _clip_by_aggregates(
                 F.count("*").alias("kept"),
                 F.min("_value").alias("_low"),
                 F.max("_value").alias("_high"),
-                (mean - margin).alias("lower_limit"),
-                (mean + margin).alias("upper_limit"),
+                lower.alias("lower_limit"),
+                upper.alias("upper_limit"),
             )
         )
         yield measured.where(settled)
