@@ -1,5 +1,6 @@
 """Parquet tables, inboxes and the shared folder."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -60,7 +61,7 @@ def test_a_write_that_was_cut_short_is_invisible_and_can_be_repeated(spark, tmp_
 
 
 def test_upserts_survive_compaction_and_replays(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(KeyedTable, "ROLL_AFTER", 3)
     table = KeyedTable(spark, tmp_path, SCHEMA, ["key"])
     changes = {"0": rows(a=9, b=9, c=9), "1": rows(a=1), "2": rows(b=2), "3": rows(b=0, d=3)}
     for load in "01230":
@@ -69,6 +70,38 @@ def test_upserts_survive_compaction_and_replays(spark, tmp_path, rows, monkeypat
     assert len(table.superseded()) == 3
 
 
+def test_hundreds_of_loads_are_read_from_few_folders_and_none_is_repeated(spark, tmp_path, rows):
+    table = Table(spark, tmp_path, SCHEMA)
+    table.replace(rows(base=0), "base")
+    # Most loads are copies of the first, which is much faster than writing each through Spark.
+    first = next(tmp_path.glob("load=*"))
+    for number in range(1, 300):
+        if number % 8 == 1:
+            table.append(rows(base=0), f"n{number}")
+        else:
+            shutil.copytree(first, tmp_path / f"load={number:010d}.append.n{number}")
+    table.append(rows(again=1), "n5")
+    opened = {file.rpartition("/")[0] for file in table.read().inputFiles()}
+    assert len(opened) <= 2 * Table.ROLL_AFTER and any(name.endswith(".base") for name in opened)
+    assert rows_of(table.read()) == [("base", 0)] * 300
+    assert table.read(before="n70").count() == 70
+    assert spark.read.parquet(str(tmp_path)).count() == 300
+
+
+def test_large_loads_are_not_rolled_up_and_a_broken_roll_up_is_not_read(
+    spark, tmp_path, rows, monkeypatch
+):
+    monkeypatch.setattr(Table, "ROLL_AFTER", 2)
+    table = Table(spark, tmp_path, SCHEMA)
+    for number in range(3):
+        table.append(rows(a=number))
+    next(tmp_path.glob("_rolled/*/_SUCCESS")).unlink()
+    monkeypatch.setattr(Table, "LARGE_BYTES", 1)
+    table.append(rows(a=3))
+    assert not any("_rolled" in file for file in table.read().inputFiles())
+    assert rows_of(table.read()) == [("a", n) for n in range(4)]
+
+
 def test_an_older_version_never_overwrites_a_newer_row(spark, tmp_path, rows):
     table = KeyedTable(spark, tmp_path, SCHEMA, ["key"], version=["n"])
     table.upsert(rows(a=5, b=1))

@@ -1,7 +1,6 @@
 """The few folder operations that tables need, on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +9,7 @@ class Folder:
     """A folder, which need not exist yet. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         root = self._to_path(str(path))
         self._system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -23,15 +23,17 @@ class Folder:
         return self._system.exists(self._to_path(self / name))
 
     def find(self, pattern: str) -> list[str]:
-        """The sorted names that match a glob pattern."""
-        return list(self.find_backwards(pattern))[::-1]
-
-    def find_backwards(self, pattern: str) -> Iterator[str]:
-        """The matching names from last to first, fetched from the JVM only as they are needed."""
-        matches = self._system.globStatus(self._to_path(self / pattern)) or []
-        depth = pattern.count("/") + 1
-        for index in reversed(range(len(matches))):
-            yield "/".join(matches[index].getPath().toString().split("/")[-depth:])
+        """The sorted names that match a glob pattern. They leave the JVM in one piece."""
+        matches = self._system.globStatus(self._to_path(self / pattern))
+        if not matches:
+            return []
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.removeprefix(self / "") for path in listing.split("\0"))
+
+    def size(self, name: str) -> int:
+        """The bytes of all files under an entry."""
+        return self._system.getContentSummary(self._to_path(self / name)).getLength()
 
     def create(self) -> None:
         """Make the folder if it is absent."""

@@ -1,7 +1,7 @@
 """A folder in which rows arrive for a stream to pick up, and the replay of a table into it."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,22 +15,26 @@ class Inbox:
     """Parquet deliveries, each of which becomes visible to readers all at once.
 
     That takes a file system that renames folders atomically, as streaming checkpoints do too.
+    ``options`` go to the file stream, and can bound a micro-batch with ``maxBytesPerTrigger``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
+        self.options = dict(options or {})
 
     def deliveries(self) -> int:
         """How many deliveries have arrived."""
-        newest = next(self.folder.find_backwards("delivery.*"), None)
-        return int(newest.split(".")[1]) + 1 if newest else 0
+        arrived = self.folder.find("delivery.*")
+        return int(arrived[-1].split(".")[1]) + 1 if arrived else 0
 
     def deliver(self, rows: DataFrame, load: str | None = None) -> DataFrame:
         """Hand in ``rows`` unless this load is in already. Returns the load's rows."""
         load = load_name(load)
-        delivery = next(self.folder.find_backwards(f"delivery.*.{load}"), None)
+        delivery = next(iter(self.folder.find(f"delivery.*.{load}")), None)
         if delivery is None:
             unfinished = f"_unfinished.{uuid.uuid4().hex}"
             rows.write.parquet(self.folder / unfinished)
@@ -58,9 +62,10 @@ class Inbox:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def stream(self) -> DataFrame:
-        """Everything from the first delivery on. A micro-batch never splits a delivery."""
+        """Everything from the first delivery on."""
         self.folder.create()
-        return self.spark.readStream.schema(self.schema).parquet(self.folder / "delivery.*")
+        reader = self.spark.readStream.schema(self.schema).options(**self.options)
+        return reader.parquet(self.folder / "delivery.*")
 
     def _reveal(self, written: str, load: str) -> str:
         delivery = f"delivery.{self.deliveries():010d}.{load}"
@@ -80,7 +85,7 @@ def in_arrival_order(rows: DataFrame, position: Column, parts: int) -> Iterator[
     yield remaining
 
 
-def _cuts(rows: DataFrame, position: Column, parts: int) -> list[int]:
+def _cuts(rows: DataFrame, position: Column, parts: int) -> list[float]:
     shares = [part / parts for part in range(1, parts)]
     cuts = rows.agg(F.percentile_approx(position, shares)).first()[0] if shares else None
     return sorted(set(cuts or []))

@@ -4,20 +4,28 @@ Every write is a *load* with a name, and goes to a new numbered partition folder
 once Spark has marked its folder with ``_SUCCESS``. So a stopped write is never seen, a repeated
 one is skipped by its name, and no file is ever changed or deleted. A table has one writer at a
 time.
+
+A stream makes a small load with every micro-batch. Runs of those are copied into *roll-ups*, and
+runs of roll-ups into larger ones, so the folders that a read opens grow only with the logarithm.
 """
 
+import itertools
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickgate.operators.rows import greatest_per_key, lookup, no_rows
 from tickgate.sources.files import Folder
 
+# Plain Parquet readers skip a folder of this name, and so see every row once.
+_ROLL_UPS = "_rolled/"
+
 
 class Target(Protocol):
     """What jobs ask of a table, whether it lies in Parquet files or in a database."""
@@ -41,23 +49,41 @@ def load_name(load: str | None) -> str:
 
 
 class _Load(NamedTuple):
+    """A load, or a roll-up of those from the number in its ``name`` up to its own."""
+
     number: int
     kind: str
     name: str
 
     @classmethod
     def parse(cls, path: str) -> "_Load":
-        number, kind, name = path.removeprefix("load=").removesuffix("/_SUCCESS").split(".")
+        number, kind, name = path.partition("load=")[2].removesuffix("/_SUCCESS").split(".")
         return cls(int(number), kind, name)
 
+    @property
+    def first(self) -> int:
+        return int(self.name) if self.kind == "roll" else self.number
+
+    @property
+    def parent(self) -> str:
+        return _ROLL_UPS if self.kind == "roll" else ""
+
     @property
     def folder(self) -> str:
-        return f"load={self.number:010d}.{self.kind}.{self.name}"
+        return f"{self.parent}load={self.number:010d}.{self.kind}.{self.name}"
+
+    @property
+    def adds(self) -> bool:
+        return self.kind in ("append", "roll")
 
 
 class Table:
     """A table that loads append to or replace as a whole."""
 
+    # So many folders that stand for equally many loads are rolled up, unless one is this large.
+    ROLL_AFTER = 8
+    LARGE_BYTES = 1 << 30
+
     def __init__(
         self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
     ):
@@ -87,9 +113,9 @@ class Table:
         """The names of all completed loads, oldest first. A compaction brings nothing new."""
         return [load.name for load in self._completed() if load.kind != "compact"]
 
-    def read(self, before: str | None = None) -> DataFrame:
+    def read(self, before: str | None = None, where: Column | None = None) -> DataFrame:
         """The table's rows; with ``before``, as they stood until that load, if it has happened."""
-        return self._scan(self._current(before)).drop("load")
+        return self._merged(self._current(before), where)
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one load wrote."""
@@ -105,77 +131,126 @@ class Table:
         This is what an incremental job has to look at again. Only the partitions that ``touched``
         falls into are read, so a group must lie within one partition.
         """
-        rows = self.read()
+        rows = self.read(where=self.partitions_of(touched))
+        return lookup(rows, touched.select(*keys).distinct(), keys, "left_semi")
+
+    def partitions_of(self, rows: DataFrame) -> Column:
+        """The condition that picks the partitions which some of ``rows`` fall into."""
+        condition = F.lit(True)
         for name in self.partition_by:
             # As text, since a day of the distant past doesn't survive the trip through Python.
             partition = F.col(name).cast("string")
-            wanted = [text for (text,) in touched.select(partition).distinct().collect()]
-            rows = rows.where(partition.isin(wanted))
-        return lookup(rows, touched.select(*keys).distinct(), keys, "left_semi")
+            wanted = self._placed(rows).select(partition).distinct().collect()
+            condition &= partition.isin([text for (text,) in wanted])
+        return condition
 
     def compact(self) -> None:
         """Rewrite the table into one folder, so that reads open fewer files."""
         self._write(self.read(), "compact", load_name(None))
 
     def superseded(self) -> list[str]:
-        """Folders that no read needs any more, for a retention policy to deal with.
+        """Folders that :meth:`read` doesn't need any more, for a retention policy to deal with.
 
         Their ``_SUCCESS`` markers must stay for as long as their loads might be repeated.
         """
         current = self._current()
-        attempts = [_Load.parse(path) for path in self.folder.find("load=*")]
-        return [self.folder / old.folder for old in attempts if current and old < current[0]]
+        passed = [old for old in self._attempts() if current and old.number <= current[-1].number]
+        return [self.folder / old.folder for old in passed if old not in current]
 
     def _write(self, rows: DataFrame, kind: str, name: str) -> str:
-        if self.has(name):
-            return name
-        newest = next(self.folder.find_backwards("load=*"), None)
-        load = _Load(_Load.parse(newest).number + 1 if newest else 0, kind, name)
-        rows = rows.select(*self.schema.names).to(self.schema)
-        if self.partition_by:
+        if not self.has(name):
+            number = max((load.number for load in self._attempts()), default=-1) + 1
+            if kind == "append" and number >= self.ROLL_AFTER:
+                self._roll_up()
+            self._save(rows, _Load(number, kind, name))
+        return name
+
+    def _save(self, rows: DataFrame, load: _Load) -> None:
+        rows = self._placed(rows).select(*self.schema.names).to(self.schema)
+        if self.partition_by or load.kind == "roll":
             # Few files per partition, while a large partition is still split between tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self.folder / load.folder, partitionBy=list(self.partition_by) or None)
-        return name
+
+    def _roll_up(self) -> None:
+        """Merge the newest folders for as long as enough of them are small and of one tier."""
+
+        def tier(load: _Load) -> int:
+            loads = load.number - load.first + 1
+            return next(n for n in itertools.count() if self.ROLL_AFTER**n > loads)
+
+        while current := self._current():
+            peers = itertools.takewhile(
+                lambda load: load.adds
+                and tier(load) <= tier(current[-1])
+                and self.folder.size(load.folder) < self.LARGE_BYTES,
+                reversed(current),
+            )
+            run = sorted(peers)
+            if len(run) < self.ROLL_AFTER:
+                return
+            rolled = _Load(run[-1].number, "roll", str(run[0].first))
+            # One that was cut short keeps its name, and the next load's takes its place.
+            if self.folder.holds(rolled.folder):
+                return
+            self._save(self._merged(run), rolled)
+
+    def _attempts(self) -> list[_Load]:
+        paths = self.folder.find("load=*") + self.folder.find(f"{_ROLL_UPS}load=*")
+        return [_Load.parse(path) for path in paths]
 
     def _completed(self, names: str = "*") -> list[_Load]:
         return [_Load.parse(marker) for marker in self.folder.find(f"load=*.{names}/_SUCCESS")]
 
-    def _newest_first(self) -> Iterator[_Load]:
-        """The completed loads. Markers are looked up one by one, so a long past costs little."""
-        for load in map(_Load.parse, self.folder.find_backwards("load=*")):
-            if self.folder.holds(f"{load.folder}/_SUCCESS"):
+    def _newest_first(self, end: float = float("inf")) -> Iterator[_Load]:
+        """The widest complete folders that hold the loads before ``end``. No others are opened."""
+        for load in sorted(self._attempts(), key=lambda load: (-load.number, load.first)):
+            if load.number < end and self.folder.holds(f"{load.folder}/_SUCCESS"):
+                end = load.first
                 yield load
 
     def _current(self, before: str | None = None) -> list[_Load]:
         """The latest replacement or compaction, and the appends that followed it."""
-        end = self._completed(before) if before else []
+        end = [load.number for load in self._completed(before)] if before else []
         current: list[_Load] = []
-        for load in self._newest_first():
-            if not end or load < end[0]:
-                current.append(load)
-                if load.kind != "append":
-                    break
+        for load in self._newest_first(*end):
+            current.append(load)
+            if not load.adds:
+                break
         return current[::-1]
 
-    def _scan(self, loads: Sequence[_Load]) -> DataFrame:
-        if not loads:
-            return no_rows(self.spark, self._schema_with_load)
-        reader = self.spark.read.schema(self._schema_with_load).option("basePath", self.folder.path)
-        rows = reader.parquet(*[self.folder / load.folder for load in loads])
-        return rows.select(*self.schema.names, "load")
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """The rows with their partition columns."""
+        return rows
+
+    def _merged(self, loads: Sequence[_Load], where: Column | None = None) -> DataFrame:
+        """The rows that consecutive loads amount to."""
+        return self._scan(loads, where).drop("load")
+
+    def _scan(self, loads: Sequence[_Load], where: Column | None = None) -> DataFrame:
+        scans = [
+            self.spark.read.schema(self._schema_with_load)
+            .option("basePath", self.folder / parent)
+            .parquet(*[self.folder / load.folder for load in loads if load.parent == parent])
+            .select(*self.schema.names, "load")
+            for parent in sorted({load.parent for load in loads})
+        ]
+        rows = reduce(DataFrame.union, scans or [no_rows(self.spark, self._schema_with_load)])
+        return rows if where is None else rows.where(where)
 
 
 class KeyedTable(Table):
     """A table with one row per non-null ``keys``, changed by upserts.
 
     An upsert writes only its own rows. Of a key's rows, reads see the one with the greatest
-    ``version`` columns, then the newest. The table is compacted every ``COMPACT_AFTER`` upserts
-    to keep reads cheap.
+    ``version`` columns, then the newest. Roll-ups keep only that one, however large they are.
+
+    ``part`` is a non-null integer to partition the rows by. The condition of a read may name it.
+    Like any, that must hold for the row of a key that counts if it holds for another.
     """
 
-    COMPACT_AFTER = 24
+    LARGE_BYTES = float("inf")
 
     def __init__(
         self,
@@ -184,31 +259,31 @@ class KeyedTable(Table):
         schema: str,
         keys: Sequence[str],
         version: Sequence[str] = (),
+        part: Column | None = None,
     ):
-        super().__init__(spark, path, schema)
+        layout = (schema, []) if part is None else (f"{schema}, part bigint", ["part"])
+        super().__init__(spark, path, *layout)
         self.keys = list(keys)
         self.version = list(version)
+        self.part = part
 
     def upsert(self, rows: DataFrame, load: str | None = None) -> str:
         """Insert or replace ``rows``, at most one per key, unless this load is in already."""
-        load = self.append(rows, load)
-        if len(self._current()) > self.COMPACT_AFTER:
-            self.compact()
-        return load
+        return self.append(rows, load)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows if self.part is None else rows.withColumn("part", self.part.cast("bigint"))
 
-    def read(self, before: str | None = None) -> DataFrame:
-        loads = self._current(before)
+    def _merged(self, loads: Sequence[_Load], where: Column | None = None) -> DataFrame:
         if len(loads) <= 1:
-            return self._scan(loads).drop("load")
-        if self.version:
-            return self._newest(loads)
-        # The first load is usually by far the largest; an anti join spares it a shuffle.
-        changed = self._scan(loads[1:]).select(*self.keys)
-        untouched = self._scan(loads[:1]).join(changed, self.keys, "left_anti")
-        return self._newest(loads[1:]).unionByName(untouched.drop("load"))
-
-    def _newest(self, loads: Sequence[_Load]) -> DataFrame:
-        rows = self._scan(loads)
-        if len(loads) > 1:
-            rows = greatest_per_key(rows, self.keys, [*self.version, "load"])
-        return rows.drop("load")
+            rows = self._scan(loads, where)
+        elif self.version:
+            rows = greatest_per_key(self._scan(loads, where), self.keys, [*self.version, "load"])
+        else:
+            # The first load is usually by far the largest; an anti join spares it a shuffle.
+            rows = changes = self._scan(loads[1:], where)
+            if len(loads) > 2:
+                rows = greatest_per_key(changes, self.keys, ["load"])
+            untouched = self._scan(loads[:1], where).join(changes, self.keys, "left_anti")
+            rows = rows.unionByName(untouched)
+        return rows.drop("load", *self.partition_by)

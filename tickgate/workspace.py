@@ -6,7 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 
 from pyspark import inheritable_thread_target
@@ -101,5 +101,6 @@ def side_by_side[Result](spark: SparkSession, *jobs: Callable[[], Result]) -> li
     They stay in the caller's job group, and all have ended before any failure is raised.
     """
     with ThreadPoolExecutor(len(jobs)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        in_group = [inheritable_thread_target(spark)(job) for job in jobs]
+        started = [pool.submit(copy_context().run, job) for job in in_group]
     return [job.result() for job in started]
