@@ -92,3 +92,15 @@ def test_messages(spark):
     assert_rows(decode(messages).selectExpr("message_offset", "symbol IS NULL", *PRICES), prices)
     drift = schema_drift(messages).select("field_name", "json_type", "messages")
     assert_rows(drift, [(*field, count) for field, count in types.items()])
+
+
+def test_nothing_may_follow_a_response_and_no_broken_string_passes_in_a_message(spark):
+    sound = json.dumps({HEADER_MEMBER: {"a": "x", "b": "AAA"}, SERIES_MEMBER: {"d": entry()}})
+    tails = [', "x": 1', ",{}", ',{"_seal":0}]', "]", "}"]
+    landed = frame(spark, [response(1, sound + tail) for tail in tails], schemas.QUOTE_RESPONSE)
+    assert_rows(audit_responses(landed).select("outcome"), [("bad_json",)] * len(tails))
+
+    ends = ['"\\q}', '"\n}', '"\\u12}', '"\\"\\u00e9' + "x" * 100_000 + '","open":"mistyped"}']
+    sent = [message(n, f'{{"symbol":"A","id":{end}'.encode()) for n, end in enumerate(ends)]
+    decoded = decode(frame(spark, sent, schemas.MESSAGE)).select("message_offset", "symbol")
+    assert_rows(decoded, enumerate([None, None, None, "A"]))

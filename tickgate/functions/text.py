@@ -5,7 +5,11 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false"}
+# A schema with a field of this name gets the whole text there if any of it couldn't be read.
+FLAWED_TEXT = "_flawed_text"
+
+_STANDARD_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": FLAWED_TEXT}
+_JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 # Each group's fixed start, with the version or variant digit, and its number of free digits.
 _UUID_GROUPS = (("", 8), ("-", 4), ("-8", 3), ("-8", 3), ("-", 12))
 
@@ -60,15 +64,23 @@ def parse_json(text: Column, schema: str) -> Column:
     return F.from_json(text, schema, _STANDARD_JSON)
 
 
+def has_broken_string(text: Column) -> Column:
+    """Whether JSON text has a string that never ends or is wrongly escaped. False for null."""
+    return text.rlike(rf'\A(?:[^"]++|{_JSON_STRING})*+\z').eqNullSafe(False)
+
+
 def parse_object(text: Column, fields: str) -> Column:
     """A struct of ``fields`` if ``text`` is one JSON object and nothing more; otherwise null.
 
     On its own, ``from_json`` ignores what follows the object, and gives the same for broken JSON
-    as for an object without the fields. Parsing the text as a member of another tells them apart.
+    as for an object without the fields. So the text is parsed as the first of two elements of an
+    array. The second holds the text's own hash, which the text itself can't forge.
     """
-    wrapped = F.concat(F.lit('{"object":'), text, F.lit(',"complete":true}'))
-    parsed = parse_json(wrapped, f"object struct<{fields}>, complete boolean")
-    return F.get(F.filter(F.array(parsed), lambda outer: outer["complete"]), 0)["object"]
+    seal = F.hash(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    parsed = F.array(parse_json(wrapped, f"array<struct<{fields}, _seal int>>"))
+    sealed = F.filter(parsed, lambda two: (F.size(two) == 2) & (F.get(two, 1)["_seal"] == seal))
+    return F.get(F.get(sealed, 0), 0)
 
 
 def is_json_object(text: Column) -> Column:

@@ -5,12 +5,21 @@ from pyspark.sql import functions as F
 
 from tickgate import schemas
 from tickgate.functions.prices import is_finite
-from tickgate.functions.text import content_uuid, is_json_object, parse_json
+from tickgate.functions.text import (
+    FLAWED_TEXT,
+    content_uuid,
+    has_broken_string,
+    is_json_object,
+    parse_json,
+)
 from tickgate.schemas import PRICES
 
 # The members of a message, in the order in which they are written.
 MESSAGE_FIELDS = ("symbol", "date", "open", "high", "low", "close", "id")
 
+# What tells one bar of one response from all others.
+DELIVERY_KEY = ("response_id", "fetched_at", "symbol", "date")
+
 _ENCODING = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"}
 # Quotes within a text are escaped, so this can only match a real member.
 _QUOTED_NON_NUMBER = rf'(,"(?:{"|".join(PRICES)})":)"(NaN|-?Infinity)"'
@@ -26,7 +35,7 @@ def delivery_id() -> Column:
 
     A retried send repeats it, which lets consumers tell a resent message from a refetched bar.
     """
-    return content_uuid(*map(F.col, ("response_id", "fetched_at", "symbol", "date")))
+    return content_uuid(*map(F.col, DELIVERY_KEY))
 
 
 def bar_id() -> Column:
@@ -44,9 +53,11 @@ def encoded_bar() -> Column:
 
 def decode(messages: DataFrame, schema: str = schemas.BAR) -> DataFrame:
     """Add the bar fields to each message. What can't be read is null; nothing fails."""
-    bar = parse_json(F.col("value").cast("string"), schema)
+    bar = parse_json(F.col("value").cast("string"), f"{schema}, {FLAWED_TEXT} string")
+    # The parser reads on after a broken string as it does after a mistyped field.
+    sound = F.filter(F.array(bar), lambda read: ~has_broken_string(read[FLAWED_TEXT]))
     # As a generator, the parse isn't repeated for each later filter on a field.
-    return messages.select("*", F.inline(F.array(bar)))
+    return messages.select("*", F.inline_outer(sound)).drop(FLAWED_TEXT)
 
 
 def decode_bars(messages: DataFrame) -> DataFrame:
