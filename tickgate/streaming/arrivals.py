@@ -45,14 +45,13 @@ class UniqueBars:
 
     def job(self, messages: DataFrame) -> StreamJob:
         """The job over a stream of messages."""
-        address = F.when(F.col("id").isNull(), F.struct("partition_id", "message_offset"))
-        firsts = (
-            _arriving_bars(messages)
-            .groupBy("id", address.alias("address"))
-            .agg(_first_arrival(*BAR_KEY, *PRICES).alias("first"))
-        )
-        unique = firsts.where("first.is_new").select("id", "first.*")
-        return save_aggregate(unique, self.table, settings=STATE_ON_DISK)
+        bars = _arriving_bars(messages)
+        first = _first_arrival(*BAR_KEY, *PRICES).alias("first")
+        firsts = bars.where("id IS NOT NULL").groupBy("id").agg(first).where("first.is_new")
+        columns = self.table.schema.names
+        unique = firsts.select("id", "first.*").select(*columns)
+        stateless = bars.where("id IS NULL").select(*columns)
+        return save_aggregate(unique.union(stateless), self.table, settings=STATE_ON_DISK)
 
 
 class SpikeAlerts:

@@ -53,7 +53,11 @@ class HourlyCandles:
     def _handle(self, versions: DataFrame, trigger: Trigger) -> None:
         hour_start = period_start(F.col("bar_time"), HOUR_SECONDS).alias("hour_start")
         self.versions.append(_last_sent(versions).select("*", hour_start, bar_day()), trigger.load)
-        hours = self.versions.read_groups(self.versions.read_load(trigger.load), self.table.keys)
+        touched = self.versions.read_load(trigger.load)
+        # A file holds few hours, so those before the first touched one are skipped within a day.
+        first_hour = F.lit(touched.agg(F.min("hour_start").cast("string")).first()[0])
+        hours = self.versions.read_groups(touched, self.table.keys)
+        hours = hours.where(F.col("hour_start") >= first_hour.cast("timestamp_ntz"))
         self.table.upsert(candles(_last_sent(hours), "hour_start"), trigger.load)
 
 

@@ -15,7 +15,7 @@ CHECK_ORDER = ("checked_at", "outcome_id")
 
 _OUTCOME = "outcome_id bigint, table_fqn string, check_name string, checked_at timestamp_ntz"
 CHECK_ALERT = f"{_OUTCOME}, alert string"
-JUDGED_OUTCOME = f"{_OUTCOME}, failed boolean, check_day date"
+JUDGED_OUTCOME = f"{_OUTCOME}, failed boolean, part bigint"
 
 
 def with_alerts(outcomes: DataFrame) -> DataFrame:
@@ -34,16 +34,22 @@ class CheckAlerts:
     check's alerts again from its earliest new outcome on, and upserts the differences. The check's
     state at that point is told by its last alert before. A withdrawn alert stays in the table with
     a null ``alert``, for consumers that have already acted on it.
+
+    Both tables are partitioned into ``buckets`` of checks, whose number must not change later. A
+    micro-batch reads only its own, and there skips the files of outcomes that are too old.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, f"{path}/alerts", CHECK_ALERT, ["outcome_id"])
-        self.outcomes = Table(spark, f"{path}/outcomes", JUDGED_OUTCOME, partition_by=["check_day"])
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
+        self.bucket = F.pmod(F.xxhash64(*CHECK_KEY), F.lit(buckets))
+        self.table = KeyedTable(
+            spark, f"{path}/alerts", CHECK_ALERT, ["outcome_id"], part=self.bucket
+        )
+        self.outcomes = Table(spark, f"{path}/outcomes", JUDGED_OUTCOME, partition_by=["part"])
 
     def job(self, outcomes: DataFrame) -> StreamJob:
         """The job over a stream of check outcomes in any order."""
         judged = outcomes.where(is_named()).withColumns(
-            {"failed": F.expr("passed IS NOT TRUE"), "check_day": F.col("checked_at").cast("date")}
+            {"failed": F.expr("passed IS NOT TRUE"), "part": self.bucket}
         )
         return StreamJob(judged.select(*self.outcomes.schema.names), self._handle)
 
@@ -53,15 +59,18 @@ class CheckAlerts:
 
     def _handle(self, outcomes: DataFrame, trigger: Trigger) -> None:
         arrived = self.outcomes.read_load(self.outcomes.append(outcomes, trigger.load))
-        if first_day := arrived.agg(F.min("check_day").cast("string")).first()[0]:
-            recent = self.outcomes.read().where(F.col("check_day") >= F.lit(first_day).cast("date"))
-            self.table.upsert(self._changes(arrived, recent), trigger.load)
+        if earliest := arrived.agg(F.min("checked_at").cast("string")).first()[0]:
+            touched = self.outcomes.partitions_of(arrived)
+            in_time = F.col("checked_at") >= F.lit(earliest).cast("timestamp_ntz")
+            recent = self.outcomes.read(where=touched & in_time)
+            standing = self.table.read(where=touched).dropna(subset="alert")
+            self.table.upsert(self._changes(arrived, recent, standing), trigger.load)
 
-    def _changes(self, arrived: DataFrame, recent: DataFrame) -> DataFrame:
+    def _changes(self, arrived: DataFrame, recent: DataFrame, standing: DataFrame) -> DataFrame:
         since = arrived.groupBy(*CHECK_KEY).agg(F.min("checked_at").alias("since"))
         in_doubt = F.col("checked_at") >= F.col("since")
         columns = [*CHECK_KEY, *CHECK_ORDER, "since", "failed"]
-        held = materialized(lookup(self.standing(), since, CHECK_KEY, "inner"))
+        held = materialized(lookup(standing, since, CHECK_KEY, "inner"))
         settled = held.where(~in_doubt).withColumn("failed", F.col("alert") == "opened")
         states = greatest_per_key(settled.select(*columns), CHECK_KEY, CHECK_ORDER)
         outcomes = lookup(recent, since, CHECK_KEY, "inner").where(in_doubt).select(*columns)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickgate.sources.tables import KeyedTable, Table
+from tickgate.sources.tables import Table
 from tickgate.workspace import runs_in_one_process, short_lived
 
 # For state that grows for every symbol as time goes by, and so can't stay on the heap.
@@ -91,29 +91,19 @@ class Follower(Protocol):
 
 
 def save_aggregate(
-    aggregate: DataFrame,
-    table: Table,
-    output_mode: str = "update",
-    settings: Mapping[str, str] | None = None,
+    aggregate: DataFrame, table: Table, settings: Mapping[str, str] | None = None
 ) -> StreamJob:
-    """A job that writes a stateful stream's output to ``table``.
-
-    Complete output replaces the table. Updates are upserted if it is keyed, else appended.
-    """
+    """A job that appends a stateful stream's updates to a table, or upserts them in a keyed one."""
 
     def handle(rows: DataFrame, trigger: Trigger) -> None:
         if table.has(trigger.load):
             # A replayed micro-batch must still be computed, or its state would not be saved.
             rows.write.format("noop").mode("append").save()
-        elif output_mode == "complete":
-            table.replace(rows, trigger.load)
-        elif isinstance(table, KeyedTable):
-            table.upsert(rows, trigger.load)
         else:
             table.append(rows, trigger.load)
 
     partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(aggregate.sparkSession))}
-    return StreamJob(aggregate, handle, output_mode, {**partitions, **(settings or {})})
+    return StreamJob(aggregate, handle, "update", {**partitions, **(settings or {})})
 
 
 def _state_partitions(spark: SparkSession) -> int:

@@ -3,17 +3,17 @@
 None has a watermark, since a message counts however late it is.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickgate import schemas
 from tickgate.analytics.bars import timed_bars
-from tickgate.functions.times import HOUR_SECONDS, epoch_seconds
+from tickgate.functions.times import HOUR_SECONDS, epoch_millis, epoch_seconds, round_down
 from tickgate.ingest.messages import decode, decode_bars
 from tickgate.operators.rows import lookup
-from tickgate.sources.tables import KeyedTable, Table
-from tickgate.streaming.jobs import STATE_ON_DISK, StreamJob, Trigger, save_aggregate
-from tickgate.workspace import cached
+from tickgate.sources.tables import KeyedTable
+from tickgate.streaming.jobs import StreamJob, Trigger, save_aggregate
+from tickgate.workspace import cached, materialized
 
 PERIOD_LOAD = "period_start timestamp_ntz, messages bigint, value_bytes bigint, dropped bigint"
 SESSION = "symbol string, first_sent_at timestamp_ntz, last_sent_at timestamp_ntz, messages bigint"
@@ -22,11 +22,6 @@ LATENESS = (
     "frontier struct<batch_id: bigint, mark: bigint, newest: bigint>"
 )
 
-# Joins a flooding symbol's messages into sessions before the shuffle.
-_MERGE_SESSIONS_EARLY = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
-
 
 class PeakLoad:
     """Messages, bytes and unreadable messages per sliding period of sending time."""
@@ -49,26 +44,70 @@ class PeakLoad:
         return save_aggregate(periods.withColumn("period_start", F.col("window.start")), self.table)
 
 
+class _SessionTable(KeyedTable):
+    """Sessions by the day on which they end. One that another has absorbed has no messages."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        keys = ["symbol", "first_sent_at"]
+        super().__init__(spark, path, SESSION, keys, part=_day(F.col("last_sent_at")))
+
+    def read(self, before: str | None = None, where: Column | None = None) -> DataFrame:
+        return super().read(before, where).where("messages > 0")
+
+
 class FeedSessions:
-    """The stretches in which each symbol's messages kept coming. A late one can unite two."""
+    """The stretches in which each symbol's messages kept coming. A late one can unite two.
+
+    A micro-batch reads only the stored sessions that end late enough to touch its messages, and
+    upserts only those that it changes.
+    """
 
     def __init__(self, spark: SparkSession, path: str, max_silence_minutes: int = 90):
-        self.table = Table(spark, path, SESSION)
-        self.session = F.session_window("sent_at", f"{max_silence_minutes} minutes")
+        self.table = _SessionTable(spark, path)
+        self.silence_seconds = 60 * max_silence_minutes
+        self.silence = F.lit(self.silence_seconds).cast("interval second")
 
     def job(self, messages: DataFrame) -> StreamJob:
         """The job over a stream of messages."""
+        sendings = decode(messages, schemas.SYMBOL).select("symbol", "sent_at").dropna()
+        return StreamJob(sendings, self._handle)
+
+    def _handle(self, sendings: DataFrame, trigger: Trigger) -> None:
+        # Messages in one period of the longest silence share a session, which bounds the rows.
+        period = round_down(epoch_millis(F.col("sent_at")), 1000 * self.silence_seconds)
+        stretches = sendings.groupBy("symbol", period.alias("period")).agg(
+            F.min("sent_at").alias("first_sent_at"),
+            F.max("sent_at").alias("last_sent_at"),
+            F.count("*").alias("messages"),
+        )
+        stretches = materialized(stretches.drop("period").withColumn("is_stored", F.lit(False)))
+        since = F.min("first_sent_at") - self.silence
+        if (first_day := stretches.agg(_day(since)).first()[0]) is None:
+            return
+        recent = self.table.read(where=F.col("part") >= first_day)
+        recent = lookup(recent, stretches.groupBy("symbol").agg(since.alias("since")), "symbol")
+        stored = recent.where("last_sent_at >= since").withColumn("is_stored", F.lit(True))
+        self.table.upsert(self._changes(stretches.unionByName(stored.drop("since"))), trigger.load)
+
+    def _changes(self, stretches: DataFrame) -> DataFrame:
+        """The sessions that got new messages, and the stored ones that they absorb."""
+        in_order = Window.partitionBy("symbol").orderBy("first_sent_at", "is_stored")
+        reached = F.max("last_sent_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         sessions = (
-            decode_bars(messages)
-            .groupBy("symbol", self.session)
+            stretches.withColumn("opens", F.col("first_sent_at") > reached + self.silence)
+            .withColumn("session", F.count_if("opens").over(in_order))
+            .groupBy("symbol", "session")
             .agg(
-                F.min("sent_at").alias("first_sent_at"),
-                F.max("sent_at").alias("last_sent_at"),
-                F.count("*").alias("messages"),
+                F.min("first_sent_at").alias("start"),
+                F.max("last_sent_at").alias("last_sent_at"),
+                F.sum("messages").alias("total"),
+                F.collect_list(F.when(F.col("is_stored"), F.col("first_sent_at"))).alias("starts"),
+                F.bool_and("is_stored").alias("untouched"),
             )
+            .where("NOT untouched")
+            .withColumn("first_sent_at", F.explode(F.array_union("starts", F.array("start"))))
         )
-        settings = STATE_ON_DISK | _MERGE_SESSIONS_EARLY
-        return save_aggregate(sessions, self.table, "complete", settings)
+        return sessions.withColumn("messages", F.expr("IF(first_sent_at = start, total, 0)"))
 
 
 class Lateness:
@@ -122,3 +161,7 @@ class Lateness:
                 F.max(late_by).alias("max_late_seconds"),
             )
         )
+
+
+def _day(time: Column) -> Column:
+    return F.unix_date(time.cast("date"))
