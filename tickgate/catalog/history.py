@@ -11,8 +11,6 @@ NOT_RUN = "NotRun"
 TREND_DAYS = 7
 
 _DAY_MILLIS = DAY_SECONDS * 1000
-# A check has at most one run per millisecond, so this also bounds the rows of a chunk.
-_CHUNK_MILLIS = 300_000
 
 
 def latest_status(cases: DataFrame, results: DataFrame) -> DataFrame:
@@ -70,12 +68,9 @@ def incidents(results: DataFrame) -> DataFrame:
 
     The results of a check in one millisecond are one run, which fails if any of them does.
     """
-    runs = (
-        results.groupBy("case_fqn", "timestamp_ms")
-        .agg(F.bool_or(_failed()).alias("failed"))
-        .withColumn("chunk", round_down(F.col("timestamp_ms"), _CHUNK_MILLIS))
-    )
-    streaks = Series(["case_fqn"], ["timestamp_ms"], "chunk").runs(runs, "failed")
+    runs = results.groupBy("case_fqn", "timestamp_ms").agg(F.bool_or(_failed()).alias("failed"))
+    series = Series(["case_fqn"], ["timestamp_ms"], "chunk")
+    streaks = series.runs(series.cut_into_ranges(runs), "failed")
     return streaks.where("failed").select(
         "case_fqn",
         F.col("run_first").alias("started_ms"),

@@ -69,10 +69,11 @@ def absent_cases(outcomes: DataFrame, cases: DataFrame) -> DataFrame:
     )
 
 
-def as_results(outcomes: DataFrame) -> DataFrame:
-    """The named outcomes as rows of the result history."""
+def as_results(outcomes: DataFrame, *kept: str) -> DataFrame:
+    """The named outcomes as rows of the result history, with any further columns ``kept``."""
     millis = epoch_millis(F.col("checked_at")).alias("timestamp_ms")
-    return outcomes.where(is_named()).select(case_fqn(), millis, status(), "message", "outcome_id")
+    named = outcomes.where(is_named())
+    return named.select(case_fqn(), millis, status(), "message", "outcome_id", *kept)
 
 
 def _earliest_absent(outcomes: DataFrame, registry: DataFrame, key: str, *kept: str) -> DataFrame:
@@ -138,6 +139,10 @@ def _insert(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _insert_unseen(table: Table, rows: DataFrame) -> DataFrame:
-    """Insert one row for each ``outcome_id`` that the table lacks."""
-    seen = table.read().select("outcome_id")
+    """Insert one row for each ``outcome_id`` that the table lacks.
+
+    Ids rise with time, so the range of the new ones rules out most of the table's files.
+    """
+    ids = F.col("outcome_id")
+    seen = table.read(where=ids.between(*map(F.lit, rows.agg(F.min(ids), F.max(ids)).first())))
     return _insert(table, rows.dropDuplicates(["outcome_id"]).join(seen, "outcome_id", "left_anti"))
