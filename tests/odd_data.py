@@ -275,4 +275,26 @@ def _catalog(rng):
         "catalog_suites": [{"suite_name": "known", "table_fqn": "elsewhere"}],
         "catalog_cases": cases,
         "catalog_results": results,
+        "catalog_responses": _replies([f"{table}.{check}" for table in tables for check in checks]),
     }
+
+
+def _replies(cases):
+    rng = random.Random(1)
+    names = ["Kept/as 100%", 'é "quoted"', ""]
+    bodies = [json.dumps({"id": 1, "fullyQualifiedName": name}) for name in names] * 6
+    bodies += [None, "<html>", "[{}]", "{}", '{"fullyQualifiedName": 7}', '{"fullyQualifiedName']
+    bodies += ['{"owner": {"fullyQualifiedName": "nested"}}', '{"fullyQualifiedName": ""}, "x": 1']
+    replies = [
+        ("create_suite", "known", 500, None),
+        ("create_suite", "known", 409, "{}"),
+        ("get_suite", "known", 200, "{}"),
+        ("create_suite", "", 201, " {}\n"),
+        ("create_suite", "Known", 409, "{}"),
+        *[("post_result", name, status, "{}") for name, status in zip(names, [200, 409, None])],
+    ]
+    for kind in ("create_case", "get_case", "create_case"):
+        statuses = [200, 201, 399, 409] * 2 + [400, None]
+        replies += [(kind, case, rng.choice(statuses), rng.choice(bodies)) for case in cases[1:]]
+    columns = ("response_id", "request_kind", "entity_name", "http_status", "payload")
+    return [dict(zip(columns, (number, *reply))) for number, reply in enumerate(replies)]

@@ -9,13 +9,17 @@ import uuid
 
 import pytest
 
-from tests.helpers import at, frame, rows_of
+from tests.helpers import at, body, entry, frame, response, rows_of
 from tickgate import schemas
 from tickgate.catalog import export
 from tickgate.catalog.registry import Catalog
+from tickgate.pipeline import Pipeline
+from tickgate.quality.gate import QualityGate
+from tickgate.sources.catalog_service import HttpCatalogService, RecordedCatalogService
 from tickgate.sources.web import WebService, http_request
 
 URL = "https://catalogue.invalid/api"
+NAME = export.NAME_MEMBER
 TOKEN = {"Authorization": "Bearer made-up"}
 
 
@@ -41,13 +45,16 @@ def deliver(spark, tmp_path, catalog):
 
         def transport(url, headers, timeout, body):
             if body is None or headers != TOKEN:
-                return ready, "{}"
+                return ready, json.dumps({NAME: f"found {url.rpartition('/')[2]}"})
             request = [url.removeprefix(URL), json.loads(body)]
             (inbox / uuid.uuid4().hex).write_text(json.dumps(request))
-            return dict(statuses).get(request[1].get("name"), 201), "an answer"
+            name = request[1].get("name")
+            if name in dict(statuses):
+                return dict(statuses)[name], "an answer"
+            return 201, json.dumps({NAME: f"db.t.{name}"})
 
-        service = WebService(URL, TOKEN, transport, attempts=1)
-        receipts = export.CatalogExport(spark, tmp_path / "receipts", service).run(
+        service = HttpCatalogService(WebService(URL, TOKEN, transport, attempts=1))
+        receipts = export.CatalogExport(spark, tmp_path, service).run(
             catalog.suites.read(), catalog.cases.read(), catalog.results.read()
         )
         received = [json.loads(file.read_text()) for file in inbox.iterdir()]
@@ -73,9 +80,57 @@ def test_each_record_is_sent_once_and_one_that_exists_counts_as_accepted(deliver
     }
     assert [export.SUITES_PATH, suite] in received
     assert [export.RESULTS_PATH + "db.t.new%2F%C3%A9%201", result] in received
+    assert export.RESULTS_PATH + "found%20db.t.old" in [path for path, _ in received]
     assert deliver() == ([], [])
 
 
+def test_a_conflict_on_a_result_is_no_success(deliver):
+    receipts, _ = deliver({None: 409})
+    assert [accepted for kind, _, accepted, _ in receipts if kind == "result"] == [False, False]
+    assert [(kind, accepted) for kind, _, accepted, _ in deliver()[0]] == [("result", True)] * 2
+
+
+def test_a_service_with_one_result_per_case_and_time_gets_all_of_a_pipeline(spark, tmp_path):
+    kept = tmp_path / "kept"
+    kept.mkdir()
+
+    def transport(url, headers, timeout, body):
+        record = json.loads(body or "{}")
+        if "timestamp" in record:
+            slot = kept / f"{url.rpartition('/')[2]}-{record['timestamp']}"
+            if slot.exists():
+                return 409, "{}"
+            slot.touch()
+        return 200, json.dumps({NAME: f"{record.get('entityLink')}{record.get('name')}"})
+
+    pipeline = Pipeline(spark, tmp_path / "home", QualityGate(["AAA"]))
+    answers = [response(n, body("AAA", {str(at(0)): entry()})) for n in range(3)]
+    pipeline.run(frame(spark, answers, schemas.QUOTE_RESPONSE))
+    tables = pipeline.catalog.suites, pipeline.catalog.cases, pipeline.catalog.results
+    service = HttpCatalogService(WebService(URL, transport=transport, connections=1))
+    export.CatalogExport(spark, tmp_path, service).run(*[table.read() for table in tables])
+    assert len(list(kept.iterdir())) == 30
+
+
+def test_a_rerun_tries_failed_outcomes_again_and_leaves_published_ones_alone(spark, tmp_path):
+    rows = [(1, "t", "s", "a"), (2, "t", "s", "b"), (3, "t", "other", "a"), (4, None, "s", "a")]
+    rows = [(*row, True, "OK", at(row[0])) for row in rows]
+    outcomes = frame(spark, rows * 2, schemas.CHECK_OUTCOME)
+
+    def publish(*replies):
+        replies = [(n, *reply, '{"fullyQualifiedName": "Kept"}') for n, reply in enumerate(replies)]
+        service = RecordedCatalogService(frame(spark, replies, schemas.CATALOG_REPLY))
+        publisher = export.CatalogExport(spark, tmp_path, service)
+        assert publisher.publish(outcomes) == 1
+        return rows_of(publisher.deliveries.read(), "outcome_id", "state", "http_status")
+
+    first = [("create_suite", "s", 201), ("create_case", "t.a", 201), ("create_case", "t.b", 409)]
+    states = publish(*first, ("post_result", "Kept", 200))
+    assert states == [(1, "published", 200), (2, "case_failed", 404), (3, "suite_failed", 404)]
+    states = publish(first[2], ("get_case", "t.b", 200), ("post_result", "Kept", 201))
+    assert states == [(1, "published", 200), (2, "published", 201), (3, "suite_failed", 404)]
+
+
 def test_a_refused_case_holds_back_only_its_own_results_until_the_next_run(deliver):
     receipts, _ = deliver({"old": 400})
     assert receipts == [

@@ -1,14 +1,17 @@
 """The command line, from arguments to tables."""
 
+import json
+
 import pytest
 
-from tests.helpers import at, bar, body, entry, frame, response, rows_of, staged
+from tests.helpers import at, bar, body, entry, frame, message, response, rows_of, staged
 from tickgate import schemas
 from tickgate.cli import COMMANDS, build_parser, main
 from tickgate.cli.options import Options
 from tickgate.pipeline import Pipeline
 from tickgate.quality.gate import QualityGate
 from tickgate.sources.database import Database, DatabaseTable
+from tickgate.sources.topics import FolderTopic
 from tickgate.sources.web import WebService
 from tickgate.store.daily import DailyAverages
 from tickgate.store.folder import FolderStore
@@ -46,10 +49,24 @@ def test_produce_load_recover_and_report(spark, tmp_path, run, store, landed, ca
     assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "symbol") == [("MSFT",), ("NEW",)]
 
 
-def test_a_single_load_also_judges_the_batch_that_it_held_back(run, store, landed):
-    run("produce", "--input", landed)
-    run("load", "--symbols", "MSFT,NEW", "--batches", "ordered")
-    assert rows_of(store.stocks.read(), "symbol") == [("MSFT",), ("NEW",)]
+def test_a_batch_stays_open_between_bounded_loads_until_the_input_ends(spark, tmp_path, run, store):
+    topic = FolderTopic(spark, tmp_path / "home/topic")
+    sent = [message(0, bar("MSFT"), 1), message(1, bar("ZZZ"), 1), message(2, bar("MSFT"), 2)]
+    topic.deliver(frame(spark, sent[:1], schemas.MESSAGE))
+    run("load", "--partitions", 1)
+    topic.deliver(frame(spark, sent[1:], schemas.MESSAGE))
+    run("load", "--partitions", 1, "--end-of-input")
+    assert rows_of(store.stocks.read(), "batch_id", "symbol") == [(2, "MSFT")]
+
+
+def test_a_repair_loads_once_and_fails_on_a_reused_batch_id(spark, tmp_path, run, store, landed):
+    staged(spark, [bar("MSFT")], [bar("NEW")]).write.parquet(str(tmp_path / "staged"))
+    staged(spark, [bar("MSFT", 5)]).write.parquet(str(tmp_path / "other"))
+    sources = ["--responses", landed, "--listings", tmp_path / "staged"]
+    run("repair", "--input", tmp_path / "staged", *sources)
+    with pytest.raises(SystemExit, match="1 batches reuse a batch_id"):
+        run("backfill", "--input", tmp_path / "other")
+    assert rows_of(store.stocks.read(), "batch_id", "symbol") == [(1, "MSFT"), (2, "NEW")]
 
 
 def test_a_named_pipeline_run_can_be_repeated(run, store, landed):
@@ -133,7 +150,10 @@ def test_alerts_follow_a_growing_folder_of_outcomes(spark, tmp_path, run):
 def test_a_catalogue_sync_fails_while_requests_are_refused(run, landed, capsys, monkeypatch):
     def sync(status):
         # A made-up service that is ready, and answers every record with one status.
-        service = WebService("", transport=lambda *request: (status if request[3] else 200, ""))
+        def transport(url, headers, timeout, body):
+            return status if body else 200, json.dumps({"fullyQualifiedName": body})
+
+        service = WebService("", transport=transport)
         monkeypatch.setattr(Options, "service", lambda *_: service)
         run("sync-catalog", "--url", "https://catalogue.invalid")
 
@@ -147,6 +167,16 @@ def test_a_catalogue_sync_fails_while_requests_are_refused(run, landed, capsys,
     ]
 
 
+def test_delivering_outcomes_reports_their_states(spark, tmp_path, run, capsys, monkeypatch):
+    # A made-up service that accepts everything.
+    service = WebService("", transport=lambda *request: (200, '{"fullyQualifiedName": "c"}'))
+    monkeypatch.setattr(Options, "service", lambda *_: service)
+    rows = [(1, "t", "s", "c", True, "OK", at(0)), (2, None, "s", "c", True, "OK", at(0))]
+    frame(spark, rows, schemas.CHECK_OUTCOME).write.parquet(str(tmp_path / "outcomes"))
+    run("deliver", "--input", tmp_path / "outcomes", "--url", "https://catalogue.invalid")
+    assert capsys.readouterr().out == "1 published, 1 skipped\n"
+
+
 @pytest.mark.parametrize("command", COMMANDS)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):

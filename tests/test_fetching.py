@@ -112,11 +112,19 @@ def test_every_poll_is_a_new_run_whose_bars_reach_the_topic(spark, tmp_path, lan
 
 
 @pytest.mark.parametrize("data", ["sample", "odd"])
-def test_polling_sends_recorded_bars_of_tracked_symbols_only(spark, folders, data):
-    sent = poll_quotes_continuously(spark, folders[data]).collect()
-    on_offer = duck(folders[data]).sql(
-        f"""WITH {FLATTENED} SELECT symbol, date FROM sendable JOIN answers USING (response_id)
-            WHERE requested_symbol IN (FROM allowed_symbols)"""
+def test_polling_sends_the_newest_recorded_bars_of_tracked_symbols_only(spark, folders, data):
+    def on_offer(choice=""):
+        return duck(folders[data]).sql(
+            f"""WITH {FLATTENED} SELECT symbol, date FROM sendable SEMI JOIN (
+                FROM answers WHERE requested_symbol IN (FROM allowed_symbols) {choice}
+            ) USING (response_id)"""
+        ).fetchall()
+
+    newest = on_offer(
+        """QUALIFY row_number() OVER (
+            PARTITION BY requested_symbol ORDER BY fetched_at DESC, response_id DESC) = 1"""
     )
-    assert sent and {(bar.symbol, bar.date) for bar in sent} <= set(on_offer.fetchall())
+    assert_rows(poll_quotes_continuously(spark, folders[data], 1).select("symbol", "date"), newest)
+    sent = poll_quotes_continuously(spark, folders[data]).collect()
+    assert set(newest) < {(bar.symbol, bar.date) for bar in sent} <= set(on_offer())
     assert len({bar.id for bar in sent}) == len(sent)

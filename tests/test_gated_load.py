@@ -5,12 +5,14 @@ import logging
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import bar, duck, frame, message, rows_of, stored
+from tests.helpers import at, bar, body, duck, entry, frame, message, response, rows_of, stored
+from tests.odd_data import write_tables
 from tickgate import schemas
 from tickgate.catalog.history import latest_status
 from tickgate.catalog.registry import Catalog
 from tickgate.pipeline import Pipeline
-from tickgate.plans.loading import stream_load_live_triggers
+from tickgate.plans.loading import stream_load_live_triggers, stream_resume_after_stop
+from tickgate.plans.run import Run
 from tickgate.plans.shared_sql import DECODED
 from tickgate.quality.backlog import QUARANTINED_BAR
 from tickgate.quality.gate import QualityGate
@@ -19,7 +21,9 @@ from tickgate.sources.topics import FolderTopic
 from tickgate.store.folder import FolderStore
 from tickgate.streaming import outputs
 from tickgate.streaming.drill import load_with_stop
-from tickgate.streaming.gated_load import CHECK_RESULT, GatedLoad
+from tickgate.streaming.gated_load import GatedLoad
+
+BLOCKED_BY = "stock_analytics.avg_open_positive,stocks.prices_positive,stocks.valid_symbols"
 
 
 class Consumer:
@@ -30,18 +34,22 @@ class Consumer:
         self.checkpoint = folder / "checkpoint"
         self.topic = FolderTopic(spark, folder / "topic")
         self.store = FolderStore(spark, folder)
-        self.history = Table(spark, folder / "history", CHECK_RESULT)
+        self.folder = folder
         self.gate = QualityGate(["AAA", "BBB"])
-        self.load = GatedLoad(self.gate, self.history, outputs.fill_store(self.store))
+        self.load = self.load_into(outputs.fill_store(self.store))
+        self.history = self.load.history
+
+    def load_into(self, steps, gate=None):
+        return GatedLoad(self.spark, self.folder, gate or self.gate, steps, partitions=1)
 
-    def messages(self, *labelled):
-        rows = [message(n, value, batch_id) for n, (batch_id, value) in enumerate(labelled)]
-        return frame(self.spark, rows, schemas.MESSAGE)
+    def messages(self, *labelled, **changes):
+        rows = [message(n, value, label, **changes) for n, (label, value) in enumerate(labelled)]
+        return frame(self.spark, rows, schemas.SIZED_MESSAGE)
 
-    def take(self, *labelled):
+    def take(self, *labelled, **changes):
         """Run one micro-batch of (batch id, message value) pairs."""
         if labelled:
-            self.topic.deliver(self.messages(*labelled))
+            self.topic.deliver(self.messages(*labelled, **changes))
         self.load.job(self.topic.stream()).drain(self.checkpoint)
 
     def stocks(self):
@@ -84,11 +92,12 @@ def test_a_replay_changes_no_output_even_if_the_allow_list_has_changed(spark, tm
         steps = [*outputs.fill_store(consumer.store), running, latest]
         steps += [outputs.publish_results(catalog, gate)]
         steps += [outputs.quarantine_blocked(quarantine, gate), *last]
-        consumer.load = GatedLoad(gate, consumer.history, steps)
+        consumer.load = consumer.load_into(steps, gate)
 
     start(consumer.gate, fail)
+    batches = (5, bar(price=10.0)), (6, bar("BBB", price=2.0)), (7, bar("ZZZ"))
     with pytest.raises(StreamingQueryException):
-        consumer.take((5, bar(price=10.0)), (6, bar("BBB", price=2.0)), (7, bar("ZZZ")))
+        consumer.take(*batches, batch_size=1)
     start(QualityGate(["ZZZ"]))
     consumer.take()
 
@@ -108,10 +117,10 @@ def test_running_averages_that_start_after_a_stop_count_its_load_once(spark, tmp
     pipeline = Pipeline(spark, tmp_path, consumer.gate)
     consumer.load = pipeline.consumer(fail)
     with pytest.raises(StreamingQueryException):
-        consumer.take((1, bar(price=10.0)))
+        consumer.take((1, bar(price=10.0)), batch_size=1)
     running = pipeline.running_averages()
     consumer.load = pipeline.consumer(running)
-    consumer.take((2, bar(price=20.0)))
+    consumer.take((2, bar(price=20.0)), batch_size=1)
     assert rows_of(running.table.read(), "bars", "avg_close") == [(2, 15.0)]
 
 
@@ -130,8 +139,7 @@ def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, tmp_path, consumer
     assert consumer.stocks() == [(0, "AAA"), (0, "BBB")]
 
 
-def test_a_batch_that_is_cut_in_two_is_judged_whole(spark, tmp_path, consumer):
-    consumer.load.open_batch = Table(spark, tmp_path / "open", schemas.BATCHED_BAR)
+def test_a_batch_that_is_cut_in_two_is_judged_whole(consumer):
     consumer.take((1, bar()), (2, bar()))
     consumer.take((2, bar("ZZZ")), (3, bar("BBB", price=0.004)))
     consumer.take((3, bar("BBB", price=1.996)))
@@ -146,13 +154,75 @@ def test_a_batch_that_is_cut_in_two_is_judged_whole(spark, tmp_path, consumer):
     assert consumer.snapshot() == [("BBB", 1.0)]
 
 
+def test_a_batch_waits_for_a_partition_that_lags_or_has_not_begun(consumer):
+    consumer.load.partitions = 2
+    consumer.take((1, bar()), (2, bar()), (3, bar()))
+    consumer.take((1, bar("ZZZ")), partition_id=1)
+    assert consumer.load.ledger.read().isEmpty()
+    consumer.take((2, bar("BBB")), (3, bar("ZZZ")), partition_id=1)
+    assert consumer.stocks() == [(2, "AAA"), (2, "BBB")]
+    for _ in range(2):
+        consumer.load.finish()
+    assert consumer.snapshot() == [("AAA", 10.0), ("BBB", 10.0)]
+    assert rows_of(consumer.history.read(), "batch_id") == sorted([(1,), (2,), (3,)] * 10)
+
+
+def test_an_announced_size_counts_a_resent_message_once_and_an_older_batch_keeps_off_the_snapshot(
+    consumer,
+):
+    consumer.load.partitions = None
+    consumer.take((1, bar()), (1, bar()), (2, bar("BBB")), (2, bar("BBB", 5)), batch_size=2)
+    assert consumer.stocks() == [(2, "BBB")] * 2
+    consumer.take((1, bar(minute=5)), batch_size=2)
+    assert consumer.stocks() == [(1, "AAA")] * 3 + [(2, "BBB")] * 2
+    assert consumer.snapshot() == [("BBB", 10.0)]
+
+
+def test_the_ledger_accounts_for_every_message_and_no_batch_is_judged_twice(
+    spark, tmp_path, consumer, caplog
+):
+    caplog.set_level(logging.INFO, "tickgate")
+    pipeline = Pipeline(spark, tmp_path, consumer.gate)
+    consumer.load = pipeline.consumer(fail, partitions=1)
+    messages = [(1, bar()), (1, bar(None)), (2, None), (3, bar("ZZZ", open=-1.0)), (4, bar())]
+    with pytest.raises(StreamingQueryException):
+        consumer.take(*messages)
+    consumer.load = pipeline.consumer(partitions=1)
+    consumer.take((1, bar("BBB")))
+    assert rows_of(consumer.load.ledger.read().drop("timestamp_ms", "overtaken", "results")) == [
+        (1, 1, 0, 1, 0, "late", ""),
+        (1, 2, 1, 1, 1, "loaded", ""),
+        (2, 1, 1, 0, 0, "no_bars", ""),
+        (3, 1, 0, 1, 0, "blocked", BLOCKED_BY),
+    ]
+    assert "Batch 3: 1 received, 0 dropped, 1 parsed; blocked" in caplog.messages
+    assert consumer.stocks() == [(1, "AAA")] and consumer.history.read().count() == 20
+    assert rows_of(pipeline.quarantine.read(), "batch_id", "symbol") == [(1, "BBB"), (3, "ZZZ")]
+
+
+def test_a_pipeline_cut_file_by_file_judges_runs_whole_and_in_order_of_time(spark, tmp_path):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 3)
+    symbols = ["AAA", "ZZZ", "AAA", "ZZZ", "AAA", "BBB"]
+    series = {str(at(0)): entry()}
+    answers = [response(n, body(name, series), run_id=n // 2) for n, name in enumerate(symbols)]
+    topic = FolderTopic(spark, tmp_path / "topic", {"maxFilesPerTrigger": "1"})
+    pipeline = Pipeline(spark, tmp_path, QualityGate(["AAA", "BBB"]), topic)
+    pipeline.run(frame(spark, answers, schemas.QUOTE_RESPONSE).coalesce(1))
+    assert len(pipeline.ledger.loads()) == 2
+    assert rows_of(pipeline.store.stocks.read(), "batch_id", "symbol") == [(2, "AAA"), (2, "BBB")]
+    cases, results = pipeline.catalog.cases.read(), pipeline.catalog.results.read()
+    assert results.select("case_fqn", "timestamp_ms").distinct().count() == results.count() == 30
+    assert rows_of(latest_status(cases, results), "latest_status") == [("Success",)] * 10
+
+
 def test_the_drill_stops_after_saved_progress_and_loses_nothing(consumer):
     deliveries = [consumer.messages((n, bar(price=n)), (n, bar(price=n))) for n in (1, 2, 3, 4)]
-    parts = consumer.topic, consumer.gate, consumer.history, consumer.store, consumer.checkpoint
+    parts = consumer.topic, consumer.load_into, consumer.store, consumer.checkpoint
     assert load_with_stop(map(consumer.topic.deliver, deliveries), *parts)
     assert consumer.stocks() == [(n, "AAA") for n in (1, 1, 2, 2, 3, 3, 4, 4)]
     assert consumer.snapshot() == [("AAA", 4.0)]
-    assert [load[-2:] for load in consumer.store.analytics.loads()] == ["-0", "-1", "-2"]
+    assert [load[36:] for load in consumer.store.analytics.loads()] == ["-1", "-2", "-2-end"]
 
 
 @pytest.mark.parametrize("data", ["odd", "empty"])
@@ -163,3 +233,21 @@ def test_live_triggers_judge_every_bar_once_and_load_all_or_nothing(spark, folde
     for batch in batches:
         assert batch.loaded_rows == (batch.bars if batch.passed else 0)
         assert batch.passed == (batch.failed_checks == "")
+
+
+def test_live_triggers_block_just_the_trigger_with_the_bad_bar(spark, tmp_path):
+    sent = [message(n, bar(symbol), n) for n, symbol in enumerate(["AAA", "ZZZ", "AAA"])]
+    data = write_tables(tmp_path, {"topic_messages": sent, "allowed_symbols": [{"symbol": "AAA"}]})
+    assert rows_of(stream_load_live_triggers(spark, data)) == [
+        (0, 1, True, "", 1),
+        (1, 1, False, "valid_symbols", 0),
+        (2, 1, True, "", 1),
+    ]
+
+
+def test_the_recorded_topic_is_cut_inside_batches_and_its_drill_does_stop(spark, folders, caplog):
+    slices = Run(spark, folders["sample"]).deliveries("topic_messages")
+    batches = [set(rows_of(part, "batch_id")) for part in slices]
+    assert sum(map(len, batches)) > len(set().union(*batches))
+    stream_resume_after_stop(spark, folders["sample"])
+    assert "Stopped between an append and saving its progress; restarting" in caplog.messages

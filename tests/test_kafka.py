@@ -19,7 +19,8 @@ RECORD = (
 
 def test_a_subscription_starts_at_the_earliest_message(spark, monkeypatch):
     sent_at = datetime(2025, 3, 9, 2, 30, 0, 123_456)
-    headers = [None, [("trace", b"1"), ("batch_id", b"42")], [("batch_id", b"junk")]]
+    labelled = [("trace", b"1"), ("batch_id", b"42"), ("batch_size", b"42")]
+    headers = [None, labelled, [("batch_id", b"junk")]]
     records = [(b"{}", 3, n, sent_at.replace(tzinfo=UTC), h) for n, h in enumerate(headers)]
     asked = {}
 
@@ -30,7 +31,7 @@ def test_a_subscription_starts_at_the_earliest_message(spark, monkeypatch):
     monkeypatch.setattr(DataStreamReader, "load", load)
     messages = open_topic(spark, ADDRESS, {"minPartitions": "64"}).stream()
     labels = [None, 42, None]
-    assert_rows(messages, [(3, n, label, sent_at, b"{}") for n, label in enumerate(labels)])
+    assert_rows(messages, [(3, n, label, sent_at, b"{}", label) for n, label in enumerate(labels)])
     wanted = {"format": "kafka", "subscribe": "bars", "startingOffsets": "earliest"}
     assert asked.items() >= (wanted | SERVERS | {"minPartitions": "64"}).items()
 

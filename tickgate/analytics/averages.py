@@ -31,17 +31,21 @@ def counted_averages(bars: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFr
     return bars.groupBy(*by).agg(F.count("*").alias("bars"), *average_columns())
 
 
+def total_columns() -> list[Column]:
+    """The aggregates ``sum_open`` to ``count_close``."""
+    sums = [F.sum(price).alias(f"sum_{price}") for price in PRICES]
+    return sums + [F.count(price).alias(f"count_{price}") for price in PRICES]
+
+
 def price_totals(bars: DataFrame) -> DataFrame:
     """The sums and counts behind each symbol's averages."""
-    sums = [F.sum(price).alias(f"sum_{price}") for price in PRICES]
-    counts = [F.count(price).alias(f"count_{price}") for price in PRICES]
-    return bars.groupBy("symbol").agg(F.count("*").alias("bars"), *sums, *counts)
+    return bars.groupBy("symbol").agg(F.count("*").alias("bars"), *total_columns())
 
 
-def add_totals(totals: DataFrame, more: DataFrame) -> DataFrame:
-    """The totals of two sets of bars together."""
-    sums = [F.sum(name).alias(name) for name in more.columns if name != "symbol"]
-    return totals.select(*more.columns).unionByName(more).groupBy("symbol").agg(*sums)
+def summed_totals(totals: DataFrame) -> DataFrame:
+    """One row per symbol from the totals of several sets of bars."""
+    names = ["bars", *[f"{kind}_{price}" for kind in ("sum", "count") for price in PRICES]]
+    return totals.groupBy("symbol").agg(*[F.sum(name).alias(name) for name in names])
 
 
 def with_averages(totals: DataFrame) -> DataFrame:

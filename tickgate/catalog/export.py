@@ -1,7 +1,7 @@
 """Deliver suites, cases and results to a metadata catalogue's REST interface.
 
 Spark turns each record into a request, sends those that the service hasn't accepted yet, and keeps
-a receipt for each. A refusal stops nothing else, and the next run tries again.
+a receipt for each. A refusal stops only what depends on it, and the next run tries again.
 """
 
 import logging
@@ -9,19 +9,22 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickgate.functions.text import content_uuid, url_escaped
+from tickgate import schemas
+from tickgate.catalog.registry import absent_cases, absent_suites, as_results, case_fqn, is_named
+from tickgate.functions.text import content_uuid, parse_object, url_escaped
 from tickgate.functions.times import utc_now
-from tickgate.operators.rows import lookup
-from tickgate.sources.tables import Table, load_name
-from tickgate.sources.web import WebService
+from tickgate.operators.rows import lookup, no_rows, with_computed
+from tickgate.sources.catalog_service import CatalogService
+from tickgate.sources.tables import KeyedTable, Table, load_name
+from tickgate.workspace import materialized
 
 log = logging.getLogger(__name__)
 
 # The interface's paths, and the members of its request bodies with the expressions that fill them.
-STATUS_PATH = "/v1/system/status"
 SUITES_PATH = "/v1/dataQuality/testSuites"
 CASES_PATH = "/v1/dataQuality/testCases"
 RESULTS_PATH = "/v1/dataQuality/testCases/testCaseResults/"
+BY_NAME = "/name/"
 SUITE_BODY = {
     "name": "suite_name",
     "displayName": "display_name",
@@ -42,81 +45,156 @@ RESULT_BODY = {
     "result": "message",
     "testResultValue": "array()",
 }
+NAME_MEMBER = "fullyQualifiedName"
 
 ALREADY_THERE = 409
+PUBLISHED = "published"
 
 RECEIPT = (
     "request_id string, kind string, subject string, http_status int, accepted boolean, "
-    "refusal string, sent_at timestamp_ntz"
+    "service_name string, refusal string, sent_at timestamp_ntz"
 )
+DELIVERY = "outcome_id bigint, case_fqn string, service_name string, state string, http_status int"
 
 
 def suite_requests(suites: DataFrame) -> DataFrame:
     """The request that creates each suite: its ``kind``, ``subject``, ``path`` and ``body``."""
-    return _requests(suites, "suite", "suite_name", F.lit(SUITES_PATH), SUITE_BODY)
+    return suites.select(*_request("suite", "suite_name", F.lit(SUITES_PATH), SUITE_BODY))
 
 
 def case_requests(cases: DataFrame) -> DataFrame:
     """The request that creates each case."""
-    return _requests(cases, "case", "case_fqn", F.lit(CASES_PATH), CASE_BODY)
+    return cases.select(*_request("case", "case_fqn", F.lit(CASES_PATH), CASE_BODY))
 
 
-def result_requests(results: DataFrame) -> DataFrame:
-    """The request that records each result. Its ``subject`` is the result's case."""
-    path = F.concat(F.lit(RESULTS_PATH), url_escaped(F.col("case_fqn")))
-    return _requests(results, "result", "case_fqn", path, RESULT_BODY)
+def result_requests(results: DataFrame, case_name: str = "case_fqn") -> DataFrame:
+    """The request that records each result. Its ``subject`` is the name of the result's case."""
+    return results.select(*_result_request(case_name))
 
 
-def _requests(
-    records: DataFrame, kind: str, subject: str, path: Column, members: dict[str, str]
-) -> DataFrame:
+def _result_request(case_name: str) -> list[Column]:
+    path = F.concat(F.lit(RESULTS_PATH), url_escaped(F.col(case_name)))
+    return _request("result", case_name, path, RESULT_BODY)
+
+
+def _request(kind: str, subject: str, path: Column, members: dict[str, str]) -> list[Column]:
     body = F.struct(*[F.expr(value).alias(name) for name, value in members.items()])
-    return records.select(
+    return [
         F.lit(kind).alias("kind"),
         F.col(subject).alias("subject"),
         path.alias("path"),
         F.to_json(body, {"ignoreNullFields": "false"}).alias("body"),
-    )
+    ]
 
 
 class CatalogExport:
-    """A catalogue service, and the ``receipts`` for all that it was sent."""
+    """A catalogue service, the ``receipts`` for all it was sent, and each outcome's ``deliveries``.
+
+    A request is accepted if its answer has a status below 400 and a JSON object, which for a case
+    must name it. A suite or case that the service has already is looked up instead. Results are
+    posted under the service's name for their case, and a conflict there is a refusal.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, service: WebService):
-        self.receipts = Table(spark, path, RECEIPT)
+    def __init__(self, spark: SparkSession, path: str, service: CatalogService):
+        self.spark = spark
+        self.receipts = Table(spark, f"{path}/receipts", RECEIPT)
+        self.deliveries = KeyedTable(spark, f"{path}/deliveries", DELIVERY, ["outcome_id"])
         self.service = service
 
     def run(self, suites: DataFrame, cases: DataFrame, results: DataFrame) -> DataFrame:
-        """Send what is still due, and return this run's receipts.
-
-        A record that the service says it has already counts as accepted, so sending one twice
-        does no harm. Results wait until their case is accepted.
-        """
-        status, _ = self.service.ask(STATUS_PATH)
-        if status is None or status >= 400:
-            raise ConnectionError(f"The catalogue service isn't ready (status {status})")
-        run = load_name(None)
+        """Send what is still due of a catalogue's tables, and return this run's receipts."""
+        run = self._begin()
         self._send(suite_requests(suites), f"{run}-suites")
-        self._send(case_requests(cases), f"{run}-cases")
-        known = self._accepted().where("kind = 'case'").select("subject").distinct()
-        due = lookup(result_requests(results), known, "subject", "left_semi")
-        self._send(due, f"{run}-results")
+        answers = self._send(case_requests(cases), f"{run}-cases").where("accepted")
+        names = answers.select(F.col("subject").alias("case_fqn"), "service_name").distinct()
+        named = lookup(results, names, "case_fqn", "inner")
+        self._send(result_requests(named, "service_name"), f"{run}-results", look_up=False)
         receipts = self.receipts.read_loads(run)
         if refused := receipts.where("NOT accepted").count():
             log.warning("%d requests weren't accepted and stay due", refused)
         return receipts
 
-    def _accepted(self) -> DataFrame:
-        return self.receipts.read().where("accepted")
-
-    def _send(self, requests: DataFrame, load: str) -> None:
-        due = (
-            requests.withColumn("request_id", content_uuid(*map(F.col, requests.columns)))
-            .distinct()
-            .join(self._accepted(), "request_id", "left_anti")
-        )
-        status = F.col("http_status")
-        accepted = F.coalesce(status.between(200, 299) | (status == ALREADY_THERE), F.lit(False))
-        refusal = F.when(~accepted, F.col("payload"))
-        columns = {"accepted": accepted, "refusal": refusal, "sent_at": utc_now()}
-        self.receipts.append(self.service.exchange(due).withColumns(columns), load)
+    def publish(self, outcomes: DataFrame) -> int:
+        """Deliver each unpublished outcome's suite, case and result, and record how far it came.
+
+        Returns the number of outcomes that were skipped for lack of a table, suite or check name.
+        """
+        run = self._begin()
+        if skipped := outcomes.where(~is_named()).select("outcome_id").distinct().count():
+            log.warning("Skipped %d outcomes without a table, suite or check name", skipped)
+        published = self.deliveries.read().where(F.col("state") == PUBLISHED)
+        due = outcomes.where(is_named()).dropDuplicates(["outcome_id"])
+        due = materialized(due.join(published, "outcome_id", "left_anti"))
+
+        suites = absent_suites(due, no_rows(self.spark, schemas.SUITE))
+        receipts = self._send(suite_requests(suites), f"{run}-suites")
+        at_suite = _answered(due, receipts, "subject", F.col("suite_name"))
+
+        due = at_suite.where("answer.accepted")
+        cases = absent_cases(due, no_rows(self.spark, schemas.CASE))
+        receipts = self._send(case_requests(cases), f"{run}-cases")
+        at_case = _answered(due, receipts, "subject", case_fqn())
+
+        due = as_results(at_case.where("answer.accepted"), "answer.service_name")
+        request = _result_request("service_name")
+        receipts = self._send(due.select(*request), f"{run}-results", look_up=False)
+        at_result = _answered(due, receipts, "request_id", content_uuid(*request))
+
+        states = _states(at_result, "result_failed")
+        for rows, failure in ((at_suite, "suite_failed"), (at_case, "case_failed")):
+            unnamed = rows.select("*", case_fqn(), F.lit(None).alias("service_name"))
+            states = states.union(_states(unnamed.where("NOT answer.accepted"), failure))
+        self.deliveries.upsert(states, run)
+        return skipped
+
+    def _begin(self) -> str:
+        status = self.service.status()
+        if status is None or status >= 400:
+            raise ConnectionError(f"The catalogue service isn't ready (status {status})")
+        return load_name(None)
+
+    def _send(self, requests: DataFrame, load: str, look_up: bool = True) -> DataFrame:
+        """Send the requests that were never accepted, and return the last receipt of every one."""
+        request_id = content_uuid(*map(F.col, requests.columns))
+        requests = materialized(requests.withColumn("request_id", request_id).distinct())
+        accepted = self.receipts.read().where("accepted").join(requests, "request_id", "left_semi")
+        answers = self.service.exchange(requests.join(accepted, "request_id", "left_anti"))
+        if look_up:
+            answers = materialized(answers)
+            conflict = F.col("http_status").eqNullSafe(ALREADY_THERE)
+            by_name = {
+                "path": F.concat("path", F.lit(BY_NAME), url_escaped(F.col("subject"))),
+                "body": F.lit(None).cast("string"),
+            }
+            look_ups = answers.where(conflict).select(*requests.columns).withColumns(by_name)
+            answers = answers.where(~conflict).unionByName(self.service.exchange(look_ups))
+        self.receipts.append(_as_receipts(answers), load)
+        return self.receipts.read_load(load).unionByName(accepted)
+
+
+def _answered(outcomes: DataFrame, receipts: DataFrame, key: str, value: Column) -> DataFrame:
+    """Set each outcome's ``answer`` from the receipt whose ``key`` has this value."""
+    answers = receipts.select(key, F.struct("accepted", "http_status", "service_name"))
+    keyed = outcomes.drop("answer").withColumn(key, value)
+    return lookup(keyed, answers.toDF(key, "answer"), key).drop(key)
+
+
+def _states(answered: DataFrame, failure: str) -> DataFrame:
+    state = F.when(F.col("answer.accepted"), PUBLISHED).otherwise(failure).alias("state")
+    return answered.select("outcome_id", "case_fqn", "service_name", state, "answer.http_status")
+
+
+def _as_receipts(answers: DataFrame) -> DataFrame:
+    reply = parse_object(F.col("payload"), f"{NAME_MEMBER} variant")
+    member = F.col("reply")[NAME_MEMBER]
+    name = F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    understood = (F.col("http_status") < 400) & F.col("reply").isNotNull()
+    accepted = (understood & (name.isNotNull() | (F.col("kind") != "case"))).eqNullSafe(True)
+    return with_computed(answers, "reply", reply).withColumns(
+        {
+            "accepted": accepted,
+            "service_name": F.when(accepted, name),
+            "refusal": F.when(~accepted, F.col("payload")),
+            "sent_at": utc_now(),
+        }
+    )

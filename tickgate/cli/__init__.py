@@ -24,8 +24,10 @@ COMMANDS: dict[str, tuple[Callable[[Options], None], str]] = {
     "backfill": (commands.run_backfill, "input path symbols store"),
     "recover": (commands.run_recover, "path symbols store"),
     "refill": (commands.run_refill, "input path symbols store"),
+    "repair": (commands.run_repair, "input path symbols store repair"),
     "publish": (commands.run_publish, "input path"),
     "sync-catalog": (commands.run_sync_catalog, "path service"),
+    "deliver": (commands.run_deliver, "input path service"),
     "alert": (commands.run_alert, "input path schedule"),
     "maintain": (commands.run_maintain, "derived input path"),
     "export": (commands.run_export, "input path store load"),

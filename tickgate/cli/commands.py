@@ -3,11 +3,14 @@
 from pyspark.sql import functions as F
 
 from tickgate import schemas
-from tickgate.catalog.export import CatalogExport
+from tickgate.catalog.export import PUBLISHED, CatalogExport
 from tickgate.cli.options import DERIVED_TABLES, EXTRA_OUTPUTS, FOLLOWERS, Options
 from tickgate.ingest.fetching import fetch
 from tickgate.ingest.producer import produce, republish
 from tickgate.plans.index import PLANS
+from tickgate.quality.gate import QualityGate
+from tickgate.sources.catalog_service import HttpCatalogService
+from tickgate.sources.datasets import read_rows
 from tickgate.sources.quote_service import HttpQuoteService
 from tickgate.streaming.check_alerts import CheckAlerts
 from tickgate.streaming.producers import poll
@@ -45,10 +48,13 @@ def run_load(options: Options) -> None:
     """Stream a topic through the quality gate into the store; quarantine what is blocked."""
     pipeline = options.pipeline(options.open_topic(), options.namespace)
     extras = [EXTRA_OUTPUTS[name](pipeline) for name in options.also]
-    consumer = pipeline.consumer(*extras, hold_open_batch=options.batches == "ordered")
-    job = consumer.job(pipeline.topic.stream(), batch_by_trigger=options.batches == "trigger")
+    consumer = pipeline.consumer(*extras, partitions=options.partitions)
+    job = consumer.job(pipeline.topic.stream(), options.batch_by_trigger)
     options.run_stream(job, pipeline.checkpoint)
-    consumer.finish()
+    if options.end_of_input:
+        consumer.finish()
+    if waiting := consumer.held.read().count():
+        print(f"{waiting} messages wait for the rest of their batches")
 
 
 def run_follow(options: Options) -> None:
@@ -67,7 +73,7 @@ def run_pipeline(options: Options) -> None:
 
 def run_backfill(options: Options) -> None:
     """Load the staged batches that pass the gate, and quarantine the others."""
-    options.pipeline().backfill(options.read_input(schemas.BATCHED_BAR))
+    _refuse_reuse(options, options.pipeline().backfill(options.read_input(schemas.BATCHED_BAR)))
 
 
 def run_recover(options: Options) -> None:
@@ -81,6 +87,16 @@ def run_refill(options: Options) -> None:
     print(f"Filled in {filled} bars")
 
 
+def run_repair(options: Options) -> None:
+    """After an outage: backfill, recover and refill, keeping the all-time averages in step."""
+    spark, allowed = options.spark, options.tracked()
+    if options.listings:
+        allowed = allowed.union(read_rows(spark, options.listings, schemas.SYMBOL))
+    staged = options.read_input(schemas.BATCHED_BAR)
+    responses = read_rows(spark, options.responses, schemas.QUOTE_RESPONSE)
+    _refuse_reuse(options, options.pipeline().repair(staged, responses, QualityGate(allowed)))
+
+
 def run_publish(options: Options) -> None:
     """Publish check outcomes to the catalogue."""
     publication = options.catalog().publish(options.read_input(schemas.CHECK_OUTCOME))
@@ -89,13 +105,24 @@ def run_publish(options: Options) -> None:
 
 def run_sync_catalog(options: Options) -> None:
     """Send the suites, cases and results that a catalogue service doesn't have yet."""
-    catalog, path = options.catalog(), f"{options.path}/catalog/receipts"
-    export = CatalogExport(options.spark, path, options.service())
+    catalog, path = options.catalog(), f"{options.path}/catalog"
+    export = CatalogExport(options.spark, path, HttpCatalogService(options.service()))
     receipts = export.run(catalog.suites.read(), catalog.cases.read(), catalog.results.read())
     sent, accepted = receipts.agg(F.count("*"), F.count_if("accepted")).first()
     print(f"Sent {sent} requests, {accepted} of them accepted")
     if accepted < sent:
-        raise SystemExit(f"The refusals are in {path}")
+        raise SystemExit(f"The refusals are in {path}/receipts")
+
+
+def run_deliver(options: Options) -> None:
+    """Publish check outcomes straight to a catalogue service, and record how far each one came."""
+    path = f"{options.path}/catalog"
+    export = CatalogExport(options.spark, path, HttpCatalogService(options.service()))
+    skipped = export.publish(options.read_input(schemas.CHECK_OUTCOME))
+    states = dict(sorted(export.deliveries.read().groupBy("state").count().collect()))
+    print(", ".join(f"{count} {state}" for state, count in {**states, "skipped": skipped}.items()))
+    if set(states) - {PUBLISHED}:
+        raise SystemExit(f"The outcomes that stay due are in {path}/deliveries")
 
 
 def run_alert(options: Options) -> None:
@@ -126,3 +153,8 @@ def run_plan(options: Options) -> None:
         result.write.parquet(options.output)
     else:
         result.show(truncate=40)
+
+
+def _refuse_reuse(options: Options, batches: int) -> None:
+    if batches:
+        raise SystemExit(f"{batches} batches reuse a batch_id; see {options.path}/verdicts")

@@ -86,7 +86,7 @@ OPTION_GROUPS: dict[str, dict[str, dict]] = {
     },
     "topic": {
         "--topic": {"help": "kafka://host:port/name or a folder; PATH/topic by default"},
-        "--topic-option": {**_SETTINGS, "help": "an option of Spark's Kafka connector"},
+        "--topic-option": {**_SETTINGS, "help": "an option of Spark's Kafka or file source"},
     },
     "changes": {
         "--changes-only": {"action": "store_true", "help": "send only new and revised bars"}
@@ -102,10 +102,17 @@ OPTION_GROUPS: dict[str, dict[str, dict]] = {
         "--every": {"help": "run without end at an interval such as '1 minute', instead of once"}
     },
     "consumer": {
-        "--batches": {
-            "choices": ["whole", "ordered", "trigger"],
-            "default": "whole",
-            "help": "labelled batches arrive whole, arrive in order, or yield to the triggers",
+        "--partitions": {
+            "type": _count,
+            "help": "the topic's partitions; a batch is whole once all of them have a later one",
+        },
+        "--batch-by-trigger": {
+            "action": "store_true",
+            "help": "make a batch of whatever a trigger finds, whatever the messages' labels",
+        },
+        "--end-of-input": {
+            "action": "store_true",
+            "help": "no more messages will come for the batches so far, so judge them all",
         },
         "--also": {
             "choices": list(EXTRA_OUTPUTS),
@@ -114,6 +121,10 @@ OPTION_GROUPS: dict[str, dict[str, dict]] = {
             "help": "a further table to keep; name it at every start from then on",
         },
     },
+    "repair": {
+        "--responses": {"required": True, "help": "the landed quote responses to refill from"},
+        "--listings": {"help": "a Parquet table of further symbols that the recovery allows"},
+    },
     "run": {
         "--run-id": {"required": True, "type": int, "help": "repeat an id to complete its run"},
         "--waves": {"default": 4, "type": _count, "help": "in how many steps answers are landed"},

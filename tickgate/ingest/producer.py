@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickgate.ingest.changes import SentBars
-from tickgate.ingest.messages import delivery_id, encoded_bar
+from tickgate.ingest.messages import DELIVERY_KEY, delivery_id, encoded_bar
 from tickgate.ingest.quotes import unpack_responses
+from tickgate.operators.rows import lookup
 from tickgate.sources.tables import Target
 from tickgate.sources.topics import Topic
 from tickgate.workspace import cached
@@ -44,9 +45,14 @@ def send_bars(
 ) -> int:
     """Give fetched bars their ids, send them, and return the number of messages.
 
-    With ``batch_by_run``, the consumer judges each producer run as one batch.
+    With ``batch_by_run``, the consumer judges each producer run as one batch. Every message then
+    tells the size of its run, so the consumer knows when it has all of it.
     """
-    labels = [F.col("run_id").alias("batch_id")] if batch_by_run else []
+    labels = []
+    if batch_by_run:
+        ids = F.count_distinct(*DELIVERY_KEY).alias("batch_size")
+        bars = lookup(bars, bars.groupBy("run_id").agg(ids), "run_id")
+        labels = [F.col("run_id").alias("batch_id"), "batch_size"]
     sent = topic.send(bars.withColumn("id", delivery_id()).select(encoded_bar(), *labels), load)
     log.info("Sent %d messages", sent)
     return sent

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickgate import schemas
+from tickgate.analytics.averages import price_totals, with_averages
 from tickgate.catalog.registry import Catalog
 from tickgate.functions.prices import has_sound_prices
 from tickgate.ingest.producer import WITHHELD, produce
@@ -10,11 +10,15 @@ from tickgate.models.anomalies import learn_baselines
 from tickgate.quality.backlog import QUARANTINED_BAR, Backlog, recover
 from tickgate.quality.gate import VERDICT, QualityGate
 from tickgate.quality.refill import gap_fillers
-from tickgate.sources.tables import Table
+from tickgate.sources.tables import Table, load_name
 from tickgate.sources.topics import FolderTopic, Topic
 from tickgate.store.folder import FolderStore, Store
 from tickgate.streaming import outputs
-from tickgate.streaming.gated_load import CHECK_RESULT, GatedLoad, Output
+from tickgate.streaming.gated_load import CHECK_RESULT, LEDGER_ENTRY, GatedLoad, Output
+from tickgate.workspace import side_by_side
+
+# How the names of the loads that close holes begin.
+REFILL = "refill-"
 
 
 class Pipeline:
@@ -39,9 +43,10 @@ class Pipeline:
         self.withheld = Table(spark, f"{path}/withheld", WITHHELD)
         self.history = Table(spark, f"{path}/check_results", CHECK_RESULT)
         self.quarantine = Table(spark, f"{path}/quarantine", QUARANTINED_BAR)
-        self.open_batch = Table(spark, f"{path}/open_batch", schemas.BATCHED_BAR)
+        self.ledger = Table(spark, f"{path}/batch_ledger", LEDGER_ENTRY)
         self.verdicts = Table(spark, f"{path}/verdicts", VERDICT)
         self.checkpoint = f"{path}/checkpoints/load"
+        self._running = outputs.RunningAverages(spark, f"{path}/running_averages")
 
     def run(self, responses: DataFrame, load: str | None = None) -> int:
         """Send the responses' bars, then load all that is new in the topic, a batch per run.
@@ -50,9 +55,10 @@ class Pipeline:
         """
         sent = produce(responses, self.topic, self.withheld, load, batch_by_run=True)
         self.consumer().job(self.topic.stream()).drain(self.checkpoint)
+        self._keep_averages_in_step()
         return sent
 
-    def consumer(self, *extras: Output, hold_open_batch: bool = False) -> GatedLoad:
+    def consumer(self, *extras: Output, partitions: int | None = None) -> GatedLoad:
         """The gated load into the catalogue, the quarantine, the store and any ``extras``."""
         appends = outputs.together(
             outputs.publish_results(self.catalog, self.gate, self.namespace),
@@ -60,16 +66,21 @@ class Pipeline:
             outputs.append_bars(self.store),
         )
         steps = [appends, outputs.replace_snapshot(self.store), *extras]
-        open_batch = self.open_batch if hold_open_batch else None
-        return GatedLoad(self.gate, self.history, steps, open_batch=open_batch)
+        return GatedLoad(self.spark, self.path, self.gate, steps, partitions=partitions)
 
     def running_averages(self) -> outputs.RunningAverages:
-        """An extra output: all-time averages, which start from what the store holds."""
-        running = outputs.RunningAverages(self.spark, f"{self.path}/running_averages")
-        # If the consumer stopped right after an append, that load will come again.
-        counted = next(filter(self.store.stocks.has, self.history.loads()[-1:]), None)
-        running.start_from(self.store.stocks.read(), counted)
-        return running
+        """An extra output: all-time averages, which are first brought into line with the store."""
+        stocks = self.store.stocks
+        if isinstance(stocks, Table):
+            self._running.catch_up(stocks)
+        else:
+            # A database doesn't keep its loads apart, so it is summed up anew. If the consumer
+            # stopped right after an append, that load will come again and must not count twice.
+            totals = self._running.table
+            last = [load for load in self.ledger.loads()[-1:] if stocks.has(load)]
+            counted = next((load for load in last if not totals.has(load)), None)
+            totals.replace(with_averages(price_totals(stocks.read())), counted)
+        return self._running
 
     def latest_averages(self) -> outputs.LatestAverages:
         """An extra output: each symbol's averages from the newest batch that had it."""
@@ -81,20 +92,45 @@ class Pipeline:
         alerts = Table(self.spark, f"{self.path}/anomaly_alerts", outputs.ANOMALY)
         return outputs.flag_anomalies(alerts, baselines)
 
-    def backfill(self, staged: DataFrame) -> None:
-        """Load the staged batches that pass, and quarantine the others."""
+    def backfill(self, staged: DataFrame) -> int:
+        """Load the staged batches that pass, and quarantine the others.
+
+        Returns the number of batches that were refused for reusing a ``batch_id``.
+        """
         backlog = Backlog(staged, self.gate, self.verdicts)
-        backlog.judge()
-        backlog.load_passing(self.store)
-        backlog.quarantine_blocked(self.quarantine)
+        reused = backlog.judge()
+        side_by_side(
+            self.spark,
+            lambda: backlog.load_passing(self.store),
+            lambda: backlog.quarantine_blocked(self.quarantine),
+        )
+        self._keep_averages_in_step()
+        return reused
 
-    def recover(self) -> None:
-        """Load the quarantined bars that the gate now accepts."""
-        recover(self.quarantine, self.gate, self.store)
+    def recover(self, gate: QualityGate | None = None) -> None:
+        """Load the quarantined bars that the pipeline's gate, or another, now accepts."""
+        recover(self.quarantine, gate or self.gate, self.store)
+        self._keep_averages_in_step()
 
     def refill(self, responses: DataFrame) -> int:
         """Load the responses' bars that close holes in the store, and return their number."""
         stored = self.store.stocks.read().selectExpr("symbol", "CAST(date AS string)")
         fillers = gap_fillers(responses, stored, self.gate)
-        self.store.append_bars(fillers)
+        self.store.append_bars(fillers, REFILL + load_name(None))
+        self._keep_averages_in_step()
         return fillers.count()
+
+    def repair(self, staged: DataFrame, responses: DataFrame, recovery_gate: QualityGate) -> int:
+        """After an outage: backfill, recover and refill, with the all-time averages in step.
+
+        It can be stopped anywhere and run again. Returns what :meth:`backfill` does.
+        """
+        self.running_averages()
+        reused = self.backfill(staged)
+        self.recover(recovery_gate)
+        self.refill(responses)
+        return reused
+
+    def _keep_averages_in_step(self) -> None:
+        if self._running.table.exists():
+            self.running_averages()

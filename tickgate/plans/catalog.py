@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickgate.catalog import export, history
 from tickgate.catalog.registry import Catalog, absent_cases, absent_suites, as_results
 from tickgate.plans.run import Run
+from tickgate.sources.catalog_service import CatalogService, RecordedCatalogService
 from tickgate.sources.tables import Table
 from tickgate.streaming.check_alerts import CheckAlerts
 from tickgate.workspace import side_by_side
@@ -55,6 +56,17 @@ def catalog_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_to_catalog_service(
+    spark: SparkSession, data_dir: str, service: CatalogService | None = None
+) -> DataFrame:
+    """Publish the outcomes to a service, recorded by default, and tell how far each one came."""
+    run = Run(spark, data_dir)
+    service = service or RecordedCatalogService(run.read("catalog_responses"))
+    publisher = export.CatalogExport(spark, run.folder, service)
+    publisher.publish(run.read("check_outcomes"))
+    return publisher.deliveries.read()
+
+
 def latest_check_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered check with its latest status and its numbers of results and failures."""
     run = Run(spark, data_dir)

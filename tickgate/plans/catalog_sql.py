@@ -1,6 +1,6 @@
 """The results of the catalogue's plans, stated in DuckDB's SQL."""
 
-from tickgate.plans.shared_sql import epoch_millis
+from tickgate.plans.shared_sql import epoch_millis, json_object
 
 _NAMED = """
 named AS (
@@ -64,6 +64,48 @@ SELECT 'result', case_fqn, '/v1/dataQuality/testCases/testCaseResults/' || url_e
 FROM ({PUBLISHED_HISTORY}) WHERE outcome_id IS NOT NULL
 """
 
+
+def _answer(kind: str, entity: str) -> str:
+    """The last recorded reply to a request as a struct, or else a 404."""
+    return f"""coalesce(
+        (SELECT reply FROM replies WHERE request_kind = '{kind}' AND entity_name = {entity}),
+        struct_pack(status := 404, ok := false, name := NULL::VARCHAR))"""
+
+
+def _created_or_found(kind: str, entity: str) -> str:
+    created = _answer(f"create_{kind}", entity)
+    return f"if({created}.status = 409, {_answer(f'get_{kind}', entity)}, {created})"
+
+
+DELIVERY_STATES = f"""
+WITH {_NAMED},
+bodies AS (SELECT *, {json_object("payload")} AS body FROM catalog_responses),
+replies AS (
+    SELECT request_kind, entity_name, struct_pack(
+        status := http_status, ok := (http_status < 400 AND body IS NOT NULL) IS TRUE,
+        name := CASE WHEN json_type(body, '$.fullyQualifiedName') = 'VARCHAR'
+                     THEN body ->> '$.fullyQualifiedName' END) AS reply
+    FROM bodies
+    QUALIFY response_id = max(response_id) OVER (PARTITION BY request_kind, entity_name)
+),
+registered AS (
+    SELECT *, {_created_or_found("suite", "suite_name")} AS suite,
+           {_created_or_found("case", "case_fqn")} AS test_case
+    FROM named
+),
+addressed AS (
+    SELECT *, CASE WHEN suite.ok AND test_case.ok THEN test_case.name END AS service_name
+    FROM registered
+),
+posted AS (SELECT *, {_answer("post_result", "service_name")} AS result FROM addressed)
+SELECT outcome_id, case_fqn, service_name,
+       CASE WHEN NOT suite.ok THEN 'suite_failed' WHEN service_name IS NULL THEN 'case_failed'
+            WHEN result.ok THEN 'published' ELSE 'result_failed' END AS state,
+       CASE state WHEN 'suite_failed' THEN suite.status WHEN 'case_failed' THEN test_case.status
+            ELSE result.status END AS http_status
+FROM posted
+"""
+
 LATEST_STATUSES = f"""
 WITH {_JUDGED}
 SELECT case_fqn, table_fqn, check_name, count(status) AS results,

@@ -1,19 +1,24 @@
 """The quality checks over staged batches, and what happens to those that pass or fail."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickgate.analytics.averages import average_prices
+from tickgate.pipeline import REFILL, Pipeline
 from tickgate.plans.run import Run
 from tickgate.quality import suites
-from tickgate.quality.backlog import QUARANTINED_BAR, Backlog, recover
+from tickgate.quality.backlog import BACKFILL, QUARANTINED_BAR, RECOVERY, Backlog, recover
 from tickgate.quality.gate import VERDICT, QualityGate
 from tickgate.quality.refill import gap_fillers
 from tickgate.quality.rules import Rule, run_suite
-from tickgate.schemas import BAR_FIELDS, BAR_KEY, PRICES
+from tickgate.schemas import AVERAGES, BAR_FIELDS, BAR_KEY, PRICES
 from tickgate.sources.tables import Table
 from tickgate.store.folder import FolderStore
 
+_EXISTING = "existing"
+
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per staged batch, the bars without a symbol, a date, an open or a close."""
@@ -57,8 +62,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_gated_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the passing staged batches to a copy of the store, and return that copy."""
     run = Run(spark, data_dir)
-    store = FolderStore(spark, run.folder)
-    store.stocks.append(run.read("stocks").withColumn("batch_id", F.lit(None)), "existing")
+    store = _copied_store(run)
     _judged_backlog(run).load_passing(store)
     return store.stocks.read().select(*BAR_FIELDS, "batch_id")
 
@@ -71,9 +75,8 @@ def quarantine_blocked_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_blocked_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow every listed symbol too, and return the quarantined bars that can then be loaded."""
     run = Run(spark, data_dir)
-    widened = run.read("allowed_symbols").union(run.read("listings").select("symbol"))
     store = FolderStore(spark, run.folder)
-    recover(_quarantine(run), QualityGate(widened), store)
+    recover(_quarantine(run), _widened_gate(run), store)
     return store.stocks.read().select("batch_id", *BAR_FIELDS)
 
 
@@ -84,6 +87,37 @@ def fill_missing_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return fillers.selectExpr("batch_id AS response_id", *BAR_KEY, *PRICES)
 
 
+def repair_store(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Backfill, recover and refill a copy of the store, and count each symbol's bars by origin."""
+    run = Run(spark, data_dir, home)
+    store = _copied_store(run)
+    pipeline = Pipeline(spark, run.folder, run.gate(), store=store)
+    pipeline.repair(run.read("staged_bars"), run.responses(), _widened_gate(run))
+    origins = {
+        "stored_bars": _EXISTING,
+        "backfilled_bars": BACKFILL,
+        "recovered_bars": RECOVERY,
+        "filled_bars": REFILL,
+    }
+    bars = [
+        store.stocks.read_loads(prefix).select("symbol", F.lit(name).alias("origin"))
+        for name, prefix in origins.items()
+    ]
+    counts = [F.count_if(F.col("origin") == name).alias(name) for name in origins]
+    averages = pipeline.running_averages().table.read().select("symbol", *AVERAGES)
+    return reduce(DataFrame.union, bars).groupBy("symbol").agg(*counts).join(averages, "symbol")
+
+
+def _copied_store(run: Run) -> FolderStore:
+    store = FolderStore(run.spark, run.folder)
+    store.stocks.append(run.read("stocks").withColumn("batch_id", F.lit(None)), _EXISTING)
+    return store
+
+
+def _widened_gate(run: Run) -> QualityGate:
+    return QualityGate(run.read("allowed_symbols").union(run.read("listings").select("symbol")))
+
+
 def _check_batches(run: Run, *rules: Rule) -> DataFrame:
     return run_suite(run.read("staged_bars"), rules, by=["batch_id"])
 

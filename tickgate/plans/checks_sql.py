@@ -94,3 +94,17 @@ fillers AS (
 ), {gated("fillers")}
 SELECT batch_id AS response_id, symbol, date, open, high, low, close FROM admitted
 """
+
+REPAIRED_STORE = f"""
+WITH loaded AS (
+    SELECT {BAR_LIST}, if(batch_id IS NULL, 'stored', 'backfilled') AS origin
+    FROM ({BACKFILLED_STORE})
+    UNION ALL SELECT {BAR_LIST}, 'recovered' FROM ({RECOVERED_BARS})
+),
+filled AS (WITH stocks AS (FROM loaded) SELECT *, 'filled' AS origin FROM ({GAP_FILLERS}))
+SELECT symbol, count(*) FILTER (origin = 'stored') AS stored_bars,
+       count(*) FILTER (origin = 'backfilled') AS backfilled_bars,
+       count(*) FILTER (origin = 'recovered') AS recovered_bars,
+       count(*) FILTER (origin = 'filled') AS filled_bars, {AVERAGE_LIST}
+FROM (FROM loaded UNION ALL BY NAME FROM filled) GROUP BY symbol
+"""

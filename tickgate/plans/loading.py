@@ -1,9 +1,11 @@
 """From the topic, through the quality gate, into the store."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickgate.analytics.averages import average_prices, counted_averages
+from tickgate.analytics.averages import average_prices, counted_averages, with_averages
 from tickgate.catalog.registry import Catalog
 from tickgate.ingest.messages import decode_bars
 from tickgate.models.anomalies import learn_baselines
@@ -15,7 +17,9 @@ from tickgate.sources.topics import FolderTopic
 from tickgate.store.folder import FolderStore
 from tickgate.streaming import outputs
 from tickgate.streaming.drill import load_with_stop
-from tickgate.streaming.gated_load import CHECK_RESULT, GatedLoad, Output
+from tickgate.streaming.gated_load import GatedLoad, Output
+
+log = logging.getLogger(__name__)
 
 # In how many bursts the recorded messages reach the live topic.
 LIVE_BURSTS = 8
@@ -24,7 +28,8 @@ LIVE_BURSTS = 8
 def gated_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's average prices over those batches of the topic that pass all ten checks."""
     run = Run(spark, data_dir)
-    return counted_averages(run.gate().admitted(decode_bars(run.messages())))
+    totals = run.gate().admitted_totals(decode_bars(run.messages()))
+    return with_averages(totals).select("symbol", "bars", *AVERAGES)
 
 
 def quotes_to_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,18 +60,13 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the topic with a stop in the middle of a write, and count what each batch left."""
     run = Run(spark, data_dir)
     topic, store = FolderTopic(spark, run.path("topic")), FolderStore(spark, run.folder)
-    load_with_stop(
-        run.play("topic_messages", topic),
-        topic,
-        run.gate(),
-        run.table("check_results", CHECK_RESULT),
-        store,
-        run.path("checkpoint"),
-    )
-    stocks = store.stocks.read()
+    arrivals = run.play("topic_messages", topic)
+    if not load_with_stop(arrivals, topic, run.gated_load, store, run.path("checkpoint")):
+        log.warning("No batch passed after the first progress was saved, so there was no stop")
+    stocks, snapshot = store.stocks.read(), store.analytics.read()
     newest = stocks.select(F.max("batch_id")).scalar()
     expected = average_prices(stocks.where(F.col("batch_id") == newest))
-    snapshot_agrees = expected.exceptAll(store.analytics.read()).isEmpty()
+    snapshot_agrees = expected.exceptAll(snapshot).union(snapshot.exceptAll(expected)).isEmpty()
     batches = stocks.groupBy("batch_id").agg(
         F.count("*").alias("bars"),
         F.count_distinct("symbol").alias("symbols"),
@@ -78,13 +78,19 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_publish_check_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the topic while publishing each batch's ten results, and return their history."""
     run = Run(spark, data_dir)
-    gate, history = run.gate(), run.table("check_results", CHECK_RESULT)
     steps = [
-        outputs.publish_results(Catalog(spark, run.path("catalog")), gate),
+        outputs.publish_results(Catalog(spark, run.path("catalog")), run.gate()),
         *outputs.fill_store(FolderStore(spark, run.folder)),
     ]
-    run.stream("topic_messages", GatedLoad(gate, history, steps, run.read("micro_batches")).job)
-    return history.read().drop("message", "batch_passed")
+    load = _stream_to(run, *steps, triggers=run.read("micro_batches"))
+    return load.history.read().drop("message", "batch_passed")
+
+
+def stream_batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the topic, and return the load's own account of what became of every batch."""
+    run = Run(spark, data_dir)
+    load = _stream_to(run, *outputs.fill_store(FolderStore(spark, run.folder)))
+    return load.ledger.read().drop("timestamp_ms", "overtaken", "results")
 
 
 def stream_running_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,13 +133,12 @@ def stream_load_live_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = Run(spark, data_dir)
     topic, store = FolderTopic(spark, run.path("topic")), FolderStore(spark, run.folder)
-    history = run.table("check_results", CHECK_RESULT)
-    load = GatedLoad(run.gate(), history, outputs.fill_store(store))
+    load = GatedLoad(spark, run.folder, run.gate(), outputs.fill_store(store))
     with load.job(topic.stream(), batch_by_trigger=True).running(run.path("checkpoint")) as query:
         for _ in run.play("topic_messages", topic, LIVE_BURSTS):
             query.processAllAvailable()
     failed = F.when(F.col("failed_rows") > 0, F.col("check_name"))
-    results = history.read()
+    results = load.history.read()
     judged = results.groupBy("batch_id").agg(
         F.max("total_rows").alias("bars"),
         F.bool_and("batch_passed").alias("passed"),
@@ -149,6 +154,8 @@ def _load_store(run: Run) -> FolderStore:
     return store
 
 
-def _stream_to(run: Run, *steps: Output) -> None:
-    load = GatedLoad(run.gate(), run.table("check_results", CHECK_RESULT), steps)
+def _stream_to(run: Run, *steps: Output, triggers: DataFrame | None = None) -> GatedLoad:
+    load = run.gated_load(steps, triggers)
     run.stream("topic_messages", load.job)
+    load.finish()
+    return load

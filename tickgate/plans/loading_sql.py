@@ -56,6 +56,20 @@ SELECT batch_id, table_name, check_name, total_rows, failed_rows,
 FROM checks LEFT JOIN micro_batches USING (batch_id)
 """
 
+BATCH_LEDGER = f"""
+WITH {GATED_MESSAGES}, {TEN_CHECKS},
+failures AS (
+    SELECT batch_id, array_to_string(list_sort(list(table_name || '.' || check_name)), ',') AS names
+    FROM checks WHERE failed_rows > 0 GROUP BY batch_id
+)
+SELECT batch_id, count(*) AS received, count(*) - count(symbol) AS dropped, count(symbol) AS parsed,
+       CASE WHEN names IS NULL THEN parsed ELSE 0 END AS loaded_rows,
+       CASE WHEN parsed = 0 THEN 'no_bars' WHEN names IS NULL THEN 'loaded' ELSE 'blocked' END
+           AS outcome,
+       coalesce(names, '') AS failed_checks
+FROM decoded LEFT JOIN failures USING (batch_id) GROUP BY batch_id, names
+"""
+
 ALL_TIME_AVERAGES = f"""
 WITH {GATED_MESSAGES}
 SELECT symbol, count(*) AS bars, {AVERAGE_LIST}

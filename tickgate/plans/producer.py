@@ -77,17 +77,18 @@ def stream_produce_new_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return producer.table.read().select("response_id", "date", "symbol", *PRICES, "reason")
 
 
-def poll_quotes_continuously(spark: SparkSession, data_dir: str) -> DataFrame:
+def poll_quotes_continuously(spark: SparkSession, data_dir: str, polls: int = 3) -> DataFrame:
     """Poll every allowed symbol again and again, and return the bars that reached the topic.
 
-    At each poll, the service answers from the next stretch of the recorded responses.
+    The recorded responses are cut into one stretch for each of the ``polls``, and the service
+    answers with a symbol's newest in it. More polls therefore see more responses.
     """
     run = Run(spark, data_dir)
     topic = FolderTopic(spark, run.path("topic"))
     landing = run.table("landing", schemas.QUOTE_RESPONSE)
     withheld = run.table("withheld", WITHHELD)
     symbols = run.read("allowed_symbols")
-    for recorded in run.deliveries("quote_responses"):
+    for recorded in run.deliveries("quote_responses", polls):
         job = poll(symbols, RecordedQuoteService(recorded), landing, topic, withheld)
         job.drain(run.path("checkpoint"))
     return messages.decode(topic.read(), schemas.FETCHED_BAR).select(*BAR_FIELDS)

@@ -1,6 +1,6 @@
 """What every plan needs: its inputs, and a place for its outputs."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +13,11 @@ from tickgate.quality.gate import QualityGate
 from tickgate.sources.datasets import DATASETS, read_dataset
 from tickgate.sources.inbox import Inbox, in_arrival_order
 from tickgate.sources.tables import Table
+from tickgate.streaming.gated_load import GatedLoad, Output
 from tickgate.streaming.jobs import StreamJob
 from tickgate.workspace import new_folder
 
-# In how many micro-batches a recorded table is replayed. No result depends on it.
+# In how many micro-batches a recorded table is replayed through a stream.
 DELIVERIES = 3
 
 # The position at which each row of a recorded table arrived.
@@ -24,7 +25,8 @@ _ARRIVAL = {
     "check_outcomes": lambda: F.col("outcome_id"),
     "quote_responses": lambda: epoch_seconds(F.col("fetched_at")),
     "stocks": lambda: epoch_seconds(F.col("loaded_at")),
-    "topic_messages": lambda: F.col("batch_id"),
+    # Partition by partition within a batch, so that a slice ends while some lag behind others.
+    "topic_messages": lambda: F.col("batch_id") + F.atan("partition_id") / 4,
 }
 
 
@@ -69,9 +71,18 @@ class Run:
         """The standard gate with the folder's allow-list."""
         return QualityGate(self.read("allowed_symbols"))
 
-    def deliveries(self, name: str) -> Iterator[DataFrame]:
+    @cached_property
+    def partitions(self) -> int:
+        """The number of the recorded topic's partitions."""
+        return self.read("topic_messages").select("partition_id").distinct().count()
+
+    def gated_load(self, outputs: Sequence[Output], triggers: DataFrame | None = None) -> GatedLoad:
+        """The standard gate as the consumer of the recorded topic."""
+        return GatedLoad(self.spark, self.folder, self.gate(), outputs, triggers, self.partitions)
+
+    def deliveries(self, name: str, parts: int = DELIVERIES) -> Iterator[DataFrame]:
         """A whole input table, in consecutive slices."""
-        return in_arrival_order(self.read(name), _ARRIVAL[name](), DELIVERIES)
+        return in_arrival_order(self.read(name), _ARRIVAL[name](), parts)
 
     def play(self, name: str, inbox: Inbox, parts: int = DELIVERIES) -> Iterator[str]:
         """Let a whole input table arrive in ``inbox``, a slice with each step of the iteration."""

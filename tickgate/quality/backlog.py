@@ -3,6 +3,7 @@
 Each job can be stopped anywhere and run again without writing a batch twice.
 """
 
+import logging
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -15,9 +16,16 @@ from tickgate.quality.gate import QualityGate, bars_of
 from tickgate.quality.rules import with_failed_checks
 from tickgate.sources.tables import Table, Target, load_name
 from tickgate.store.folder import Store
+from tickgate.workspace import materialized
+
+log = logging.getLogger(__name__)
 
 QUARANTINED_BAR = f"{schemas.BATCHED_BAR}, failed_checks string, released boolean"
 
+# How the names of these jobs' loads begin.
+BACKFILL, RECOVERY = "backfill-", "recovery-"
+REUSED = "batch_id_reused"
+
 _RELEASE_BEGUN = "-marked"
 _RELEASE_ENDED = "-cleared"
 
@@ -34,12 +42,31 @@ class Backlog:
         self.gate = gate
         self.ledger = ledger
 
-    def judge(self) -> None:
-        """Record a verdict for each batch that has none yet. One without any symbol passes."""
-        unjudged = lookup(self.staged, self.ledger.read(), "batch_id", "left_anti")
-        batches = unjudged.select("batch_id").distinct()
-        verdicts = batches.join(self.gate.verdicts(unjudged), "batch_id", "left")
-        self.ledger.append(verdicts.fillna({"bars": 0, "passed": True, "failed_checks": ""}))
+    def judge(self) -> int:
+        """Record a verdict for each batch that has none yet. One without any symbol passes.
+
+        Returns the number of batches that reuse a judged ``batch_id`` for other bars. Those are
+        neither loaded nor quarantined, and the ledger lists them with a null ``passed``.
+        """
+        fields = [F.struct(F.col(name).isNull(), name) for name in schemas.BAR_FIELDS]
+        tallies = self.gate.tally(self.staged, F.sum(F.hash(*fields)).alias("digest"))
+        offered = self.gate.judge(tallies, F.sum("digest").alias("digest"))
+        offered = offered.select("batch_id", "bars", "passed", self.gate.failed_checks, "digest")
+        known, clashes = self.ledger.read(), 0
+        if self.ledger.exists():
+            first = known.dropna(subset="passed").selectExpr("batch_id", "digest AS first_digest")
+            offered = materialized(offered.join(first, "batch_id", "left"))
+            reused = F.col("digest") != F.col("first_digest")
+            if clashes := offered.where(reused).count():
+                log.warning("%d batches reuse a judged batch_id for other bars", clashes)
+            offered = offered.join(known, ["batch_id", "digest"], "left_anti").withColumns(
+                {
+                    "passed": F.when(reused, None).otherwise(F.col("passed")),
+                    "failed_checks": F.when(reused, REUSED).otherwise(F.col("failed_checks")),
+                }
+            )
+        self.ledger.append(offered, BACKFILL + load_name(None))
+        return clashes
 
     def load_passing(self, store: Store) -> None:
         """Append the bars of the batches that passed."""
@@ -87,7 +114,7 @@ def recover(quarantine: Table, gate: QualityGate, store: Store) -> None:
     for load in quarantine.loads():
         if load.endswith(_RELEASE_BEGUN):
             _finish_release(quarantine, store, load.removesuffix(_RELEASE_BEGUN))
-    release = load_name(None)
+    release = RECOVERY + load_name(None)
     quarantine.replace(review(quarantine.read(), gate), release + _RELEASE_BEGUN)
     _finish_release(quarantine, store, release)
 

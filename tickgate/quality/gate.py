@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickgate.analytics.averages import average_columns
+from tickgate.analytics.averages import average_columns, summed_totals, total_columns
 from tickgate.quality import suites
 from tickgate.quality.rules import AllowList, Rule, prepared
 from tickgate.workspace import materialized
@@ -18,7 +18,7 @@ from tickgate.workspace import materialized
 BARS_TABLE = "stocks"
 ANALYTICS_TABLE = "stock_analytics"
 
-VERDICT = "batch_id bigint, bars bigint, passed boolean, failed_checks string"
+VERDICT = "batch_id bigint, bars bigint, passed boolean, failed_checks string, digest bigint"
 
 
 class QualityGate:
@@ -46,61 +46,77 @@ class QualityGate:
             (ANALYTICS_TABLE, rule) for rule in self.analytics_rules
         ]
 
-    def report(self, bars: DataFrame) -> DataFrame:
-        """One row per batch with bars, ``table_name`` and check, with ``batch_passed``."""
-        batches = self._count_failures(bars).withColumnRenamed("passed", "batch_passed")
-        return batches.select("batch_id", "batch_passed", F.inline(self._results))
+    def tally(self, bars: DataFrame, *extras: Column) -> DataFrame:
+        """Per batch and symbol, null included: its ``bars``, what they ``failed``, and averages.
 
-    def verdicts(self, bars: DataFrame) -> DataFrame:
-        """One row per batch with bars: their number, whether it passed and what it failed."""
-        failed = [F.when(F.col("failed")[n] > 0, r.name) for n, (_, r) in enumerate(self.checks)]
-        failed_checks = F.concat_ws(",", *failed).alias("failed_checks")
-        return self._count_failures(bars).select("batch_id", "bars", "passed", failed_checks)
+        This first step spreads a large batch over tasks, and leaves few rows to look up in the
+        allow-list. ``extras`` are further aggregates, which thus need no pass of their own.
+        """
+        failed = F.array(*[rule.failures for rule in self.field_rules]).alias("failed")
+        return (
+            prepared(bars, self.field_rules)
+            .groupBy("batch_id", "symbol")
+            .agg(F.count("*").alias("bars"), failed, *average_columns(), *extras)
+        )
 
-    def admitted(self, bars: DataFrame) -> DataFrame:
-        """The bars of the batches that pass."""
-        return bars_of(bars, materialized(self.verdicts(bars).where("passed").select("batch_id")))
+    def judge(self, tallies: DataFrame, *extras: Column) -> DataFrame:
+        """Per batch: its rows ``received``, its ``bars`` and ``symbols``, and if it ``passed``.
 
-    @cached_property
-    def _results(self) -> Column:
-        totals = {BARS_TABLE: F.col("bars"), ANALYTICS_TABLE: F.col("symbols")}
-        results = [
-            rule.result(totals[table], F.col("failed")[n]).withField("table_name", F.lit(table))
-            for n, (table, rule) in enumerate(self.checks)
-        ]
-        return F.array(*results)
+        ``failed`` has the number of rows for each check. ``extras`` are aggregates of the tallies.
+        """
+        keyed = F.col("symbol").isNotNull()
 
-    def _count_failures(self, bars: DataFrame) -> DataFrame:
-        """Per batch: ``bars``, ``symbols``, each check's ``failed`` rows, and if it ``passed``.
+        def total(count: Column, where: Column = keyed) -> Column:
+            return F.sum(F.when(where, count).otherwise(0))
 
-        Bars are summed up per batch and symbol first. That yields the averages, spreads a large
-        batch over tasks, and leaves few rows to look up in the allow-list.
-        """
-        per_symbol = (
-            prepared(bars.where(F.col("symbol").isNotNull()), self.field_rules)
-            .groupBy("batch_id", "symbol")
-            .agg(
-                F.count("*").alias("bars"),
-                F.array(*[rule.failures for rule in self.field_rules]).alias("failed"),
-                *average_columns(),
-            )
-        )
-        failures: list[Column] = [
-            *[F.sum(F.col("failed")[n]) for n in range(len(self.field_rules))],
-            F.sum(F.when(self.symbol_rule.broken, F.col("bars")).otherwise(0)),
-            *[rule.failures for rule in self.analytics_rules],
+        failures = [
+            *[total(F.col("failed")[n]) for n in range(len(self.field_rules))],
+            total(F.col("bars"), keyed & self.symbol_rule.broken),
+            *[F.count_if(keyed & rule.broken) for rule in self.analytics_rules],
         ]
         return (
-            prepared(per_symbol, [self.symbol_rule])
+            prepared(tallies, [self.symbol_rule])
             .groupBy("batch_id")
             .agg(
-                F.sum("bars").alias("bars"),
-                F.count("*").alias("symbols"),
+                F.sum("bars").alias("received"),
+                total(F.col("bars")).alias("bars"),
+                F.count("symbol").alias("symbols"),
                 F.array(*failures).alias("failed"),
+                *extras,
             )
             .withColumn("passed", F.array_max("failed") == 0)
         )
 
+    @cached_property
+    def results(self) -> Column:
+        """For a judged batch, the array of all checks' results, each with its ``table_name``."""
+        totals = {BARS_TABLE: F.col("bars"), ANALYTICS_TABLE: F.col("symbols")}
+        results = [
+            rule.result(totals[table], F.col("failed")[n]).withField("table_name", F.lit(table))
+            for n, (table, rule) in enumerate(self.checks)
+        ]
+        return F.array(*results)
+
+    @cached_property
+    def failed_checks(self) -> Column:
+        """For a judged batch, the names of the checks that block it, between commas."""
+        failed = [F.when(F.col("failed")[n] > 0, r.name) for n, (_, r) in enumerate(self.checks)]
+        return F.concat_ws(",", *failed).alias("failed_checks")
+
+    def verdicts(self, bars: DataFrame) -> DataFrame:
+        """One row per batch with bars: their number, whether it passed and what it failed."""
+        judged = self.judge(self.tally(bars.where(F.col("symbol").isNotNull())))
+        return judged.select("batch_id", "bars", "passed", self.failed_checks)
+
+    def admitted(self, bars: DataFrame) -> DataFrame:
+        """The bars of the batches that pass."""
+        return bars_of(bars, materialized(self.verdicts(bars).where("passed").select("batch_id")))
+
+    def admitted_totals(self, bars: DataFrame) -> DataFrame:
+        """Each symbol's price totals over the batches that pass, from one pass over the bars."""
+        tallies = materialized(self.tally(bars, *total_columns()))
+        return summed_totals(bars_of(tallies, self.judge(tallies).where("passed")))
+
 
 def bars_of(bars: DataFrame, batches: DataFrame) -> DataFrame:
     """The bars with a symbol whose ``batch_id`` is in the table ``batches``."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickgate.functions.text import parse_json
 from tickgate.functions.times import round_down
-from tickgate.ingest.messages import decode_bars
+from tickgate.ingest.messages import decode
 from tickgate.operators.series import Series
 from tickgate.quality.gate import QualityGate
 from tickgate.schemas import PRICES, TEXT_FIELDS
@@ -18,22 +18,19 @@ _STRING_MARK = "s"
 
 def batch_ledger(messages: DataFrame, triggers: DataFrame, gate: QualityGate) -> DataFrame:
     """Per batch of ``triggers`` or ``messages``: what came in, what parsed and what loaded."""
-    arrivals = triggers.select("batch_id", F.lit(0).alias("messages")).unionByName(
-        messages.select("batch_id", F.lit(1).alias("messages"))
-    )
-    received = arrivals.groupBy("batch_id").agg(F.sum("messages").alias("received"))
-    parsed = F.coalesce("bars", F.lit(0))
+    judged = gate.judge(gate.tally(decode(messages)))
+    batches = judged.join(triggers.select("batch_id"), "batch_id", "full")
     outcome = (
         F.when(F.col("received") == 0, "empty")
-        .when(parsed == 0, "no_bars")
+        .when(F.col("bars") == 0, "no_bars")
         .when(F.col("passed"), "loaded")
         .otherwise("blocked")
     )
-    return received.join(gate.verdicts(decode_bars(messages)), "batch_id", "left").select(
+    return batches.fillna(0, ["received", "bars"]).select(
         "batch_id",
         "received",
-        parsed.alias("parsed"),
-        F.when(F.col("passed"), parsed).otherwise(0).alias("loaded_rows"),
+        F.col("bars").alias("parsed"),
+        F.when(F.col("passed"), F.col("bars")).otherwise(0).alias("loaded_rows"),
         outcome.alias("outcome"),
     )
 

@@ -24,6 +24,7 @@ MESSAGE = (
     "partition_id bigint, message_offset bigint, batch_id bigint, sent_at timestamp_ntz, "
     "value binary"
 )
+SIZED_MESSAGE = f"{MESSAGE}, batch_size bigint"
 TRIGGER = "batch_id bigint, triggered_at timestamp_ntz"
 SYMBOL = "symbol string"
 LISTING = "symbol string, company string, venue string, sector string, industry_id bigint"
@@ -39,3 +40,6 @@ CASE = (
     "parameter_values array<struct<name: string, value: string>>"
 )
 RESULT = "case_fqn string, timestamp_ms bigint, status string, message string"
+CATALOG_REPLY = (
+    "response_id bigint, request_kind string, entity_name string, http_status int, payload string"
+)

@@ -9,6 +9,7 @@ from tickgate.sources.tables import Table
 DATASETS = {
     "allowed_symbols": schemas.SYMBOL,
     "catalog_cases": schemas.CASE,
+    "catalog_responses": schemas.CATALOG_REPLY,
     "catalog_results": schemas.RESULT,
     "catalog_suites": schemas.SUITE,
     "check_outcomes": schemas.CHECK_OUTCOME,

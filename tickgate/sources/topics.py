@@ -1,13 +1,13 @@
-"""Message topics: Kafka, or a folder in its place. Both present the ``MESSAGE`` schema.
+"""Message topics: Kafka, or a folder in its place. Both present the ``SIZED_MESSAGE`` schema.
 
-A sender may label its messages with a ``batch_id``. Unlabelled messages are batched by the
-consumer's triggers.
+A sender may label its messages with a ``batch_id``, and announce the batch's number of distinct ids
+in ``batch_size``. Unlabelled messages are batched by the consumer's triggers.
 """
 
 from collections.abc import Mapping
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickgate import schemas
@@ -16,7 +16,7 @@ from tickgate.sources.inbox import Inbox
 from tickgate.workspace import cached
 
 KAFKA_SCHEME = "kafka://"
-BATCH_HEADER = "batch_id"
+LABELS = ("batch_id", "batch_size")
 
 # monotonically_increasing_id counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
@@ -26,7 +26,7 @@ class Topic(Protocol):
     """A durable sequence of unkeyed messages."""
 
     def send(self, messages: DataFrame, load: str | None = None) -> int:
-        """Send each row's binary ``value``, with its ``batch_id`` if any. Returns their number."""
+        """Send each row's binary ``value``, with any of its ``LABELS``. Returns their number."""
 
     def read(self) -> DataFrame:
         """All messages that the topic holds."""
@@ -38,16 +38,16 @@ class Topic(Protocol):
 class FolderTopic(Inbox):
     """A topic kept in a folder. Sending the same load again adds nothing."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.MESSAGE)
+    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
+        super().__init__(spark, path, schemas.SIZED_MESSAGE, options)
 
     def send(self, messages: DataFrame, load: str | None = None) -> int:
         row_no = F.monotonically_increasing_id() % (1 << _ROW_BITS)
-        batch_id = F.col("batch_id") if "batch_id" in messages.columns else F.lit(None)
+        labels = {name: F.col(name) if name in messages.columns else F.lit(None) for name in LABELS}
         addressed = messages.select(
             F.spark_partition_id().cast("bigint").alias("partition_id"),
             (row_no + (self.deliveries() << _ROW_BITS)).alias("message_offset"),
-            batch_id.cast("bigint").alias("batch_id"),
+            *[label.cast("bigint").alias(name) for name, label in labels.items()],
             utc_now().alias("sent_at"),
             "value",
         )
@@ -70,10 +70,8 @@ class KafkaTopic:
 
     def send(self, messages: DataFrame, load: str | None = None) -> int:
         columns = [F.col("value")]
-        if "batch_id" in messages.columns:
-            label = F.col("batch_id").cast("string").cast("binary")
-            header = F.struct(F.lit(BATCH_HEADER).alias("key"), label.alias("value"))
-            columns.append(F.array(header).alias("headers"))
+        if headers := [_header(name) for name in LABELS if name in messages.columns]:
+            columns.append(F.array(*headers).alias("headers"))
         with cached(messages.select(*columns)) as records:
             records.write.save(format="kafka", topic=self.name, **self.options)
             return records.count()
@@ -89,15 +87,25 @@ class KafkaTopic:
         return {**defaults, **self.options}
 
 
+def _header(label: str) -> Column:
+    value = F.col(label).cast("string").cast("binary")
+    return F.struct(F.lit(label).alias("key"), value.alias("value"))
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Present the Kafka connector's records as messages."""
-    labels = F.filter("headers", lambda header: header["key"] == BATCH_HEADER)
+
+    def label(name: str) -> Column:
+        headers = F.filter("headers", lambda header: header["key"] == name)
+        return F.get(headers, 0)["value"].cast("string").try_cast("bigint").alias(name)
+
     return records.select(
         F.col("partition").cast("bigint").alias("partition_id"),
         F.col("offset").alias("message_offset"),
-        F.get(labels, 0)["value"].cast("string").try_cast("bigint").alias("batch_id"),
+        label("batch_id"),
         from_instant(F.col("timestamp")).alias("sent_at"),
         "value",
+        label("batch_size"),
     )
 
 
@@ -106,7 +114,7 @@ def open_topic(
 ) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or else the folder at ``address``."""
     if not address.startswith(KAFKA_SCHEME):
-        return FolderTopic(spark, address)
+        return FolderTopic(spark, address, options)
     servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"Expected {KAFKA_SCHEME}host:port/topic, not {address!r}")

@@ -31,20 +31,29 @@ class DailyAverages:
         self.progress = Table(spark, f"{path}/progress", "loaded_through timestamp_ntz")
 
     def refresh(self, stocks: DataFrame) -> None:
-        """Take in the rows that were loaded after the saved progress."""
-        if start := _latest(self.progress.read(), "loaded_through"):
-            stocks = stocks.where(F.col("loaded_at") > F.lit(start).cast("timestamp_ntz"))
-        if not (end := _latest(stocks, "loaded_at")):
+        """Take in the rows that were loaded at or after the saved progress and are not in yet.
+
+        More rows may turn up for the very instant of that mark, so it is always read again.
+        """
+        start = _latest(self.progress.read(), "loaded_through")
+        due = F.col("loaded_at") >= F.lit(start).cast("timestamp_ntz") if start else F.lit(True)
+        if not (end := _latest(stocks.where(due), "loaded_at")):
             return
-        through = F.lit(end).cast("timestamp_ntz")
-        load = "through-" + re.sub(r"\D", "-", end)
-        increment = sound_bars(stocks.where(F.col("loaded_at") <= through))
-        self.versions.append(increment.select("*", bar_day()), load)
-        days = self.versions.read_groups(self.versions.read_load(load), DAY_KEY)
-        current = current_versions(days).select("*", bar_day())
-        self.averages.upsert(counted_averages(current, DAY_KEY), load)
-        mark = stocks.sparkSession.range(1, numPartitions=1).select(through.alias("loaded_through"))
-        self.progress.replace(mark, load)
+        offered = sound_bars(stocks.where(due)).select("*", bar_day())
+        known = self.versions.read(where=due)
+        fresh = offered.select(*known.columns).join(known, known.columns, "left_anti")
+        if not fresh.isEmpty():
+            self.versions.append(fresh)
+        revised = set(self.averages.loads())
+        for load in self.versions.loads():
+            if load not in revised:
+                days = self.versions.read_groups(self.versions.read_load(load), DAY_KEY)
+                current = current_versions(days).select("*", bar_day())
+                self.averages.upsert(counted_averages(current, DAY_KEY), load)
+        if end != start:
+            through = F.lit(end).cast("timestamp_ntz").alias("loaded_through")
+            mark = stocks.sparkSession.range(1, numPartitions=1).select(through)
+            self.progress.replace(mark, "through-" + re.sub(r"\D", "-", end))
 
 
 def _latest(rows: DataFrame, time: str) -> str | None:

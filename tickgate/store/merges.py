@@ -9,38 +9,49 @@ from tickgate.functions.times import parse_time
 from tickgate.operators.rows import greatest_per_key
 from tickgate.schemas import BAR_KEY, PRICES
 from tickgate.sources.tables import KeyedTable
+from tickgate.workspace import materialized
 
-KEYED_BAR = f"symbol string, date string, {schemas.PRICE_COLUMNS}, action string"
+KEYED_BAR = (
+    f"symbol string, date string, {schemas.PRICE_COLUMNS}, action string, "
+    f"stored struct<{schemas.PRICE_COLUMNS}>"
+)
 STOCK_DIMENSION = (
     f"{schemas.LISTING}, inferred boolean, tracked boolean, first_day date, last_day date"
 )
 
-_FIRST_LOAD = "initial"
+_MASTER_DATA = ("company", "venue", "sector", "industry_id")
 
 
 class KeyedBars:
     """One row per symbol and date, which a refetched bar corrects instead of doubling.
 
-    ``action`` tells how a row got its prices: 'inserted' or 'updated' by a merge, or 'unchanged'
-    since the table was filled.
+    ``stored`` has the prices of the bar's latest version in the store. ``action`` tells whether a
+    merge has 'inserted' a bar that has none, 'updated' them or left them 'unchanged'. The table is
+    partitioned by day, and a merge reads and writes only the days that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, KEYED_BAR, BAR_KEY)
+        day = F.zeroifnull(F.unix_date(parse_time(F.col("date")).cast("date")))
+        self.table = KeyedTable(spark, path, KEYED_BAR, BAR_KEY, part=day)
 
     def fill(self, stocks: DataFrame) -> None:
-        """Start from the latest stored version of each bar. Does nothing the second time."""
+        """Take over each bar's latest stored version, unless that is the one taken over before."""
         latest = greatest_per_key(stocks.select(*BAR_KEY, *LOAD_ORDER), BAR_KEY, LOAD_ORDER)
-        self.table.replace(latest.withColumn("action", F.lit("unchanged")), _FIRST_LOAD)
+        latest = latest.withColumns({"stored": F.struct(*PRICES), "action": F.lit("unchanged")})
+        self.table.upsert(latest.join(self.table.read(), [*BAR_KEY, "stored"], "left_anti"))
 
     def merge(self, bars: DataFrame) -> None:
         """Take over each bar's prices from its latest batch, nulls included."""
         order = ["batch_id", *PRICE_ORDER]
-        changes = greatest_per_key(bars.select(*BAR_KEY, *order), BAR_KEY, order)
-        # Narrowed to the changed keys first, so that a small merge doesn't shuffle the table.
+        changes = materialized(greatest_per_key(bars.select(*BAR_KEY, *order), BAR_KEY, order))
+        # Narrowed to the changed keys first, so that a small merge doesn't shuffle its days.
         held = self.table.read_groups(changes, BAR_KEY)
-        held = held.select(*BAR_KEY, F.struct(*PRICES).alias("held"))
-        action = F.when(F.col("held").isNull(), "inserted").otherwise("updated")
+        held = held.select(*BAR_KEY, "stored", F.struct(*PRICES).alias("held"))
+        action = (
+            F.when(F.col("stored").isNull(), "inserted")
+            .when(F.col("stored") == F.struct(*PRICES), "unchanged")
+            .otherwise("updated")
+        )
         self.table.upsert(
             changes.join(held, list(BAR_KEY), "left")
             .where(~F.col("held").eqNullSafe(F.struct(*PRICES)))
@@ -58,10 +69,14 @@ class StockDimension:
         self.table = KeyedTable(spark, path, STOCK_DIMENSION, ["symbol"])
 
     def fill(self, listings: DataFrame) -> None:
-        """Start from the listings. Does nothing the second time."""
-        flags = dict.fromkeys(["inferred", "tracked"], F.lit(False))
-        days = dict.fromkeys(["first_day", "last_day"], F.lit(None).cast("date"))
-        self.table.replace(listings.withColumns(flags | days), _FIRST_LOAD)
+        """Take over the listings that are new or have changed. A delisted symbol keeps its row."""
+        held = self.table.read().withColumn("held", F.struct(*_MASTER_DATA)).drop(*_MASTER_DATA)
+        self.table.upsert(
+            listings.join(held, "symbol", "left")
+            .where(F.col("inferred") | ~F.col("held").eqNullSafe(F.struct(*_MASTER_DATA)))
+            .withColumn("inferred", F.lit(False))
+            .fillna({"tracked": False})
+        )
 
     def merge(self, allowed: DataFrame, stocks: DataFrame) -> None:
         """Follow the whole present allow-list, and widen each symbol's days by ``stocks``."""

@@ -1,12 +1,10 @@
 """A restart drill: stop the gated load at its most awkward moment, and let it recover."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.errors import StreamingQueryException
 
-from tickgate.quality.gate import QualityGate
-from tickgate.sources.tables import Table
 from tickgate.sources.topics import Topic
 from tickgate.store.folder import Store
 from tickgate.streaming.gated_load import GatedLoad, Judged, Output
@@ -22,12 +20,11 @@ class PlannedStop(Exception):
 def load_with_stop(
     arrivals: Iterator[object],
     topic: Topic,
-    gate: QualityGate,
-    history: Table,
+    load_into: Callable[[list[Output]], GatedLoad],
     store: Store,
     checkpoint: str,
 ) -> bool:
-    """Load a topic with one stop on the way, and return whether there was occasion for it.
+    """Load a whole topic with one stop on the way, and return whether there was occasion for it.
 
     Each step of ``arrivals`` brings more messages into the topic. Once some progress is saved, the
     job is stopped right after its next append: the snapshot is not yet replaced, the micro-batch
@@ -35,9 +32,11 @@ def load_with_stop(
     and goes on. Another finds nothing left to do.
     """
 
+    def load(*interruptions: Output) -> GatedLoad:
+        return load_into([append_bars(store), *interruptions, replace_snapshot(store)])
+
     def drain(*interruptions: Output) -> None:
-        outputs = [append_bars(store), *interruptions, replace_snapshot(store)]
-        GatedLoad(gate, history, outputs).job(topic.stream()).drain(checkpoint)
+        load(*interruptions).job(topic.stream()).drain(checkpoint)
 
     def stop(judged: Judged) -> None:
         if judged.any_passed:
@@ -47,11 +46,13 @@ def load_with_stop(
     try:
         for number, _ in enumerate(arrivals):
             drain(*([stop] if number else []))
-    except StreamingQueryException as failure:
-        if PlannedStop.__name__ not in str(failure):
+        load(stop).finish()
+    except (StreamingQueryException, PlannedStop) as failure:
+        if PlannedStop.__name__ not in f"{type(failure)} {failure}":
             raise
         log.warning("Stopped between an append and saving its progress; restarting")
         drain()
+        load().finish()
         drain()
         return True
     return False

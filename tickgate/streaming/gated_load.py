@@ -1,55 +1,81 @@
-"""The consumer: decode each micro-batch, judge its batches, and only then write anything."""
+"""The consumer: gather each batch until it is whole, judge it once, and only then write it."""
 
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickgate import schemas
 from tickgate.catalog.registry import status
-from tickgate.functions.times import epoch_millis, utc_now
-from tickgate.ingest.messages import decode_bars
-from tickgate.quality.gate import QualityGate
-from tickgate.schemas import BAR_FIELDS
+from tickgate.functions.times import epoch_millis
+from tickgate.ingest.messages import decode
+from tickgate.quality.gate import QualityGate, bars_of
 from tickgate.sources.tables import Table
 from tickgate.streaming.jobs import StreamJob, Trigger
-from tickgate.workspace import cached
+from tickgate.workspace import cached, side_by_side
 
 log = logging.getLogger(__name__)
 
+LOADED, BLOCKED, NO_BARS, LATE = "loaded", "blocked", "no_bars", "late"
+
 CHECK_RESULT = (
     "batch_id bigint, table_name string, check_name string, total_rows bigint, failed_rows bigint, "
     "status string, message string, timestamp_ms bigint, batch_passed boolean"
 )
+LEDGER_ENTRY = (
+    "batch_id bigint, received bigint, dropped bigint, parsed bigint, loaded_rows bigint, "
+    "outcome string, failed_checks string, timestamp_ms bigint, overtaken boolean, "
+    "results array<struct<check_name: string, total_rows: bigint, failed_rows: bigint, "
+    "passed: boolean, message: string, table_name: string>>"
+)
+HELD_MESSAGE = f"{schemas.BATCHED_BAR}, partition_id bigint, batch_size bigint"
+
+# The size of a batch that is just what one trigger found, and so is whole at once.
+_UNLABELLED = 0
+_END = "-end"
 
 
 @dataclass(frozen=True)
 class Judged:
-    """The bars of one micro-batch with the recorded results of their batches' checks."""
+    """The decoded messages at hand, and the ledger's ``entries`` for the batches that are whole.
+
+    ``newest_passing`` is the greatest batch that has passed so far, if it is one of these.
+    """
 
     load: str
     bars: DataFrame
-    results: DataFrame
+    entries: DataFrame
+    outcomes: frozenset[str]
     newest_passing: int | None
-    any_blocked: bool
 
     @property
     def any_passed(self) -> bool:
         """Whether there is anything to load."""
-        return self.newest_passing is not None
+        return LOADED in self.outcomes
+
+    @property
+    def any_blocked(self) -> bool:
+        """Whether any bars are kept out."""
+        return not self.outcomes.isdisjoint([BLOCKED, LATE])
 
     @property
     def admitted(self) -> DataFrame:
         """The bars of the batches that passed."""
-        if not self.any_blocked:
-            return self.bars
-        return self.bars.join(self.results.where("failed_rows > 0"), "batch_id", "left_anti")
+        return bars_of(self.bars, self.entries.where(F.col("outcome") == LOADED))
 
     @property
     def blocked(self) -> DataFrame:
-        """The bars of the batches that failed a check."""
-        return self.bars.join(self.results.where("failed_rows > 0"), "batch_id", "left_semi")
+        """The bars of the batches that failed a check, and those that came after their verdict."""
+        return bars_of(self.bars, self.entries.where(F.col("outcome").isin(BLOCKED, LATE)))
+
+    @property
+    def results(self) -> DataFrame:
+        """One row per batch with bars and check."""
+        passed = (F.col("outcome") == LOADED).alias("batch_passed")
+        results = self.entries.select("batch_id", "timestamp_ms", passed, F.inline("results"))
+        return results.select("*", status())
 
 
 Output = Callable[[Judged], None]
@@ -58,92 +84,195 @@ Output = Callable[[Judged], None]
 class GatedLoad:
     """Runs the gate over a stream of messages and hands what it judged to ``outputs`` in turn.
 
-    Messages that share a ``batch_id`` are a batch, and a micro-batch may hold many. Messages
-    without one are a batch per micro-batch, under its number. A topic should therefore carry only
-    one of the two kinds.
+    Messages that share a ``batch_id`` are a batch, however the stream is cut. They wait in the
+    table ``held`` until their batch is known to be whole, which it is
+
+    - once it has as many distinct ids as its sender announced in ``batch_size``,
+    - once each of the topic's ``partitions`` has a greater label, if that number is given, or
+    - when :meth:`finish` says that the input has ended.
+
+    Messages without a label are a batch per micro-batch, under its number. A topic should
+    therefore carry only one of the two kinds.
 
-    Results go to ``history`` first, and the outputs follow what is recorded there. A replayed
-    micro-batch thus keeps its verdicts even if the allow-list has changed since. Results carry
-    the time of their batch in ``triggers``, if that table is given, and otherwise the clock's.
+    Every batch gets one entry in the ``ledger``, and everything else follows from that. A replayed
+    micro-batch thus keeps its verdicts even if the allow-list has changed since. Messages for a
+    batch that has its verdict are not loaded, and get an entry of their own as 'late'.
 
-    If the source can cut a labelled batch in two, pass an ``open_batch`` table. The newest batch
-    then waits there until a later one begins or :meth:`finish` is called.
+    Results go to ``history``. They carry the time of their batch in ``triggers``, if that table is
+    given. Otherwise it is the clock's, moved on as far as gives each batch its own millisecond.
     """
 
     def __init__(
         self,
+        spark: SparkSession,
+        path: str,
         gate: QualityGate,
-        history: Table,
         outputs: Sequence[Output],
         triggers: DataFrame | None = None,
-        open_batch: Table | None = None,
+        partitions: int | None = None,
     ):
+        self.spark = spark
         self.gate = gate
-        self.history = history
         self.outputs = outputs
         self.triggers = triggers
-        self.open_batch = open_batch
+        self.partitions = partitions
+        self.ledger = Table(spark, f"{path}/batch_ledger", LEDGER_ENTRY)
+        self.history = Table(spark, f"{path}/check_results", CHECK_RESULT)
+        self.held = Table(spark, f"{path}/held_messages", HELD_MESSAGE)
 
     def job(self, messages: DataFrame, batch_by_trigger: bool = False) -> StreamJob:
         """The job over a stream of messages, which it reads and decodes once.
 
         With ``batch_by_trigger``, each micro-batch is one batch, whatever its messages' labels.
         """
-        if batch_by_trigger:
-            messages = messages.withColumn("batch_id", F.lit(None).cast("bigint"))
-        if self.open_batch and self.open_batch.exists() and self.history.has(self._closing_load()):
+        if (closing := self._closing_load()) and self.ledger.has(closing):
             self.finish()
-        return StreamJob(decode_bars(messages).select(*BAR_FIELDS, "batch_id"), self._handle)
+        label = F.lit(None) if batch_by_trigger else F.col("batch_id")
+        size = F.col("batch_size") if "batch_size" in messages.columns else F.lit(None)
+        sized = {
+            "batch_id": label.cast("bigint"),
+            "batch_size": F.when(label.isNull(), _UNLABELLED).otherwise(size).cast("bigint"),
+        }
+        decoded = decode(messages).withColumns(sized)
+        return StreamJob(decoded.select(*self.held.schema.names), self._handle)
 
     def finish(self) -> None:
-        """Judge the open batch, once no more of it can arrive. If cut short, the next job does."""
-        if self.open_batch and not self.open_batch.read().isEmpty():
-            load = self._closing_load()
-            self.judge(self.open_batch.read(), load)
-            self.open_batch.replace(self.open_batch.read().limit(0), load)
+        """Judge the held batches, once no more can arrive. If cut short, the next job does."""
+        if load := self._closing_load():
+            self._settle(self.held.read(before=load), load, ended=True)
 
     def judge(self, bars: DataFrame, load: str) -> None:
-        """Check whole batches of bars with symbols, record and log it, and run the outputs."""
-        self.history.append(self._timed(self.gate.report(bars)), load)
-        results = self.history.read_load(load)
-        per_check = (
-            results.groupBy("table_name", "check_name")
-            .agg(
-                F.sum("total_rows").alias("total"),
-                F.sum("failed_rows").alias("failed"),
-                F.max(F.when(F.col("batch_passed"), F.col("batch_id"))).alias("newest_passing"),
+        """Check batches of bars that are whole, record and log it, and run the outputs."""
+        unknown = dict.fromkeys(["partition_id", "batch_size"], F.lit(None).cast("bigint"))
+        self._carry_out(self._recorded(bars.withColumns(unknown), load, ended=True))
+
+    def _handle(self, arrived: DataFrame, trigger: Trigger) -> None:
+        known = trigger.label(arrived).unionByName(self.held.read(before=trigger.load))
+        with cached(known) as known:
+            self._settle(known, trigger.load, ended=False)
+
+    def _settle(self, known: DataFrame, load: str, ended: bool) -> None:
+        judged = self._recorded(known, load, ended)
+        if ended:
+            # Only the emptied table tells that this is done, as no checkpoint would replay it.
+            self._carry_out(judged)
+            self.held.replace(known.limit(0), load)
+        else:
+            waiting = known.join(judged.entries, "batch_id", "left_anti")
+            self._carry_out(judged, lambda: self.held.replace(waiting, load))
+
+    def _carry_out(self, judged: Judged, *chores: Callable[[], object]) -> None:
+        def run_outputs() -> None:
+            for output in self.outputs if judged.outcomes - {NO_BARS} else ():
+                output(judged)
+
+        def keep_results() -> None:
+            if judged.outcomes & {LOADED, BLOCKED}:
+                self.history.append(judged.results, judged.load)
+
+        side_by_side(self.spark, run_outputs, keep_results, *chores)
+
+    def _recorded(self, known: DataFrame, load: str, ended: bool) -> Judged:
+        """Enter the whole batches in the ledger unless this load has, and log what it says."""
+        if not self.ledger.has(load):
+            self.ledger.append(self._entries(known, ended), load)
+        entries = self.ledger.read_load(load)
+        outcomes, newest = set(), None
+        for entry in entries.toLocalIterator():
+            _log_entry(entry)
+            outcomes.add(entry.outcome)
+            if entry.outcome == LOADED and not entry.overtaken:
+                newest = entry.batch_id if newest is None else max(newest, entry.batch_id)
+        return Judged(load, known, entries, frozenset(outcomes), newest)
+
+    def _whole_batches(self, known: DataFrame, reached: list[Row], ended: bool) -> DataFrame:
+        """The gate's judgement of the batches that no more messages can belong to."""
+        size = F.col("batch_size")
+        announced = F.max(size).alias("batch_size")
+        batches = self.gate.judge(self.gate.tally(known, announced), announced)
+        if ended:
+            return batches
+        whole = size == _UNLABELLED
+        if self.partitions and len(reached) >= self.partitions:
+            whole |= F.col("batch_id") < min(partition.last for partition in reached)
+        if any(partition.size for partition in reached):
+            ids = known.groupBy("batch_id").agg(F.count_distinct("id").alias("ids"))
+            batches, whole = batches.join(ids, "batch_id"), whole | (F.col("ids") >= size)
+        return batches.where(whole)
+
+    def _entries(self, known: DataFrame, ended: bool) -> DataFrame:
+        batch_id, size = F.col("batch_id"), F.col("batch_size")
+        ends = F.min(batch_id).alias("first"), F.max(batch_id).alias("last")
+        reached = known.groupBy("partition_id").agg(*ends, F.max(size).alias("size")).collect()
+
+        # The ledger's files are in the order of batches and of time, so nearly all are skipped.
+        now = F.unix_millis(F.current_timestamp())
+        first = F.lit(min((partition.first for partition in reached), default=None))
+        earlier = self.ledger.read(where=(batch_id >= first) | (F.col("timestamp_ms") >= now))
+        decided = earlier.select("batch_id", F.lit(True).alias("decided")).distinct()
+        last = earlier.select(
+            F.struct(
+                F.max("timestamp_ms").alias("time"),
+                F.max(F.when(F.col("outcome") == LOADED, batch_id)).alias("loaded"),
             )
-            .collect()
         )
-        if not per_check:
-            log.info("Load %s has no bars and is skipped", load)
-            return
-        for table, check, total, failed, _ in sorted(per_check):
-            level = logging.WARNING if failed else logging.INFO
-            log.log(level, "Load %s: %s.%s failed for %d of %d", load, table, check, failed, total)
-        any_blocked = any(check.failed for check in per_check)
-        judged = Judged(load, bars, results, per_check[0].newest_passing, any_blocked)
-        for output in self.outputs:
-            output(judged)
-
-    def _handle(self, bars: DataFrame, trigger: Trigger) -> None:
-        with cached(trigger.label(bars)) as bars:
-            whole = self._hold_back_newest(bars, trigger.load) if self.open_batch else bars
-            self.judge(whole, trigger.load)
-
-    def _hold_back_newest(self, bars: DataFrame, load: str) -> DataFrame:
-        known = bars.unionByName(self.open_batch.read(before=load))
-        newest = F.lit(known.agg(F.max("batch_id")).first()[0])
-        self.open_batch.replace(known.where(F.col("batch_id") == newest), load)
-        return known.where(F.col("batch_id") < newest)
-
-    def _closing_load(self) -> str:
-        return f"{self.open_batch.loads()[-1]}-end"
-
-    def _timed(self, report: DataFrame) -> DataFrame:
+        labelled = ~size.eqNullSafe(_UNLABELLED)
+        outcome = (
+            F.when(F.col("decided") & labelled, LATE)
+            .when(F.col("bars") == 0, NO_BARS)
+            .when(F.col("passed"), LOADED)
+            .otherwise(BLOCKED)
+        )
+        batches = self._whole_batches(known, reached, ended).join(decided, "batch_id", "left")
+        batches = batches.withColumns({"outcome": outcome, "last": last.scalar()})
+        checked = F.col("outcome").isin(LOADED, BLOCKED)
         if self.triggers is None:
-            report = report.withColumn("triggered_at", utc_now())
+            turn = F.row_number().over(Window.partitionBy(checked).orderBy("batch_id"))
+            time = F.greatest(now - 1, F.col("last.time")) + turn
         else:
-            report = report.join(self.triggers, "batch_id", "left")
-        millis = epoch_millis(F.col("triggered_at"))
-        return report.select("*", status(), millis.alias("timestamp_ms"))
+            batches = batches.join(self.triggers, "batch_id", "left")
+            time = epoch_millis(F.col("triggered_at"))
+        return batches.select(
+            "batch_id",
+            "received",
+            (F.col("received") - F.col("bars")).alias("dropped"),
+            F.col("bars").alias("parsed"),
+            F.when(F.col("outcome") == LOADED, F.col("bars")).otherwise(0).alias("loaded_rows"),
+            "outcome",
+            F.when(checked, self._failed_checks()).otherwise("").alias("failed_checks"),
+            time.alias("timestamp_ms"),
+            (labelled & (F.col("last.loaded") > batch_id)).alias("overtaken"),
+            F.when(checked, self.gate.results).alias("results"),
+        )
+
+    def _failed_checks(self) -> Column:
+        names = [f"{table}.{rule.name}" for table, rule in self.gate.checks]
+        by_name = sorted(enumerate(names), key=lambda check: check[1])
+        return F.concat_ws(",", *[F.when(F.col("failed")[n] > 0, name) for n, name in by_name])
+
+    def _closing_load(self) -> str | None:
+        """The name under which the held batches would be judged, unless they have been."""
+        unclosed = [load for load in self.held.loads()[-1:] if not load.endswith(_END)]
+        return unclosed[0] + _END if unclosed else None
+
+
+def _log_entry(entry: Row) -> None:
+    for result in entry.results or ():
+        log.log(
+            logging.INFO if result.passed else logging.WARNING,
+            "Batch %d: %s.%s failed for %d of %d",
+            entry.batch_id,
+            result.table_name,
+            result.check_name,
+            result.failed_rows,
+            result.total_rows,
+        )
+    log.log(
+        logging.INFO if entry.outcome == LOADED else logging.WARNING,
+        "Batch %d: %d received, %d dropped, %d parsed; %s",
+        entry.batch_id,
+        entry.received,
+        entry.dropped,
+        entry.parsed,
+        entry.outcome,
+    )

@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from tickgate import schemas
 from tickgate.analytics.averages import (
     PRICE_TOTALS,
-    add_totals,
     average_prices,
     price_totals,
+    summed_totals,
     with_averages,
 )
 from tickgate.catalog.registry import Catalog, case_fqn
 from tickgate.functions.times import utc_now
-from tickgate.models.anomalies import score_bars
+from tickgate.models.anomalies import Baselines, score_bars
 from tickgate.operators.rows import greatest_per_key
 from tickgate.quality.backlog import for_quarantine
 from tickgate.quality.gate import QualityGate
-from tickgate.sources.tables import KeyedTable, Target
+from tickgate.sources.tables import KeyedTable, Table, Target
 from tickgate.store.folder import Store
 from tickgate.streaming.gated_load import Judged, Output
 from tickgate.workspace import side_by_side
@@ -45,9 +45,9 @@ def replace_snapshot(store: Store) -> Output:
     """Make the newest passing batch's averages the whole snapshot, so other symbols vanish."""
 
     def output(judged: Judged) -> None:
-        if judged.any_passed:
+        if judged.newest_passing is not None:
             newest = judged.bars.where(F.col("batch_id") == judged.newest_passing)
-            store.replace_averages(average_prices(newest), judged.load)
+            store.replace_averages(average_prices(newest.dropna(subset="symbol")), judged.load)
 
     return output
 
@@ -67,7 +67,7 @@ def together(*steps: Output) -> Output:
 
 
 def quarantine_blocked(quarantine: Target, gate: QualityGate) -> Output:
-    """Keep the bars of blocked batches, which would otherwise be gone with their offsets."""
+    """Keep blocked and late bars, which would otherwise be gone with their offsets."""
 
     def output(judged: Judged) -> None:
         if judged.any_blocked:
@@ -76,7 +76,7 @@ def quarantine_blocked(quarantine: Target, gate: QualityGate) -> Output:
     return output
 
 
-def flag_anomalies(alerts: Target, baselines: DataFrame) -> Output:
+def flag_anomalies(alerts: Target, baselines: Baselines) -> Output:
     """Record the loaded bars that pass every check and yet are abnormal for their symbol."""
 
     def output(judged: Judged) -> None:
@@ -107,7 +107,6 @@ def publish_results(catalog: Catalog, gate: QualityGate, namespace: str = NAMESP
     )
     catalog.register(declared)
 
-    # Batches that are judged together share a time, so their results would look like repeats.
     message = F.format_string("Batch %d: %s", "batch_id", "message")
     columns = {"table_fqn": table_fqn, "message": message, "outcome_id": F.lit(None)}
 
@@ -144,8 +143,22 @@ class RunningAverages:
         if not self.table.exists():
             self.table.replace(with_averages(price_totals(stored)), last_load)
 
+    def catch_up(self, stocks: Table) -> None:
+        """Add each load of the store that the totals lack, whichever job appended it."""
+        stored = stocks.loads()
+        self.start_from(stocks.read(), *stored[-1:])
+        start, *added = self.table.loads()
+        counted = {*added, *(stored[: stored.index(start) + 1] if start in stored else ())}
+        for load in stored:
+            if load not in counted:
+                self.add(stocks.read_load(load), load)
+
+    def add(self, bars: DataFrame, load: str) -> None:
+        """Add bars to their symbols' totals, unless this load is in already."""
+        added = price_totals(bars)
+        known = self.table.read_groups(added, ["symbol"]).select(*added.columns)
+        self.table.upsert(with_averages(summed_totals(known.union(added))), load)
+
     def __call__(self, judged: Judged) -> None:
         if judged.any_passed:
-            added = price_totals(judged.admitted)
-            totals = add_totals(self.table.read_groups(added, ["symbol"]), added)
-            self.table.upsert(with_averages(totals), judged.load)
+            self.add(judged.admitted, judged.load)
