@@ -1,6 +1,6 @@
 """Cutting texts by content, so that equal windows of bytes can be sent to the same place.
 
-A window's *anchor* is the least hash of the substrings of about half its length that lie in it, a
+A window's *anchor* is the least hash of the substrings of two thirds its length that lie in it, a
 minimizer (Roberts et al., 2004). Equal windows have equal anchors, and neighbouring windows mostly
 do too. A *segment* is a maximal run of windows with one anchor.
 """
@@ -27,7 +27,7 @@ class Segments(NamedTuple):
 
 def find_segments(data: np.ndarray, offsets: np.ndarray, width: int) -> Segments:
     """The segments that hold every window of ``width`` bytes that lies within a text."""
-    gram = max(8, width // 16 * 8)
+    gram = max(8, width // 12 * 8)
     grams = width - gram + 1
     inside = np.ones(len(data), bool)
     tails = np.minimum(np.diff(offsets), width - 1)
