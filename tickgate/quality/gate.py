@@ -52,40 +52,17 @@ class QualityGate:
         This first step spreads a large batch over tasks, and leaves few rows to look up in the
         allow-list. ``extras`` are further aggregates, which thus need no pass of their own.
         """
-        failed = F.array(*[rule.failures for rule in self.field_rules]).alias("failed")
-        return (
-            prepared(bars, self.field_rules)
-            .groupBy("batch_id", "symbol")
-            .agg(F.count("*").alias("bars"), failed, *average_columns(), *extras)
-        )
+        groups = prepared(bars, self.field_rules).groupBy("batch_id", "symbol")
+        return groups.agg(*self._per_symbol, *extras)
 
     def judge(self, tallies: DataFrame, *extras: Column) -> DataFrame:
         """Per batch: its rows ``received``, its ``bars`` and ``symbols``, and if it ``passed``.
 
         ``failed`` has the number of rows for each check. ``extras`` are aggregates of the tallies.
         """
-        keyed = F.col("symbol").isNotNull()
-
-        def total(count: Column, where: Column = keyed) -> Column:
-            return F.sum(F.when(where, count).otherwise(0))
-
-        failures = [
-            *[total(F.col("failed")[n]) for n in range(len(self.field_rules))],
-            total(F.col("bars"), keyed & self.symbol_rule.broken),
-            *[F.count_if(keyed & rule.broken) for rule in self.analytics_rules],
-        ]
-        return (
-            prepared(tallies, [self.symbol_rule])
-            .groupBy("batch_id")
-            .agg(
-                F.sum("bars").alias("received"),
-                total(F.col("bars")).alias("bars"),
-                F.count("symbol").alias("symbols"),
-                F.array(*failures).alias("failed"),
-                *extras,
-            )
-            .withColumn("passed", F.array_max("failed") == 0)
-        )
+        groups = prepared(tallies, [self.symbol_rule]).groupBy("batch_id")
+        judged = groups.agg(*self._per_batch, *extras)
+        return judged.withColumn("passed", F.array_max("failed") == 0)
 
     @cached_property
     def results(self) -> Column:
@@ -117,6 +94,30 @@ class QualityGate:
         tallies = materialized(self.tally(bars, *total_columns()))
         return summed_totals(bars_of(tallies, self.judge(tallies).where("passed")))
 
+    @cached_property
+    def _per_symbol(self) -> list[Column]:
+        failed = F.array(*[rule.failures for rule in self.field_rules])
+        return [F.count("*").alias("bars"), failed.alias("failed"), *average_columns()]
+
+    @cached_property
+    def _per_batch(self) -> list[Column]:
+        keyed = F.col("symbol").isNotNull()
+
+        def total(count: Column, where: Column = keyed) -> Column:
+            return F.sum(F.when(where, count).otherwise(0))
+
+        failures = [
+            *[total(F.col("failed")[n]) for n in range(len(self.field_rules))],
+            total(F.col("bars"), keyed & self.symbol_rule.broken),
+            *[F.count_if(keyed & rule.broken) for rule in self.analytics_rules],
+        ]
+        return [
+            F.sum("bars").alias("received"),
+            total(F.col("bars")).alias("bars"),
+            F.count("symbol").alias("symbols"),
+            F.array(*failures).alias("failed"),
+        ]
+
 
 def bars_of(bars: DataFrame, batches: DataFrame) -> DataFrame:
     """The bars with a symbol whose ``batch_id`` is in the table ``batches``."""

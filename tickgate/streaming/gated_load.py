@@ -1,8 +1,10 @@
 """The consumer: gather each batch until it is whole, judge it once, and only then write it."""
 
 import logging
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -204,51 +206,55 @@ class GatedLoad:
         batch_id, size = F.col("batch_id"), F.col("batch_size")
         ends = F.min(batch_id).alias("first"), F.max(batch_id).alias("last")
         reached = known.groupBy("partition_id").agg(*ends, F.max(size).alias("size")).collect()
+        batches = self._whole_batches(known, reached, ended)
 
         # The ledger's files are in the order of batches and of time, so nearly all are skipped.
-        now = F.unix_millis(F.current_timestamp())
+        now = time.time_ns() // 1_000_000
         first = F.lit(min((partition.first for partition in reached), default=None))
         earlier = self.ledger.read(where=(batch_id >= first) | (F.col("timestamp_ms") >= now))
-        decided = earlier.select("batch_id", F.lit(True).alias("decided")).distinct()
-        last = earlier.select(
-            F.struct(
-                F.max("timestamp_ms").alias("time"),
-                F.max(F.when(F.col("outcome") == LOADED, batch_id)).alias("loaded"),
-            )
-        )
-        labelled = ~size.eqNullSafe(_UNLABELLED)
-        outcome = (
-            F.when(F.col("decided") & labelled, LATE)
-            .when(F.col("bars") == 0, NO_BARS)
-            .when(F.col("passed"), LOADED)
-            .otherwise(BLOCKED)
-        )
-        batches = self._whole_batches(known, reached, ended).join(decided, "batch_id", "left")
-        batches = batches.withColumns({"outcome": outcome, "last": last.scalar()})
-        checked = F.col("outcome").isin(LOADED, BLOCKED)
+        late = overtaken = F.lit(False)
+        if not earlier.coalesce(1).isEmpty():
+            loaded = F.when(F.col("outcome") == LOADED, batch_id)
+            last_time, last_loaded = earlier.agg(F.max("timestamp_ms"), F.max(loaded)).first()
+            now = max(now, (last_time or 0) + 1)
+            decided = earlier.select("batch_id", F.lit(True).alias("decided")).distinct()
+            batches = batches.join(decided, "batch_id", "left")
+            labelled = ~size.eqNullSafe(_UNLABELLED)
+            late = labelled & F.col("decided")
+            overtaken = labelled & (batch_id < F.lit(last_loaded))
+
         if self.triggers is None:
-            turn = F.row_number().over(Window.partitionBy(checked).orderBy("batch_id"))
-            time = F.greatest(now - 1, F.col("last.time")) + turn
+            with_results = Window.partitionBy(F.col("bars") > 0).orderBy("batch_id")
+            stamp = F.row_number().over(with_results) + (now - 1)
         else:
             batches = batches.join(self.triggers, "batch_id", "left")
-            time = epoch_millis(F.col("triggered_at"))
-        return batches.select(
-            "batch_id",
-            "received",
-            (F.col("received") - F.col("bars")).alias("dropped"),
-            F.col("bars").alias("parsed"),
-            F.when(F.col("outcome") == LOADED, F.col("bars")).otherwise(0).alias("loaded_rows"),
-            "outcome",
-            F.when(checked, self._failed_checks()).otherwise("").alias("failed_checks"),
-            time.alias("timestamp_ms"),
-            (labelled & (F.col("last.loaded") > batch_id)).alias("overtaken"),
-            F.when(checked, self.gate.results).alias("results"),
+            stamp = epoch_millis(F.col("triggered_at"))
+        placed = batches.withColumns({"late": late, "overtaken": overtaken})
+        return placed.select(stamp.alias("timestamp_ms"), *self._account)
+
+    @cached_property
+    def _account(self) -> list[Column]:
+        """The rest of a judged batch's entry, once it is known whether the batch is ``late``."""
+        bars = F.col("bars")
+        outcome = (
+            F.when(F.col("late"), LATE)
+            .when(bars == 0, NO_BARS)
+            .when(F.col("passed"), LOADED)
+            .otherwise(BLOCKED)
         )
-
-    def _failed_checks(self) -> Column:
-        names = [f"{table}.{rule.name}" for table, rule in self.gate.checks]
-        by_name = sorted(enumerate(names), key=lambda check: check[1])
-        return F.concat_ws(",", *[F.when(F.col("failed")[n] > 0, name) for n, name in by_name])
+        checked = outcome.isin(LOADED, BLOCKED)
+        names = sorted((f"{t}.{rule.name}", n) for n, (t, rule) in enumerate(self.gate.checks))
+        failed = F.concat_ws(",", *[F.when(F.col("failed")[n] > 0, name) for name, n in names])
+        columns = {
+            **{name: F.col(name) for name in ("batch_id", "received", "overtaken")},
+            "dropped": F.col("received") - bars,
+            "parsed": bars,
+            "loaded_rows": F.when(outcome == LOADED, bars).otherwise(0),
+            "outcome": outcome,
+            "failed_checks": F.when(checked, failed).otherwise(""),
+            "results": F.when(checked, self.gate.results),
+        }
+        return [value.alias(name) for name, value in columns.items()]
 
     def _closing_load(self) -> str | None:
         """The name under which the held batches would be judged, unless they have been."""
