@@ -16,8 +16,8 @@ from tickgate.llm.backoff import score_documents
 
 
 def ngram_counts(words, order):
-    grams = (tuple(words[end - n : end]) for n in range(order + 1) for end in range(max(n, 1), len(words) + 1))
-    return Counter(grams)
+    ends = range(1, len(words) + 1)
+    return Counter(tuple(words[end - n : end]) for end in ends for n in range(min(order, end) + 1))
 
 
 def plain_scores(rows, order=3, other_texts=None):
@@ -70,14 +70,15 @@ def test_texts_and_ngrams_are_each_shuffled_once(spark, folders):
     scored = score_documents(spark.read.parquet(f"{folders['sample']}/documents.parquet"))
     scored.collect()
     final_plan = scored._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
-    made = [line for line in final_plan.splitlines() if "- Exchange hashpartitioning" in line]
-    assert len(made) == 3
+    made = [line for line in final_plan.splitlines() if "- Exchange shufflepartitionid" in line]
+    assert len(made) == 3 and "hashpartitioning" not in final_plan
 
 
 @given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1))))
 def test_parcels_return_the_integers_they_were_given(rows):
     values = np.array([value for row in rows for value in sorted(row)], np.int64)
     offsets = offsets_of(np.array([len(row) for row in rows], np.int64))
-    for pack, unpack in ((parcels.pack, parcels.unpack), (parcels.pack_rising, parcels.unpack_rising)):
+    codecs = {parcels.pack: parcels.unpack, parcels.pack_rising: parcels.unpack_rising}
+    for pack, unpack in codecs.items():
         got_values, got_offsets = unpack(pack(values, offsets))
         assert (got_values.tolist(), got_offsets.tolist()) == (values.tolist(), offsets.tolist())

@@ -66,12 +66,8 @@ def score_documents(
         .applyInArrow(_join_counts, parcel_schema("counts"))
     )
     total = partial(_sum_scores, order, shards, backoff, corpus is None)
-    return (
-        scored.rows.groupBy("bundle")
-        .cogroup(joined.groupBy("recipient"))
-        .applyInArrow(total, StructType([scored.rows.schema["carried"], *results]))
-        .select("carried.*", *results.names)
-    )
+    schema = StructType([scored.rows.schema["carried"], *results])
+    return scored.receive(joined, total, schema).select("carried.*", *results.names)
 
 
 def _ngram_keys(words: Words, order: int, shards: int) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -94,7 +90,7 @@ def _exploded(bundles: Bundles, order: int, shards: int) -> DataFrame:
         return pa.table({**address, "keys": keys, "counts": counts})
 
     exploded = map_groups(bundles.rows, "bundle", explode, parcel_schema("keys", "counts"))
-    return exploded.repartition("recipient")
+    return parcels.delivered(exploded, shards)
 
 
 def _count_table(ngrams: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ does not. Parcels get smaller instead, until each is the one row that it would b
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,7 +46,7 @@ class Bundles:
         cores = documents.sparkSession.sparkContext.defaultParallelism
         count = max(cores, math.ceil(size / bundle_bytes))
         rows = spread(documents).select(
-            F.pmod(F.xxhash64("doc_id", text), F.lit(count)).alias("bundle"),
+            F.pmod(F.xxhash64("doc_id", text), F.lit(count)).cast("int").alias("bundle"),
             F.col("doc_id").cast("bigint"),
             carried(keep, results).alias("carried"),
             text,
@@ -58,7 +58,14 @@ class Bundles:
                 frames = [compressor.compress(text) for text in batch["text"].to_pylist()]
                 yield batch.drop_columns("text").append_column("text", pa.array(frames))
 
-        return cls(map_batches(rows, compress, rows.schema).repartition("bundle"), count)
+        return cls(map_batches(rows, compress, rows.schema).repartitionById(count, "bundle"), count)
+
+    def receive(
+        self, answers: DataFrame, work: Callable[..., pa.Table], schema: StructType | str
+    ) -> DataFrame:
+        """What ``work`` makes of each bundle's rows and the parcels that are addressed to it."""
+        arrived = delivered(answers, self.count).groupBy("recipient")
+        return self.rows.groupBy("bundle").cogroup(arrived).applyInArrow(work, schema)
 
 
 def open_bundle(rows: pa.Table) -> tuple[pa.Table, pa.Array]:
@@ -71,15 +78,20 @@ def open_bundle(rows: pa.Table) -> tuple[pa.Table, pa.Array]:
 
 def parcel_schema(*columns: str) -> str:
     """The schema of parcels with these columns."""
-    return ", ".join(["recipient bigint", "sender bigint", *[f"{name} binary" for name in columns]])
+    return ", ".join(["recipient int", "sender int", *[f"{name} binary" for name in columns]])
+
+
+def delivered(parcels: DataFrame, recipients: int) -> DataFrame:
+    """The parcels with a partition for each recipient. A hash would give some tasks several."""
+    return parcels.repartitionById(recipients, "recipient")
 
 
 def address(bundle: pa.Table, recipients: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """The address columns and offsets of a bundle's parcels, for rows sorted by recipient."""
     starts, lengths = runs(recipients)
     columns = {
-        "recipient": recipients[starts].astype(np.int64),
-        "sender": np.full(len(starts), bundle["bundle"][0].as_py(), np.int64),
+        "recipient": recipients[starts].astype(np.int32),
+        "sender": np.full(len(starts), bundle["bundle"][0].as_py(), np.int32),
     }
     return columns, offsets_of(lengths)
 

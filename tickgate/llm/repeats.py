@@ -16,7 +16,7 @@ both before and after the shuffle. If it stands in many different surroundings,
 stock phrase does, it is split into a block per window. So no block grows with the corpus.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -80,17 +80,16 @@ def remove_repeats(
     bundles = Bundles.of(documents, keep, results, bundle_bytes)
     cores = documents.sparkSession.sparkContext.defaultParallelism
     shards = max(cores, bundles.count // _BUNDLES_PER_SHARD)
-    texts = bundles.rows.groupBy("bundle")
+
+    def in_shards(sent: DataFrame, work: Callable, schema: str) -> DataFrame:
+        return map_groups(parcels.delivered(sent, shards), "recipient", work, schema)
 
     census = map_groups(bundles.rows, "bundle", partial(_list_anchors, width, shards), _CENSUS)
-    routes = map_groups(census, "recipient", partial(_choose_blocks, bundles.count), _ROUTES)
-    passages = texts.cogroup(routes.groupBy("recipient")).applyInArrow(
-        partial(_send_passages, width, shards), _PASSAGES
-    )
-    repeats = map_groups(passages, "recipient", partial(_find_repeats, width), _REPEATS)
-    cleaned = texts.cogroup(repeats.groupBy("recipient")).applyInArrow(
-        partial(_cut_out, whole_characters), StructType([bundles.rows.schema["carried"], *results])
-    )
+    routes = in_shards(census, partial(_choose_blocks, bundles.count), _ROUTES)
+    passages = bundles.receive(routes, partial(_send_passages, width, shards), _PASSAGES)
+    repeats = in_shards(passages, partial(_find_repeats, width), _REPEATS)
+    schema = StructType([bundles.rows.schema["carried"], *results])
+    cleaned = bundles.receive(repeats, partial(_cut_out, whole_characters), schema)
     return cleaned.select("carried.*", *results.names)
 
 
