@@ -71,7 +71,9 @@ def test_matches_never_cross_documents(spark):
     check(spark, [(1, whole[:40]), (2, whole[40:80]), (3, whole), (4, whole), (5, whole)])
 
 
-@pytest.mark.parametrize(("width", "bundle_bytes"), [(50, 1 << 22), (50, 8000), (8, 30_000), (133, 30_000)])
+@pytest.mark.parametrize(
+    ("width", "bundle_bytes"), [(50, 1 << 22), (50, 8000), (8, 30_000), (133, 30_000)]
+)
 def test_rare_frequent_and_varied_repeats(spark, width, bundle_bytes):
     chance = random.Random(width)
     stock_line, base = prose(12, 100), prose(120, 101)
@@ -79,11 +81,19 @@ def test_rare_frequent_and_varied_repeats(spark, width, bundle_bytes):
     for _ in range(100):
         start, edit = chance.randrange(300), chance.randrange(300, 600)
         texts.append(base[start:edit] + "#" + base[edit:])
-    texts += [prose(100, 200 + n // 2)[n:] for n in range(40)] + ["ab" * n for n in range(20, 90, 7)]
+    texts += [prose(100, 200 + n // 2)[n:] for n in range(40)]
+    texts += ["ab" * n for n in range(20, 90, 7)]
     chance.shuffle(texts)
     check(spark, list(enumerate(texts)), width=width, bundle_bytes=bundle_bytes)
 
 
+@pytest.mark.parametrize("short_runs", [0, 150])
+def test_very_long_periodic_texts_make_only_small_blocks(spark, short_runs):
+    texts = [f"{'a' * (50 + n)} {n}" for n in range(short_runs)]
+    texts += ["a" * 1_000_000, "b" + "a" * 900_000, "tick " * 90_000, "tick " * 20, prose(9) * 5000]
+    check(spark, list(enumerate([*texts, prose(9) * 3000])))
+
+
 def test_the_sample_documents(spark, folders):
     documents = spark.read.parquet(f"{folders['sample']}/documents.parquet")
     check(spark, [tuple(row) for row in documents.select("doc_id", "text").collect()])

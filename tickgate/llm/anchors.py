@@ -2,7 +2,7 @@
 
 A window's *anchor* is the least hash of the substrings of two thirds its length that lie in it, a
 minimizer (Roberts et al., 2004). Equal windows have equal anchors, and neighbouring windows mostly
-do too. A *segment* is a maximal run of windows with one anchor.
+do too. A *segment* is a run of windows with one anchor. Only periodic text makes long ones.
 """
 
 from typing import NamedTuple
@@ -13,6 +13,7 @@ from tickgate.llm.arrays import chain, eight_bytes, mix, ranges, runs
 
 # Windows are hashed so many at a time, to stay in the processor's cache.
 _CHUNK = 1 << 15
+_LONGEST_SEGMENT = 128
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -38,8 +39,10 @@ def find_segments(data: np.ndarray, offsets: np.ndarray, width: int) -> Segments
         hashes = _gram_hashes(data[first : first + _CHUNK + width - 1], gram)
         least = _sliding_minimum(hashes, grams)
         starts, windows = runs(least, inside[first : first + len(least)])
-        within = inside[first + starts]
-        starts, windows = starts[within], windows[within]
+        pieces = inside[first + starts] * -(-windows // _LONGEST_SEGMENT)
+        skipped = _LONGEST_SEGMENT * ranges(np.zeros_like(pieces), pieces)
+        starts = starts.repeat(pieces) + skipped
+        windows = np.minimum(windows.repeat(pieces) - skipped, _LONGEST_SEGMENT)
         totals = np.cumulative_sum(hashes, include_initial=True)
         digests = totals[starts + windows + grams - 1] - totals[starts]
         found.append(Segments(first + starts, windows, mix(least[starts]), mix(digests)))

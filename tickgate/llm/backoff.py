@@ -90,7 +90,7 @@ def _exploded(bundles: Bundles, order: int, shards: int) -> DataFrame:
         return pa.table({**address, "keys": keys, "counts": counts})
 
     exploded = map_groups(bundles.rows, "bundle", explode, parcel_schema("keys", "counts"))
-    return parcels.delivered(exploded, shards)
+    return parcels.dealt(exploded, shards)
 
 
 def _count_table(ngrams: DataFrame) -> DataFrame:

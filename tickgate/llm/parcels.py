@@ -1,10 +1,10 @@
 """Shuffling a row per word or per substring at a few bytes each, by packing rows into parcels.
 
 Documents are dealt by hash into *bundles* of a few megabytes, and keys by hash into *shards*. All
-rows that one bundle has for one shard, or the reverse, travel as a *parcel*: a single Spark row with
-a binary value of variable-length integers per column. An answer lists its rows in the order of the
-question, so it needs no keys. The number of bundles and shards grows with the data and their size
-does not. Parcels get smaller instead, until each is the one row that it would be anyway.
+rows that one bundle has for one shard, or the reverse, travel as a *parcel*: a single Spark row
+with a binary value of variable-length integers per column. An answer lists its rows in the order of
+the question, so it needs no keys. The number of bundles and shards grows with the data and their
+size does not. Parcels get smaller instead, until each is the one row that it would be anyway.
 """
 
 import itertools
@@ -27,6 +27,8 @@ BUNDLE_BYTES = 4 << 20
 
 # What a document without text costs a task, so that a bundle holds a bounded number of them.
 _ROW_BYTES = 64
+# A packed byte is several times the work of one in an ordinary shuffle.
+_TASKS_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -58,13 +60,13 @@ class Bundles:
                 frames = [compressor.compress(text) for text in batch["text"].to_pylist()]
                 yield batch.drop_columns("text").append_column("text", pa.array(frames))
 
-        return cls(map_batches(rows, compress, rows.schema).repartitionById(count, "bundle"), count)
+        return cls(dealt(map_batches(rows, compress, rows.schema), count, "bundle"), count)
 
     def receive(
         self, answers: DataFrame, work: Callable[..., pa.Table], schema: StructType | str
     ) -> DataFrame:
         """What ``work`` makes of each bundle's rows and the parcels that are addressed to it."""
-        arrived = delivered(answers, self.count).groupBy("recipient")
+        arrived = dealt(answers, self.count).groupBy("recipient")
         return self.rows.groupBy("bundle").cogroup(arrived).applyInArrow(work, schema)
 
 
@@ -81,9 +83,10 @@ def parcel_schema(*columns: str) -> str:
     return ", ".join(["recipient int", "sender int", *[f"{name} binary" for name in columns]])
 
 
-def delivered(parcels: DataFrame, recipients: int) -> DataFrame:
-    """The parcels with a partition for each recipient. A hash would give some tasks several."""
-    return parcels.repartitionById(recipients, "recipient")
+def dealt(rows: DataFrame, groups: int, column: str = "recipient") -> DataFrame:
+    """Deal numbered groups out to partitions in turn. A hash would give some tasks far more."""
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(min(groups, _TASKS_PER_PARTITION * configured), column)
 
 
 def address(bundle: pa.Table, recipients: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:

@@ -54,8 +54,8 @@ _NO_BLOCK, _BY_ANCHOR, _BY_WINDOW, _FIRST_STRETCH = range(4)
 
 _CENSUS = parcel_schema("anchors", "details")
 _ROUTES = parcel_schema("routes")
-_PASSAGES = parcel_schema("blocks", "doc_ids", "starts", "windows", "text", "settled")
-_REPEATS = parcel_schema("spans")
+_PASSAGES = parcel_schema("blocks", "doc_ids", "starts", "windows", "text", "repeats", "twins")
+_REPEATS = parcel_schema("repeats", "twins")
 
 
 def remove_repeats(
@@ -82,14 +82,14 @@ def remove_repeats(
     shards = max(cores, bundles.count // _BUNDLES_PER_SHARD)
 
     def in_shards(sent: DataFrame, work: Callable, schema: str) -> DataFrame:
-        return map_groups(parcels.delivered(sent, shards), "recipient", work, schema)
+        return map_groups(parcels.dealt(sent, shards), "recipient", work, schema)
 
     census = map_groups(bundles.rows, "bundle", partial(_list_anchors, width, shards), _CENSUS)
     routes = in_shards(census, partial(_choose_blocks, bundles.count), _ROUTES)
     passages = bundles.receive(routes, partial(_send_passages, width, shards), _PASSAGES)
     repeats = in_shards(passages, partial(_find_repeats, width), _REPEATS)
     schema = StructType([bundles.rows.schema["carried"], *results])
-    cleaned = bundles.receive(repeats, partial(_cut_out, whole_characters), schema)
+    cleaned = bundles.receive(repeats, partial(_cut_out, width, whole_characters), schema)
     return cleaned.select("carried.*", *results.names)
 
 
@@ -161,7 +161,8 @@ def _list_anchors(width: int, shards: int, rows: pa.Table) -> pa.Table:
     stretches = segments.starts[in_order[listed]] // _STRETCH_BYTES
     address, offsets = parcels.address(rows, anchors >> _KEY_BITS)
     details = parcels.pack(stretches << _VARIANT_BITS | variants, offsets)
-    return pa.table({**address, "anchors": parcels.pack_rising(anchors, offsets), "details": details})
+    anchors = parcels.pack_rising(anchors, offsets)
+    return pa.table({**address, "anchors": anchors, "details": details})
 
 
 def _choose_blocks(bundles: int, census: pa.Table) -> pa.Table:
@@ -183,36 +184,16 @@ def _choose_blocks(bundles: int, census: pa.Table) -> pa.Table:
     return pa.table({**parcels.return_address(census), "routes": parcels.pack(routes, offsets)})
 
 
-def _passages(
-    data: np.ndarray, offsets: np.ndarray, answers: np.ndarray, width: int, shards: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The start, number of windows and block of a bundle's passages. Odd blocks are frequent."""
-    segments = find_segments(data, offsets, width)
-    in_order, _, listed = _census_order(segments, shards)
-    routes = np.empty(len(in_order), np.int64)
-    routes[in_order] = answers[listed.cumsum() - 1]
-
-    pieces = np.select([routes == _NO_BLOCK, routes == _BY_WINDOW], [0, segments.windows], 1)
-    starts, routes = ranges(segments.starts, pieces), routes.repeat(pieces)
-    single = routes == _BY_WINDOW
-    windows = np.where(single, 1, segments.windows.repeat(pieces))
-    hashes = np.where(routes == _BY_ANCHOR, segments.anchors.repeat(pieces), mix(routes))
-    hashes[single] = window_hashes(data, starts[single], width)
-    blocks = _sharded(hashes, shards) & ~1 | (routes < _FIRST_STRETCH)
-    firsts = runs(blocks, starts - offsets_of(windows)[:-1])[0]
-    return starts[firsts], np.add.reduceat(windows, firsts), blocks[firsts]
-
-
 def _originals(
-    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, blocks: np.ndarray, owners: np.ndarray
+    data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, blocks: np.ndarray, owners: np.ndarray
 ) -> np.ndarray:
     """The passage that stands for each: itself, or in a frequent block its earliest equal."""
     originals = np.arange(len(starts))
     frequent = np.flatnonzero(blocks & 1)
     frequent = frequent[np.lexsort((owners[frequent], blocks[frequent]))]
-    for first, end in cuts(offsets_of(lengths[frequent]), BUNDLE_BYTES):
+    for first, end in cuts(offsets_of(sizes[frequent]), BUNDLE_BYTES):
         chosen = frequent[first:end]
-        texts = binary_rows(data[ranges(starts[chosen], lengths[chosen])], offsets_of(lengths[chosen]))
+        texts = binary_rows(data[ranges(starts[chosen], sizes[chosen])], offsets_of(sizes[chosen]))
         texts = texts.dictionary_encode().indices.to_numpy()
         kinds = rows_of(offsets_of(runs(blocks[chosen])[1])) << 32 | texts
         _, firsts, kinds = np.unique(kinds, return_index=True, return_inverse=True)
@@ -220,37 +201,80 @@ def _originals(
     return originals
 
 
+def _passages(
+    data: np.ndarray, offsets: np.ndarray, answers: np.ndarray, width: int, shards: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A bundle's passages as columns of (start, windows, block). Odd blocks are frequent.
+
+    The copies that were folded into them come apart, as columns of (start, windows, source).
+    """
+    segments = find_segments(data, offsets, width)
+    in_order, _, listed = _census_order(segments, shards)
+    routes = np.empty(len(in_order), np.int64)
+    routes[in_order] = answers[listed.cumsum() - 1]
+    folded = []
+
+    def without_copies(starts: np.ndarray, windows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        blocks = _sharded(hashes, shards) | 1
+        sources = starts[_originals(data, starts, windows + width - 1, blocks, starts)]
+        folded.append(np.stack([starts, windows, sources])[:, sources != starts])
+        return np.stack([starts, windows, blocks])[:, sources == starts]
+
+    by_anchor, varied = (
+        without_copies(*[column[routes == route] for column in segments[:3]])
+        for route in (_BY_ANCHOR, _BY_WINDOW)
+    )
+    singles = ranges(*varied[:2])
+    by_window = without_copies(singles, np.ones_like(singles), window_hashes(data, singles, width))
+
+    rare = routes >= _FIRST_STRETCH
+    starts, windows = segments.starts[rare], segments.windows[rare]
+    blocks = _sharded(mix(routes[rare]), shards) & ~1
+    firsts = runs(blocks, starts - offsets_of(windows)[:-1])[0]
+    by_stretch = np.stack([starts[firsts], np.add.reduceat(windows, firsts), blocks[firsts]])
+    return np.hstack([by_stretch, by_anchor, by_window]), np.hstack(folded)
+
+
 def _send_passages(width: int, shards: int, rows: pa.Table, routes: pa.Table) -> pa.Table:
-    """Send a bundle's passages to their blocks. Folded copies go along as ``settled`` spans."""
+    """Send a bundle's passages to their blocks.
+
+    Folded copies of an earlier document's passage are ``repeats`` already. Those of their own
+    document's are ``twins`` that share its fate. The shards only pass both on.
+    """
     rows, texts = open_bundle(rows)
     data, offsets = bytes_of(texts)
     answers = parcels.unpack(routes.sort_by("sender")["routes"])[0]
-    starts, windows, blocks = _passages(data, offsets, answers, width, shards)
+    passages, folded = _passages(data, offsets, answers, width, shards)
+    starts, windows, blocks = passages[:, np.lexsort((passages[0], passages[2] >> _KEY_BITS))]
+    address, bounds = parcels.address(rows, blocks >> _KEY_BITS)
     doc_ids = rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
-    owners, lengths = doc_ids[np.searchsorted(offsets, starts, "right") - 1], windows + width - 1
-
-    folded = owners[_originals(data, starts, lengths, blocks, owners)] < owners
-    settled = _united(starts[folded], (starts + lengths)[folded]).ravel()
-    sent = np.flatnonzero(~folded)
-    sent = sent[np.argsort(blocks[sent] >> _KEY_BITS, kind="stable")]
-    address, bounds = parcels.address(rows, blocks[sent] >> _KEY_BITS)
-    # Any shard can pass the settled spans on, so each parcel takes an equal share.
-    shares = 2 * np.linspace(0, len(settled) // 2, len(bounds)).astype(np.int64)
+
+    def owners(places: np.ndarray) -> np.ndarray:
+        return doc_ids[np.searchsorted(offsets, places, "right") - 1]
+
+    def in_equal_shares(records: np.ndarray) -> pa.Array:
+        shares = np.linspace(0, len(records), len(bounds)).astype(np.int64)
+        return parcels.pack(records.ravel(), shares * records.shape[1])
+
+    folded = folded[:, folded[0].argsort()]
+    is_twin = owners(folded[0]) == owners(folded[2])
+    copy_starts, copy_windows, _ = folded[:, ~is_twin]
     return pa.table(
         {
             **address,
-            "blocks": parcels.pack(blocks[sent] % (1 << _KEY_BITS), bounds),
-            "doc_ids": parcels.pack_rising(owners[sent], bounds),
-            "starts": parcels.pack_rising(starts[sent], bounds),
-            "windows": parcels.pack(windows[sent], bounds),
-            "text": parcels.pack_text(data, starts[sent], lengths[sent], bounds),
-            "settled": parcels.pack(settled, shares),
+            "blocks": parcels.pack(blocks % (1 << _KEY_BITS), bounds),
+            "doc_ids": parcels.pack_rising(owners(starts), bounds),
+            "starts": parcels.pack_rising(starts, bounds),
+            "windows": parcels.pack(windows, bounds),
+            "text": parcels.pack_text(data, starts, windows + width - 1, bounds),
+            "repeats": in_equal_shares(_united(copy_starts, copy_starts + copy_windows)),
+            "twins": in_equal_shares(folded[:, is_twin].T),
         }
     )
 
 
 def _find_repeats(width: int, passages: pa.Table) -> pa.Table:
-    """Answer one shard's passages with the spans of their windows that an earlier document has."""
+    """Answer one shard's passages with the runs of their windows that an earlier document has."""
     blocks, bounds = parcels.unpack(passages["blocks"])
     owners, starts = (parcels.unpack_rising(passages[name])[0] for name in ("doc_ids", "starts"))
     windows, data = parcels.unpack(passages["windows"])[0], parcels.unpack_text(passages["text"])
@@ -262,47 +286,57 @@ def _find_repeats(width: int, passages: pa.Table) -> pa.Table:
     earliest = earliest_owners(*texts, blocks[searched], owners[searched], width)
     first_windows = offsets_of(windows[searched])[originals]
 
-    # Each parcel gets a range of positions of its own, so that its spans stay apart.
-    apart = starts.max() + windows.max() + width
+    # Each parcel gets a range of positions of its own, so that its runs stay apart.
+    apart = starts.max() + windows.max() + 1
     starts = starts + apart * rows_of(bounds)
     found = []
     for first, end in cuts(offsets_of(windows), _SYMBOLS_AT_ONCE):
         counts = windows[first:end]
-        repeated = earliest[ranges(first_windows[first:end], counts)] < owners[first:end].repeat(counts)
-        repeats = ranges(starts[first:end], counts)[repeated]
-        found.append(_united(repeats, repeats + width).ravel())
-    senders, spans = np.divmod(np.concatenate(found), apart)
-    spans = parcels.pack(spans, np.searchsorted(senders, np.arange(len(bounds))))
-    spans = pc.binary_join_element_wise(spans, passages["settled"].cast(spans.type), b"")
-    return pa.table({**parcels.return_address(passages), "spans": spans})
+        first_owners = earliest[ranges(first_windows[first:end], counts)]
+        repeats = ranges(starts[first:end], counts)[first_owners < owners[first:end].repeat(counts)]
+        found.append(_united(repeats, repeats + 1).ravel())
+    senders, repeats = np.divmod(np.concatenate(found), apart)
+    repeats = parcels.pack(repeats, np.searchsorted(senders, np.arange(len(bounds))))
+    repeats = pc.binary_join_element_wise(repeats, passages["repeats"].cast(repeats.type), b"")
+    address = parcels.return_address(passages)
+    return pa.table({**address, "repeats": repeats, "twins": passages["twins"]})
 
 
 def _united(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A row of start and end for each run of overlapping spans, which are sorted by start.
-
-    Spans that only touch stay apart, since they may lie in different texts.
-    """
+    """A row of start and end for each maximal run of ranges, which are sorted by their starts."""
     reached = np.maximum.accumulate(ends)
     apart = np.ones(len(starts) + 1, bool)
-    apart[1:-1] = starts[1:] >= reached[:-1]
+    apart[1:-1] = starts[1:] > reached[:-1]
     return np.column_stack([starts[apart[:-1]], reached[apart[1:]]])
 
 
-def _cut_out(whole_characters: bool, rows: pa.Table, repeats: pa.Table) -> pa.Table:
-    """Remove the spans that the shards found from one bundle's texts."""
+def _repeated_windows(size: int, answers: pa.Table) -> np.ndarray:
+    """The starts and the ends of the runs of a bundle's repeated windows."""
+    repeated = np.zeros(size, bool)
+    starts, ends = parcels.unpack(answers["repeats"])[0].reshape(-1, 2).T
+    repeated[ranges(starts, ends - starts)] = True
+    starts, windows, sources = parcels.unpack(answers["twins"])[0].reshape(-1, 3).T
+    twins, sources = ranges(starts, windows), ranges(sources, windows)
+    # A segment's source may itself consist of windows that are twins.
+    for _ in range(2):
+        repeated[twins] = repeated[sources]
+    return np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
+
+
+def _cut_out(width: int, whole_characters: bool, rows: pa.Table, answers: pa.Table) -> pa.Table:
+    """Remove the windows that the shards found from one bundle's texts."""
     rows, texts = open_bundle(rows)
     data, offsets = bytes_of(texts)
-    spans = parcels.unpack(repeats["spans"])[0].reshape(-1, 2)
-    starts, ends = spans[np.argsort(spans[:, 0])].T
+    starts, ends = _repeated_windows(len(data), answers) + [[0], [width - 1]]
     if whole_characters:
         inner = np.append(data >> 6 == 0b10, False)
         inner[offsets] = False
         for _ in range(3):
             starts, ends = starts - inner[starts], ends + inner[ends]
 
-    # With a gap between neighbouring texts, spans that touch can be united too.
+    # A gap between neighbouring texts keeps their spans apart.
     gaps, spaced = np.searchsorted(offsets, starts, "right") - 1, offsets + np.arange(len(offsets))
-    spans = _united(starts + gaps, ends + gaps + 1) - (0, 1)
+    spans = _united(starts + gaps, ends + gaps)
     bounds = np.searchsorted(spans[:, 0], spaced)
     in_bundle = spans - rows_of(bounds)[:, None]
     stretches = np.diff(in_bundle.ravel(), prepend=0, append=len(data))
