@@ -31,13 +31,16 @@ def classifier(spark):
     return train(spark, [("http://casino-win.test/", True), *good, ("http://now.test/", None)])
 
 
-@given(st.text("ab", min_size=1, max_size=9), st.dictionaries(st.text("ab", max_size=4), st.integers(1, 9)))
+@given(
+    st.text("ab", min_size=1, max_size=9),
+    st.dictionaries(st.text("ab", max_size=4), st.integers(1, 9)),
+)
 def test_viterbi_finds_the_likeliest_of_all_splits(name, counts):
     def likelihood(words):
         return math.prod(counts[w] / 100 if w in counts else 0.01 ** len(w) / 101 for w in words)
 
     spans = itertools.combinations(range(len(name) + 1), 2)
-    known = [[start, end, counts[name[start:end]]] for start, end in spans if name[start:end] in counts]
+    known = [[a, b, counts[name[a:b]]] for a, b in spans if name[a:b] in counts]
     gaps = itertools.product(["", " "], repeat=len(name))
     splits = ["".join(itertools.chain(*zip(name, gap))).split() for gap in gaps]
     found = likeliest_words(name, known, 100)
@@ -66,7 +69,7 @@ def test_naive_bayes_catches_a_name_that_runs_bad_words_together(spark, classifi
 
 def test_the_longest_rule_for_a_host_or_its_parents_wins(spark, classifier):
     cases = {
-        "https://WWW.Example.COM/en/a?b": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
+        "x://WWW.Example.COM/en/a?b": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
         "http://awww.example.com/en/#x": ("awww.example.com", "/en/", "example.com/en/", "block"),
         "http://casino.example.com/EN/": ("casino.example.com", "/EN/", "com/", "allow"),
         "http://net/fr/\nx://y/": ("net", "/fr/\nx://y/", "net/fr/", "block"),
@@ -76,7 +79,7 @@ def test_the_longest_rule_for_a_host_or_its_parents_wins(spark, classifier):
         "example.com/en/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
-        f"x://{'a' * 5000}": ("a" * 5000, "", None, "allow"),
+        f"x://{'a' * 500_000}": ("a" * 500_000, "", None, "allow"),
     }
     rows = pages(spark, cases)
     judged = judge_urls(rows.union(rows), URL_RULES, classifier).drop("log_odds")

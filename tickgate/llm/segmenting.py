@@ -16,14 +16,17 @@ from tickgate.llm.batches import map_batches
 from tickgate.operators.rows import lookup
 
 LONGEST_WORD = 24
+# The most that one label of a host name can hold.
+LONGEST_NAME = 63
 
 # An unknown word is as likely as one seen once, times this for each of its letters.
 _UNKNOWN_LETTER = 0.01
 
 
 def letter_runs(text: Column) -> Column:
-    """The maximal runs of letters in a text, lower-cased; none for null."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0)
+    """A text's runs of letters, lower-cased; none for null. Overlong ones come in pieces."""
+    run = F.lit(rf"\p{{L}}{{1,{LONGEST_NAME}}}")
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), run, 0)
 
 
 def count_words(texts: DataFrame, text: Column) -> DataFrame:
@@ -32,7 +35,7 @@ def count_words(texts: DataFrame, text: Column) -> DataFrame:
 
 
 def segment_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
-    """Each distinct, non-empty ``name`` with its likeliest ``words``. Both inputs are read twice."""
+    """Each distinct, non-empty ``name`` with its likeliest ``words``. Reads both inputs twice."""
     total = word_counts.agg(F.sum("count")).first()[0] or 1
     names = names.select("name").where(F.length("name") > 0).distinct()
     ends = names.select(
@@ -42,9 +45,10 @@ def segment_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
     )
     starts = F.sequence(F.greatest(F.col("end") - LONGEST_WORD, F.lit(0)), F.col("end") - 1)
     word = F.substring("name", F.col("start") + 1, F.col("end") - F.col("start"))
-    parts = ends.withColumn("start", F.explode(starts)).select("key", "start", "end", word.alias("word"))
+    parts = ends.withColumn("start", F.explode(starts)).withColumn("word", word).drop("name")
     known = lookup(parts, word_counts.where("count > 0").select("word", "count"), "word", "inner")
-    known = known.groupBy("key").agg(F.collect_list(F.array("start", "end", "count")).alias("known"))
+    span = F.array("start", "end", "count")
+    known = known.groupBy("key").agg(F.collect_list(span).alias("known"))
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

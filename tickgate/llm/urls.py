@@ -21,6 +21,8 @@ from tickgate.workspace import materialized
 
 ALLOW, BLOCK = "allow", "block"
 
+JUDGEMENT = "host string, path string, rule string, verdict string, log_odds double"
+
 _SMOOTHING = 0.1
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
@@ -49,8 +51,8 @@ class UrlClassifier:
         """
         labelled = examples.select(*host_and_path(), "blocked").dropna()
         labelled = materialized(labelled.groupBy("host", "path", "blocked").count())
-        bad, good = (F.sum(F.when(F.col("blocked") == v, F.col("count")).otherwise(0)) for v in (True, False))
-        by_class = bad.alias("bad"), good.alias("good")
+        bad = F.sum(F.col("count") * F.col("blocked").cast("int"))
+        by_class = bad.alias("bad"), (F.sum("count") - bad).alias("good")
         counts = materialized(_words(labelled, word_counts).groupBy("word").agg(*by_class))
         bad_urls, good_urls = (count or 0 for count in labelled.agg(*by_class).first())
         smoothed = [F.col(name) + _SMOOTHING for name in ("bad", "good")]
@@ -63,10 +65,10 @@ class UrlClassifier:
         return cls(word_counts, counts.select("word", weight.alias("weight")), prior)
 
     def evidence(self, addresses: DataFrame) -> DataFrame:
-        """The summed weight, ``evidence``, of each (``host``, ``path``) that has a known word."""
+        """The summed weight, ``evidence``, of each ``address`` that has a known word."""
         words = _words(addresses.select("host", "path").distinct(), self.word_counts)
         weighted = lookup(words, self.weights, "word", "inner")
-        return weighted.groupBy("host", "path").agg(F.sum("weight").alias("evidence"))
+        return weighted.groupBy("address").agg(F.sum("weight").alias("evidence"))
 
 
 def host_and_path(url: str = "url") -> tuple[Column, Column]:
@@ -92,7 +94,7 @@ def judge_urls(
     that are equally long, one that blocks wins. A null or malformed URL has an empty host and path,
     and so the prior decides. Every row is judged, repeated ones too.
     """
-    results = StructType.fromDDL("host string, path string, rule string, verdict string, log_odds double")
+    results = StructType.fromDDL(JUDGEMENT)
     rows = pages.select(carried(keep, results).alias("carried"), *host_and_path())
     host, path = F.col("host"), F.col("path")
     matches = [
@@ -104,7 +106,7 @@ def judge_urls(
     ]
     match = F.coalesce(*matches, F.lit(None).cast("array<string>"))
     log_odds = F.zeroifnull("evidence") + classifier.prior
-    return lookup(rows, classifier.evidence(rows), ["host", "path"]).select(
+    return lookup(rows.select("*", _address()), classifier.evidence(rows), "address").select(
         "carried.*",
         "host",
         "path",
@@ -114,8 +116,15 @@ def judge_urls(
     )
 
 
+def _address() -> Column:
+    """A short key for ``host`` and ``path``, which may be long and have very many words."""
+    return F.unhex(F.md5(F.concat("host", "path"))).alias("address")
+
+
 def _words(addresses: DataFrame, word_counts: DataFrame) -> DataFrame:
     """Each row once per ``word`` of its host and path. A name is segmented once however common."""
-    named = addresses.withColumn("name", F.explode(letter_runs(F.concat("host", "path"))))
-    segmented = materialized(segment_names(materialized(named.select("name").distinct()), word_counts))
+    name = F.explode(letter_runs(F.concat("host", "path"))).alias("name")
+    named = addresses.select("*", _address()).select("*", name).drop("host", "path")
+    names = materialized(named.select("name").distinct())
+    segmented = materialized(segment_names(names, word_counts))
     return lookup(named, segmented, "name", "inner").withColumn("word", F.explode("words"))
