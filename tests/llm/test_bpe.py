@@ -49,6 +49,12 @@ def test_it_does_not_matter_where_the_input_is_cut(size):
     assert streamed(load_bpe(BYTE_BPE), text, size) == library_ids(BYTE_BPE, [text])[0]
 
 
+def test_words_of_many_windows_encode_as_in_the_library():
+    texts = ["".join(random.Random(n).choices("etaoinshr", k=9000 + n)) for n in range(20)]
+    encoded = load_bpe(BYTE_BPE).encode([text.encode() for text in texts])
+    assert [ids.tolist() for ids in encoded] == library_ids(BYTE_BPE, texts)
+
+
 @pytest.mark.parametrize("unit", ["a", " ", "=", "漢", "word "])
 def test_the_encoder_holds_a_bounded_number_of_bytes(unit):
     machines, held, emitted = load_bpe(BYTE_BPE), Held(), 0

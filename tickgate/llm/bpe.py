@@ -101,7 +101,8 @@ class ByteBpe:
 
         places = offsets_of(self._sizes[ids])
         limits = np.where(ended, bounds[1:], np.maximum(bounds[1:] - self.lookahead, resumed))
-        firsts, ends = np.searchsorted(places, resumed), np.searchsorted(places, limits, "right") - 1
+        firsts = np.searchsorted(places, resumed)
+        ends = np.searchsorted(places, limits, "right") - 1
         results = []
         for data, first, end, encoded in zip(inputs, firsts, ends, places[ends] - bounds[:-1]):
             context = min(self._context, int(encoded))
@@ -168,7 +169,7 @@ def encode_documents(
     """Each row's ``n_tokens`` and ``ids``, as little-endian unsigned 32-bit integers.
 
     Nothing is added, padded or truncated, and a special token's own text becomes that token. A
-    null or empty text has no ids. Every row is encoded, whatever its ``doc_id``. There is no shuffle.
+    null or empty text has no ids. Every row is encoded, whatever its ``doc_id``, where it lies.
     """
 
     def encode(texts: pa.Array) -> list:

@@ -14,13 +14,17 @@ import pandas as pd
 from tickgate.llm.arrays import offsets_of, ranges, runs
 
 NO_TOKEN = -1
+_LOOKAHEADS_PER_WINDOW = 16
+
+# The left token, the right one, and the one that they make.
+Merge = tuple[int, int, int]
 
 
 class MergeList:
     """Merges of two tokens into a third, by rank. ``spellings`` has the bytes of each token."""
 
-    def __init__(self, spellings: dict[int, bytes], merges: Sequence[tuple[int, int, int]]):
-        singles = {spelling[0]: token for token, spelling in spellings.items() if len(spelling) == 1}
+    def __init__(self, spellings: dict[int, bytes], merges: Sequence[Merge]):
+        singles = {data[0]: token for token, data in spellings.items() if len(data) == 1}
         if len(singles) < 256:
             raise ValueError("Every byte needs a token of its own")
         self.lookahead = sufficient_lookahead(spellings, merges)
@@ -31,14 +35,14 @@ class MergeList:
     def transduce(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each byte of the words in ``data``, the token that starts there or ``NO_TOKEN``.
 
-        All words advance side by side. Each step reads a window of twice the lookahead, emits the
+        All words advance side by side. Each step reads a window of a few lookaheads, emits the
         tokens that are final and goes on behind them, so a word may be of any length.
         """
         emitted = np.full(len(data), NO_TOKEN, np.int32)
         cursors, ends = offsets[:-1], offsets[1:]
         while (unread := cursors < ends).any():
             cursors, ends = cursors[unread], ends[unread]
-            horizons = np.minimum(cursors + 2 * self.lookahead, ends)
+            horizons = np.minimum(cursors + _LOOKAHEADS_PER_WINDOW * self.lookahead, ends)
             self._merge(data, cursors, horizons - cursors, emitted)
             cut_short = np.flatnonzero(horizons < ends)
             cursors, read_from = horizons.copy(), cursors
@@ -73,7 +77,7 @@ class MergeList:
             tokens, places = tokens[staying], places[staying]
 
 
-def sufficient_lookahead(spellings: dict[int, bytes], merges: Sequence[tuple[int, int, int]]) -> int:
+def sufficient_lookahead(spellings: dict[int, bytes], merges: Sequence[Merge]) -> int:
     """How many bytes must follow a token for it to be final; at least the longest token's.
 
     ``reach[t]`` is how far before the unread input the first doubtful token can start, if it is
