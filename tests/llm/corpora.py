@@ -66,7 +66,8 @@ def with_clashes(rows):
 def library_ids(path, texts):
     """What the tokenizers library makes of whole texts."""
     texts = [text or "" for text in texts]
-    return [one.ids for one in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    encodings = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    return [encoding.ids for encoding in encodings]
 
 
 def id_list(ids):

@@ -67,7 +67,8 @@ def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [INF, 1.0]]
     rows = [(n, vector, 0) for n, vector in enumerate(odd * 2)]
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (None, [1.0, 2.0], 0)]
-    rows += [(30, [1e300, 2e300], 0), (31, [1e-300, 2e-300], 0), (31, None, 0), (32, [1.0, 2.0, 0.0], 0)]
+    rows += [(30, [1e300, 2e300], 0), (31, [1e-300, 2e-300], 0), (31, None, 0)]
+    rows += [(32, [1.0, 2.0, 0.0], 0)]
     alone = [(n, 0, n, True) for n in [*range(12), 20, 21, 32]]
     expected = [*alone, (30, 1, 30, True), (31, 1, 30, False)]
     assert_rows(find_embedding_duplicates(embeddings(spark, rows)), expected)

@@ -19,7 +19,11 @@ def mean_likeness(fingerprints, pair):
 
 @pytest.mark.parametrize(
     ("first", "second"),
-    [([1.0], [4.0]), ([0.02, 3.5, 700.0], [0.05, 0.0, 500.0]), ([1.0] * 9 + [0.0], [0.0] + [1.0] * 9)],
+    [
+        ([1.0], [4.0]),
+        ([0.02, 3.5, 700.0], [0.05, 0.0, 500.0]),
+        ([1.0] * 9 + [0.0], [0.0] + [1.0] * 9),
+    ],
 )
 def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark, first, second):
     rows = [
@@ -59,6 +63,7 @@ def test_weights_that_are_not_finite_and_positive_do_not_count(spark):
 
 
 def test_the_plan_runs_no_python_and_sorts_nothing(spark):
-    plan = fingerprint_documents(corpus(spark, ["a"]))._jdf.queryExecution().executedPlan().toString()
+    fingerprints = fingerprint_documents(corpus(spark, ["a"]))
+    plan = fingerprints._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "SortAggregate"))
     assert plan.count("Exchange") <= 1

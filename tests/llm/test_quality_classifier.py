@@ -25,7 +25,7 @@ def model(spark):
     return train_classifier(corpus(spark, [*texts, None]), frame(spark, labels, LABEL), max_rows=40)
 
 
-def test_held_out_documents_are_classified_rightly_whatever_their_labels_say(spark, tmp_path, folders):
+def test_held_out_documents_are_classified_rightly_without_their_labels(spark, tmp_path, folders):
     labels = read_table(spark, folders["sample"], "labels")
     scored = classify_quality(spark, folders["sample"])
     held_out = scored.where("held_out").join(labels, "doc_id").collect()

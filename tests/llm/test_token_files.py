@@ -31,7 +31,8 @@ def test_a_plane_holds_one_byte_or_bit_of_every_id():
 def test_any_stretch_of_any_ids_can_be_read(planes, count):
     ids = np.random.default_rng(count).integers(1 << 32, size=count, dtype=np.uint32)
     reader = PlaneReader(written(ids, planes, block_ids=50))
-    for start, end in itertools.combinations_with_replacement([0, count // 3, count // 2, count], 2):
+    places = [0, count // 3, count // 2, count]
+    for start, end in itertools.combinations_with_replacement(places, 2):
         assert reader.read(start, end).tolist() == ids[start:end].tolist()
 
 

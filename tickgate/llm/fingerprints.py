@@ -1,8 +1,8 @@
 """Document fingerprints by consistent weighted sampling (Ioffe, 2010), in Spark SQL alone.
 
 Each sample picks a term and a level of its weight. Two documents pick the same with a probability
-equal to their generalised Jaccard similarity: the sum of the lesser weights over that of the greater.
-Every random draw is a hash of the term and the sample's number, so there is nothing to broadcast.
+equal to their generalised Jaccard similarity: the sum of the lesser weights over that of the
+greater. Every random draw is a hash of the term and the sample's number, so nothing is broadcast.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickgate.operators.rows import with_computed
+
 SAMPLES = 32
 
 # A sample is written as so many hexadecimal digits.
@@ -30,14 +32,14 @@ def fingerprint_documents(
     text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
     words = F.array_remove(F.split(text, r"\s+"), "")
     terms = F.sort_array(F.transform(words, lambda word: F.xxhash64(word)))
-    rows = documents.select(F.struct(*keys).alias("owner"), F.explode(F.array(terms)).alias("terms"))
+    rows = with_computed(documents.select(F.struct(*keys).alias("owner"), "text"), "terms", terms)
 
     def term_at(place: Column) -> Column:
         return F.get("terms", place)
 
     places = F.sequence(F.lit(0), F.size("terms"))
     bounds = F.filter(places, lambda n: (n == 0) | ~term_at(n).eqNullSafe(term_at(n - 1)))
-    runs = rows.withColumn("bounds", F.explode(F.array(bounds))).select(
+    runs = with_computed(rows, "bounds", bounds).select(
         "*", F.posexplode_outer(F.slice("bounds", 2, F.size("bounds"))).alias("run", "end")
     )
     weighted = runs.select(
@@ -48,7 +50,9 @@ def fingerprint_documents(
     return fingerprint_terms(weighted, ["owner"], samples).select("owner.*", "fingerprint")
 
 
-def fingerprint_terms(weighted: DataFrame, keys: Sequence[str], samples: int = SAMPLES) -> DataFrame:
+def fingerprint_terms(
+    weighted: DataFrame, keys: Sequence[str], samples: int = SAMPLES
+) -> DataFrame:
     """The ``fingerprint`` of each ``keys``' rows of (``term``, ``weight``), for any real weights.
 
     Rows without a finite positive weight don't count, and a repeated term has its greatest weight.
@@ -87,6 +91,6 @@ def _candidate(term: Column, log_weight: Column, sample: int) -> Column:
 
 
 def _uniform(bits: Column, field: int) -> Column:
-    """One of three draws from (0, 1) in a hash. Minus the log of two draws' product is Gamma(2, 1)."""
+    """One of a hash's three draws from (0, 1). Minus the log of two's product is Gamma(2, 1)."""
     draw = F.shiftrightunsigned(bits, field * _DRAW_BITS).bitwiseAND((1 << _DRAW_BITS) - 1)
     return (draw + 0.5) * 2.0**-_DRAW_BITS

@@ -14,17 +14,19 @@ from tickgate.operators.rows import spread
 TRAINING_ROWS = 4096
 THRESHOLD = 0.7
 
+_FEATURES = "buckets array<int>, shares array<float>"
+
 
 def train_classifier(
     documents: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = TRAINING_ROWS
 ) -> SubwordModel:
     """Fit a model to the whole texts of at most ``max_rows`` documents, chosen by a hash.
 
-    ``labels`` has a ``doc_id`` and the column ``label``. Only values of 0 and 1 count, and of several
-    for one document the least. Without any, the model scores every text 0.5.
+    ``labels`` has a ``doc_id`` and the column ``label``. Only values of 0 and 1 count, and of
+    several for one document the least. Without any, the model scores every text 0.5.
     """
-    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
-    known = known.groupBy("doc_id").agg(F.min("label").alias("label"))
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label"))
+    known = known.where("label IN (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"))
     present = known.join(documents.select("doc_id"), "doc_id", "left_semi")
     sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
@@ -34,8 +36,7 @@ def train_classifier(
         buckets, shares, offsets = Features.of(batch).shares()
         return [list_rows(buckets, offsets), list_rows(shares, offsets)]
 
-    described = map_texts(texts, describe, "buckets array<int>, shares array<float>", sample.columns)
-    table = described.toArrow()
+    table = map_texts(texts, describe, _FEATURES, keep=["doc_id", "label"]).toArrow()
     rows = sorted(zip(*table.columns), key=lambda row: row[0].as_py())
     return SubwordModel.train(
         [

@@ -1,8 +1,8 @@
 """A text classifier on averaged embeddings of hashed words and subwords (Joulin et al., 2017).
 
 A text's features are its words, its pairs of neighbouring words and its words' character n-grams,
-each hashed into a bucket. Every bucket has a learned vector. Their mean over the text goes through a
-softmax layer, and both are trained together by stochastic gradient descent.
+each hashed into a bucket. Every bucket has a learned vector. Their mean over the text goes through
+a softmax layer, and both are trained together by stochastic gradient descent.
 """
 
 from dataclasses import dataclass
@@ -61,9 +61,8 @@ class Features:
         sizes = np.bincount(self.subword_owners, minlength=len(words.vocabulary))
         by_word = self.subword_buckets[np.argsort(self.subword_owners, kind="stable")]
         subwords = by_word[ranges(offsets_of(sizes)[codes], sizes[codes])]
-        keys = np.append(
-            texts.repeat(sizes[codes]) * BUCKETS + subwords, words.texts * BUCKETS + self.word_buckets
-        )
+        keys = texts.repeat(sizes[codes]) * BUCKETS + subwords
+        keys = np.append(keys, words.texts * BUCKETS + self.word_buckets)
         weights = np.append(repeats.repeat(sizes[codes]), np.ones(self.word_buckets.size))
         keys, found = np.unique(keys, return_inverse=True)
         texts, buckets = np.divmod(keys, BUCKETS)
@@ -72,8 +71,8 @@ class Features:
         return buckets.astype(np.int32), shares.astype(np.float32), offsets
 
     def _totals(self, values: np.ndarray) -> np.ndarray:
-        words = self.words
-        inner = np.bincount(self.subword_owners, values[self.subword_buckets], len(words.vocabulary))
+        words, subwords = self.words, values[self.subword_buckets]
+        inner = np.bincount(self.subword_owners, subwords, len(words.vocabulary))
         per_word = inner[words.codes] + values[self.word_buckets].sum(axis=0)
         return np.bincount(words.texts, per_word, len(words.counts))
 

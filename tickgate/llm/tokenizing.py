@@ -67,7 +67,7 @@ class WordwiseTokenizer:
         return np.insert(ids, starts[1:], end_id), starts + np.arange(len(starts))
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. A slot remembers its first word, which tends to be frequent."""
+        """The ids of distinct words. A slot keeps its first word, which tends to be frequent."""
         slots = hash_rows(words) % _SLOTS
         places = self._slots[slots]
         new = np.flatnonzero(pc.not_equal(self._words.take(places), words))
@@ -81,7 +81,7 @@ class WordwiseTokenizer:
         return ids.take(places)
 
     def _ask(self, words: pa.Array) -> pa.Array:
-        """The library's ids for words. It is faster on running text, so they are strung together."""
+        """The library's ids for words, strung together because it is faster on running text."""
         data, offsets = bytes_of(words)
         first_characters = offsets_of(data >> 6 != 0b10)[offsets]
         breaks = np.flatnonzero(~_between_words(data)[offsets])
