@@ -7,7 +7,6 @@ from functools import partial
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, frame
 from tests.llm.corpora import corpus, least_linked, odd_rows, prose
@@ -54,7 +53,8 @@ def test_crowded_buckets_around_the_threshold_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(clusters, "LINKS_PER_TASK", 40)
     # Each has a twin, but all the rest that share its buckets are just too different.
     common = numbered_words(0, 60)
-    texts = [f"{common} {numbered_words(100 * n, 100 * n + k)}" for n in range(1, 120) for k in (9, 22)]
+    starts = range(100, 12_000, 100)
+    texts = [f"{common} {numbered_words(n, n + own)}" for n in starts for own in (9, 22)]
     random.Random(0).shuffle(texts)
     rows = list(enumerate(texts))
     assert_rows(find_near_duplicates(corpus(spark, rows), 2), plain_groups(rows, 2))
@@ -67,12 +67,11 @@ def test_the_sample_documents(spark, folders):
 
 
 def test_odd_sketches_estimate_high_similarities_closely(spark):
-    texts = [numbered_words(1000 * n + shift, 1000 * n + shift + 190) for n in range(100) for shift in (0, 10)]
+    starts = [1000 * pair + shift for pair in range(100) for shift in (0, 10)]
+    texts = [numbered_words(start, start + 190) for start in starts]
     sketched = map_texts(corpus(spark, texts), partial(sketches.sketch, width=1), sketches.SKETCH)
-    pairs = sketched.groupBy(F.floor(F.col("doc_id") / 2)).agg(
-        sketches.estimated_similarity(F.min("parity"), F.max("parity")).alias("estimate")
-    )
-    estimates = np.array([row.estimate for row in pairs.collect()])
+    outlines = sketches.Outlines.of(sketched.orderBy("doc_id").toArrow())
+    estimates = outlines.similarity(np.arange(0, 200, 2), np.arange(1, 200, 2))
     assert estimates.mean() == pytest.approx(0.9, abs=0.007)
     assert estimates.std() < 0.026
     assert estimates.min() > sketches.least_plausible(0.9)

@@ -1,29 +1,39 @@
 """Near-duplicate documents: MinHash bands propose, odd sketches sift, and the full sets decide.
 
-Copies of one set of shingles collapse first. Within a band's bucket, each set is then compared with
-the bucket's first only, which already joins nearly all of a large group. A second pass takes every
-pair of a bucket that is still in different groups, so no link that matters is skipped, and the
-members of a group are never paired with each other.
+Copies of one set of shingles collapse first. Then come two passes over the bands' buckets. Each
+sifts sketches to call plausible neighbours to *meetings* of bounded size, where their texts are
+compared. A meeting reports a star of links for each group that it finds, never its pairs.
+
+The first pass compares a set only with one leader of each of its buckets. That takes linear time
+and joins nearly all of a large group. The second sifts every pair of a bucket that is still in
+different groups, so no link that matters is skipped.
 """
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickgate.llm import sketches
-from tickgate.llm.batches import map_batches, map_texts, slices, text_bytes
-from tickgate.llm.clusters import clusters
+from tickgate.llm.arrays import offsets_of, ranges, row_sums, runs
+from tickgate.llm.batches import map_batches, map_texts, slices, text_bytes, whole_groups
+from tickgate.llm.clusters import clusters, least_reachable
+from tickgate.llm.sketches import Outlines
+from tickgate.llm.tiles import SLICES, tiled, tiles_of
 from tickgate.operators.rows import lookup, spread
 from tickgate.workspace import materialized
 
 SHINGLE_WORDS = 5
 PERCENT = 80
 
-# A larger bucket is split into slices of about so many members.
-SLICE_MEMBERS = 128
+# A bucket is split into slices of about so many members, or fewer if they are longer than usual.
+SLICE_MEMBERS = 256
+_USUAL_SHINGLES = 2000
+_LEADERS_PER_SET = 3
+_ROWS_AT_ONCE = 8192
 
 
 def find_near_duplicates(
@@ -35,34 +45,39 @@ def find_near_duplicates(
     """Each row's ``n_shingles``, its ``component_id`` and whether it is the one that is ``kept``.
 
     Documents are linked if their sets of ``width``-word shingles have a Jaccard similarity of at
-    least ``percent``. A component is named by its least ``doc_id``. No link is false; one at exactly
-    80 percent is missed about once in 100,000. For lower thresholds, take 60, 80 or 120 ``bands``.
+    least ``percent``. A component is named by its least ``doc_id``. No link is false, and one at
+    just 80 percent is missed about once in 100,000. Lower thresholds need 60, 80 or 120 ``bands``.
 
-    A null text, like one without words, has no shingles and no links. Rows that share a ``doc_id``
-    each get a row, and count as linked. Rows without one are left out.
+    Words lie between ASCII white space and have A to Z lower-cased. Fewer than ``width`` are one
+    shingle. A null text, like one without words, has none and no links. Repeated rows each get a
+    row. Links are between ids, so different texts under one ``doc_id`` can join their groups. Rows
+    without an id are left out.
     """
     documents = documents.select(F.col("doc_id").cast("bigint"), "text").dropna(subset="doc_id")
     describe = partial(sketches.sketch, width=width, bands=bands)
     sketched = materialized(map_texts(spread(documents), describe, sketches.SKETCH))
-    first_copy = F.min(F.struct("doc_id", "n_shingles", "bands", "parity")).alias("first")
+    first_copy = F.min(F.struct("doc_id", "bands", *Outlines._fields)).alias("first")
     sets = sketched.where("n_shingles > 0").groupBy("set_digest").agg(first_copy)
     sets = materialized(sets.select("set_digest", "first.*"))
 
     members = materialized(_bucket_members(sets))
+    outlines = sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     texts = documents.select("doc_id", text_bytes().alias("text"))
-    texts = materialized(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
-    outlines = sets.select("doc_id", F.struct("n_shingles", "parity").alias("outline"))
-
-    first_pairs = materialized(_pairs_with_leaders(members, outlines, percent))
-    groups = materialized(clusters(_confirmed(first_pairs, texts, width, percent)))
-    open_pairs = _pairs_across_groups(members, groups, outlines, percent)
-    open_pairs = materialized(open_pairs.join(first_pairs, ["left", "right"], "left_anti"))
-    further_links = _confirmed(open_pairs, texts, width, percent)
+    candidates = materialized(outlines.select("doc_id", *Outlines._fields).join(texts, "doc_id"))
+    outlines = candidates.drop("text")
+
+    def links_of(meetings: DataFrame) -> DataFrame:
+        present = meetings.distinct().join(candidates, "doc_id")
+        present = present.repartition("meeting").sortWithinPartitions("meeting", "doc_id")
+        confirm = partial(_confirm, width, percent)
+        return materialized(map_batches(present, confirm, "left bigint, right bigint"))
+
+    groups = materialized(clusters(links_of(_meetings_with_leaders(members, outlines, percent))))
+    further_links = links_of(_meetings_across_groups(members, groups, outlines, percent))
     if not further_links.isEmpty():
         groups = clusters(further_links.union(groups))
 
-    roots = sets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    roots = roots.select("set_digest", F.coalesce("root", "doc_id").alias("root"))
+    roots = _with_roots(sets.select("set_digest", "doc_id"), groups).drop("doc_id")
     component = F.coalesce("root", "doc_id")
     return lookup(sketched, roots, "set_digest").select(
         "doc_id",
@@ -85,82 +100,107 @@ def drop_near_duplicates(
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
-    """The sets of every ``bucket`` that has several, with its ``size`` and least id, its ``leader``."""
-    entries = sets.select("doc_id", F.explode("bands").alias("bucket"))
+    """The sets of every ``bucket`` that has several, with the number of its ``slices``."""
+    share = F.greatest(F.lit(1), F.floor(F.col("n_shingles") / _USUAL_SHINGLES))
+    entries = sets.select("doc_id", share.alias("share"), F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min("doc_id").alias("leader")
+        F.count("*").alias("size"), F.ceil(F.sum("share") / SLICE_MEMBERS).alias("slices")
     )
-    return lookup(entries, buckets.where("size > 1"), "bucket", "inner")
+    return lookup(entries.drop("share"), buckets.where("size > 1"), "bucket", "inner")
 
 
-def _plausible(percent: int) -> Column:
-    """Whether the sizes and odd sketches of ``left_outline`` and ``right_outline`` allow a link."""
-    left, right = F.col("left_outline"), F.col("right_outline")
-    sizes = left["n_shingles"], right["n_shingles"]
-    estimate = sketches.estimated_similarity(left["parity"], right["parity"])
-    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (
-        estimate >= sketches.least_plausible(percent / 100)
-    )
+def _with_roots(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    rows = rows.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return rows.withColumn("root", F.coalesce("root", "doc_id"))
 
 
-def _with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
-    """Join the one other column of a ``table`` by ``doc_id``, for the left and right of each pair."""
-    for side in ("right", "left"):
-        pairs = pairs.join(table.toDF(side, f"{side}_{table.columns[1]}"), side)
-    return pairs
+def _meetings_with_leaders(members: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """Call each set to the meetings of those of its slices' leaders that it is most like.
 
+    In a large slice the leader differs from band to band, so each large group in it gets some.
+    """
 
-def _pairs_with_leaders(members: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
-    pairs = members.where("leader < doc_id").select("leader", "doc_id").toDF("left", "right")
-    return _with_both(pairs.distinct(), outlines).where(_plausible(percent)).select("left", "right")
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, ["slice"], _ROWS_AT_ONCE):
+            sets, doc_ids, keys = Outlines.of(batch), batch["doc_id"], batch["slice"].to_numpy()
+            starts, sizes = runs(keys)
+            leaders = (starts + keys[starts] % (sizes // 8 + 1)).repeat(sizes)
+            followers = np.flatnonzero(leaders != np.arange(len(batch)))
+            pairs = sets.plausible(followers, leaders[followers], percent)
+            columns = [*map(doc_ids.take, pairs), 1 - sets.similarity(*pairs)]
+            yield pa.record_batch(columns, ["doc_id", "leader", "distance"])
+
+    own_slice = F.xxhash64("bucket", F.pmod(F.xxhash64("doc_id", "bucket"), F.col("slices")))
+    rows = members.select("doc_id", own_slice.alias("slice")).join(outlines, "doc_id")
+    rows = rows.repartition("slice").sortWithinPartitions("slice", F.xxhash64("doc_id"))
+    by_distance = F.sort_array(F.collect_set(F.struct("distance", "leader")))
+    return (
+        map_batches(rows, propose, "doc_id bigint, leader bigint, distance double")
+        .groupBy("doc_id")
+        .agg(F.slice(by_distance, 1, _LEADERS_PER_SET).alias("nearest"))
+        .select("doc_id", F.explode("nearest.leader").alias("meeting"))
+        .select("meeting", F.explode(F.array("doc_id", "meeting")).alias("doc_id"))
+        .withColumn("root", F.col("doc_id"))
+    )
 
 
-def _pairs_across_groups(
+def _meetings_across_groups(
     members: DataFrame, groups: DataFrame, outlines: DataFrame, percent: int
 ) -> DataFrame:
-    """The plausible pairs of a bucket's followers that are not yet in one group.
+    """Call together the sets of a bucket that are plausibly linked but not yet in one group.
 
-    One of the two lies outside the bucket's largest group. Those outsiders visit each of its slices.
+    One of any such two lies outside the bucket's largest group, so only outsiders need to visit.
     """
-    followers = members.where("size > 2 AND leader < doc_id")
-    followers = followers.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    followers = followers.select("bucket", "size", "doc_id", F.coalesce("root", "doc_id").alias("root"))
-    shares = followers.groupBy("bucket", "root").count()
-    mixed = shares.groupBy("bucket").agg(
-        F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("groups")
-    )
-    followers = lookup(followers, mixed.where("groups > 1"), "bucket", "inner")
-    followers = materialized(followers.join(outlines, "doc_id"))
-
-    def side(rows: DataFrame, name: str, part: Column) -> DataFrame:
-        rows = rows.select("bucket", part.alias("slice"), "doc_id", "root", "outline")
-        return rows.toDF("bucket", "slice", name, f"{name}_root", f"{name}_outline")
 
-    count = F.ceil(F.col("size") / SLICE_MEMBERS)
-    residents = side(followers, "left", F.pmod(F.xxhash64("doc_id"), count))
-    every_slice = F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1))
-    outsiders = side(followers.where("root != largest"), "right", every_slice)
-    return (
-        outsiders.join(residents, ["bucket", "slice"])
-        .where((F.col("left_root") != F.col("right_root")) & _plausible(percent))
-        .select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-        .distinct()
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, ["bucket", *SLICES], _ROWS_AT_ONCE):
+            sets, rows = Outlines.of(batch), np.arange(len(batch))
+            doc_ids, roots = batch["doc_id"].to_numpy(), batch["root"].to_numpy()
+            tiles = tiles_of(batch, "bucket")
+            pairs = np.hstack([sets.plausible(rows[a, None], rows[b], percent) for a, b in tiles])
+            called, circles = least_reachable(*pairs[:, roots[pairs[0]] != roots[pairs[1]]])
+            # Named by its least document, a circle that several bands find meets only once.
+            hosts = doc_ids.copy()
+            np.minimum.at(hosts, circles, doc_ids[called])
+            invited = batch.select(["doc_id", "root", *SLICES]).take(called)
+            yield invited.append_column("host", pa.array(hosts[circles]))
+
+    members = _with_roots(members, groups)
+    shares = members.groupBy("bucket", "size", "root").count().where("count < size")
+    largest = shares.groupBy("bucket").agg(F.max(F.struct("count", "root")).alias("largest"))
+    mixed = lookup(members, largest, "bucket", "inner").select(
+        "bucket",
+        "doc_id",
+        "root",
+        (F.col("root") != F.col("largest.root")).alias("outsider"),
+        F.col("slices").alias("resident_slices"),
+        F.ceil(F.expr("slices * (size - largest.count) / size")).alias("visitor_slices"),
     )
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose full sets of shingles, compared word by word, are similar enough."""
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = lru_cache(maxsize=2)(partial(sketches.shingle_set, width=width))
-
-        def similar(left_text: bytes, right_text: bytes) -> bool:
-            left, right = shingles(left_text), shingles(right_text)
-            shared = len(left & right)
-            return shared > 0 and 100 * shared >= percent * (len(left) + len(right) - shared)
-
-        for batch in slices(batches, "right_text"):
-            verdicts = map(similar, batch["left_text"].to_pylist(), batch["right_text"].to_pylist())
-            yield batch.select(["left", "right"]).filter(list(verdicts))
-
-    return materialized(map_batches(_with_both(pairs, texts), confirm, "left bigint, right bigint"))
+    rows = tiled(mixed.join(outlines, "doc_id"), "bucket", "doc_id", F.lit(True), F.col("outsider"))
+    schema = ", ".join(f"{name} bigint" for name in ("doc_id", "root", *SLICES, "host"))
+    meeting = F.xxhash64("host", *SLICES).alias("meeting")
+    return map_batches(rows, sift, schema).select(meeting, "doc_id", "root")
+
+
+def _confirm(
+    width: int, percent: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Link the groups (``root``) that a meeting's full sets show to belong together."""
+    for batch in whole_groups(slices(batches), ["meeting"], _ROWS_AT_ONCE):
+        sets, roots = Outlines.of(batch), batch["root"].to_numpy()
+        shingles, offsets = sketches.exact_sets(batch["text"], width)
+        sizes, marked_by = np.diff(offsets), np.full(shingles.max(initial=0) + 1, -1)
+        joined = roots.copy()
+        for start, count in zip(*runs(batch["meeting"].to_numpy())):
+            present = joined[start : start + count]
+            for row in range(start, start + count - 1):
+                others = row + np.flatnonzero(joined[row : start + count] != joined[row])
+                if len(others) and len(others := sets.plausible(row, others, percent)[1]):
+                    marked_by[shingles[offsets[row] : offsets[row + 1]]] = row
+                    hits = marked_by[shingles[ranges(offsets[others], sizes[others])]] == row
+                    shared = row_sums(hits, offsets_of(sizes[others]))
+                    similar = 100 * shared >= percent * (sizes[row] + sizes[others] - shared)
+                    linked = joined[[row, *others[similar]]]
+                    present[np.isin(present, linked)] = linked.min()
+        changed = joined != roots
+        yield pa.record_batch([joined[changed], roots[changed]], ["left", "right"])

@@ -1,63 +1,96 @@
 """MinHash samples of a text's word shingles, banded for search and folded for comparison.
 
-An *odd sketch* (Mitzenmacher, Pagh and Pham, 2014) flips one bit of a bitmap per sample. The samples
-that two texts share cancel in the XOR of their bitmaps, so all its bits go to measuring the few that
-differ. For similar texts, 64 bytes are then nearly as precise as the 960 of the samples.
+An *odd sketch* (Mitzenmacher, Pagh and Pham, 2014) flips one bit of a bitmap per sample. Samples
+that two texts share cancel in the XOR of their bitmaps, so all its bits go to measuring the few
+that differ. For similar texts, 64 bytes are then nearly as precise as the 960 of the samples.
+
+A second bitmap folds the whole set in the same way. Each bit of its XOR proves that a shingle
+differs, which for short texts rules out even the pairs just under a threshold.
 """
 
 import math
-import operator
-from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from tickgate.llm.arrays import binary_rows, chain, list_rows, mix, row_sums, runs
+from tickgate.llm.arrays import (
+    binary_rows,
+    bytes_of,
+    chain,
+    list_rows,
+    mix,
+    row_sums,
+    rows_of,
+    runs,
+)
 from tickgate.llm.words import Words
 
 # Sets with a similarity of 0.8 share no band five times in a million.
 BANDS = 40
-BAND_SAMPLES = 6
-SAMPLES = BANDS * BAND_SAMPLES
+SAMPLES = 240
 SKETCH_BITS = 512
+SET_BITS = 1024
 
-SKETCH = "n_shingles bigint, set_digest binary, bands array<bigint>, parity array<bigint>"
+SKETCH = (
+    "n_shingles bigint, set_digest binary, bands array<bigint>, parity binary, set_parity binary"
+)
 
 _MULTIPLIERS, _MASKS = mix(np.arange(2 * SAMPLES)).astype(np.uint32).reshape(2, -1) | np.uint32(1)
 
 
-def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
-    """The distinct runs of ``width`` words, A to Z lower-cased. Fewer words are one shingle."""
-    words = text.lower().split()
-    return set(zip(*[words[first:] for first in range(min(width, len(words)))]))
+class Outlines(NamedTuple):
+    """The sizes and the two bitmaps of some sets, a row for each."""
+
+    n_shingles: np.ndarray
+    parity: np.ndarray
+    set_parity: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> "Outlines":
+        """From the columns of these names."""
+        bitmaps = [bytes_of(rows[name])[0].view(np.uint64) for name in cls._fields[1:]]
+        return cls(rows["n_shingles"].to_numpy(), *[b.reshape(len(rows), -1) for b in bitmaps])
+
+    def similarity(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The Jaccard similarity of pairs of rows, estimated from their odd sketches."""
+        odd_share = _differing_bits(self.parity, left, right) / SKETCH_BITS
+        differing = -SKETCH_BITS / 2 * np.log(np.maximum(1 - 2 * odd_share, 1e-9))
+        return np.maximum(1 - differing / (2 * SAMPLES), 0)
+
+    def plausible(self, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+        """Those of the pairs that may be so many ``percent`` similar. The two sides broadcast."""
+        sizes = self.n_shingles[left], self.n_shingles[right]
+        differing = _differing_bits(self.set_parity, left, right).clip(abs(sizes[0] - sizes[1]))
+        possible = differing * (100 + percent) <= sum(sizes) * (100 - percent)
+        pairs = np.stack([side[possible] for side in np.broadcast_arrays(left, right)])
+        return pairs[:, self.similarity(*pairs) >= least_plausible(percent / 100)]
 
 
 def sketch(texts: pa.Array, width: int, bands: int = BANDS) -> list:
     """The columns of ``SKETCH``. Equal sets of shingles have equal 128-bit digests."""
-    shingles, offsets = _hashed_sets(Words.split(texts), width)
+    words = Words.split(texts)
+    shingles, offsets = _sets(words, words.ngrams(width)[-1], width)
     digests = np.column_stack([row_sums(part, offsets) for part in (shingles, mix(shingles))])
     samples = chain(mix(np.arange(SAMPLES)), _min_hashes(shingles, offsets))
-    band_keys = samples.reshape(len(texts), bands, -1).sum(axis=2)
-
-    bits = (samples % SKETCH_BITS).astype(np.int64) + SKETCH_BITS * np.arange(len(texts))[:, None]
-    flipped = np.zeros(SKETCH_BITS * len(texts), np.uint8)
-    np.add.at(flipped, bits.ravel(), np.uint8(1))
     return [
         np.diff(offsets),
         binary_rows(digests.ravel(), 2 * np.arange(len(texts) + 1)),
-        list_rows(band_keys.view(np.int64)),
-        list_rows(np.packbits(flipped & 1).view(np.int64).reshape(len(texts), -1)),
+        list_rows(samples.reshape(len(texts), bands, -1).sum(axis=2).view(np.int64)),
+        _parities(samples.ravel(), SAMPLES * np.arange(len(texts) + 1), SKETCH_BITS),
+        _parities(shingles, offsets, SET_BITS),
     ]
 
 
-def estimated_similarity(left: Column, right: Column) -> Column:
-    """The Jaccard similarity of two sets, from the population count of their sketches' XOR."""
-    words = [left[n].bitwiseXOR(right[n]) for n in range(SKETCH_BITS // 64)]
-    odd_share = reduce(operator.add, map(F.bit_count, words)) / SKETCH_BITS
-    differing = -SKETCH_BITS / 2 * F.log(F.greatest(1 - 2 * odd_share, F.lit(1e-9)))
-    return F.greatest(1 - differing / (2 * SAMPLES), F.lit(0.0))
+def exact_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct shingles, numbered by their words and not by a hash, and its offsets."""
+    words = Words.split(texts)
+    numbers = words.codes.astype(np.int64)
+    for _ in range(1, width):
+        before = np.where(words.places > 0, np.roll(numbers, 1) + 1, 0)
+        numbers = pa.array(before << 32 | words.codes).dictionary_encode().indices
+        numbers = numbers.to_numpy().astype(np.int64)
+    return _sets(words, numbers, width)
 
 
 def least_plausible(similarity: float, deviations: float = 5.0) -> float:
@@ -68,10 +101,21 @@ def least_plausible(similarity: float, deviations: float = 5.0) -> float:
     return similarity - deviations * math.sqrt(sampling + folding)
 
 
-def _hashed_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hashes of each text's distinct shingles, and the texts' offsets in them."""
+def _differing_bits(bitmaps: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bitmaps[left] ^ bitmaps[right]).sum(axis=-1, dtype=np.int64)
+
+
+def _parities(hashes: np.ndarray, offsets: np.ndarray, bits: int) -> pa.Array:
+    """For each row of hashes, the bitmap in which every one of them has flipped a bit."""
+    flips = np.zeros(bits * (len(offsets) - 1), np.uint8)
+    np.add.at(flips, bits * rows_of(offsets) + (hashes % bits).astype(np.int64), np.uint8(1))
+    return binary_rows(np.packbits(flips & 1), bits // 8 * np.arange(len(offsets)))
+
+
+def _sets(words: Words, ngrams: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct n-grams of full width, or its one shorter, and the texts' offsets."""
     complete = words.places >= np.minimum(words.counts, width)[words.texts] - 1
-    shingles, texts = words.ngrams(width)[-1][complete], words.texts[complete]
+    shingles, texts = ngrams[complete], words.texts[complete]
     for start, length in zip(*runs(texts)):
         shingles[start : start + length].sort()
     distinct = runs(texts, shingles)[0]
