@@ -14,10 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickgate.llm.arrays import list_rows, runs
+from tickgate.llm.arrays import list_rows
 from tickgate.llm.batches import map_batches, whole_groups
 from tickgate.llm.clusters import clusters, least_reachable
 from tickgate.llm.lattice import LatticeHash
+from tickgate.llm.tiles import SLICES, tiled, tiles_of
 from tickgate.operators.rows import greatest_per_key, lookup, spread
 from tickgate.workspace import materialized
 
@@ -25,7 +26,7 @@ THRESHOLD = 0.93
 TILE_SIDE = 256
 
 _ROWS_AT_ONCE = 2048
-_TILE = ("cell", "resident_slice", "visitor_slice")
+_LOCATED = "node bigint, family bigint, keys array<bigint>"
 
 
 def find_embedding_duplicates(
@@ -34,14 +35,15 @@ def find_embedding_duplicates(
     hashing: LatticeHash = LatticeHash(),
     tile_side: int = TILE_SIDE,
 ) -> DataFrame:
-    """Each ``vec_id``'s ``n_links``, its ``component_id`` and whether it is the one that is ``kept``.
+    """Each ``vec_id``'s ``n_links``, its ``component_id`` and whether it is the one ``kept``.
 
     Vectors of one ``label`` and length are linked if their cosine, in double precision, reaches the
     ``threshold``. No link is false. The default hashing finds over 99 in 100 of those at 0.93 and
     nearly all closer ones. A component is named by its least ``vec_id``.
 
     An ``embedding`` that is null or zero, has a null or non-finite component, or has a null label
-    links with nothing. Of rows that share a ``vec_id`` the greatest counts; rows without are left out.
+    links with nothing. Of rows that share a ``vec_id`` the greatest counts, and rows without one
+    are left out.
     """
     vector = F.col("embedding")
     finite = F.forall(vector, lambda part: F.coalesce(F.abs(part) < float("inf"), F.lit(False)))
@@ -50,9 +52,8 @@ def find_embedding_duplicates(
     rows = embeddings.select(F.col("vec_id").cast("bigint"), content).dropna(subset="vec_id")
     rows = greatest_per_key(rows, ["vec_id"], ["content"])
 
-    distinct = materialized(
-        rows.dropna().groupBy("content").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    )
+    copies = rows.dropna().groupBy("content")
+    distinct = materialized(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     vectors = distinct.select("node", "copies", "content.*")
     tiles = _tiles(_visits(vectors, hashing), vectors, tile_side)
     search = partial(_search_tiles, hashing, threshold)
@@ -60,7 +61,8 @@ def find_embedding_duplicates(
 
     stars = found.where("root < node").select("root", "node").distinct().toDF("left", "right")
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    verdicts = distinct.join(degrees, "node", "left").join(clusters(materialized(stars)), "node", "left")
+    roots = clusters(materialized(stars))
+    verdicts = distinct.join(degrees, "node", "left").join(roots, "node", "left")
     component = F.coalesce("root", "node", "vec_id")
     return lookup(rows, verdicts, "content").select(
         "vec_id",
@@ -85,7 +87,7 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
 
 
 def _visits(vectors: DataFrame, hashing: LatticeHash) -> DataFrame:
-    """A row per vector, ``table`` and ``cell`` that it searches; it is ``resident`` in its own."""
+    """A row per vector, ``table`` and ``cell`` that it searches, and whether that ``is_own``."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,13 +99,13 @@ def _visits(vectors: DataFrame, hashing: LatticeHash) -> DataFrame:
 
     family = F.xxhash64("label", F.size("embedding")).alias("family")
     rows = spread(vectors.select("node", family, "embedding"))
-    located = materialized(map_batches(rows, locate, "node bigint, family bigint, keys array<bigint>"))
+    located = materialized(map_batches(rows, locate, _LOCATED))
     table = F.floor(F.col("place") / (hashing.probes + 1))
     return located.select("node", "family", F.posexplode("keys").alias("place", "key")).select(
         "node",
         table.cast("int").alias("table"),
         F.xxhash64("family", table, "key").alias("cell"),
-        (F.col("place") % (hashing.probes + 1) == 0).alias("resident"),
+        (F.col("place") % (hashing.probes + 1) == 0).alias("is_own"),
     )
 
 
@@ -113,25 +115,18 @@ def _tiles(visits: DataFrame, vectors: DataFrame, side: int) -> DataFrame:
     A visitor looks for residents with greater ids, so cells without such a pair are dropped.
     """
     cells = visits.groupBy("cell").agg(
-        F.ceil(F.count_if("resident") / side).alias("resident_slices"),
+        F.ceil(F.count_if("is_own") / side).alias("resident_slices"),
         F.ceil(F.count("*") / side).alias("visitor_slices"),
-        (F.min("node") < F.max(F.when(F.col("resident"), F.col("node")))).alias("promising"),
+        (F.min("node") < F.max(F.when(F.col("is_own"), F.col("node")))).alias("promising"),
     )
     present = lookup(visits, cells.where("promising"), "cell", "inner").join(vectors, "node")
-    roles = F.when(F.col("resident"), F.lit([True, False])).otherwise(F.lit([False]))
-    placed = present.withColumn("resident", F.explode(roles))
-    for role, in_role in (("resident", F.col("resident")), ("visitor", ~F.col("resident"))):
-        count = F.col(f"{role}_slices")
-        own, every = F.array(F.pmod(F.xxhash64("node"), count)), F.sequence(count * 0, count - 1)
-        placed = placed.withColumn(f"{role}_slice", F.explode(F.when(in_role, own).otherwise(every)))
-    columns = [*_TILE, "resident", "table", "node", "copies", "label", "embedding"]
-    return placed.select(*columns).repartition(*_TILE).sortWithinPartitions(*_TILE, "resident")
+    return tiled(present, "cell", "node", resides=F.col("is_own"), visits=F.lit(True))
 
 
 def _search_tiles(
     hashing: LatticeHash, threshold: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, _TILE, _ROWS_AT_ONCE):
+    for batch in whole_groups(batches, ["cell", *SLICES], _ROWS_AT_ONCE):
         for rows, vectors in _by_length(batch):
             nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
             pairs = _close_pairs(rows, vectors, threshold)
@@ -146,13 +141,11 @@ def _search_tiles(
 def _close_pairs(rows: pa.RecordBatch, vectors: np.ndarray, threshold: float) -> np.ndarray:
     """The rows of the visitors and residents of one tile and label whose cosine is high enough."""
     norms = np.linalg.norm(vectors, axis=1)
-    starts, sizes = runs(*[rows[name].to_numpy() for name in _TILE])
-    residents = np.add.reduceat(rows["resident"].to_numpy(zero_copy_only=False), starts)
-    found = [np.zeros((0, 2), np.int64)]
-    for start, middle, end in zip(starts, starts + sizes - residents, starts + sizes):
-        products = vectors[start:middle] @ vectors[middle:end].T
-        close = products / (norms[start:middle, None] * norms[middle:end]) >= threshold
-        found.append(np.argwhere(close) + (start, middle))
+    found = []
+    for visitors, residents in tiles_of(rows, "cell"):
+        products = vectors[visitors] @ vectors[residents].T
+        close = products / (norms[visitors, None] * norms[residents]) >= threshold
+        found.append(np.argwhere(close) + (visitors.start, residents.start))
     pairs = np.concatenate(found).T
     labels = rows["label"].dictionary_encode().indices.to_numpy()
     return pairs[:, labels[pairs[0]] == labels[pairs[1]]]
