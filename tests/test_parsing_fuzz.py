@@ -4,6 +4,7 @@ import json
 import random
 from collections import Counter
 
+from tests import helpers
 from tests.helpers import INF, NAN, assert_rows, bar, entry, frame, message, narrowed, response
 from tickgate import schemas
 from tickgate.ingest.messages import decode
@@ -95,7 +96,7 @@ def test_messages(spark):
 
 
 def test_nothing_may_follow_a_response_and_no_broken_string_passes_in_a_message(spark):
-    sound = json.dumps({HEADER_MEMBER: {"a": "x", "b": "AAA"}, SERIES_MEMBER: {"d": entry()}})
+    sound = helpers.body("AAA", {"d": entry()})
     tails = [', "x": 1', ",{}", ',{"_seal":0}]', "]", "}"]
     landed = frame(spark, [response(1, sound + tail) for tail in tails], schemas.QUOTE_RESPONSE)
     assert_rows(audit_responses(landed).select("outcome"), [("bad_json",)] * len(tails))
@@ -104,3 +105,10 @@ def test_nothing_may_follow_a_response_and_no_broken_string_passes_in_a_message(
     sent = [message(n, f'{{"symbol":"A","id":{end}'.encode()) for n, end in enumerate(ends)]
     decoded = decode(frame(spark, sent, schemas.MESSAGE)).select("message_offset", "symbol")
     assert_rows(decoded, enumerate([None, None, None, "A"]))
+
+
+def test_a_price_text_with_quotes_of_its_own_is_no_number(spark):
+    series = {"bare": entry(NAN), "text": entry("NaN"), "quoted": entry('"NaN"')}
+    landed = frame(spark, [response(1, helpers.body("AAA", series))], schemas.QUOTE_RESPONSE)
+    expected = [("bare", NAN), ("text", NAN), ("quoted", None)]
+    assert_rows(flatten_responses(landed).select("date", "close"), expected)

@@ -24,6 +24,7 @@ FETCH_ORDER = ("fetched_at", "response_id")
 
 _METRICS = ", ".join(f"`{member}` string" for member in PRICE_MEMBERS.values())
 _BODY = f"`{HEADER_MEMBER}` map<string, string>, `{SERIES_MEMBER}` map<string, struct<{_METRICS}>>"
+_QUOTE_IN_PRICE = rf'"(?:{"|".join(PRICE_MEMBERS.values())})"\s*:\s*"(?=\\"|\\u0022)'
 
 
 def answer_error(is_object: Column) -> Column:
@@ -88,7 +89,7 @@ def audit_responses(responses: DataFrame) -> DataFrame:
 
 def _open_responses(responses: DataFrame) -> DataFrame:
     """Add each response's ``symbol``, its ``outcome`` and, if that is 'ok', its ``entries``."""
-    parsed = with_computed(responses, "body", parse_object(F.col("payload"), _BODY))
+    parsed = with_computed(responses, "body", parse_object(_payload(), _BODY))
     body, series = F.col("body"), F.col("series")
     outcome = (
         answer_error(body.isNotNull())
@@ -105,9 +106,19 @@ def _open_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def _payload() -> Column:
+    """The body, with a mark before any price text that itself begins with a quote.
+
+    Spark reads a bare NaN as the word within quotes, so such a text would pass for one.
+    """
+    payload = F.col("payload")
+    marked = F.regexp_replace(payload, _QUOTE_IN_PRICE, "$0?")
+    return F.when(payload.contains("\\"), marked).otherwise(payload)
+
+
 def _series_entry_by_entry() -> Column:
     """The slow way to read a series, for when an entry that isn't an object has voided it."""
-    texts = parse_json(F.col("payload"), f"`{SERIES_MEMBER}` map<string, string>")[SERIES_MEMBER]
+    texts = parse_json(_payload(), f"`{SERIES_MEMBER}` map<string, string>")[SERIES_MEMBER]
     return F.transform_values(texts, lambda _, text: parse_json(text, _METRICS))
 
 
