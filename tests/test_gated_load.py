@@ -167,10 +167,7 @@ def test_a_batch_waits_for_a_partition_that_lags_or_has_not_begun(consumer):
     assert rows_of(consumer.history.read(), "batch_id") == sorted([(1,), (2,), (3,)] * 10)
 
 
-def test_an_announced_size_counts_a_resent_message_once_and_an_older_batch_keeps_off_the_snapshot(
-    consumer,
-):
-    consumer.load.partitions = None
+def test_a_sized_batch_waits_for_its_distinct_ids_and_never_moves_the_snapshot_back(consumer):
     consumer.take((1, bar()), (1, bar()), (2, bar("BBB")), (2, bar("BBB", 5)), batch_size=2)
     assert consumer.stocks() == [(2, "BBB")] * 2
     consumer.take((1, bar(minute=5)), batch_size=2)

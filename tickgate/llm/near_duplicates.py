@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickgate.llm import sketches
-from tickgate.llm.arrays import offsets_of, ranges, row_sums, runs
+from tickgate.llm.arrays import mix, offsets_of, ranges, row_sums, runs
 from tickgate.llm.batches import map_batches, map_texts, slices, text_bytes, whole_groups
 from tickgate.llm.clusters import clusters, least_reachable
 from tickgate.llm.sketches import Outlines
@@ -33,6 +33,7 @@ PERCENT = 80
 SLICE_MEMBERS = 256
 _USUAL_SHINGLES = 2000
 _LEADERS_PER_SET = 3
+_SITTING_MEMBERS = 32
 _ROWS_AT_ONCE = 8192
 
 
@@ -127,19 +128,26 @@ def _meetings_with_leaders(members: DataFrame, outlines: DataFrame, percent: int
             leaders = (starts + keys[starts] % (sizes // 8 + 1)).repeat(sizes)
             followers = np.flatnonzero(leaders != np.arange(len(batch)))
             pairs = sets.plausible(followers, leaders[followers], percent)
-            columns = [*map(doc_ids.take, pairs), 1 - sets.similarity(*pairs)]
-            yield pa.record_batch(columns, ["doc_id", "leader", "distance"])
+            # A leader meets a crowd in several sittings, since only its own text is needed twice.
+            sittings = (sizes // _SITTING_MEMBERS + 1).repeat(sizes).astype(np.uint64)
+            sitting = (mix(doc_ids.to_numpy()) % sittings).astype(np.int64)[pairs[0]]
+            columns = [*map(doc_ids.take, pairs), sitting, 1 - sets.similarity(*pairs)]
+            yield pa.record_batch(columns, ["doc_id", "leader", "sitting", "distance"])
 
     own_slice = F.xxhash64("bucket", F.pmod(F.xxhash64("doc_id", "bucket"), F.col("slices")))
     rows = members.select("doc_id", own_slice.alias("slice")).join(outlines, "doc_id")
     rows = rows.repartition("slice").sortWithinPartitions("slice", F.xxhash64("doc_id"))
-    by_distance = F.sort_array(F.collect_set(F.struct("distance", "leader")))
+    by_distance = F.sort_array(F.collect_list(F.struct("distance", "leader", "sitting")))
+    meeting = F.xxhash64("leader", "sitting").alias("meeting")
     return (
-        map_batches(rows, propose, "doc_id bigint, leader bigint, distance double")
+        map_batches(rows, propose, "doc_id bigint, leader bigint, sitting bigint, distance double")
+        .repartition("doc_id")
+        .groupBy("doc_id", "leader", "distance")
+        .agg(F.max("sitting").alias("sitting"))
         .groupBy("doc_id")
         .agg(F.slice(by_distance, 1, _LEADERS_PER_SET).alias("nearest"))
-        .select("doc_id", F.explode("nearest.leader").alias("meeting"))
-        .select("meeting", F.explode(F.array("doc_id", "meeting")).alias("doc_id"))
+        .select("doc_id", F.inline("nearest"))
+        .select(meeting, F.explode(F.array("doc_id", "leader")).alias("doc_id"))
         .withColumn("root", F.col("doc_id"))
     )
 

@@ -90,7 +90,7 @@ class GatedLoad:
     table ``held`` until their batch is known to be whole, which it is
 
     - once it has as many distinct ids as its sender announced in ``batch_size``,
-    - once each of the topic's ``partitions`` has a greater label, if that number is given, or
+    - without a size, once each of the topic's ``partitions``, if given, has a greater label, or
     - when :meth:`finish` says that the input has ended.
 
     Messages without a label are a batch per micro-batch, under its number. A topic should
@@ -196,7 +196,8 @@ class GatedLoad:
             return batches
         whole = size == _UNLABELLED
         if self.partitions and len(reached) >= self.partitions:
-            whole |= F.col("batch_id") < min(partition.last for partition in reached)
+            passed_by_all = F.col("batch_id") < min(partition.last for partition in reached)
+            whole |= size.isNull() & passed_by_all
         if any(partition.size for partition in reached):
             ids = known.groupBy("batch_id").agg(F.count_distinct("id").alias("ids"))
             batches, whole = batches.join(ids, "batch_id"), whole | (F.col("ids") >= size)
