@@ -85,6 +85,13 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
             folder.remove()
 
 
+def distilled(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the folders that it made on the way there."""
+    outside = copy_context()
+    with short_lived(spark):
+        return outside.run(materialized, build())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share one computation of ``rows`` between the actions of a block."""
