@@ -1,9 +1,12 @@
 """From raw documents to packed training sequences, in four stages.
 
 Each stage takes the documents that the one before it kept. Its result is written to the shared
-folder and read back, so a lost executor costs at most a part of one stage.
+folder and read back, so a lost executor costs at most a part of one stage. The tables that a stage
+needs only on the way are removed as soon as its result is written.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from tickgate.llm.near_duplicates import drop_near_duplicates
 from tickgate.llm.plans import packed_pieces, quality_model, read_table
 from tickgate.llm.quality import keep_good_documents
 from tickgate.llm.repeats import without_repeats
-from tickgate.workspace import materialized
+from tickgate.workspace import distilled
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,5 +49,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Put the folder's documents through all stages, and return the packed pieces."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir))
+        docs = distilled(spark, partial(stage, spark, docs, sf_dir))
     return docs

@@ -24,7 +24,7 @@ from tickgate.llm.clusters import clusters, least_reachable
 from tickgate.llm.sketches import Outlines
 from tickgate.llm.tiles import SLICES, tiled, tiles_of
 from tickgate.operators.rows import lookup, spread
-from tickgate.workspace import materialized
+from tickgate.workspace import distilled, materialized
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -61,23 +61,7 @@ def find_near_duplicates(
     sets = sketched.where("n_shingles > 0").groupBy("set_digest").agg(first_copy)
     sets = materialized(sets.select("set_digest", "first.*"))
 
-    members = materialized(_bucket_members(sets))
-    outlines = sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    texts = documents.select("doc_id", text_bytes().alias("text"))
-    candidates = materialized(outlines.select("doc_id", *Outlines._fields).join(texts, "doc_id"))
-    outlines = candidates.drop("text")
-
-    def links_of(meetings: DataFrame) -> DataFrame:
-        present = meetings.distinct().join(candidates, "doc_id")
-        present = present.repartition("meeting").sortWithinPartitions("meeting", "doc_id")
-        confirm = partial(_confirm, width, percent)
-        return materialized(map_batches(present, confirm, "left bigint, right bigint"))
-
-    groups = materialized(clusters(links_of(_meetings_with_leaders(members, outlines, percent))))
-    further_links = links_of(_meetings_across_groups(members, groups, outlines, percent))
-    if not further_links.isEmpty():
-        groups = clusters(further_links.union(groups))
-
+    groups = distilled(documents.sparkSession, partial(_groups, sets, documents, width, percent))
     roots = _with_roots(sets.select("set_digest", "doc_id"), groups).drop("doc_id")
     component = F.coalesce("root", "doc_id")
     return lookup(sketched, roots, "set_digest").select(
@@ -100,6 +84,25 @@ def drop_near_duplicates(
     return documents.join(surplus, documents["doc_id"] == surplus["doc_id"], "left_anti")
 
 
+def _groups(sets: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Each linked set's ``doc_id`` as a ``node``, with the least one of its group, its ``root``."""
+    members = materialized(_bucket_members(sets))
+    outlines = sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = documents.select("doc_id", text_bytes().alias("text"))
+    candidates = materialized(outlines.select("doc_id", *Outlines._fields).join(texts, "doc_id"))
+    outlines = candidates.drop("text")
+
+    def links_of(meetings: DataFrame) -> DataFrame:
+        present = meetings.distinct().join(candidates, "doc_id")
+        present = present.repartition("meeting").sortWithinPartitions("meeting", "doc_id")
+        confirm = partial(_confirm, width, percent)
+        return materialized(map_batches(present, confirm, "left bigint, right bigint"))
+
+    groups = materialized(clusters(links_of(_meetings_with_leaders(members, outlines, percent))))
+    further_links = links_of(_meetings_across_groups(members, groups, outlines, percent))
+    return groups if further_links.isEmpty() else clusters(further_links.union(groups))
+
+
 def _bucket_members(sets: DataFrame) -> DataFrame:
     """The sets of every ``bucket`` that has several, with the number of its ``slices``."""
     share = F.greatest(F.lit(1), F.floor(F.col("n_shingles") / _USUAL_SHINGLES))
