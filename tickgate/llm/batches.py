@@ -13,7 +13,7 @@ from tickgate.llm.arrays import cuts, offsets_of, runs
 from tickgate.workspace import share_library
 
 # Working arrays are many times the size of their text, and should fit a core's share of memory.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def text_bytes() -> Column:
@@ -34,8 +34,14 @@ def map_batches(
     schema: StructType | str,
 ) -> DataFrame:
     """``mapInArrow`` for functions that call into this library."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        # The worker lives on, and numpy can't reuse the memory that Arrow keeps in reserve.
+        pa.default_memory_pool().release_unused()
+
     share_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(apply, schema)
 
 
 def map_groups(
