@@ -12,6 +12,7 @@ from tests.helpers import (
     NAN,
     assert_matches_sql,
     assert_rows,
+    at,
     body,
     duck,
     entry,
@@ -24,6 +25,7 @@ from tickgate.ingest.changes import SentBars
 from tickgate.ingest.messages import MESSAGE_FIELDS, dead_letters, decode, encoded_bar
 from tickgate.ingest.producer import WITHHELD, produce
 from tickgate.ingest.quotes import audit_responses, flatten_responses, sendable_bars
+from tickgate.operators.series import Series
 from tickgate.plans import producer
 from tickgate.plans.producer_sql import NEW_AND_REVISED_BARS
 from tickgate.plans.run import Run
@@ -39,6 +41,19 @@ def responses(spark, *payloads):
     return frame(spark, map(response, range(99), payloads), schemas.QUOTE_RESPONSE)
 
 
+@pytest.fixture
+def cut_up(monkeypatch):
+    """The symbol and date of every bar whose copies get sorted into ranges."""
+    cut, keys = Series.cut_into_ranges, set()
+
+    def note_and_cut(series, rows):
+        keys.update(rows_of(rows, "symbol", "date"))
+        return cut(series, rows)
+
+    monkeypatch.setattr(Series, "cut_into_ranges", note_and_cut)
+    return keys
+
+
 def test_the_symbol_is_the_second_header_value_whatever_its_name(spark):
     headers = ['{"z": "x", "code": "AAA", "a": "y"}', '{"a": 1, "a": 2, "b": "old", "b": "BBB"}']
     series = json.dumps({"d": entry()}, indent=2)
@@ -78,6 +93,36 @@ def test_changes_are_the_same_when_flooding_symbols_are_cut_up(spark, tmp_path,
     assert_matches_sql(sent.toArrow(), NEW_AND_REVISED_BARS, folders["odd"])
 
 
+def test_changes_are_the_same_when_every_repeated_bar_is_cut_up(spark, tmp_path, folders, cut_up):
+    memory = SentBars(spark, tmp_path, bars_per_task=1)
+    for arrived in Run(spark, folders["odd"]).deliveries("quote_responses"):
+        memory.record_changes(sendable_bars(arrived))
+    assert cut_up
+    sent = memory.table.read().select("response_id", "date", "symbol", *PRICES, "reason")
+    assert_matches_sql(sent.toArrow(), NEW_AND_REVISED_BARS, folders["odd"])
+
+
+def test_only_a_bar_with_too_many_copies_is_cut_up(spark, tmp_path, cut_up):
+    stuck, others = str(at(0)), [str(at(5 * n)) for n in range(1, 9)]
+    series = [{stuck: entry(price), date: entry()} for price, date in zip("11222311", others)]
+    bars = sendable_bars(responses(spark, *[body("AAA", entries) for entries in series]))
+    memory = SentBars(spark, tmp_path, bars_per_task=3)
+    memory.record_changes(bars.where("response_id < 4"))
+    memory.record_changes(bars)
+    assert cut_up == {("AAA", stuck)}
+    new = [(n, date, "new") for n, date in [(0, stuck), *enumerate(others)]]
+    revised = [(n, stuck, "revised") for n in (2, 5, 6)]
+    assert_rows(memory.table.read().select("response_id", "date", "reason"), new + revised)
+
+
+def test_a_busy_symbol_with_few_copies_of_each_bar_is_not_cut_up(spark, tmp_path, cut_up):
+    payload = body("AAA", {str(at(5 * n)): entry() for n in range(8)})
+    memory = SentBars(spark, tmp_path, bars_per_task=3)
+    sent = memory.record_changes(sendable_bars(responses(spark, payload, payload)))
+    assert rows_of(sent, "response_id", "reason") == [(0, "new")] * 8
+    assert not cut_up
+
+
 def test_messages_of_a_folder_topic_have_distinct_addresses(spark, tmp_path):
     topic = FolderTopic(spark, tmp_path)
     for _ in range(2):

@@ -5,6 +5,7 @@ import json
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, at, bar, body, entry, frame, message, response, rows_of
 from tickgate import schemas
@@ -123,3 +124,21 @@ def test_a_bar_is_sent_again_only_when_its_prices_change(spark, tmp_path, feed):
     assert sent == [(1, "new"), (3, "revised"), (6, "revised")]
     closes = [str(json.loads(row.value)["close"]) for row in topic.read().collect()]
     assert sorted(closes) == ["1.0", "1.0", "nan"]
+
+
+def test_responses_that_arrive_in_few_files_are_parsed_on_all_cores(
+    spark, tmp_path, feed, monkeypatch
+):
+    producer = ChangeProducer(spark, tmp_path / "sent", FolderTopic(spark, tmp_path / "topic"))
+    record, tasks = producer.memory.record_changes, set()
+
+    def note_tasks(bars, load):
+        tasks.update(rows_of(bars.select(F.spark_partition_id())))
+        return record(bars, load)
+
+    monkeypatch.setattr(producer.memory, "record_changes", note_tasks)
+    cores = spark.sparkContext.defaultParallelism
+    answers = [response(n, body("AAA", {str(at(n)): entry()})) for n in range(20 * cores)]
+    feed(producer, *answers, schema=schemas.QUOTE_RESPONSE)
+    assert len(tasks) == cores
+    assert producer.table.read().count() == len(answers)

@@ -16,6 +16,8 @@ from tickgate.workspace import materialized
 
 BARS_PER_TASK = 100_000
 
+SYMBOL_DAY = ("symbol", "bar_day")
+
 SENT_BAR = (
     "response_id bigint, date string, symbol string, open double, high double, low double, "
     "close double, reason string, run_id bigint, fetched_at timestamp_ntz, bar_day string"
@@ -44,14 +46,19 @@ class SentBars:
         return self.table.read_load(load)
 
     def _changes(self, bars: DataFrame) -> DataFrame:
-        """Compare each bar with the one before it, which for the first is the last one sent."""
-        sent = self.table.read_groups(bars, BAR_KEY).select(
+        """Compare each bar with the one before it, which for the first is the last one sent.
+
+        What was sent is looked up by symbol and day. Those are far fewer than the bars, so Spark
+        can usually broadcast them rather than shuffle the memory.
+        """
+        days = materialized(bars.select(*SYMBOL_DAY).distinct())
+        sent = self.table.read_groups(days, SYMBOL_DAY).select(
             *BAR_KEY,
             F.struct(*FETCH_ORDER).alias("sent_fetch"),
             F.struct(*PRICES).alias("sent_prices"),
         )
-        last_sent = greatest_per_key(sent, BAR_KEY, ["sent_fetch"])
-        usual, flood = split_by_size(bars, ["symbol"], F.count("*"), self.bars_per_task)
+        last_sent = materialized(greatest_per_key(sent, BAR_KEY, ["sent_fetch"]))
+        usual, flood = self._split_by_copies(bars)
         linked = _link_by_bar(usual, last_sent)
         if flood is not None:
             linked = linked.unionByName(_link_by_range(flood, last_sent))
@@ -59,6 +66,14 @@ class SentBars:
         changed = linked.where(~previous.eqNullSafe(F.struct(*PRICES)))
         return changed.withColumn("reason", F.when(previous.isNull(), "new").otherwise("revised"))
 
+    def _split_by_copies(self, bars: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The bars whose copies fit a task, and any others. Only crowded days can hold those."""
+        quiet, crowded = split_by_size(bars, SYMBOL_DAY, F.count("*"), self.bars_per_task)
+        if crowded is None:
+            return bars, None
+        usual, flood = split_by_size(crowded, BAR_KEY, F.count("*"), self.bars_per_task)
+        return (bars, None) if flood is None else (quiet.unionByName(usual), flood)
+
 
 def _link_by_bar(bars: DataFrame, last_sent: DataFrame) -> DataFrame:
     """Add the ``previous`` prices. The join and the window share one shuffle."""
@@ -68,7 +83,7 @@ def _link_by_bar(bars: DataFrame, last_sent: DataFrame) -> DataFrame:
 
 
 def _link_by_range(bars: DataFrame, last_sent: DataFrame) -> DataFrame:
-    """The same for symbols with so many rows that one bar's copies might not fit a task."""
+    """The same for bars with more copies than fit a task."""
     series = Series(BAR_KEY, FETCH_ORDER, "chunk")
     later = lookup(bars, last_sent, BAR_KEY).where(_follows_last_sent())
     return series.with_previous(series.cut_into_ranges(later), *PRICES).drop("chunk")

@@ -50,7 +50,11 @@ class ChangeProducer:
 
     def job(self, responses: DataFrame) -> StreamJob:
         """The job over a stream of responses in the order of their fetching."""
-        return StreamJob(sendable_bars(responses), self._handle)
+        return StreamJob(responses, self._handle)
 
-    def _handle(self, bars: DataFrame, trigger: Trigger) -> None:
+    def _handle(self, responses: DataFrame, trigger: Trigger) -> None:
+        # Parsing is most of the work, and all responses may lie in a few of the scan's splits.
+        cores = responses.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, responses.rdd.getNumPartitions())
+        bars = sendable_bars(responses.repartition(tasks, "response_id"))
         send_bars(self.memory.record_changes(bars, trigger.load), self.topic, trigger.load)
