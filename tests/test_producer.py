@@ -23,7 +23,7 @@ from tests.helpers import (
 from tickgate import schemas
 from tickgate.ingest.changes import SentBars
 from tickgate.ingest.messages import MESSAGE_FIELDS, dead_letters, decode, encoded_bar
-from tickgate.ingest.producer import WITHHELD, produce
+from tickgate.ingest.producer import WITHHELD, produce, send_bars
 from tickgate.ingest.quotes import audit_responses, flatten_responses, sendable_bars
 from tickgate.operators.series import Series
 from tickgate.plans import producer
@@ -130,6 +130,52 @@ def test_messages_of_a_folder_topic_have_distinct_addresses(spark, tmp_path):
     assert len(set(rows_of(topic.read(), "partition_id", "message_offset"))) == 18
 
 
+def test_a_folder_topic_counts_new_messages_without_reading_them_back(spark, tmp_path):
+    topic, context = FolderTopic(spark, tmp_path), spark.sparkContext
+    messages = frame(spark, [(b"same",), (b"same",), (None,)], "value binary")
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    try:
+        assert topic.send(messages, "first") == 3
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(str(tmp_path))) == 1
+    assert topic.send(messages.limit(1), "first") == 3
+    assert topic.send(messages.limit(0)) == 0
+    assert topic.read().count() == 3
+
+
+def test_bars_are_not_shuffled_to_learn_the_size_of_their_run(spark, folders):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    plans = []
+
+    class PlanningTopic:
+        def send(self, messages, load):
+            plans.append(messages._jdf.queryExecution().executedPlan().toString())
+            return 0
+
+    bars = sendable_bars(Run(session, folders["sample"]).read("quote_responses"))
+    send_bars(bars, PlanningTopic(), batch_by_run=True)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    send_bars(bars, PlanningTopic(), batch_by_run=True)
+    few_runs, too_many_runs = plans
+    assert "Exchange hashpartitioning" not in few_runs
+    assert "Broadcast" not in too_many_runs
+
+
+def test_a_run_counts_a_repeated_response_once_and_no_run_has_no_size(spark, tmp_path):
+    payload = body("AAA", {str(at(0)): entry(), str(at(5)): entry()})
+    answers = [response(n, payload, run_id=1) for n in (1, 1, 2)]
+    answers += [response(3, payload, run_id=None), response(4, payload, fetched_at=None)]
+    landed = frame(spark, [*answers, response(5, None)], schemas.QUOTE_RESPONSE)
+    topic, withheld = FolderTopic(spark, tmp_path / "topic"), Table(spark, tmp_path / "w", WITHHELD)
+    assert produce(landed, topic, withheld, batch_by_run=True) == 10
+    for no_bars in (landed.where("payload IS NULL"), landed.limit(0)):
+        assert produce(no_bars, topic, withheld, batch_by_run=True) == 0
+    labels = topic.read().select("batch_id", "batch_size")
+    assert_rows(labels, [(1, 4)] * 6 + [(None, None)] * 2 + [(4, 0)] * 2)
+
+
 def test_decoding_nulls_only_what_is_mistyped(spark):
     # Messages that are malformed on purpose.
     expected = {

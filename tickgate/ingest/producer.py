@@ -11,7 +11,7 @@ from tickgate.ingest.quotes import unpack_responses
 from tickgate.operators.rows import lookup
 from tickgate.sources.tables import Target
 from tickgate.sources.topics import Topic
-from tickgate.workspace import cached
+from tickgate.workspace import cached, materialized, short_lived
 
 log = logging.getLogger(__name__)
 
@@ -49,11 +49,13 @@ def send_bars(
     tells the size of its run, so the consumer knows when it has all of it.
     """
     labels = []
-    if batch_by_run:
-        ids = F.count_distinct(*DELIVERY_KEY).alias("batch_size")
-        bars = lookup(bars, bars.groupBy("run_id").agg(ids), "run_id")
-        labels = [F.col("run_id").alias("batch_id"), "batch_size"]
-    sent = topic.send(bars.withColumn("id", delivery_id()).select(encoded_bar(), *labels), load)
+    with short_lived(bars.sparkSession):
+        if batch_by_run:
+            ids = F.count_distinct(*DELIVERY_KEY).alias("batch_size")
+            # Unless Spark knows how small the sizes are, it shuffles every bar to look them up.
+            bars = lookup(bars, materialized(bars.groupBy("run_id").agg(ids)), "run_id")
+            labels = [F.col("run_id").alias("batch_id"), "batch_size"]
+        sent = topic.send(bars.withColumn("id", delivery_id()).select(encoded_bar(), *labels), load)
     log.info("Sent %d messages", sent)
     return sent
 

@@ -31,6 +31,10 @@ class Inbox:
         arrived = self.folder.find("delivery.*")
         return int(arrived[-1].split(".")[1]) + 1 if arrived else 0
 
+    def has(self, load: str) -> bool:
+        """Whether the load has arrived."""
+        return bool(self.folder.find(f"delivery.*.{load_name(load)}"))
+
     def deliver(self, rows: DataFrame, load: str | None = None) -> DataFrame:
         """Hand in ``rows`` unless this load is in already. Returns the load's rows."""
         load = load_name(load)

@@ -7,7 +7,7 @@ in ``batch_size``. Unlabelled messages are batched by the consumer's triggers.
 from collections.abc import Mapping
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickgate import schemas
@@ -51,7 +51,12 @@ class FolderTopic(Inbox):
             utc_now().alias("sent_at"),
             "value",
         )
-        return self.deliver(addressed, load).count()
+        if load is not None and self.has(load):
+            # Nothing is written again, so only the earlier delivery can tell its number.
+            return self.deliver(addressed, load).count()
+        written = Observation()
+        self.deliver(addressed.observe(written, F.count("*").alias("messages")), load)
+        return written.get["messages"]
 
 
 class KafkaTopic:
