@@ -46,6 +46,17 @@ def test_equal_closes_give_bands_of_no_width_and_a_baseline_of_zero(closes):
     assert_rows(indicators.price_spikes(bars), [("A", at(CHUNK_END + 55), 1.0, 0.0, "up")])
 
 
+def test_spikes_ignore_copies_and_unsound_rows_and_keep_a_null_symbol(spark):
+    rows = [
+        bar(symbol, start + 5 * n, price)
+        for symbol, start in (("A", 0), (None, CHUNK_END - 100))
+        for n, price in enumerate([2.0] * 22 + [1.0] * 25)
+    ]
+    rows += [*rows, bar("A", 110, close=None, loaded_at=at(900)), bar("A", date=None)]
+    expected = [("A", at(110), -0.5, 0.0, "down"), (None, at(CHUNK_END + 10), -0.5, 0.0, "down")]
+    assert_rows(indicators.price_spikes(clean_bars(stored(spark, rows))), expected)
+
+
 def test_a_constant_market_explains_nothing(closes):
     doubling = [2**n for n in range(31)]
     betas = risk.market_betas(closes(A=doubling, B=doubling, C=[1, 2] * 15 + [1], SHORT=[1, 2]))

@@ -52,6 +52,23 @@ def test_look_back_equals_one_window_per_key(spark, reach):
     assert_rows(SERIES.look_back(rows, reach, recent), expected)
 
 
+@pytest.mark.parametrize("reach", [1, 3, 25])
+def test_picking_while_looking_back_equals_filtering_one_window_per_key(spark, reach):
+    rng = random.Random(reach)
+    values = [rng.choice([None, *range(10)]) for _ in range(600)]
+    rows = series_frame(spark, {"long": values, None: values[:80], "single": [9]}, 2 * reach)
+
+    def recent(window):
+        return {"recent": F.sum("value").over(window.rowsBetween(-reach, -1))}
+
+    candidate = F.col("value") == 9
+    where = candidate & (F.col("recent").isNull() | (F.col("recent") % 2 == 0))
+    expected = rows.withColumns(recent(Window.partitionBy("key").orderBy("position"))).where(where)
+    assert_rows(SERIES.look_back(rows, reach, recent, where), expected)
+    assert_rows(SERIES.look_back(rows, reach, recent, where, candidate), expected)
+    assert_rows(SERIES.look_back(rows.limit(0), reach, recent, where, candidate), [])
+
+
 def test_ranges_split_a_series_whose_rows_share_one_instant(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "12")

@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tickgate.analytics.indicators import price_spikes
 from tickgate.operators.rows import lookup
 from tickgate.plans import audits, checks, estimates, market
+from tickgate.plans.run import Run
 
 
 def executed(result):
@@ -43,6 +45,11 @@ def test_price_filters_reach_the_scan_and_unused_columns_stay_out(spark, folders
     assert "PushedFilters: [IsNotNull(open)" in scan and "id#" not in scan
 
 
+def test_spikes_read_each_shuffle_once(spark, folders):
+    plan = executed(price_spikes(Run(spark, folders["sample"]).clean_bars()))
+    assert "ReusedExchange" not in plan and plan.count("Exchange hashpartitioning") == 3
+
+
 def test_top_movers_are_limited_before_their_shuffle(spark, folders):
     movers = executed(market.daily_top_movers(spark, folders["odd"]))
     assert re.search("WindowGroupLimit.*Partial", movers)

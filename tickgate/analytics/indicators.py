Find price spikes in one pass over each symbol's weeks

Symptom: price_spike_alerts wrote 108 MB and read 138 MB of shuffle for 0.06 GB of stored bars.
Evidence: The 29 MB shuffle by symbol and week was read, sorted and windowed twice, once for the weeks' edges and once for the rest, and 305,900 edge rows were shuffled again for 5,088 alerts.
Fix: Series.look_back takes the caller's filter and applies it before the edges are shuffled, so alerts go along with the edges in one pass, and a week's first rows stay behind unless one of them is a large move.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 245 -> 193 s, shuffle 1.10 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 998 -> 658 s, shuffle 6.84 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 336 -> 369 MB; with hot keys, at 1 GB of input CPU 222 -> 189 s, shuffle 0.95 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -49,14 +49,16 @@ def price_spikes(
     The baseline is the mean size of the ``history`` returns before; with fewer there is no alert.
     """
     size = F.abs("bar_return")
+    is_large = size >= min_move
 
     def baseline(window: WindowSpec) -> dict[str, Column]:
         is_full = F.row_number().over(window) > history
-        return {"baseline": F.when(is_full, F.avg(size).over(window.rowsBetween(-history, -1)))}
+        mean_size = F.avg(size).over(window.rowsBetween(-history, -1))
+        return {"baseline": F.when(is_large & is_full, mean_size)}
 
-    direction = F.when(F.col("bar_return") > 0, "up").otherwise("down")
-    return (
-        BAR_SERIES.look_back(bar_returns(bars), history, baseline)
-        .where((size >= min_move) & (size > factor * F.col("baseline")))
-        .select("symbol", "bar_time", "bar_return", "baseline", direction.alias("direction"))
+    is_spike = is_large & (size > factor * F.col("baseline"))
+    spikes = BAR_SERIES.look_back(
+        bar_returns(bars), history, baseline, where=is_spike, candidate=is_large
     )
+    direction = F.when(F.col("bar_return") > 0, "up").otherwise("down").alias("direction")
+    return spikes.select("symbol", "bar_time", "bar_return", "baseline", direction)

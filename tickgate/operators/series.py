@@ -39,12 +39,21 @@ class Series:
         return Window.partitionBy(*self.keys, self.chunk).orderBy(*self.order)
 
     def look_back(
-        self, rows: DataFrame, reach: int, columns: Callable[[WindowSpec], dict[str, Column]]
+        self,
+        rows: DataFrame,
+        reach: int,
+        columns: Callable[[WindowSpec], dict[str, Column]],
+        where: Column | None = None,
+        candidate: Column | bool = True,
     ) -> DataFrame:
         """Add window ``columns`` that read at most ``reach`` preceding rows of the series.
 
         The result is that of one window over the whole series. Only a chunk's first ``reach``
         rows look beyond it, and all they need is among the last ``reach`` rows of earlier chunks.
+
+        If few rows are wanted, pick them with ``where``, and chunks are read once instead of twice.
+        It may name the ``columns``, which must then be new ones. ``candidate`` is any part of it
+        that needs none of them, and spares most chunks' first rows a shuffle.
         """
         chunk = self.within_chunk()
         placed = rows.withColumns(
@@ -53,6 +62,8 @@ class Series:
                 "_tail": F.lead(F.lit(1), reach).over(chunk).isNull(),
             }
         )
+        if where is not None:
+            return self._picked(placed, columns, where, candidate).drop("_head", "_tail")
         inner = placed.withColumns(columns(chunk)).where("NOT _head")
         heads = (
             placed.where("_head OR _tail")
@@ -109,6 +120,27 @@ class Series:
         joined = _join_neighbours(pieces.where(at_edge), self.keys, value, F.col("_run") > 1)
         return joined.unionByName(pieces.where(~at_edge).drop(self.chunk)).drop("_run")
 
+    def _picked(
+        self,
+        placed: DataFrame,
+        columns: Callable[[WindowSpec], dict[str, Column]],
+        where: Column,
+        candidate: Column | bool,
+    ) -> DataFrame:
+        """Look back in one pass: the wanted inner rows go along with the edges of their chunk."""
+        chunk, head = self.within_chunk(), F.col("_head")
+        whole_chunk = chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        at_edge = F.col("_tail") | (head & F.bool_or(head & candidate).over(whole_chunk))
+        needed = (
+            placed.withColumns({**columns(chunk), "_edge": at_edge})
+            .where(F.col("_edge") | where)
+            # Inner rows stay apart by chunk, so that only the edges of a series meet in one task.
+            .withColumn("_apart", F.when(~F.col("_edge"), F.col(self.chunk)))
+        )
+        across = columns(Window.partitionBy(*self.keys, "_apart").orderBy(*self.order))
+        mended = {name: F.when(head, across[name]).otherwise(F.col(name)) for name in across}
+        return needed.withColumns(mended).where(where).drop("_edge", "_apart")
+
 
 def _join_neighbours(
     runs: DataFrame, keys: Sequence[str], value: str, stands_apart: Column | bool = False
