@@ -124,6 +124,35 @@ def test_running_averages_that_start_after_a_stop_count_its_load_once(spark, tmp
     assert rows_of(running.table.read(), "bars", "avg_close") == [(2, 15.0)]
 
 
+def test_running_averages_read_added_bars_once_and_replayed_ones_not_at_all(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    running = outputs.RunningAverages(spark, tmp_path)
+    running.start_from(stored(spark, [bar()]))
+    bars = staged(spark, [bar(), bar("BBB")]).mapInArrow(counted, schemas.BATCHED_BAR)
+    for load in ("first", "second", "second"):
+        running.add(bars, load)
+    assert reads.value == 4
+    assert rows_of(running.table.read(), "symbol", "bars") == [("AAA", 3), ("BBB", 2)]
+
+
+def test_running_averages_count_repeats_skip_null_prices_and_keep_a_null_symbol(spark, tmp_path):
+    running = outputs.RunningAverages(spark, tmp_path)
+    running.start_from(stored(spark, [bar(price=40.0), bar(None)]))
+    running.add(staged(spark, [bar(high=None), bar(high=None), bar("BBB", high=None)]), "odd")
+    running.add(staged(spark), "empty")
+    assert rows_of(running.table.read(), "symbol", "bars", "avg_close", "avg_high") == [
+        (None, 1, 10.0, 20.0),
+        ("AAA", 3, 20.0, 80.0),
+        ("BBB", 1, 10.0, None),
+    ]
+
+
 def test_a_micro_batch_is_read_once_for_all_checks_and_outputs(consumer):
     consumer.topic.deliver(consumer.messages((1, bar()), (1, bar()), (2, bar("ZZZ"))))
     with consumer.load.job(consumer.topic.stream()).running(consumer.checkpoint) as query:

@@ -22,7 +22,7 @@ from tickgate.quality.gate import QualityGate
 from tickgate.sources.tables import KeyedTable, Table, Target
 from tickgate.store.folder import Store
 from tickgate.streaming.gated_load import Judged, Output
-from tickgate.workspace import side_by_side
+from tickgate.workspace import materialized, short_lived, side_by_side
 
 NAMESPACE = "tickgate.prices.main"
 
@@ -155,9 +155,13 @@ class RunningAverages:
 
     def add(self, bars: DataFrame, load: str) -> None:
         """Add bars to their symbols' totals, unless this load is in already."""
-        added = price_totals(bars)
-        known = self.table.read_groups(added, ["symbol"]).select(*added.columns)
-        self.table.upsert(with_averages(summed_totals(known.union(added))), load)
+        if self.table.has(load):
+            return
+        with short_lived(bars.sparkSession):
+            # The merge uses these totals up to three times, and would scan the bars for each.
+            added = materialized(price_totals(bars))
+            known = self.table.read_groups(added, ["symbol"]).select(*added.columns)
+            self.table.upsert(with_averages(summed_totals(known.union(added))), load)
 
     def __call__(self, judged: Judged) -> None:
         if judged.any_passed:
