@@ -27,6 +27,26 @@ def closes(spark):
     return build
 
 
+@pytest.mark.parametrize("by_symbol", [False, True])
+@pytest.mark.parametrize("prices", [schemas.PRICES, ["close"], ["high"]])
+def test_the_same_version_of_a_bar_counts_whichever_prices_are_wanted(spark, prices, by_symbol):
+    rows = [
+        bar("A", price=8.0, loaded_at=None),
+        bar("A", price=1.0, open=9.0),
+        bar("A", price=2.0, open=1.0, high=9.0),
+        *[bar("A", price=2.0, open=3.0)] * 2,
+        bar("A", low=None, loaded_at=at(900)),
+        bar("A", date=None),
+        bar("", price=4.0, loaded_at=None),
+        bar(None, price=8.0),
+        bar(None, price=6.0, loaded_at=at(900)),
+    ]
+    current = [bar("A", price=2.0, open=3.0), bar("", price=4.0), bar(None, price=6.0)]
+    expected = [(row["symbol"], at(0), *[row[price] for price in prices]) for row in current]
+    assert_rows(clean_bars(stored(spark, rows), prices, by_symbol), expected)
+    assert_rows(clean_bars(stored(spark, []), prices, by_symbol), [])
+
+
 def test_a_return_reaches_back_exactly_five_minutes_even_into_the_week_before(closes):
     returns = bar_returns(closes(every=2.5, start=CHUNK_END - 5, A=[8, 20, 10, 10]))
     expected = [(at(CHUNK_END), 0.25), (at(CHUNK_END + 2.5), -0.5)]

@@ -9,6 +9,7 @@ from tickgate.analytics.indicators import price_spikes
 from tickgate.operators.rows import lookup
 from tickgate.plans import audits, checks, estimates, market
 from tickgate.plans.run import Run
+from tickgate.sources.tables import Table
 
 
 def executed(result):
@@ -50,6 +51,16 @@ def test_spikes_read_each_shuffle_once(spark, folders):
     assert "ReusedExchange" not in plan and plan.count("Exchange hashpartitioning") == 3
 
 
+def test_spike_alerts_shuffle_only_closes_in_order_of_symbol_and_time(spark, folders, monkeypatch):
+    plans = []
+    monkeypatch.setattr(Table, "replace", lambda _, alerts: plans.append(executed(alerts)))
+    market.price_spike_alerts(spark, folders["sample"])
+    first_stage = plans[0].split("Exchange hashpartitioning")[-1]
+    (shuffled,) = re.findall(r"partial_max\(.*?\)", first_stage)
+    assert set(re.findall(r"(\w+)#", shuffled)) == {"loaded_at", "close"}
+    assert re.search(r"Sort \[symbol#\d+ ASC NULLS FIRST, bar_time#", first_stage)
+
+
 def test_top_movers_are_limited_before_their_shuffle(spark, folders):
     movers = executed(market.daily_top_movers(spark, folders["odd"]))
     assert re.search("WindowGroupLimit.*Partial", movers)

Shuffle only the columns that price spikes need

Symptom: price_spike_alerts wrote and read 107 MB of shuffle for 0.06 GB of stored bars.
Evidence: Picking each bar's current version shuffled 73 MB. Its rows carried open, high and low, which cannot change which close wins, and a hash key that scattered each symbol's bars, so that this shuffle and the next (29 MB) compressed badly.
Fix: clean_bars takes the prices that are wanted and can do without the hash key. The alerts ask for closes by symbol; all four prices are still validated, copies still collapse before the shuffle, and other callers keep their columns and order.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 245 -> 193 s, shuffle 1.10 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 998 -> 658 s, shuffle 6.84 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 336 -> 369 MB; with hot keys, at 1 GB of input CPU 222 -> 189 s, shuffle 0.95 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -5,6 +5,8 @@ symbol and second, so a symbol's week has at most 604,800 of them however often
 That makes the week the unit that windows work on.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,18 +40,28 @@ def sound_bars(bars: DataFrame) -> DataFrame:
     return timed_bars(bars.where(has_sound_prices()))
 
 
-def current_versions(sound: DataFrame) -> DataFrame:
-    """The most recently loaded row per ``symbol`` and ``bar_time``."""
+def current_versions(
+    sound: DataFrame, prices: Sequence[str] = PRICES, by_symbol: bool = False
+) -> DataFrame:
+    """The ``prices`` of the most recently loaded row per ``symbol`` and ``bar_time``.
+
+    Spark can't prune prices that settle ties, so name only those that are needed. With
+    ``by_symbol``, tasks keep each symbol's bars together, which compresses better in shuffles.
+    """
+    # Prices that rank below all wanted ones only choose between rows that agree on those.
+    order = LOAD_ORDER[: max(map(LOAD_ORDER.index, prices), default=0) + 1]
     # Spark sorts faster when the first key tells most rows apart, as a hash of the others does.
-    digest = F.hash("symbol", "bar_time").alias("digest")
-    versions = sound.select(digest, "symbol", "bar_time", *PRICES, "loaded_at")
-    current = greatest_per_key(versions, ["digest", "symbol", "bar_time"], LOAD_ORDER)
-    return current.drop("digest", "loaded_at")
+    hashed = sound.withColumn("digest", F.hash("symbol", "bar_time"))
+    keys = ["symbol", "bar_time"] if by_symbol else ["digest", "symbol", "bar_time"]
+    current = greatest_per_key(hashed.select(*keys, *order), keys, order)
+    return current.select("symbol", "bar_time", *prices)
 
 
-def clean_bars(stocks: DataFrame) -> DataFrame:
-    """The current version of each sound bar: ``symbol``, ``bar_time`` and the four prices."""
-    return current_versions(sound_bars(stocks))
+def clean_bars(
+    stocks: DataFrame, prices: Sequence[str] = PRICES, by_symbol: bool = False
+) -> DataFrame:
+    """The :func:`current_versions` of the sound bars: ``symbol``, ``bar_time`` and ``prices``."""
+    return current_versions(sound_bars(stocks), prices, by_symbol)
 
 
 def bar_day() -> Column:

@@ -42,7 +42,7 @@ def price_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the moves that are large both in themselves and for their symbol."""
     run = Run(spark, data_dir)
     alerts = run.table("alerts", indicators.SPIKE_ALERT)
-    alerts.replace(indicators.price_spikes(run.clean_bars()))
+    alerts.replace(indicators.price_spikes(run.clean_bars(["close"], by_symbol=True)))
     return alerts.read()
 
 

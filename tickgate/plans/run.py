@@ -10,6 +10,7 @@ from tickgate.analytics.bars import clean_bars
 from tickgate.functions.times import epoch_seconds
 from tickgate.operators.rows import spread
 from tickgate.quality.gate import QualityGate
+from tickgate.schemas import PRICES
 from tickgate.sources.datasets import DATASETS, read_dataset
 from tickgate.sources.inbox import Inbox, in_arrival_order
 from tickgate.sources.tables import Table
@@ -63,9 +64,9 @@ class Run:
         """The topic's messages, likewise spread for decoding."""
         return spread(self.read("topic_messages"))
 
-    def clean_bars(self) -> DataFrame:
+    def clean_bars(self, prices: Sequence[str] = PRICES, by_symbol: bool = False) -> DataFrame:
         """The clean bars of the store."""
-        return clean_bars(self.read("stocks"))
+        return clean_bars(self.read("stocks"), prices, by_symbol)
 
     def gate(self) -> QualityGate:
         """The standard gate with the folder's allow-list."""
