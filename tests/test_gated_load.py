@@ -1,6 +1,7 @@
 """The streaming load: batches, restarts, replays and its outputs."""
 
 import logging
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -68,6 +69,10 @@ def fail(judged):
     raise InterruptedError
 
 
+def optimized(rows):
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_only_passing_micro_batches_touch_the_tables(consumer, caplog):
     caplog.set_level(logging.INFO, "tickgate")
     consumer.take((None, bar(price=10.0)), (None, bar(price=11.0)), (None, b"not json"))
@@ -161,6 +166,23 @@ def test_a_micro_batch_is_read_once_for_all_checks_and_outputs(consumer):
     assert sum(progress.numInputRows for progress in query.recentProgress) == 3
 
 
+def test_whole_batches_are_not_searched_for_waiting_messages(consumer, monkeypatch):
+    consumer.take((1, bar()), (1, bar()), batch_size=2)
+    held = consumer.load.held
+    assert held.read().count() == 2
+    monkeypatch.setattr(held, "replace", Mock(wraps=held.replace))
+    consumer.take((1, bar(None)), (1, None), (2, bar("ZZZ")), (2, bar()), batch_size=2)
+    waiting, _ = held.replace.call_args.args
+    assert optimized(waiting).startswith("LocalRelation <empty>")
+    assert held.read().isEmpty() and consumer.stocks() == [(1, "AAA")] * 2
+
+
+def test_a_repeated_trigger_does_not_hide_a_waiting_message(spark, consumer):
+    consumer.load.triggers = frame(spark, [(1, at(0))] * 2, schemas.TRIGGER)
+    consumer.take((1, bar()), (2, None))
+    assert rows_of(consumer.load.held.read(), "batch_id", "symbol") == [(2, None)]
+
+
 def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, tmp_path, consumer):
     consumer.take((None, bar()))
     consumer.topic, consumer.checkpoint = FolderTopic(spark, tmp_path / "other"), tmp_path / "new"
