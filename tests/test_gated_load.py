@@ -6,7 +6,19 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import at, bar, body, duck, entry, frame, message, response, rows_of, stored
+from tests.helpers import (
+    at,
+    bar,
+    body,
+    duck,
+    entry,
+    frame,
+    message,
+    response,
+    rows_of,
+    staged,
+    stored,
+)
 from tests.odd_data import write_tables
 from tickgate import schemas
 from tickgate.catalog.history import latest_status
